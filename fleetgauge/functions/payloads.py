@@ -1,11 +1,11 @@
-"""Strict decoding and schemaless editing of JSON payloads.
+"""Strict decoding of JSON payloads.
 
 ``from_json`` on its own is too forgiving for validation: it ignores text after the object, reads
 ``7`` into a string field, and can't tell an absent field from a null one.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -41,7 +41,7 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-_END_MARK = "end_mark"
+_MARK = "frame_mark"
 
 
 def with_body(
@@ -56,9 +56,8 @@ def with_body(
     recognised by one pattern and cut at their quotes, at a fraction of the parser's cost.
     """
     payload = as_column(payload)
-    members = ", ".join(f"`{name}`: variant" for name in [*fields, _END_MARK])
     staged = records.withColumn("_plain", payload.rlike(_plain_pattern(fields))).withColumn(
-        "_framed", F.when(~F.col("_plain"), _parse_framed(payload, f"struct<{members}>"))
+        "_framed", F.when(~F.col("_plain"), _parse_framed(payload, fields))
     )
     parsed = _framed_object(F.col("_framed"), payload)
     body = F.when(F.col("_plain"), _cut_fields(payload, fields)).when(
@@ -71,57 +70,24 @@ def with_body(
     )
 
 
-def with_members(records: DataFrame, payload: ColumnOrName = "payload") -> DataFrame:
-    """Add ``members``: all top-level fields as (key, value) pairs, or null for a non-object."""
-    payload = as_column(payload)
-    entries = F.map_entries(_framed_object(F.col("_framed"), payload))
-    names = F.col("_entries.key")
-    last_of_each_name = F.filter(
-        "_entries",
-        lambda entry, i: F.array_position(F.reverse(names), entry["key"]) == F.size(names) - i,
-    )
-    return (
-        records.withColumn("_framed", _parse_framed(payload, "map<string, variant>"))
-        .select(*records.columns, F.explode(F.array(entries)).alias("_entries"))
-        .select(*records.columns, last_of_each_name.alias("members"))
-    )
-
-
-def drop_members(members: ColumnOrName, names: Sequence[str]) -> Column:
-    """The members without those of the given names."""
-    return F.filter(members, lambda member: ~member["key"].isin(*names))
-
-
-def set_member(members: ColumnOrName, name: str, value: str) -> Column:
-    """The members with a constant string in place of whatever had that name."""
-    member = F.struct(F.lit(name).alias("key"), F.lit(value).cast("variant").alias("value"))
-    return F.concat(drop_members(members, [name]), F.array(member))
+def _parse_framed(payload: Column, fields: Mapping[str, JsonType]) -> Column:
+    """Parse the payload as the middle one of three list items, so that trailing text is an error.
 
-
-def members_to_json(members: ColumnOrName) -> Column:
-    """The members as a JSON object on one line."""
-    return F.to_json(F.map_from_entries(members))
-
-
-def _parse_framed(payload: Column, object_type: str) -> Column:
-    """Parse the payload as the first of two list items, so that trailing text is an error.
-
-    The second item holds the payload's hash, which a payload can't forge to end the list early.
+    The outer items hold the payload's hash. A payload can't forge that, so it can neither end
+    the list early nor start another in its place.
     """
-    framed = F.concat(
-        F.lit('{"items":['),
-        payload,
-        F.lit(f',{{"{_END_MARK}":'),
-        F.xxhash64(payload).cast("string"),
-        F.lit("}]}"),
-    )
-    return F.from_json(framed, f"items array<{object_type}>, corrupt string", _STANDARD_JSON)
+    mark = F.concat(F.lit(f'{{"{_MARK}":'), F.xxhash64(payload).cast("string"), F.lit("}"))
+    framed = F.concat(F.lit('{"items":['), F.concat_ws(",", mark, payload, mark), F.lit("]}"))
+    members = ", ".join(f"`{name}`: variant" for name in [*fields, _MARK])
+    return F.from_json(framed, f"items array<struct<{members}>>, corrupt string", _STANDARD_JSON)
 
 
 def _framed_object(framed: Column, payload: Column) -> Column:
-    end_mark = F.get(framed["items"], 1)[_END_MARK].try_cast("bigint")
-    intact = framed["corrupt"].isNull() & (end_mark == F.xxhash64(payload))
-    return F.when(intact, F.get(framed["items"], 0))
+    before, middle, after = (F.get(framed["items"], i) for i in range(3))
+    opened, closed = (
+        item[_MARK].try_cast("bigint") == F.xxhash64(payload) for item in (before, after)
+    )
+    return F.when(framed["corrupt"].isNull() & opened & closed, middle)
 
 
 def _typed_fields(parsed: Column, fields: Mapping[str, JsonType]) -> Column:

@@ -29,15 +29,17 @@ def clipped_baselines(
     Samples are reduced to counts per distinct value. A series with few enough of those is then
     clipped inside one task; the others by one distributed aggregation per pass.
     """
-    counts = materialize(keyed_samples(samples).groupBy(*SERIES, "value").count())
+    samples = keyed_samples(samples).select(*SERIES, "value")
+    counts = materialize(samples.groupBy(*SERIES, "value").count())
     varied = materialize(
         counts.groupBy(*SERIES).count().where(F.col("count") > local_values).select(*SERIES)
     )
     if varied.isEmpty():
         return _clip_locally(counts, sigmas, max_passes)
-    few, many = (join_lookup(counts, varied, SERIES, how) for how in ("anti", "semi"))
+    few = join_lookup(counts, varied, SERIES, "anti")
+    many = materialize(join_lookup(samples, varied, SERIES, "semi"))
     return _clip_locally(few, sigmas, max_passes).unionByName(
-        _clip_in_passes(materialize(many), sigmas, max_passes)
+        _clip_in_passes(many, sigmas, max_passes)
     )
 
 
@@ -146,38 +148,31 @@ def _clip_locally(counts: DataFrame, sigmas: float, max_passes: int) -> DataFram
     )
 
 
-def _clip_in_passes(counts: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
+def _clip_in_passes(samples: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
     """The kept values always form a range, so one small row per series is all the state."""
-    value, count = F.col("value"), F.col("count")
-
-    def describe(kept: DataFrame) -> DataFrame:
-        # Deviations are taken from the previous mean, which avoids cancellation.
-        n_kept, deviation = F.sum(count), value - F.col("baseline")
-        drift = F.sum(deviation * count) / n_kept
-        variance = F.greatest(F.sum(deviation**2 * count) / n_kept - drift**2, F.lit(0.0))
-        discarded_some = (n_kept < F.max("n_kept")).cast("int")
-        summary = kept.groupBy(*SERIES).agg(
-            F.max("n").alias("n"),
-            n_kept.alias("n_kept"),
-            (F.max("rounds") + discarded_some).alias("rounds"),
-            (F.max("baseline") + drift).alias("baseline"),
-            F.when(F.min(value) < F.max(value), F.sqrt(variance)).otherwise(0.0).alias("spread"),
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-        )
-        return materialize(summary)
-
-    whole = counts.groupBy(*SERIES).agg(
-        F.sum(count).alias("n"),
-        F.sum(count).alias("n_kept"),
-        F.lit(0).alias("rounds"),
-        (F.sum(value * count) / F.sum(count)).alias("baseline"),
+    value, n_kept = F.col("value"), F.count("*")
+    description = [
+        n_kept.alias("n_kept"),
+        # Clamped, so that rounding can't move the mean of equal values away from them.
+        F.least(F.greatest(F.avg(value), F.min(value)), F.max(value)).alias("baseline"),
+        F.stddev_pop(value).alias("spread"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+    ]
+    extreme = exceeds(F.abs(value - F.col("baseline")), sigmas * F.col("spread"))
+    stays = value.between(F.col("low"), F.col("high")) & ~extreme
+    effective_passes = F.max("rounds") + (n_kept < F.max("n_kept")).cast("int")
+
+    state = materialize(
+        samples.groupBy(*SERIES).agg(n_kept.alias("n"), F.lit(0).alias("rounds"), *description)
     )
-    state = describe(join_lookup(counts, materialize(whole), SERIES))
     for finished in range(1, max_passes + 1):
-        extreme = exceeds(F.abs(value - F.col("baseline")), sigmas * F.col("spread"))
-        stays = value.between(F.col("low"), F.col("high")) & ~extreme
-        state = describe(join_lookup(counts, state, SERIES).where(stays))
+        state = materialize(
+            join_lookup(samples, state, SERIES)
+            .where(stays)
+            .groupBy(*SERIES)
+            .agg(F.max("n").alias("n"), effective_passes.alias("rounds"), *description)
+        )
         if state.where(F.col("rounds") == finished).isEmpty():
             break
     return state.drop("low", "high")

@@ -2,16 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import ordered_by
-from fleetgauge.functions.payloads import drop_members, members_to_json, set_member, with_members
+from fleetgauge.functions.members import drop_members, members_of, members_to_json, set_member
+from fleetgauge.functions.payloads import STRING, with_body
 from fleetgauge.functions.text import numbers_masked, stripped
-from fleetgauge.operators.records import RECORD
+from fleetgauge.operators.records import ALERT_FIELDS, RECORD
 
 DEFAULT_SOURCE = "monitor"
-ARCHIVED_FIELDS = ("component_id", "severity", "message", "source")
+ARCHIVED_FIELDS = dict.fromkeys(("component_id", "severity", "message", "source"), STRING)
+
+_PLACE = ("part_id", "seq", "host_id")
 
 # Older archives hold maps printed as text, with the fields in this order.
 _OLD_FIELDS = ("severity", "component_id", "source", "message")
@@ -20,7 +23,8 @@ _OLD_LINE = r"(?s)\A\{severity=([^,]*), component_id=([^,]*), source=([^,]*), me
 
 def open_payloads(log: DataFrame) -> DataFrame:
     """Add each payload's fields as ``members`` for editing; null if it isn't a JSON object."""
-    return with_members(log.select(*RECORD, "payload"))
+    members = F.when(F.col("body").isNotNull(), members_of("payload"))
+    return with_body(log, ALERT_FIELDS).select(*RECORD, "payload", members.alias("members"))
 
 
 def add_static_field(opened: DataFrame, value: str, name: str = "source") -> DataFrame:
@@ -36,7 +40,7 @@ def drop_fields(opened: DataFrame, names: Sequence[str] = ("timestamp",)) -> Dat
 def close_payloads(opened: DataFrame) -> DataFrame:
     """Write the edits back into ``payload``. Records that aren't ``edited`` keep their text."""
     edited = F.col("members").isNotNull()
-    payload = F.when(edited, members_to_json("members")).otherwise(F.col("payload"))
+    payload = F.when(edited, members_to_json(F.col("members"))).otherwise(F.col("payload"))
     return opened.select(*RECORD, payload.alias("payload"), edited.alias("edited"))
 
 
@@ -47,31 +51,20 @@ def label_for_archive(log: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame
 
 def to_lines(labelled: DataFrame) -> DataFrame:
     """One JSON line per alert. Parallel files have no order, so each line names its offset."""
-    layout = '{"part_id":%s,"seq":%s,"host_id":%s,"alert":%s}'
-    return labelled.select(
-        F.format_string(layout, "part_id", "seq", "host_id", "payload").alias("line")
-    )
+    place = F.btrim(F.to_json(F.struct(*_PLACE)), F.lit("}"))
+    return labelled.select(F.concat(place, F.lit(',"alert":'), "payload", F.lit("}")).alias("line"))
 
 
 def from_lines(lines: DataFrame) -> DataFrame:
     """Read back what ``to_lines`` wrote. A field that isn't a string reads as null."""
-    members = ", ".join(f"{name}: variant" for name in ARCHIVED_FIELDS)
-    schema = f"part_id bigint, seq bigint, host_id bigint, alert struct<{members}>"
-    alert = F.col("alert")
-    texts = [
-        F.when(F.schema_of_variant(alert[name]) == "STRING", alert[name].cast("string")).alias(name)
-        for name in ARCHIVED_FIELDS
-    ]
-    entries = lines.select(F.inline(F.array(F.from_json("line", schema))))
-    return entries.select("part_id", "seq", "host_id", *texts)
+    alert = F.regexp_extract("line", r'(?s),"alert":(.*)\}', 1)
+    entries = with_body(lines.select(*_place_of_line(), alert.alias("payload")), ARCHIVED_FIELDS)
+    return entries.select(*_PLACE, *[f"body.{name}" for name in ARCHIVED_FIELDS])
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
     """View what ``to_lines`` wrote as numbered lines, with one growing file per partition."""
-    place = F.from_json("line", "part_id bigint, seq bigint, host_id bigint")
-    return lines.select(F.inline(F.array(place)), "line").withColumnsRenamed(
-        {"part_id": "file_id", "seq": "line_no"}
-    )
+    return lines.select(*_place_of_line(), "line").toDF("file_id", "line_no", "host_id", "line")
 
 
 def non_blank_lines(lines: DataFrame) -> DataFrame:
@@ -108,3 +101,10 @@ def line_templates(lines: DataFrame) -> DataFrame:
             F.min("first")["line"].alias("example"),
         )
     )
+
+
+def _place_of_line() -> list[Column]:
+    return [
+        F.regexp_extract("line", f'"{name}":(-?[0-9]+)', 1).cast("bigint").alias(name)
+        for name in _PLACE
+    ]

@@ -138,11 +138,10 @@ def check_alerts(log: DataFrame) -> DataFrame:
 
 
 def with_alert_fields(log: DataFrame) -> DataFrame:
-    """Replace the payload by its three texts, each null unless it is there as a string."""
+    """The records that hold a JSON object, with its three texts in place of the payload."""
     others = [name for name in log.columns if name != "payload"]
-    return with_body(log, ALERT_FIELDS).select(
-        *others, *_fields("component_id", "severity", "message")
-    )
+    objects = with_body(log, ALERT_FIELDS).where(F.col("body").isNotNull())
+    return objects.select(*others, *_fields("component_id", "severity", "message"))
 
 
 def labelled_alerts(log: DataFrame) -> DataFrame:

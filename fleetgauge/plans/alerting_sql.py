@@ -114,7 +114,7 @@ CONFIGURED_ALERTS = _table_rule_alerts(SAMPLES)
 
 STREAM_RULE_RELOAD = _table_rule_alerts(
     VALID_METRICS,
-    counts=f"""{bucket("event_ts", "window_s")} + to_seconds(window_s + 15) <= (
+    counts=f"""{bucket("event_ts", "window_s")} + to_seconds(window_s::BIGINT + 15) <= (
         SELECT max(event_ts) FROM {VALID_METRICS} WHERE key IS NOT NULL AND isfinite(value))""",
 )
 

@@ -2,25 +2,12 @@
 
 from fleetgauge.plans.shared_sql import LINES, documents, text_field
 
-
-def _patched(patch: str) -> str:
-    return f"""
-    SELECT part_id, seq, host_id, key, event_ts, doc IS NOT NULL AS edited,
-        CASE WHEN edited THEN json_merge_patch(doc, '{patch}')::VARCHAR ELSE payload END AS payload
-    FROM {documents("alert_log")}
-    """
-
-
 ARCHIVE_ALERTS = f"""
 SELECT part_id, seq, host_id, {text_field("component_id")} AS component_id,
     {text_field("severity")} AS severity, {text_field("message")} AS message, 'monitor' AS source
 FROM {documents("alert_log")} WHERE doc IS NOT NULL
 """
 
-ADD_STATIC_FIELD = _patched('{"source": "monitor"}')
-
-DROP_FIELDS = _patched('{"timestamp": null}')
-
 TAIL_ARCHIVE = f"SELECT * FROM {LINES}"
 
 PARSE_ARCHIVE = f"""

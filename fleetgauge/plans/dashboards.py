@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.operators import archive, views
+from fleetgauge.operators import views
+from fleetgauge.operators.records import with_alert_fields
 from fleetgauge.plans.locations import stream_locations
 from fleetgauge.sources.tables import read_table
 from fleetgauge.streaming import views as live
@@ -19,10 +20,9 @@ def recent_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last 15 alerts to arrive from each host, newest first, worded as in the archive."""
-    labelled = archive.label_for_archive(read_table(spark, data_dir, "alert_log"))
-    newest = views.recent_alerts(labelled.where("edited"))
-    return newest.select("host_id", "pos", "part_id", "seq", "event_ts", "payload")
+    """The last 15 alerts to arrive from each host, newest first."""
+    newest = views.recent_alerts(with_alert_fields(read_table(spark, data_dir, "alert_log")))
+    return newest.select("host_id", "pos", "seq", "event_ts", "component_id", "severity", "message")
 
 
 def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,9 +28,10 @@ FROM (
 """
 
 RECENT_ALERTS = f"""
-SELECT host_id, part_id, seq, event_ts,
+SELECT host_id, seq, event_ts,
     (row_number() OVER (PARTITION BY host_id ORDER BY seq DESC, part_id DESC))::INT AS pos,
-    json_merge_patch(doc, '{{"source": "monitor", "timestamp": null}}')::VARCHAR AS payload
+    {text_field("component_id")} AS component_id, {text_field("severity")} AS severity,
+    {text_field("message")} AS message
 FROM {documents("alert_log")} WHERE doc IS NOT NULL QUALIFY pos <= 15
 """
 

@@ -45,6 +45,12 @@ def tail_log(
     return follow_log(spark, location, files_per_batch).where(is_after(start))
 
 
+def create_log(spark: SparkSession, location: str) -> None:
+    """Make a file log's folder, so that its readers can start. Topics are left to Kafka."""
+    if not kafka.Topic.at(location):
+        Segments(spark, location).create()
+
+
 def append_records(records: DataFrame, location: str, batch: int = 0) -> None:
     """Append records that have no offsets yet.
 

@@ -22,6 +22,10 @@ class Segments:
         self._folder = Folder(spark, location)
         self._format = file_format
 
+    def create(self) -> None:
+        """Make the folder, so that readers can start before the first segment is there."""
+        self._folder.create()
+
     def holds(self, number: int) -> bool:
         """Whether that segment has been appended."""
         return self._folder.exists(_name(number))

@@ -17,7 +17,7 @@ from fleetgauge.operators.rules import (
     sample_alerts,
 )
 from fleetgauge.operators.windows import statistics
-from fleetgauge.sources.logs import append_records, follow_log, read_log
+from fleetgauge.sources.logs import append_records, create_log, follow_log, read_log
 from fleetgauge.sources.segments import Segments
 from fleetgauge.streaming.runner import CATCH_UP, Pace, Run, cached, for_each_batch
 
@@ -54,6 +54,7 @@ def run_alert_engine(
             append_records(encode_alerts(alerts, emitted_at=F.current_timestamp()), output, number)
             rejects.append(batch.where(~valid).select(*REJECT_COLUMNS).hint("rebalance"), number)
 
+    create_log(spark, output)
     query = for_each_batch(findings, publish, state, pace)
     return Run(query, lambda: read_log(spark, output, schemas.RAISED_ALERTS))
 

@@ -8,7 +8,14 @@ from fleetgauge.operators.archive import non_blank_lines
 from fleetgauge.operators.records import encode_metrics
 from fleetgauge.operators.replay import final_clocks, late_records
 from fleetgauge.operators.snapshots import unpivot_snapshots
-from fleetgauge.sources.logs import Offsets, append_records, follow_log, is_after, read_log
+from fleetgauge.sources.logs import (
+    Offsets,
+    append_records,
+    create_log,
+    follow_log,
+    is_after,
+    read_log,
+)
 from fleetgauge.sources.segments import Segments, follow_files
 from fleetgauge.sources.stored import StoredTable
 from fleetgauge.streaming.runner import (
@@ -32,6 +39,7 @@ def run_publisher(
     def publish(batch: DataFrame, number: int) -> None:
         append_records(encode_metrics(unpivot_snapshots(batch)), output, number)
 
+    create_log(spark, output)
     return Run(for_each_batch(snapshots, publish, state, pace), lambda: read_log(spark, output))
 
 
@@ -80,16 +88,7 @@ def run_dedupe(
         .where("is_new")
         .select(*identity)
     )
-    clean = Segments(spark, output)
-
-    def append(batch: DataFrame, number: int) -> None:
-        if clean.holds(number):
-            # State is saved as the batch is read, so even a known batch must be.
-            batch.count()
-        clean.append(batch, number)
-
-    query = for_each_batch(first_copies, append, state, pace, mode="update")
-    return Run(query, lambda: clean.read(first_copies.schema))
+    return append_to_table(first_copies, output, state, pace, mode="update")
 
 
 def run_late_records(

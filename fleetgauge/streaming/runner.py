@@ -1,13 +1,13 @@
-"""Starting streaming queries, and the three ways in which they write."""
+"""Starting streaming queries, and the two ways in which they write: appending and upserting."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.sources.segments import read_files
+from fleetgauge.sources.segments import Segments
 from fleetgauge.sources.stored import Merge, StoredTable
 from fleetgauge.sources.workspace import is_local
 
@@ -47,11 +47,24 @@ class Run:
     result: Callable[[], DataFrame]
 
 
-def append_to_table(rows: DataFrame, output: str, state: str, pace: Pace) -> Run:
-    """Append each row exactly once to a Parquet table."""
-    writer = rows.writeStream.format("parquet").option("path", output)
-    query = _start(rows.sparkSession, writer, state, pace)
-    return Run(query, lambda: read_files(rows.sparkSession, output, rows.schema))
+def append_to_table(
+    rows: DataFrame, output: str, state: str, pace: Pace, mode: str = "append"
+) -> Run:
+    """Append each row exactly once to a Parquet table.
+
+    A batch that comes again is read but not written. Spark's own file sink would skip it unread,
+    and so lose how far it moved the watermark.
+    """
+    table = Segments(rows.sparkSession, output)
+
+    def append(batch: DataFrame, number: int) -> None:
+        if table.holds(number):
+            batch.count()
+        else:
+            table.append(batch, number)
+
+    table.create()
+    return Run(for_each_batch(rows, append, state, pace, mode), lambda: table.read(rows.schema))
 
 
 def for_each_batch(
@@ -62,8 +75,16 @@ def for_each_batch(
     mode: str = "append",
 ) -> StreamingQuery:
     """Pass each batch and its number to ``handle``. After a stop the last one may come again."""
-    writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
-    return _start(rows.sparkSession, writer, state, pace)
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+    writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+    with _default_settings(rows.sparkSession):
+        query = writer.start(checkpointLocation=f"{state}/checkpoint")
+    if not pace.every:
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+    return query
 
 
 def maintain_view(
@@ -102,18 +123,6 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, state: str, pace: Pace) -> StreamingQuery:
-    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    with _default_settings(spark):
-        query = writer.option("checkpointLocation", f"{state}/checkpoint").trigger(**trigger).start()
-    if not pace.every:
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-    return query
-
-
 @contextmanager
 def _default_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so ours can be taken back at once."""

@@ -83,7 +83,8 @@ def run_alert_evidence(
     """The statistics of the samples in each window in which their series also alerted.
 
     The two streams are aggregated together rather than joined, so the state is one row per open
-    window. Each has its own watermark, and the slower one decides when a window closes.
+    window. Each has its own watermark, and the slower one decides when a window closes. Spark
+    saves only that slower one, so after a restart open windows wait for a record from both.
     """
     alerts = follow_log(spark, alert_log, pace.files_per_batch).where(F.col("key").isNotNull())
     both = _with_grace(_follow_samples(spark, source, pace), window.grace_s).unionByName(

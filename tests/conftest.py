@@ -5,6 +5,7 @@ import os
 import pytest
 
 from fleetgauge.session import build_session
+from tests.awkward import awkward_tables
 from tests.support import Feed, Tables
 
 
@@ -30,6 +31,20 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def awkward_rows():
+    return awkward_tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory, awkward_rows):
+    """A data folder that holds ``awkward_rows``."""
+    folder = Tables(spark, tmp_path_factory.mktemp("awkward"))
+    for name, rows in awkward_rows.items():
+        folder.fill(name, rows)
+    return folder.folder
+
+
 @pytest.fixture
 def tables(spark, tmp_path):
     return Tables(spark, tmp_path / "tables")

@@ -10,7 +10,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from fleetgauge import schemas
@@ -118,12 +120,20 @@ class Feed:
             self.add(*rows)
         return self.start(job, **options).result()
 
-    def forget_last_commit(self):
-        """Make it look as if the job died after writing its last batch, before noting that."""
-        commits = Path(self.state, "checkpoint", "commits")
-        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink(missing_ok=True)
+    def step_and_crash(self, job, *rows):
+        """A ``step`` in which the job dies after writing its batch, before Spark notes that."""
+        for_each_batch = DataStreamWriter.foreachBatch
+
+        def dying_after_a_batch(writer, handle):
+            def handle_and_die(batch, number):
+                handle(batch, number)
+                raise RuntimeError("made-up crash")
+
+            return for_each_batch(writer, handle_and_die)
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+            patch.setattr(DataStreamWriter, "foreachBatch", dying_after_a_batch)
+            self.step(job, *rows)
 
 
 def rows_of(frame, *columns):
@@ -142,6 +152,12 @@ def query(sql, data_dir):
         return database.sql(sql).to_arrow_table()
 
 
+def query_rows(sql, data_dir):
+    """The result of ``query`` as sorted tuples, with times in UTC."""
+    table = query(sql, data_dir)
+    return _sorted_tuples(table, table.column_names)
+
+
 def assert_same_rows(actual, expected):
     """Compare two Arrow tables by column name, in any row order, up to rounding."""
     assert sorted(actual.column_names) == sorted(expected.column_names)
