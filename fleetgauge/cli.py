@@ -4,7 +4,7 @@ import argparse
 import inspect
 import signal
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge import schemas
 from fleetgauge.functions.times import Tumbling
-from fleetgauge.jobs import backfill, history, monitor, retention
+from fleetgauge.jobs import backfill, history, loading, monitor, publishing, readers, retention
 from fleetgauge.operators.archive import DEFAULT_SOURCE
 from fleetgauge.plans.catalog import all_plans
 from fleetgauge.session import build_session
 from fleetgauge.sources.logs import read_log
 from fleetgauge.sources.segments import read_files
+from fleetgauge.sources.text_files import read_numbered_lines
 from fleetgauge.streaming import archiver, engine, intake, rule_reload, views, watchers, windows
+from fleetgauge.streaming.monitor import run_live_monitor
 from fleetgauge.streaming.runner import Pace, Run
 
 Arguments = argparse.Namespace
@@ -30,6 +32,7 @@ STREAMS: dict[str, tuple[Callable[..., Run], tuple[str, ...]]] = {
     "archiver": (archiver.run_archiver, ("label",)),
     "dashboard": (views.run_dashboard, ("from_end",)),
     "feed": (views.run_alert_feed, ("from_archiver",)),
+    "health": (views.run_log_health, ("alert_log",)),
     "table-rules": (rule_reload.run_rule_engine, ("rules",)),
     "silence": (watchers.run_silence_alerts, ()),
     "lifecycle": (watchers.run_alert_lifecycle, ()),
@@ -42,10 +45,14 @@ STREAMS: dict[str, tuple[Callable[..., Run], tuple[str, ...]]] = {
     "latest": (views.run_latest_state, ()),
     "heavy-senders": (views.run_heavy_senders, ()),
     "copy": (intake.run_log_copy, ()),
+    "lines": (intake.run_line_copy, ()),
     "dedupe": (intake.run_dedupe, ()),
     "late": (intake.run_late_records, ()),
 }
 
+_STREAM_LOCATIONS = ("source", "output", "state")
+_PACE_OPTIONS = ("every", "files_per_batch")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of its result."""
@@ -75,20 +82,65 @@ def _run_stream(
     pace = Pace(args.every, args.files_per_batch)
     run = job(spark, args.source, args.output, args.state, pace, **options)
     if args.every:
-        stop_signals = []
-        for number in (signal.SIGINT, signal.SIGTERM):
-            signal.signal(number, lambda received, _: stop_signals.append(received))
-        while not stop_signals and not run.query.awaitTermination(1):
-            pass
-        run.query.stop()
+        _keep_running([run])
     return run.result()
 
 
+def _live(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run the publisher, the alert engine, the archiver and all panels together."""
+    pace = Pace(args.every, args.files_per_batch)
+    runs = run_live_monitor(spark, args.source, args.output, args.state, pace, args.label)
+    if args.every:
+        _keep_running(runs.values())
+    return runs["health"].result()
+
+
+def _keep_running(runs: Collection[Run]) -> None:
+    """Wait until the process is told to stop or a job fails, and then stop all jobs."""
+    stop_signals = []
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda received, _: stop_signals.append(received))
+    try:
+        while not stop_signals and not any(run.query.awaitTermination(0.2) for run in runs):
+            pass
+    finally:
+        for run in runs:
+            run.stop()
+
+
 def _monitor(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish snapshots, raise and archive their alerts, and summarise the archive."""
     return monitor.run_monitor(spark, args.snapshots, args.output, args.label)
 
 
+def _publish(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Append stored snapshots to a metric log, once per batch number."""
+    publishing.publish_snapshots(spark, args.snapshots, args.log, args.batch)
+    return read_log(spark, args.log)
+
+
+def _load_metrics(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Validate a metric log into a typed table, and quarantine what fails."""
+    return loading.load_metrics(read_log(spark, args.log), args.table).accepted
+
+
+def _load_alerts(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Validate an alert log into a typed table, and quarantine what fails."""
+    return loading.load_alerts(read_log(spark, args.log), args.table).accepted
+
+
+def _load_archive(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Turn the text files of an older alert archive into an audit table."""
+    return loading.load_old_archive(read_numbered_lines(spark, args.files), args.table)
+
+
+def _deliver(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Deliver to a reader the metric records that it has yet to read, and store its positions."""
+    log, commits = read_log(spark, args.log), read_files(spark, args.commits, schemas.COMMITS)
+    reader = readers.Reader(args.group, args.from_end)
+    return readers.deliver(log, commits, reader, args.output, args.positions)
+
+
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write the alerts of stored samples to a table."""
     return backfill.backfill_alerts(_samples(spark, args), args.table)
@@ -117,9 +169,10 @@ def _compress(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _expire(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Store a metric log as a table, and expire its old records."""
-    keep = timedelta(hours=args.keep_hours)
-    retained = retention.store_with_retention(read_log(spark, args.log), args.table, args.as_of, keep)
+    """Expire the old records of a stored metric log."""
+    as_of, keep = args.as_of or datetime.now(UTC), timedelta(hours=args.keep_hours)
+    log = read_log(spark, args.log) if args.log else None
+    retained = retention.apply_retention(spark, args.table, as_of, keep, log)
     for folder in retained.retired_folders:
         print(f"no longer in use: {folder}", file=sys.stderr)
     return retained.records
@@ -148,6 +201,9 @@ _OPTIONS = {
     "every": {"help": "keep running, with a batch this often (such as '5 seconds')"},
     "files_per_batch": {"type": int, "help": "split a backlog of files into batches"},
     "output": {"help": "write the result to this new Parquet folder"},
+    "batch": {"type": int, "required": True, "help": "a number above all that the log has taken"},
+    "group": {"required": True, "help": "the reader's group id"},
+    "log": {"help": "first store the new records of this log"},
     "keep_hours": {"type": float, "default": retention.RETENTION / timedelta(hours=1)},
     "as_of": {"type": datetime.fromisoformat, "help": "ISO time with a zone; now by default"},
 }
@@ -177,19 +233,24 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("plan", choices=all_plans(), metavar="plan")
     run.add_argument("data")
 
-    stream = commands.add_parser("stream", help="Start or resume a streaming job.")
+    _add_command(commands, "live", _live, _STREAM_LOCATIONS, ["label", *_PACE_OPTIONS])
+    stream = commands.add_parser("stream", help="Start or resume one streaming job.")
     streams = stream.add_subparsers(required=True, metavar="JOB")
     for name, (job, options) in STREAMS.items():
         action = partial(_run_stream, job, options)
-        locations = ["source", "output", "state"]
-        _add_command(streams, name, action, locations, [*options, "every", "files_per_batch"])
+        _add_command(streams, name, action, _STREAM_LOCATIONS, [*options, *_PACE_OPTIONS])
 
     _add_command(commands, "monitor", _monitor, ["snapshots", "output"], ["label"])
+    _add_command(commands, "publish", _publish, ["snapshots", "log"], ["batch"])
+    _add_command(commands, "load-metrics", _load_metrics, ["log", "table"])
+    _add_command(commands, "load-alerts", _load_alerts, ["log", "table"])
+    _add_command(commands, "load-archive", _load_archive, ["files", "table"])
+    reader_locations = ["log", "commits", "output", "positions"]
+    _add_command(commands, "deliver", _deliver, reader_locations, ["group", "from_end"])
     _add_command(commands, "backfill", _backfill, ["samples", "table"])
     _add_command(commands, "merge", _merge, ["samples", "log", "table", "quarantine"])
     _add_command(commands, "refresh", _refresh, ["samples", "log", "table"])
     _add_command(commands, "rollup", _roll_up, ["samples", "output"])
     _add_command(commands, "compress", _compress, ["samples", "table"])
-    expire = _add_command(commands, "expire", _expire, ["log", "table"], ["as_of", "keep_hours"])
-    expire.set_defaults(as_of=datetime.now(UTC))
+    _add_command(commands, "expire", _expire, ["table"], ["as_of", "keep_hours", "log"])
     return parser

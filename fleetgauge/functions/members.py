@@ -1,10 +1,7 @@
-"""Schemaless editing of JSON objects that leaves all other fields exactly as they were written.
-
-An opened object is a list of its top-level members, each a ``name`` and its raw ``text``.
-"""
+"""Schemaless editing of JSON objects that leaves all other fields exactly as they were written."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,8 +12,18 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _UP_TO_A_COMMA = rf'(?:{_STRING}|[^",]++)++'
 
 
-def members_of(valid_object: ColumnOrName) -> Column:
-    """Open a text that is known to be one JSON object."""
+def edit_members(valid_object: ColumnOrName, add: Mapping[str, str], drop: Sequence[str]) -> Column:
+    """A text that is known to be one JSON object, on one line, with top-level members changed.
+
+    The strings of ``add`` come last, in place of whatever had their names.
+    """
+    kept = F.filter(_members(valid_object), lambda member: ~member["name"].isin(*add, *drop))
+    added = [F.lit(f"{json.dumps(name)}:{json.dumps(value)}") for name, value in add.items()]
+    return F.concat(F.lit("{"), F.concat_ws(",", kept["text"], *added), F.lit("}"))
+
+
+def _members(valid_object: ColumnOrName) -> Column:
+    """The object's top-level members, each as its ``name`` and its raw ``text``."""
     # Raw line breaks can only be white space between tokens.
     inside = F.regexp_replace(valid_object, r"\A\s*+\{\s*+|\}\s*+\z|[\n\r]", "")
     pieces = F.regexp_extract_all(inside, F.lit(_UP_TO_A_COMMA), 0)
@@ -25,23 +32,6 @@ def members_of(valid_object: ColumnOrName) -> Column:
     return F.arrays_zip(names.alias("name"), texts.alias("text"))
 
 
-def drop_members(members: ColumnOrName, names: Sequence[str]) -> Column:
-    """The members without those of the given names."""
-    return F.filter(members, lambda member: ~member["name"].isin(*names))
-
-
-def set_member(members: ColumnOrName, name: str, value: str) -> Column:
-    """The members with a constant string in place of whatever had that name."""
-    text = f"{json.dumps(name)}:{json.dumps(value)}"
-    member = F.struct(F.lit(name).alias("name"), F.lit(text).alias("text"))
-    return F.concat(drop_members(members, [name]), F.array(member))
-
-
-def members_to_json(members: Column) -> Column:
-    """The members as a JSON object on one line."""
-    return F.concat(F.lit("{"), F.array_join(members["text"], ","), F.lit("}"))
-
-
 def _rejoin_nested(pieces: Column) -> Column:
     """Undo the cuts at commas inside nested values. Line feeds mark the cuts that stay."""
 

@@ -1,7 +1,8 @@
 """Strict decoding of JSON payloads.
 
 ``from_json`` on its own is too forgiving for validation: it ignores text after the object, reads
-``7`` into a string field, and can't tell an absent field from a null one.
+``7`` into a string field, and can't tell an absent field from a null one. So fields are parsed as
+variants, which keep their JSON type.
 """
 
 import re
@@ -11,8 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.columns import ColumnOrName, as_column
-
 
 @dataclass(frozen=True)
 class JsonType:
@@ -25,105 +24,104 @@ class JsonType:
     plain_literal: str
 
 
-NUMBER = JsonType(
-    "double",
-    "^(BIGINT|DECIMAL|DOUBLE)",
-    r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?",
-)
-INTEGER = JsonType("bigint", "^BIGINT", r"-?(?:0|[1-9][0-9]{0,17})")
-STRING = JsonType("string", "^STRING", r'"[^"\\\x00-\x1f]*+"')
+NUMBER = JsonType("double", "^(BIGINT|DECIMAL|DOUBLE)", r"-?(?!0\d)\d+(?:\.\d+|)(?:[eE][-+]?\d+|)")
+INTEGER = JsonType("bigint", "^BIGINT", r"-?(?!0\d)\d{1,18}")
+STRING = JsonType("string", "^STRING", r'"[#-\[\]-\x{d7ff} !]*"')
 
 # What was found for a declared field.
 PRESENT, ABSENT, NULL, WRONG_TYPE = range(4)
 
+Fields = Mapping[str, JsonType]
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-_MARK = "frame_mark"
+
+# The payload is parsed as the middle one of three list items, so that trailing text is an error.
+# The outer items hold the payload's hash. A payload can't forge that, so it can neither end the
+# list early nor start another in its place.
+_FRAME = '{"items":[{"frame_mark":%1$d},%2$s,{"frame_mark":%1$d}]}'
+_UNFRAME = """
+    CASE WHEN _framed.corrupt IS NULL
+        AND try_cast(get(_framed.items, 0).frame_mark AS bigint) = xxhash64(payload)
+        AND try_cast(get(_framed.items, 2).frame_mark AS bigint) = xxhash64(payload)
+    THEN get(_framed.items, 1) END"""
 
 
-def with_body(
-    records: DataFrame, fields: Mapping[str, JsonType], payload: ColumnOrName = "payload"
-) -> DataFrame:
-    """Add the struct ``body``, which is null unless the payload is one standard JSON object.
+def with_body(records: DataFrame, fields: Fields) -> DataFrame:
+    """Add the struct ``body``, which is null unless ``payload`` is one standard JSON object.
 
     ``body.<field>`` is the field's value if it has the declared type, and ``body.<field>_state``
     says what was found. Of a repeated field the last counts; undeclared fields are ignored.
 
-    Nearly all payloads hold just the declared fields, in order and without escapes. Those are
-    recognised by one pattern and cut at their quotes, at a fraction of the parser's cost.
+    Nearly all payloads are ``body.plain`` (see ``is_plain``). Their values are read by position,
+    which is much cheaper than parsing them.
     """
-    payload = as_column(payload)
-    staged = records.withColumn("_plain", payload.rlike(_plain_pattern(fields))).withColumn(
-        "_framed", F.when(~F.col("_plain"), _parse_framed(payload, fields))
+    variants = ", ".join(f"`{name}`: variant" for name in [*fields, "frame_mark"])
+    framed = F.from_json(
+        F.format_string(_FRAME, F.xxhash64("payload"), "payload"),
+        f"items array<struct<{variants}>>, corrupt string",
+        _STANDARD_JSON,
     )
-    parsed = _framed_object(F.col("_framed"), payload)
-    body = F.when(F.col("_plain"), _cut_fields(payload, fields)).when(
-        F.col("_object").isNotNull(), _typed_fields(F.col("_object"), fields)
-    )
-    # Filters are copied below a projection but not below a generator, so each payload is
-    # decoded once, however often later steps test its fields.
-    return staged.withColumn("_object", parsed).select(
-        *records.columns, F.explode(F.array(body)).alias("body")
+    plain_fields = ", ".join(_plain_field(*field) for field in fields.items())
+    parsed_fields = ", ".join(_parsed_field(*field) for field in fields.items())
+    body = f"""
+        CASE WHEN _plain THEN struct(true AS plain, {plain_fields})
+            WHEN _object IS NOT NULL THEN struct(false AS plain, {parsed_fields})
+        END"""
+    # Filters are copied below a projection but not below a generator. So with the last step each
+    # payload is decoded once, however often later steps test its fields.
+    return (
+        records.withColumn("_plain", is_plain(fields))
+        .withColumn("_framed", F.when(~F.col("_plain"), framed))
+        .selectExpr("*", f"if(_plain, NULL, {_UNFRAME}) AS _object", *_literals(fields))
+        .selectExpr(*records.columns, f"explode(array({body})) AS body")
     )
 
 
-def _parse_framed(payload: Column, fields: Mapping[str, JsonType]) -> Column:
-    """Parse the payload as the middle one of three list items, so that trailing text is an error.
+def is_plain(fields: Fields) -> Column:
+    """Whether ``payload`` is just the declared fields, in order, well typed and without escapes.
 
-    The outer items hold the payload's hash. A payload can't forge that, so it can neither end
-    the list early nor start another in its place.
+    There is a space either after every colon and comma, or after none.
     """
-    mark = F.concat(F.lit(f'{{"{_MARK}":'), F.xxhash64(payload).cast("string"), F.lit("}"))
-    framed = F.concat(F.lit('{"items":['), F.concat_ws(",", mark, payload, mark), F.lit("]}"))
-    members = ", ".join(f"`{name}`: variant" for name in [*fields, _MARK])
-    return F.from_json(framed, f"items array<struct<{members}>>, corrupt string", _STANDARD_JSON)
 
+    def layout(gap: str) -> str:
+        members = (f'"{re.escape(name)}":{gap}{fields[name].plain_literal}' for name in fields)
+        return f",{gap}".join(members)
 
-def _framed_object(framed: Column, payload: Column) -> Column:
-    before, middle, after = (F.get(framed["items"], i) for i in range(3))
-    opened, closed = (
-        item[_MARK].try_cast("bigint") == F.xxhash64(payload) for item in (before, after)
-    )
-    return F.when(framed["corrupt"].isNull() & opened & closed, middle)
+    pattern = rf"\A\{{(?:{layout(' ')}|{layout('')})\}}\z"
+    return F.coalesce(F.col("payload").rlike(pattern), F.lit(False))
 
 
-def _typed_fields(parsed: Column, fields: Mapping[str, JsonType]) -> Column:
-    columns = []
-    for name, json_type in fields.items():
-        found = parsed[name]
-        fits = F.schema_of_variant(found).rlike(json_type.variant_types)
-        state = (
-            F.when(found.isNull(), ABSENT)
-            .when(F.is_variant_null(found), NULL)
-            .when(fits, PRESENT)
-            .otherwise(WRONG_TYPE)
-        )
-        value = F.when(fits, found.try_cast(json_type.sql_type))
-        columns += [value.alias(name), state.alias(f"{name}_state")]
-    return F.struct(*columns)
-
-
-def _plain_pattern(fields: Mapping[str, JsonType]) -> str:
-    members = (f'"{re.escape(name)}": ?{kind.plain_literal}' for name, kind in fields.items())
-    return r"\A\{" + ", ?".join(members) + r"\}\z"
-
-
-def _cut_fields(payload: Column, fields: Mapping[str, JsonType]) -> Column:
-    def text_after_quote(n: int) -> Column:
-        return F.substring_index(F.substring_index(payload, '"', n + 1), '"', -1)
-
-    columns = []
-    quotes = 0
+def _literals(fields: Fields) -> list[str]:
+    """Columns that walk along a plain payload once, and hold each value as ``_literal_<field>``."""
+    first, last = next(iter(fields)), next(reversed(fields))
+    columns = [f"""int(startswith(payload, '{{"{first}": ')) AS _gap"""]
+    rest, consumed = "payload", "1"
     for name, json_type in fields.items():
-        if json_type == STRING:
-            value = text_after_quote(quotes + 3)
-            quotes += 4
-        else:
-            value = F.btrim(text_after_quote(quotes + 2), F.lit(": ,}"))
-            quotes += 2
-        value = value.try_cast(json_type.sql_type)
-        columns += [value.alias(name), F.lit(PRESENT).alias(f"{name}_state")]
-    return F.struct(*columns)
+        quote = '"' if json_type == STRING else ""
+        label, end = f'"{name}":{quote}', quote or ("}" if name == last else ",")
+        columns += [
+            f"substr({rest}, 1 + {consumed} + {len(label)} + _gap) AS _from_{name}",
+            f"substring_index(_from_{name}, '{end}', 1) AS _literal_{name}",
+        ]
+        rest, consumed = f"_from_{name}", f"length(_literal_{name}) + {len(quote + ',')} + _gap"
+    return columns
+
+
+def _plain_field(name: str, json_type: JsonType) -> str:
+    return f"try_cast(_literal_{name} AS {json_type.sql_type}) AS {name}, {PRESENT} AS {name}_state"
+
+
+def _parsed_field(name: str, json_type: JsonType) -> str:
+    found = f"_object.{name}"
+    fits = f"schema_of_variant({found}) RLIKE '{json_type.variant_types}'"
+    return f"""
+        CASE WHEN {fits} THEN try_cast({found} AS {json_type.sql_type}) END AS {name},
+        CASE WHEN {found} IS NULL THEN {ABSENT}
+            WHEN is_variant_null({found}) THEN {NULL}
+            WHEN {fits} THEN {PRESENT}
+            ELSE {WRONG_TYPE}
+        END AS {name}_state"""

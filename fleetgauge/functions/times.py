@@ -65,6 +65,10 @@ class Tumbling:
         if self.size_s <= 0 or self.grace_s < 0:
             raise ValueError("a window needs a positive size and a grace of zero or more")
 
+    def as_struct(self) -> Column:
+        """The constants ``window_s`` and ``grace_s``, for rows that name their kind of window."""
+        return F.struct(F.lit(self.size_s).alias("window_s"), F.lit(self.grace_s).alias("grace_s"))
+
     def start(self, instant: ColumnOrName = "event_ts") -> Column:
         """The start of the instant's window."""
         return bucket_start(instant, self.size_s)

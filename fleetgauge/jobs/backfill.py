@@ -23,5 +23,5 @@ def report_unusable_rules(rules: DataFrame, location: str) -> DataFrame:
     """Write the enabled rules that can never fire to a table, and warn if there are any."""
     report = write_table(unusable_rules(rules), location)
     if n_unusable := report.count():
-        logger.warning("%d enabled rules can't be used; they are listed in %s", n_unusable, location)
+        logger.warning("%d enabled rules can't be used; see %s", n_unusable, location)
     return report

@@ -1,6 +1,7 @@
 """Long-term tables: readings without their retries, hourly totals, tiers and compressed series.
 
-All are partitioned by day, so an update rewrites only the days that it touches.
+All are partitioned by day, so an update rewrites only the days that it touches. Log offsets are
+committed together with the rows, so a repeated update counts nothing twice.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,7 @@ from fleetgauge.operators import history
 from fleetgauge.operators.records import finite_metrics, parse_metrics, reject_metrics
 from fleetgauge.operators.series import compress_series
 from fleetgauge.operators.windows import coarser_tier, finest_tier
-from fleetgauge.sources.logs import Offsets, is_after, last_offsets
+from fleetgauge.sources.logs import unseen_records
 from fleetgauge.sources.stored import StoredTable
 from fleetgauge.sources.workspace import materialize
 
@@ -34,7 +35,7 @@ def merge_log(log: DataFrame, location: str, quarantine: str) -> DataFrame:
     spark = log.sparkSession
     table = _by_day(spark, location, "event_ts")
     generation = table.progress().get("generation", 0) + 1
-    new, offsets = _unseen(log, table)
+    new, offsets = unseen_records(log, table.progress().get("offsets", {}))
     StoredTable(spark, quarantine, F.lit(generation)).replace_partitions(reject_metrics(new))
     table.upsert(
         history.distinct_readings(finite_metrics(parse_metrics(new)), generation),
@@ -54,7 +55,7 @@ def start_hourly(samples: DataFrame, location: str) -> None:
 def refresh_hourly(log: DataFrame, location: str) -> DataFrame:
     """Add the log's new readings to their hours, however old, and return the hourly means."""
     table = _by_day(log.sparkSession, location, "hour_start")
-    new, offsets = _unseen(log, table)
+    new, offsets = unseen_records(log, table.progress().get("offsets", {}))
     table.upsert(
         history.hourly_totals(finite_metrics(parse_metrics(new)), is_new=True),
         history.merge_hourly_totals,
@@ -94,14 +95,3 @@ def compress_history(samples: DataFrame, location: str, max_error: float = 1.0)
 
 def _by_day(spark: SparkSession, location: str, time: str) -> StoredTable:
     return StoredTable(spark, location, bucket_number(time, DAY_S))
-
-
-def _unseen(log: DataFrame, table: StoredTable) -> tuple[DataFrame, Offsets]:
-    """The records that the table doesn't hold yet, and the offsets to note once it does.
-
-    Offsets are committed together with the rows, so a repeated run counts nothing twice.
-    """
-    seen = table.progress().get("offsets", {})
-    new = log.where(is_after(seen))
-    offsets = {**seen, **last_offsets(new)}
-    return new.where(~is_after(offsets)), offsets

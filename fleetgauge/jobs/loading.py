@@ -5,8 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.operators import records, snapshots
-from fleetgauge.sources.stored import write_split
+from fleetgauge.operators import archive, records, snapshots
+from fleetgauge.sources.stored import write_split, write_table
 
 
 class Loaded(NamedTuple):
@@ -32,3 +32,8 @@ def load_snapshots(ticks: DataFrame, location: str) -> Loaded:
     """Store the snapshots that are fit to publish, and the others with their verdict."""
     checked = snapshots.with_verdict(ticks)
     return Loaded(*write_split(checked, location, F.col("verdict") == snapshots.OK))
+
+
+def load_old_archive(lines: DataFrame, location: str) -> DataFrame:
+    """Store the numbered lines of an older text archive as a table that auditors can query."""
+    return write_table(archive.parse_old_lines(lines), location)

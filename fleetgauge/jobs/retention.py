@@ -3,10 +3,11 @@
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import HOUR_S, bucket_number
+from fleetgauge.sources.logs import unseen_records
 from fleetgauge.sources.stored import StoredTable
 
 # How long raw metric records are kept.
@@ -23,20 +24,27 @@ class Retained(NamedTuple):
     retired_folders: list[str]
 
 
-def store_with_retention(
-    log: DataFrame, location: str, as_of: datetime, keep: timedelta = RETENTION
+def apply_retention(
+    spark: SparkSession,
+    location: str,
+    as_of: datetime,
+    keep: timedelta = RETENTION,
+    log: DataFrame | None = None,
 ) -> Retained:
-    """Store the log as a table, unless that has been done, and expire its old records.
+    """Expire the table's records whose own time is before ``as_of - keep``.
 
-    A record expires if its own time is before ``as_of - keep``. Wholly expired partitions are
-    dropped unread and only the one that holds the cut-off is rewritten. The change is committed
-    before any file goes, so a run that is cut short loses no live record.
+    With ``log``, those of its records that the table hasn't seen are stored first. Wholly expired
+    partitions are dropped unread and only the one that holds the cut-off is rewritten. The change
+    is committed before any file goes, so a run that is cut short loses no live record.
     """
     if as_of.tzinfo is None:
         raise ValueError("as_of needs a time zone")
-    table = StoredTable(log.sparkSession, location, bucket_number("event_ts", _PARTITION_S))
-    if not table.exists():
-        table.replace(log)
+    if keep < timedelta(0):
+        raise ValueError("the retention period can't be negative")
+    table = StoredTable(spark, location, bucket_number("event_ts", _PARTITION_S))
+    if log is not None:
+        new, offsets = unseen_records(log, table.progress().get("offsets", {}))
+        table.upsert(new, merge=lambda records: records, progress={"offsets": offsets})
 
     cutoff = as_of - keep
     straddling = int(cutoff.timestamp() // _PARTITION_S)

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.components import resource_of
 from fleetgauge.functions.numbers import floor_div
-from fleetgauge.functions.times import MICROS, SHORT_WINDOW, bucket_number
+from fleetgauge.functions.times import MICROS, SHORT_WINDOW, bucket_number, shifted
 from fleetgauge.learning.holdout import split_last_day
-from fleetgauge.operators.incidents import lasting_incidents, with_incident_flag
+from fleetgauge.operators.incidents import lasting_incidents, with_end, with_incident_flag
 from fleetgauge.operators.windows import keyed_samples
+from fleetgauge.primitives.joins import near_spans
+from fleetgauge.schemas import SERIES, TIME_ORDER
 from fleetgauge.sources.workspace import materialize
 
 SEED = 7
@@ -63,7 +65,9 @@ def predict_kinds(incidents: DataFrame, samples: DataFrame) -> DataFrame:
     else:
         kinds = StringIndexer(inputCol="kind", outputCol="label").fit(training)
         forest = RandomForestClassifier(numTrees=50, maxDepth=6, seed=SEED)
-        names = IndexToString(inputCol="prediction", outputCol="predicted_kind", labels=kinds.labels)
+        names = IndexToString(
+            inputCol="prediction", outputCol="predicted_kind", labels=kinds.labels
+        )
         predicted = names.transform(forest.fit(kinds.transform(training)).transform(wanted))
     return predicted.select("incident_id", "host_id", "kind", "predicted_kind")
 
@@ -75,13 +79,24 @@ def _evidence(incidents: DataFrame, samples: DataFrame) -> DataFrame:
     and not as much as its host sends.
     """
     second = F.col("second")
-    by_second = keyed_samples(samples).withColumn("second", F.unix_seconds("event_ts"))
-    seconds = _moments(by_second, ["host_id", "second"])
+    # A report that is dated centuries away must not be cut into that many buckets.
+    first_us, last_us = samples.agg(*[F.unix_micros(f("event_ts")) for f in (F.min, F.max)]).first()
+    first_ts, last_ts = (F.timestamp_micros(F.lit(us or 0)) for us in (first_us, last_us))
+    within_history = {
+        "started_at": F.greatest("started_at", shifted(first_ts, -1)),
+        "ended_at": F.least("ended_at", shifted(last_ts, 1)),
+    }
+    lasting = lasting_incidents(with_end(incidents).withColumns(within_history))
+    readings = keyed_samples(samples).select(*SERIES, *TIME_ORDER, "value")
+    nearby = near_spans(readings, lasting, "started_at", "ended_at", _JOIN_BUCKET_S)
+    by_second = nearby.withColumn("second", F.unix_seconds("event_ts"))
+    seconds = _moments(by_second, ["host_id", "second"]).withColumn(
+        "bucket", floor_div(second, _JOIN_BUCKET_S)
+    )
     buckets = F.sequence(*[bucket_number(t, _JOIN_BUCKET_S) for t in ("started_at", "ended_at")])
     return (
-        lasting_incidents(incidents)
-        .withColumn("bucket", F.explode(buckets))
-        .join(seconds.withColumn("bucket", floor_div(second, _JOIN_BUCKET_S)), ["host_id", "bucket"])
+        lasting.withColumn("bucket", F.explode(buckets))
+        .join(seconds, ["host_id", "bucket"])
         .where(F.timestamp_seconds(second) >= F.col("started_at"))
         .where(F.timestamp_seconds(second + 1) <= F.col("ended_at"))
         .groupBy("incident_id", "key")

@@ -1,12 +1,12 @@
 """The alert archive: the JSON lines that we write, and the text lines of older archives."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import ordered_by
-from fleetgauge.functions.members import drop_members, members_of, members_to_json, set_member
+from fleetgauge.functions.members import edit_members
 from fleetgauge.functions.payloads import STRING, with_body
 from fleetgauge.functions.text import numbers_masked, stripped
 from fleetgauge.operators.records import ALERT_FIELDS, RECORD
@@ -18,35 +18,40 @@ _PLACE = ("part_id", "seq", "host_id")
 
 # Older archives hold maps printed as text, with the fields in this order.
 _OLD_FIELDS = ("severity", "component_id", "source", "message")
-_OLD_LINE = r"(?s)\A\{severity=([^,]*), component_id=([^,]*), source=([^,]*), message=(.*)\}\z"
+_OLD_LINE_START = r"\A\{severity=[^,]*, component_id=[^,]*, source=[^,]*, message="
 
 
-def open_payloads(log: DataFrame) -> DataFrame:
-    """Add each payload's fields as ``members`` for editing; null if it isn't a JSON object."""
-    members = F.when(F.col("body").isNotNull(), members_of("payload"))
-    return with_body(log, ALERT_FIELDS).select(*RECORD, "payload", members.alias("members"))
+def edit_payloads(log: DataFrame, add: Mapping[str, str], drop: Sequence[str]) -> DataFrame:
+    """Set and remove fields in every payload that is a JSON object, whichever fields it has.
 
-
-def add_static_field(opened: DataFrame, value: str, name: str = "source") -> DataFrame:
-    """Set a field to a constant in every opened payload."""
-    return opened.withColumn("members", set_member("members", name, value))
+    All other fields keep their values. A record that isn't ``edited`` keeps its whole text.
+    """
+    kept = [f"body.{name}" for name in ALERT_FIELDS if name not in (*add, *drop)]
+    added = [F.lit(value).alias(name) for name, value in add.items()]
+    is_object = F.col("body").isNotNull()
+    payload = (
+        F.when(F.col("body.plain"), F.to_json(F.struct(*kept, *added)))
+        .when(is_object, edit_members("payload", add, drop))
+        .otherwise(F.col("payload"))
+    )
+    return with_body(log, ALERT_FIELDS).select(
+        *RECORD, payload.alias("payload"), is_object.alias("edited")
+    )
 
 
-def drop_fields(opened: DataFrame, names: Sequence[str] = ("timestamp",)) -> DataFrame:
-    """Remove fields from every opened payload."""
-    return opened.withColumn("members", drop_members("members", names))
+def add_static_field(log: DataFrame, value: str, name: str = "source") -> DataFrame:
+    """Set a field to a constant in every alert payload."""
+    return edit_payloads(log, add={name: value}, drop=())
 
 
-def close_payloads(opened: DataFrame) -> DataFrame:
-    """Write the edits back into ``payload``. Records that aren't ``edited`` keep their text."""
-    edited = F.col("members").isNotNull()
-    payload = F.when(edited, members_to_json(F.col("members"))).otherwise(F.col("payload"))
-    return opened.select(*RECORD, payload.alias("payload"), edited.alias("edited"))
+def drop_fields(log: DataFrame, names: Sequence[str] = ("timestamp",)) -> DataFrame:
+    """Remove fields from every alert payload."""
+    return edit_payloads(log, add={}, drop=names)
 
 
 def label_for_archive(log: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Alert records with their source added and their timestamp removed; other fields stay."""
-    return close_payloads(drop_fields(add_static_field(open_payloads(log), source)))
+    return edit_payloads(log, add={"source": source}, drop=["timestamp"])
 
 
 def to_lines(labelled: DataFrame) -> DataFrame:
@@ -74,14 +79,19 @@ def non_blank_lines(lines: DataFrame) -> DataFrame:
 
 def parse_old_lines(lines: DataFrame) -> DataFrame:
     """The fields of each non-blank line of an older archive; null where it isn't ``parsed``."""
+    line = F.col("line")
+    well_formed = line.rlike(_OLD_LINE_START) & line.endswith("}")
+    # Only the last field can hold commas. Each entry starts with a brace or a space.
+    entries = F.split(F.left(line, F.length(line) - 1), ",", len(_OLD_FIELDS))
     fields = [
-        F.when(F.col("parsed"), F.regexp_extract("line", _OLD_LINE, group)).alias(name)
-        for group, name in enumerate(_OLD_FIELDS, start=1)
+        F.substr(F.col("entries")[i], F.lit(len(f" {name}=") + 1)).alias(name)
+        for i, name in enumerate(_OLD_FIELDS)
     ]
+    parsed = F.col("entries").isNotNull().alias("parsed")
     return (
         non_blank_lines(lines)
-        .withColumn("parsed", F.col("line").rlike(_OLD_LINE))
-        .select("file_id", "line_no", "host_id", "parsed", *fields)
+        .withColumn("entries", F.when(well_formed, entries))
+        .select("file_id", "line_no", "host_id", parsed, *fields)
     )
 
 

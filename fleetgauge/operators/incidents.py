@@ -11,6 +11,8 @@ from fleetgauge.functions.numbers import floor_div
 from fleetgauge.functions.times import DAY_S, HOUR_S, MICROS, shifted, utc_day
 from fleetgauge.operators.rules import CRITICAL
 from fleetgauge.primitives.scans import largest, running, smallest, total
+from fleetgauge.schemas import HOST_COMPONENT
+from fleetgauge.sources.workspace import materialize
 
 UNCLOSED_INCIDENT_S = HOUR_S
 
@@ -55,7 +57,7 @@ def with_incident_flag(
 
 def alert_precision(alerts: DataFrame, incidents: DataFrame) -> DataFrame:
     """Per day, component and severity: the share of alerts raised during a reported incident."""
-    instants = alerts.groupBy("host_id", "event_ts", "component_id", "severity").count()
+    instants = materialize(alerts.groupBy(*HOST_COMPONENT, "severity", "event_ts").count())
     confirmed = F.when(F.col("in_incident"), F.col("count")).otherwise(0)
     return (
         with_incident_flag(instants, incidents, "event_ts")
@@ -75,7 +77,7 @@ def incident_detection(incidents: DataFrame, alerts: DataFrame) -> DataFrame:
         "host_id",
         F.posexplode(F.array("started_at", "ended_at")).alias("edge", "event_ts"),
     )
-    timeline = (
+    timeline = materialize(
         alerts.select("host_id", "event_ts", "severity")
         .unionByName(edges.select("host_id", "event_ts", "edge"), allowMissingColumns=True)
         .groupBy("host_id", "event_ts")

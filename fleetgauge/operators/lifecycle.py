@@ -1,12 +1,15 @@
 """Firing and resolved events for the RAM and disk gauges, with hysteresis against flicker."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.numbers import is_finite
-from fleetgauge.functions.times import bucket_number
+from fleetgauge.functions.numbers import floor_div, is_finite
+from fleetgauge.functions.times import HOUR_S, bucket_number
 from fleetgauge.operators.rules import INSTANT
+from fleetgauge.primitives.crowding import with_previous, with_rank
+from fleetgauge.primitives.joins import join_lookup
 from fleetgauge.schemas import HOST_COMPONENT, TIME_ORDER
+from fleetgauge.sources.workspace import materialize
 
 FIRING = "firing"
 RESOLVED = "resolved"
@@ -15,8 +18,6 @@ TRANSITIONS = (
     "part_id bigint, seq bigint, event_ts timestamp, value double"
 )
 
-_BLOCK_S = 60
-
 
 def decisive_samples(
     samples: DataFrame, fire_above: float = INSTANT.threshold, clear_below: float = 90.0
@@ -35,61 +36,32 @@ def decisive_samples(
 
 
 def transitions(decisive: DataFrame, states: DataFrame) -> DataFrame:
-    """The samples that change their gauge's state, going on from ``last_states``.
-
-    Samples are compared with their predecessor within a minute. Only one row per minute is then
-    ordered per gauge, to tell each minute the state and the episode count that it starts with.
-    """
-    block = ["block", *HOST_COMPONENT]
-    high, was_high = F.col("high"), F.col("was_high")
-    in_block = Window.partitionBy(*block).orderBy(*TIME_ORDER)
-    turns = (
-        decisive.withColumn("block", bucket_number("event_ts", _BLOCK_S))
-        .withColumn("was_high", F.lag(high).over(in_block))
-        .where(~high.eqNullSafe(was_high))
-        .withColumn("inner_firings", F.count_if(high & ~was_high).over(in_block))
+    """The samples that change their gauge's state, going on from earlier ``gauge_states``."""
+    high, n_earlier = F.col("high"), F.coalesce("n_changes", F.lit(0))
+    # Thinning out each hour on its own first leaves little to order across a gauge's history.
+    by_hour = decisive.withColumn("hour", bucket_number("event_ts", HOUR_S))
+    turns = _turns(materialize(_turns(by_hour, "hour").drop("previous")))
+    is_change = high != F.coalesce("previous", n_earlier % 2 == 1)
+    changes = materialize(join_lookup(turns, states, HOST_COMPONENT, "left").where(is_change))
+    return with_rank(changes, HOST_COMPONENT, TIME_ORDER).select(
+        *HOST_COMPONENT,
+        floor_div(n_earlier + F.col("rank") + 1, 2).alias("episode"),
+        F.when(high, FIRING).otherwise(RESOLVED).alias("transition"),
+        *("part_id", "seq", "event_ts", "value"),
     )
 
-    by_block = Window.partitionBy(*HOST_COMPONENT).orderBy("block")
-    opens_high = F.col("opens_high")
-    # Turns alternate, so their number tells on which side a minute ends.
-    closes_high = opens_high != (F.col("n_turns") % 2 == 0)
-    was_firing = F.coalesce(F.lag(closes_high).over(by_block), "is_firing", F.lit(False))
-    firings = F.col("n_inner") + (opens_high & ~F.col("was_firing")).cast("int")
-    episodes = F.coalesce("episode", F.lit(0)) + F.sum(firings).over(by_block) - F.col("n_inner")
-    openings = (
-        turns.groupBy(*block)
-        .agg(
-            F.bool_or(high & was_high.isNull()).alias("opens_high"),
-            F.count("*").alias("n_turns"),
-            F.max("inner_firings").alias("n_inner"),
-        )
-        .join(states, list(HOST_COMPONENT), "left")
-        .withColumn("was_firing", was_firing)
-        .select(*block, "was_firing", episodes.alias("opening_episode"))
-    )
-    return (
-        turns.join(openings, block)
-        .where(high != F.coalesce(was_high, "was_firing"))
-        .select(
-            *HOST_COMPONENT,
-            (F.col("opening_episode") + F.col("inner_firings")).alias("episode"),
-            F.when(high, FIRING).otherwise(RESOLVED).alias("transition"),
-            *("part_id", "seq", "event_ts", "value"),
-        )
-    )
 
-
-def last_states(events: DataFrame) -> DataFrame:
-    """Each gauge's state after these transitions: its ``episode``, and whether it is firing."""
-    return merge_states(events.withColumn("is_firing", F.col("transition") == FIRING))
+def gauge_states(events: DataFrame) -> DataFrame:
+    """Count each gauge's transitions. They alternate, so an odd ``n_changes`` means firing."""
+    return merge_states(events.withColumn("n_changes", F.lit(1)))
 
 
 def merge_states(states: DataFrame) -> DataFrame:
-    """The latest state per gauge: that of its highest episode, in which resolved follows firing."""
-    return states.groupBy(*HOST_COMPONENT).agg(
-        F.max("episode").alias("episode"),
-        F.max_by("is_firing", 2 * F.col("episode") - F.col("is_firing").cast("int")).alias(
-            "is_firing"
-        ),
-    )
+    """One row of state per gauge."""
+    return states.groupBy(*HOST_COMPONENT).agg(F.sum("n_changes").alias("n_changes"))
+
+
+def _turns(decisive: DataFrame, *within: str) -> DataFrame:
+    """The samples that open their group, or lie on another side than the ``previous`` one."""
+    ordered = with_previous(decisive, [*within, *HOST_COMPONENT], TIME_ORDER, "high")
+    return ordered.where(~F.col("high").eqNullSafe(F.col("previous")))

@@ -5,7 +5,7 @@ Everything here counts raw records, so malformed ones count like any other.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import ratio_or_zero
@@ -17,19 +17,43 @@ READER_PARTITION = ("group_id", "topic", "part_id")
 
 def traffic(log: DataFrame, keys: Sequence[str] = ("topic",)) -> DataFrame:
     """Partitions in use, message count, time span and average rate of each group of records."""
+    return traffic_report(traffic_state(log, keys), keys)
+
+
+def traffic_state(log: DataFrame, keys: Sequence[str] = ("topic",)) -> DataFrame:
+    """The message count and time span of each group and partition, which can be merged later."""
+    return merge_traffic(log.withColumns(record_traffic()), keys)
+
+
+def merge_traffic(states: DataFrame, keys: Sequence[str] = ("topic",)) -> DataFrame:
+    """One row of state per group and partition."""
+    return states.groupBy(*keys, "part_id").agg(*merged_traffic())
+
+
+def traffic_report(state: DataFrame, keys: Sequence[str] = ("topic",)) -> DataFrame:
+    """The ``traffic`` of the records that the state describes."""
     return (
-        log.groupBy(*keys)
-        .agg(
-            F.count_distinct("part_id").alias("n_partitions"),
-            F.count("*").alias("n_messages"),
-            F.min("event_ts").alias("first_ts"),
-            F.max("event_ts").alias("last_ts"),
-        )
+        state.groupBy(*keys)
+        .agg(F.count("*").alias("n_partitions"), *merged_traffic())
         .withColumn("elapsed_s", seconds_between("first_ts", "last_ts"))
         .withColumn("msgs_per_s", ratio_or_zero("n_messages", "elapsed_s"))
     )
 
 
+def record_traffic() -> dict[str, Column]:
+    """The message count and time span of a single record."""
+    return {"n_messages": F.lit(1), "first_ts": F.col("event_ts"), "last_ts": F.col("event_ts")}
+
+
+def merged_traffic() -> list[Column]:
+    """Aggregates that combine message counts and time spans."""
+    return [
+        F.sum("n_messages").alias("n_messages"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+    ]
+
+
 def partition_balance(log: DataFrame) -> DataFrame:
     """Each partition's share of its topic's records, its bytes and keys, and its top key."""
     keyed = F.col("key").isNotNull()

@@ -13,7 +13,8 @@ from fleetgauge.functions.payloads import (
     NUMBER,
     STRING,
     WRONG_TYPE,
-    JsonType,
+    Fields,
+    is_plain,
     with_body,
 )
 from fleetgauge.functions.times import is_epoch_seconds
@@ -79,7 +80,8 @@ def parse_metrics(log: DataFrame) -> DataFrame:
 
 def reject_metrics(log: DataFrame) -> DataFrame:
     """The records that ``parse_metrics`` leaves out, with their raw text and the reason."""
-    return check_metrics(log).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    suspects = log.where(~is_plain(METRIC_FIELDS))
+    return check_metrics(suspects).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
 def finite_metrics(metrics: DataFrame) -> DataFrame:
@@ -150,7 +152,7 @@ def labelled_alerts(log: DataFrame) -> DataFrame:
     return alerts.where(F.col("component_id").isNotNull() & F.col("severity").isNotNull())
 
 
-def _record_columns(topic: str, fields: dict[str, JsonType], partitions: int) -> list[Column]:
+def _record_columns(topic: str, fields: Fields, partitions: int) -> list[Column]:
     """Equal keys share a partition, which keeps the records of a series in order."""
     key_hash = F.crc32(F.coalesce("key", F.lit("")).cast("binary"))
     return [
@@ -167,13 +169,13 @@ def _fields(*names: str) -> list[Column]:
     return [F.col("body")[name].alias(name) for name in names]
 
 
-def _rejection(fields: dict[str, JsonType]) -> Column:
-    states = F.array(*[F.col(f"body.{name}_state") for name in fields])
+def _rejection(fields: Fields) -> Column:
+    states = [F.col(f"body.{name}_state") for name in fields]
     return (
         F.when(F.coalesce("payload", F.lit("")) == "", "empty")
         .when(F.col("body").isNull(), "not_object")
-        .when(F.array_contains(states, ABSENT) | F.array_contains(states, NULL), "missing_field")
-        .when(F.array_contains(states, WRONG_TYPE), "wrong_type")
+        .when(F.lit(ABSENT).isin(states) | F.lit(NULL).isin(states), "missing_field")
+        .when(F.lit(WRONG_TYPE).isin(states), "wrong_type")
     )
 
 

@@ -3,14 +3,18 @@
 Such an engine keeps one clock per partition: the largest record time seen there so far. A window
 closes when the clock reaches its end plus the grace; later arrivals are dropped, and a window
 that never closes is never reported.
+
+A log has only a few partitions however large it is, so they are never walked in order. A window
+is closed by the first record whose time reaches its deadline, and a record is late exactly if its
+offset is beyond that one's. The table of these closing offsets grows with the calendar and not
+with the traffic, so the log is joined to it where it lies, without a sort or a shuffle.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.numbers import is_finite
 from fleetgauge.functions.times import HOUR_WINDOW, SHORT_WINDOW, Tumbling, bucket_start, shifted
 from fleetgauge.operators.rules import (
     STANDARD_RULES,
@@ -19,81 +23,81 @@ from fleetgauge.operators.rules import (
     sample_alerts,
     with_rule_windows,
 )
-from fleetgauge.operators.windows import keyed_samples, sized_window_stats, statistics
+from fleetgauge.operators.windows import finite_samples, keyed_samples, statistics
 from fleetgauge.primitives.joins import join_lookup
 from fleetgauge.primitives.scans import largest, running
 from fleetgauge.sources.workspace import materialize
 
 GRACE_CHOICES_S = (0, 1, 5, 15, 60, 300, 3600)
 
-# Offsets are unique in a partition, so with these block sizes no task scans more than about
-# four million rows, however long the log is and however wide the gaps between its offsets.
-_OFFSET_BLOCKS = (2**22, 2**21)
+_PARTITION_WINDOW = ("part_id", "window_s", "window_start")
+# Offsets are unique in a partition, so with these block sizes no task scans more than a few
+# million rows, however long the log is and however wide the gaps between its offsets.
+_OFFSET_BLOCKS = (2**20, 2**22)
 _BEFORE_ALL_OFFSETS = -(2**62)
-_PARTITION_SERIES = ("part_id", "host_id", "key")
 
 
-def with_partition_clock(log: DataFrame, clocks: DataFrame | None = None) -> DataFrame:
-    """Add ``clock_ts``, the partition's clock when the record arrived.
+def closing_offsets(log: DataFrame, windows: Sequence[Tumbling]) -> DataFrame:
+    """``closed_by``: the offset of the record that closed a window, or null if none has.
 
-    ``clocks`` gives the ``final_clocks`` of the records that came before these.
+    There is a row for every ``part_id``, ``window_s``, ``grace_s`` and ``window_start`` that has
+    a record.
     """
-    if clocks is not None:
-        seeds = clocks.select(
-            "part_id", F.lit(_BEFORE_ALL_OFFSETS).alias("seq"), F.col("clock_ts").alias("event_ts")
-        )
-        seeded = with_partition_clock(log.unionByName(seeds, allowMissingColumns=True))
-        return seeded.where(F.col("seq") != _BEFORE_ALL_OFFSETS)
-    clock = {"clock_ts": largest("event_ts")}
-    return running(log, ["part_id"], F.col("seq"), clock, _OFFSET_BLOCKS)
-
-
-def final_clocks(log: DataFrame, time: str = "event_ts") -> DataFrame:
-    """Each partition's clock after its last record."""
-    return log.groupBy("part_id").agg(F.max(time).alias("clock_ts"))
+    partition = Window.partitionBy("part_id")
+    arrivals = _first_arrivals(log, windows).withColumn(
+        "previous_ts", F.lag("event_ts").over(partition.orderBy("event_ts"))
+    )
+    # Each window puts its deadline on the partition's time line, once, beside the arrivals.
+    opened = [
+        F.when(~window.start().eqNullSafe(window.start("previous_ts")), window.as_struct())
+        for window in windows
+    ]
+    is_arrival = F.col("pos") == 0
+    deadline = shifted("window_start", F.col("kind.window_s") + F.col("kind.grace_s"))
+    from_the_end = partition.orderBy(F.coalesce(deadline, "event_ts").desc())
+    return (
+        arrivals.select("*", F.posexplode(F.array(F.lit(None), *opened)).alias("pos", "kind"))
+        .where(is_arrival | F.col("kind").isNotNull())
+        .withColumn("window_start", bucket_start("event_ts", F.col("kind.window_s")))
+        .withColumn("closed_by", F.min(F.when(is_arrival, F.col("seq"))).over(from_the_end))
+        .where(~is_arrival)
+        .select("part_id", "kind.*", "window_start", "closed_by")
+    )
 
 
 def drop_late(log: DataFrame, window: Tumbling = SHORT_WINDOW) -> DataFrame:
     """The records that arrived while their window was open."""
-    return with_partition_clock(log).where(~window.is_closed("clock_ts")).select(*log.columns)
-
-
-def late_records(log: DataFrame, clocks: DataFrame | None = None) -> DataFrame:
-    """The records that missed their short window; ``missed_hour`` if also their hour."""
-    return (
-        with_partition_clock(log, clocks)
-        .where(SHORT_WINDOW.is_closed("clock_ts"))
-        .select(*log.columns, "clock_ts", HOUR_WINDOW.is_closed("clock_ts").alias("missed_hour"))
-    )
+    return _with_closing_offset(log, log, window).where(~_is_late()).select(*log.columns)
 
 
 def closed_windows(samples: DataFrame, window: Tumbling = SHORT_WINDOW) -> DataFrame:
     """The final statistics of each closed window, and how many samples it lost to lateness."""
-    late = window.is_closed("clock_ts")
-    stats = (
-        keyed_samples(with_partition_clock(samples))
-        .groupBy(*_PARTITION_SERIES, window.start().alias("window_start"))
-        .agg(*statistics(F.when(~late, F.col("value"))), F.count_if(late).alias("n_dropped"))
-        .where(F.col("n") > 0)
-    )
+    accepted = F.when(~_is_late(), F.col("value"))
     return (
-        _with_final_clock(stats, samples)
-        .where(window.is_closed("clock_ts", "window_start"))
-        .drop("clock_ts", "sum_value")
+        _with_closing_offset(keyed_samples(samples), samples, window)
+        .where(F.col("closed_by").isNotNull())
+        .groupBy("part_id", "host_id", "key", "window_start")
+        .agg(*statistics(accepted), F.count_if(_is_late()).alias("n_dropped"))
+        .where(F.col("n") > 0)
+        .drop("sum_value")
     )
 
 
 def replay_alerts(samples: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
     """The alerts that the engine raises. Only the window rules ignore late samples."""
     scope = ("part_id", "host_id")
-    on_time = with_rule_windows(with_partition_clock(samples), rules.window_rules).where(
-        ~_has_closed(bucket_start("event_ts", F.col("window_s")))
+    closings = materialize(closing_offsets(samples, rules.windows).drop("grace_s"))
+    watched = with_rule_windows(samples, rules.window_rules).withColumn(
+        "window_start", bucket_start("event_ts", F.col("window_s"))
     )
-    stats = sized_window_stats(on_time, [*_PARTITION_SERIES, "grace_s"])
-    closed = _with_final_clock(stats, samples).where(_has_closed(F.col("window_start")))
-    return sample_alerts(samples.where(is_finite("value")), rules.sample_rule, scope).unionByName(
-        judge_windows(closed, rules.window_rules, scope)
+    stats = (
+        join_lookup(watched, closings, _PARTITION_WINDOW)
+        .where(F.col("seq") < F.col("closed_by"))
+        .groupBy(*_PARTITION_WINDOW, "host_id", "key")
+        .agg(*statistics())
     )
+    instant = sample_alerts(finite_samples(samples), rules.sample_rule, scope)
+    return instant.unionByName(judge_windows(stats, rules.window_rules, scope))
 
 
 def grace_sweep(
@@ -103,42 +107,79 @@ def grace_sweep(
 ) -> DataFrame:
     """Per partition, the records and hosts that each window length and grace would drop.
 
-    Records are first counted by the longest grace that they overran, so only those counts, and
-    not the records, are repeated for each choice.
+    The graces are columns while records are counted, so no record is repeated for each of them.
     """
-
-    def longest_overrun(size_s: int) -> Column:
-        window_end = shifted(bucket_start("event_ts", size_s), size_s)
-        overrun_s = F.unix_seconds("clock_ts") - F.unix_seconds(window_end)
-        return F.coalesce(*[F.when(overrun_s >= g, g) for g in sorted(graces_s, reverse=True)])
-
-    overruns = [longest_overrun(size_s).alias(f"overrun_{size_s}") for size_s in sizes_s]
-    choices = [
-        F.struct(
-            F.lit(size_s).alias("window_s"),
-            F.lit(grace_s).alias("grace_s"),
-            F.when(F.col(f"overrun_{size_s}") >= grace_s, F.col("count")).alias("late"),
-        )
-        for size_s in sizes_s
-        for grace_s in graces_s
+    choices = [Tumbling(size_s, grace_s) for size_s in sizes_s for grace_s in graces_s]
+    columns = {grace_s: f"grace_{grace_s}" for grace_s in graces_s}
+    offsets = [
+        F.min(F.when(F.col("grace_s") == grace_s, F.col("closed_by"))).alias(name)
+        for grace_s, name in columns.items()
+    ]
+    closings = materialize(closing_offsets(log, choices).groupBy(*_PARTITION_WINDOW).agg(*offsets))
+    sized = log.withColumn("window_s", F.explode(F.lit(list(sizes_s)))).withColumn(
+        "window_start", bucket_start("event_ts", F.col("window_s"))
+    )
+    late_counts = [F.count_if(_is_late(name)).alias(name) for name in columns.values()]
+    by_grace = [
+        F.struct(F.lit(grace_s).alias("grace_s"), F.col(name).alias("n_late"))
+        for grace_s, name in columns.items()
     ]
     return (
-        with_partition_clock(log)
-        .groupBy("part_id", "host_id", *overruns)
-        .count()
-        .select("part_id", "host_id", "count", F.inline(F.array(*choices)))
+        join_lookup(sized, closings, _PARTITION_WINDOW)
+        .groupBy("part_id", "window_s", "host_id")
+        .agg(F.count("*").alias("n_records"), *late_counts)
+        .select("part_id", "window_s", "n_records", F.inline(F.array(*by_grace)))
         .groupBy("part_id", "window_s", "grace_s")
         .agg(
-            F.sum("count").alias("n_records"),
-            F.coalesce(F.sum("late"), F.lit(0)).alias("n_late"),
-            F.count_distinct(F.when(F.col("late") > 0, F.col("host_id"))).alias("n_hosts"),
+            F.sum("n_records").alias("n_records"),
+            F.sum("n_late").alias("n_late"),
+            F.count_if(F.col("n_late") > 0).alias("n_hosts"),
+        )
+    )
+
+
+def late_records(log: DataFrame, clocks: DataFrame | None = None) -> DataFrame:
+    """The records that missed their short window, with the partition's clock at their arrival.
+
+    ``missed_hour`` marks those that also missed their hour. ``clocks`` gives the ``final_clocks``
+    of the records that came before these. The clock is a running maximum over blocks of offsets.
+    """
+    records = log
+    if clocks is not None:
+        seeds = clocks.select(
+            "part_id", F.lit(_BEFORE_ALL_OFFSETS).alias("seq"), F.col("clock_ts").alias("event_ts")
         )
+        # A seed is the first of its partition, so it is never late itself.
+        records = log.unionByName(seeds, allowMissingColumns=True)
+    clock = {"clock_ts": largest("event_ts")}
+    return (
+        running(records, ["part_id"], F.col("seq"), clock, _OFFSET_BLOCKS)
+        .where(SHORT_WINDOW.is_closed("clock_ts"))
+        .select(*log.columns, "clock_ts", HOUR_WINDOW.is_closed("clock_ts").alias("missed_hour"))
     )
 
 
-def _with_final_clock(stats: DataFrame, log: DataFrame) -> DataFrame:
-    return join_lookup(stats, materialize(final_clocks(log)), ["part_id"])
+def final_clocks(log: DataFrame, time: str = "event_ts") -> DataFrame:
+    """Each partition's clock after its last record."""
+    return log.groupBy("part_id").agg(F.max(time).alias("clock_ts"))
+
+
+def _first_arrivals(log: DataFrame, windows: Sequence[Tumbling]) -> DataFrame:
+    """Cut time at every window edge and deadline, and keep each slice's start and first offset."""
+    edges = {(w.size_s, lag_s % w.size_s) for w in windows for lag_s in (0, w.grace_s)}
+    starts = [
+        shifted(bucket_start(shifted("event_ts", -lag_s), size_s), lag_s)
+        for size_s, lag_s in sorted(edges)
+    ]
+    start = F.greatest(*starts) if len(starts) > 1 else starts[0]
+    return log.groupBy("part_id", start.alias("event_ts")).agg(F.min("seq").alias("seq"))
+
+
+def _with_closing_offset(rows: DataFrame, log: DataFrame, window: Tumbling) -> DataFrame:
+    closings = materialize(closing_offsets(log, [window]).drop("window_s", "grace_s"))
+    windowed = rows.withColumn("window_start", window.start())
+    return join_lookup(windowed, closings, ["part_id", "window_start"])
 
 
-def _has_closed(window_start: Column) -> Column:
-    return F.col("clock_ts") >= shifted(window_start, F.col("window_s") + F.col("grace_s"))
+def _is_late(closed_by: str = "closed_by") -> Column:
+    return F.coalesce(F.col("seq") > F.col(closed_by), F.lit(False))

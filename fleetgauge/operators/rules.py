@@ -46,6 +46,15 @@ class SampleRule:
         too_high = (F.col("value") > self.threshold) & exceeds("value", self.threshold)
         return F.col("component_id").isin(*self.components) & too_high
 
+    def alert_columns(self) -> dict[str, Column]:
+        """The columns that turn a sample that fires into an alert."""
+        return {
+            "rule": F.lit(self.name),
+            "severity": F.lit(self.severity),
+            "observed": F.col("value"),
+            "message": F.format_string(self.wording, "component_id", "value"),
+        }
+
 
 @dataclass(frozen=True)
 class WindowRule:
@@ -72,10 +81,14 @@ class RuleSet:
     window_rules: tuple[WindowRule, ...]
 
     def __post_init__(self) -> None:
-        windows = {rule.window for rule in self.window_rules}
-        if not windows or len({window.size_s for window in windows}) < len(windows):
+        if not self.windows or len({kind.size_s for kind in self.windows}) < len(self.windows):
             raise ValueError("expected window rules, with one grace period per window length")
 
+    @property
+    def windows(self) -> list[Tumbling]:
+        """The kinds of window that the rules judge."""
+        return list(dict.fromkeys(rule.window for rule in self.window_rules))
+
 
 # The standard limits, in percent, and their severities.
 INSTANT = SampleRule(
@@ -136,15 +149,7 @@ def sample_alerts(
     samples: DataFrame, rule: SampleRule = INSTANT, scope: Sequence[str] = ("host_id",)
 ) -> DataFrame:
     """One alert for each sample over the rule's limit, whatever its record key."""
-    value = F.col("value")
-    alerts = samples.where(rule.fires()).withColumns(
-        {
-            "rule": F.lit(rule.name),
-            "severity": F.lit(rule.severity),
-            "observed": value,
-            "message": F.format_string(rule.wording, "component_id", value),
-        }
-    )
+    alerts = samples.where(rule.fires()).withColumns(rule.alert_columns())
     return alerts.select(*scope, *ALERT_COLUMNS)
 
 
@@ -156,10 +161,7 @@ def window_alerts(samples: DataFrame, rules: Sequence[WindowRule]) -> DataFrame:
 def rule_windows(rules: Sequence[WindowRule]) -> Column:
     """A list with ``(window_s, grace_s)`` per kind of window; null where the key isn't watched."""
     kinds = [
-        F.when(
-            _is_watched([rule for rule in rules if rule.window == kind]),
-            F.struct(F.lit(kind.size_s).alias("window_s"), F.lit(kind.grace_s).alias("grace_s")),
-        )
+        F.when(_is_watched([rule for rule in rules if rule.window == kind]), kind.as_struct())
         for kind in dict.fromkeys(rule.window for rule in rules)
     ]
     return F.array(*kinds)

@@ -12,6 +12,7 @@ from fleetgauge.functions.numbers import TOLERANCE, exceeds, floor_to, is_percen
 from fleetgauge.functions.times import HOUR_S, MICROS, SHORT_WINDOW, bucket_number
 from fleetgauge.operators.rules import CPU_OVERLOAD, INSTANT
 from fleetgauge.operators.windows import keyed_samples, window_stats
+from fleetgauge.primitives.crowding import with_next
 from fleetgauge.primitives.deadband import deadband
 from fleetgauge.primitives.scans import largest, total, trailing
 from fleetgauge.schemas import ARRIVAL_ORDER, SERIES, TIME_ORDER
@@ -68,19 +69,19 @@ def time_weighted_usage(
     """Hourly means in which a reading weighs as long as it held: until the next, or ``hold_s``.
 
     A reading is copied into every hour that it can reach, which makes the hours independent.
-    With one reading per millisecond, the rows of a series and hour are bounded.
     """
     hold_ms = hold_s * 1000
     at, hour = F.col("at_ms"), F.col("hour_ms")
     reached = F.sequence(floor_to(at, _HOUR_MS), at + hold_ms - 1, F.lit(_HOUR_MS))
-    next_at = F.lead(at).over(Window.partitionBy(hour, *SERIES).orderBy(at))
-    held = F.least(next_at, at + hold_ms, hour + _HOUR_MS) - F.greatest(at, hour)
-    held_ms, value = F.col("held_ms"), F.col("value")
-    return (
+    in_hours = (
         keyed_samples(samples)
-        .groupBy(F.unix_millis("event_ts").alias("at_ms"), *SERIES)
-        .agg(F.max_by("value", F.struct(*ARRIVAL_ORDER)).alias("value"))
+        .select(*SERIES, *ARRIVAL_ORDER, "value", F.unix_millis("event_ts").alias("at_ms"))
         .withColumn("hour_ms", F.explode(reached))
+    )
+    held = F.least("next", at + hold_ms, hour + _HOUR_MS) - F.greatest(at, hour)
+    held_ms, value = F.col("held_ms"), F.col("value")
+    return (
+        with_next(in_hours, ["hour_ms", *SERIES], ["at_ms", *ARRIVAL_ORDER], "at_ms")
         .withColumn("held_ms", held)
         .where(held_ms > 0)
         .groupBy(hour, *SERIES)

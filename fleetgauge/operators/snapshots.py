@@ -3,13 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.columns import ColumnOrName
+from fleetgauge.functions.columns import ColumnOrName, ordered_by
 from fleetgauge.functions.components import CORE_PREFIX, HOST_WIDE, PERCENT
 from fleetgauge.functions.numbers import exceeds, is_finite, is_percentage
 from fleetgauge.functions.times import HOUR_S, bucket_start, is_epoch_seconds
+from fleetgauge.primitives.crowding import largest_group
+from fleetgauge.primitives.ranking import last_rows
 from fleetgauge.schemas import ARRIVAL_ORDER
 
 OK = "ok"
+# A tick with more rows is a flood of retries, which are thinned out before it is assembled.
+MAX_TICK_ROWS = 10_000
 
 # Cores 0 to 999 without leading zeros, which also bounds the length of a rebuilt core list.
 _NUMBERED_CORE = rf"\A{CORE_PREFIX}(0|[1-9][0-9]{{0,2}})\z"
@@ -42,20 +46,23 @@ def pivot_snapshots(samples: DataFrame) -> DataFrame:
     slot_of = F.when(host_wide > 0, host_wide - 1).when(
         component.rlike(_NUMBERED_CORE), core + _FIRST_CORE_SLOT
     )
+    tick = ["event_ts", "host_id"]
+    readings = samples.withColumn("slot", slot_of).where(is_finite("value") & slot.isNotNull())
+    if largest_group(samples, tick) > MAX_TICK_ROWS:
+        readings = last_rows(readings, [*tick, "slot"], ARRIVAL_ORDER, 1)
+    newest_first = F.sort_array(F.collect_list(ordered_by(ARRIVAL_ORDER, "slot", "value")), False)
     ticks = (
-        samples.withColumn("slot", slot_of)
-        .where(is_finite("value") & slot.isNotNull())
-        .groupBy("event_ts", "host_id", "slot")
-        .agg(F.max_by("value", F.struct(*ARRIVAL_ORDER)).alias("value"))
-        .groupBy("event_ts", "host_id")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("slot", "value"))).alias("by_slot"),
-            F.max("slot").alias("last_slot"),
-        )
+        readings.groupBy(*tick)
+        .agg(newest_first.alias("all"), F.max("slot").alias("last_slot"))
+        .withColumns({"slots": F.col("all.slot"), "values": F.col("all.value")})
     )
-    by_slot, last_slot = F.col("by_slot"), F.col("last_slot")
-    cores = F.transform(F.sequence(F.lit(_FIRST_CORE_SLOT), last_slot), lambda i: by_slot[i])
-    columns = {name: by_slot[i] for i, name in enumerate(HOST_WIDE)}
+
+    def value_in(wanted: Column) -> Column:
+        return F.get("values", F.array_position("slots", wanted).cast("int") - 1)
+
+    last_slot = F.col("last_slot")
+    cores = F.transform(F.sequence(F.lit(_FIRST_CORE_SLOT), last_slot), value_in)
+    columns = {name: value_in(F.lit(i)) for i, name in enumerate(HOST_WIDE)}
     columns["cpu_cores"] = F.when(last_slot >= _FIRST_CORE_SLOT, cores).otherwise(F.array())
     return ticks.withColumns(columns).select(
         "host_id", "event_ts", "cpu_total", "cpu_cores", "ram", "disk"

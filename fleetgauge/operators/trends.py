@@ -14,7 +14,10 @@ from fleetgauge.functions.times import (
 )
 from fleetgauge.operators.rules import CORE_FLAPPING, CPU_OVERLOAD, INSTANT, RAM_HOURLY
 from fleetgauge.operators.windows import hourly_mean, keyed_samples, window_stats
+from fleetgauge.primitives.crowding import with_previous
+from fleetgauge.primitives.joins import join_lookup
 from fleetgauge.schemas import SERIES, TIME_ORDER
+from fleetgauge.sources.workspace import materialize
 
 
 def memory_leak_trend(
@@ -93,42 +96,27 @@ def overload_spells(
 
 
 def core_oscillations(samples: DataFrame, min_range: float = CORE_FLAPPING.threshold) -> DataFrame:
-    """How often a core crossed the middle of its range, in each window where that was wide.
-
-    Crossings are counted within each second and then between seconds, so that not even one
-    window of a flooding host is sorted in a single task.
-    """
+    """How often a core crossed the middle of its range, in each window where that was wide."""
     window = ["window_start", *SERIES]
-    cores = keyed_samples(samples).where(is_core("key"))
-    wide = (
+    cores = keyed_samples(samples).where(is_core("key")).select(*SERIES, *TIME_ORDER, "value")
+    wide = materialize(
         window_stats(cores)
         .withColumn("value_range", F.col("max_value") - F.col("min_value"))
         .withColumn("middle", (F.col("min_value") + F.col("max_value")) / 2)
         .where(exceeds("value_range", min_range))
         .select(*window, "value_range", "middle")
     )
-    high = F.col("high")
-    in_second = Window.partitionBy("second", *window).orderBy(*TIME_ORDER)
-    seconds = (
-        cores.withColumns({"window_start": SHORT_WINDOW.start(), "second": _second_of_window()})
-        .join(wide.withColumn("second", F.explode(_seconds_of_window())), ["second", *window])
-        .withColumn("high", exceeds("value", F.col("middle")))
-        .withColumns({"before": F.lag(high).over(in_second), "after": F.lead(high).over(in_second)})
-        .groupBy("second", *window, "value_range")
-        .agg(
-            F.count("*").alias("n"),
-            F.count_if(high != F.col("before")).alias("inner"),
-            F.bool_or(high & F.col("before").isNull()).alias("opens_high"),
-            F.bool_or(high & F.col("after").isNull()).alias("closes_high"),
-        )
-    )
-    closed_high = F.lag("closes_high").over(Window.partitionBy(*window).orderBy("second"))
+    swinging = join_lookup(cores.withColumn("window_start", SHORT_WINDOW.start()), wide, window)
+    sides = materialize(swinging.withColumn("high", exceeds("value", F.col("middle"))))
     swings = F.col("n_swings")
     pattern = F.when(swings == 1, "step").when(swings == 2, "spike").otherwise("oscillation")
     return (
-        seconds.withColumn("crossed", F.col("opens_high") != closed_high)
+        with_previous(sides, window, TIME_ORDER, "high")
         .groupBy(*window, "value_range")
-        .agg(F.sum("n").alias("n"), (F.sum("inner") + F.count_if("crossed")).alias("n_swings"))
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(F.col("high") != F.col("previous")).alias("n_swings"),
+        )
         .select(*SERIES, "window_start", "n", "value_range", "n_swings", pattern.alias("pattern"))
     )
 
@@ -158,14 +146,6 @@ def cpu_ram_correlation(samples: DataFrame, min_windows: int = 3) -> DataFrame:
     )
 
 
-def _second_of_window() -> Column:
-    return F.pmod(F.unix_seconds("event_ts"), F.lit(SHORT_WINDOW.size_s)).cast("int")
-
-
-def _seconds_of_window() -> Column:
-    return F.sequence(F.lit(0), F.lit(SHORT_WINDOW.size_s - 1))
-
-
 def _correlation(x: str, y: str) -> Column:
     """Pearson's r. It is null where a side is constant, which makes ``corr`` fail in ANSI mode."""
     return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))

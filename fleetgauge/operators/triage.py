@@ -1,6 +1,7 @@
 """Making a noisy alert log manageable: fewer notifications, more context, and reports.
 
-``alerts`` is the result of ``records.labelled_alerts`` throughout.
+``alerts`` is the result of ``records.labelled_alerts`` throughout. Where it is needed more than
+once it is materialized, which costs less than decoding the payloads again.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,10 +14,11 @@ from fleetgauge.operators.inventory import with_host_labels
 from fleetgauge.operators.rules import CRITICAL, WARNING
 from fleetgauge.operators.windows import keyed_samples
 from fleetgauge.primitives.deadband import deadband
-from fleetgauge.primitives.joins import join_lookup
+from fleetgauge.primitives.joins import join_lookup, near_spans
 from fleetgauge.primitives.ranking import top_rows
 from fleetgauge.primitives.scans import largest, smallest, total, trailing
-from fleetgauge.schemas import HOST_COMPONENT, TIME_ORDER
+from fleetgauge.schemas import HOST_COMPONENT, SERIES, TIME_ORDER
+from fleetgauge.sources.workspace import materialize
 
 ALL = "all"
 
@@ -31,7 +33,7 @@ def alert_cooldown(alerts: DataFrame, cooldown_s: int = 300) -> DataFrame:
         F.count("*").alias("n"), F.min(F.struct("seq", "part_id")).alias("first")
     )
     marked = deadband(
-        instants.select(*alike, F.unix_micros("event_ts").alias("at"), "n", "first.*"),
+        materialize(instants.select(*alike, F.unix_micros("event_ts").alias("at"), "n", "first.*")),
         keys=alike,
         order=["at"],
         level="at",
@@ -83,7 +85,8 @@ def alert_escalations(alerts: DataFrame, lookback_s: int = 600) -> DataFrame:
     is_warning, is_critical = F.col("severity") == WARNING, F.col("severity") == CRITICAL
     # Counting a warning from a microsecond after its time makes the span strictly earlier.
     counts_from = F.timestamp_micros(F.unix_micros("event_ts") + is_warning.cast("int"))
-    timeline = alerts.where(is_warning | is_critical).select(
+    alerts = materialize(alerts.where(is_warning | is_critical).drop("key"))
+    timeline = alerts.select(
         "host_id",
         "severity",
         F.when(is_warning, ordered_by(TIME_ORDER, "component_id")).alias("warning"),
@@ -114,9 +117,10 @@ def alert_context(
     alerts: DataFrame, samples: DataFrame, inventory: DataFrame, max_age_s: int = 300
 ) -> DataFrame:
     """Each alert with its host's name and the CPU, RAM and disk readings in force at its time."""
-    timeline = keyed_samples(samples, *HOST_WIDE.values()).unionByName(
-        alerts.select("host_id", "event_ts"), allowMissingColumns=True
-    )
+    alerts = materialize(alerts.drop("key"))
+    gauges = keyed_samples(samples, *HOST_WIDE.values()).select(*SERIES, *TIME_ORDER, "value")
+    nearby = near_spans(gauges, alerts, shifted("event_ts", -max_age_s), "event_ts")
+    timeline = nearby.unionByName(alerts.select("host_id", "event_ts"), allowMissingColumns=True)
     newest = {
         name: largest(F.when(F.col("key") == key, ordered_by(TIME_ORDER, "value")))
         for name, key in HOST_WIDE.items()

@@ -14,6 +14,7 @@ from fleetgauge.functions.columns import ordered_by
 from fleetgauge.functions.components import CPU_TOTAL, DISK, GAUGES, RAM
 from fleetgauge.functions.numbers import is_finite, ratio_or_zero
 from fleetgauge.functions.times import seconds_between
+from fleetgauge.operators.log_health import merged_traffic, record_traffic
 from fleetgauge.operators.records import (
     IGNORED,
     finite_metrics,
@@ -73,12 +74,6 @@ def feed_state(lines: DataFrame, n: int = FEED_LINES) -> DataFrame:
 
 def dashboard_state(log: DataFrame) -> DataFrame:
     """Per host: its message count and time span, its gauges and its CPU chart."""
-    traffic = log.select(
-        "host_id",
-        F.lit(1).alias("n_messages"),
-        F.col("event_ts").alias("first_ts"),
-        F.col("event_ts").alias("last_ts"),
-    )
     shown = parse_metrics_lenient(log).where(F.col("route") != IGNORED)
     reading, component = ordered_by(ARRIVAL_ORDER, "value"), F.col("component_id")
     panels = last_rows(shown, HOST_COMPONENT, ARRIVAL_ORDER, CHART_POINTS).select(
@@ -87,7 +82,7 @@ def dashboard_state(log: DataFrame) -> DataFrame:
         F.when(component == DISK, reading).alias("disk"),
         F.when(component == CPU_TOTAL, F.array(reading)).alias("chart"),
     )
-    counted = traffic.groupBy("host_id").agg(*_merged_traffic())
+    counted = log.withColumns(record_traffic()).groupBy("host_id").agg(*merged_traffic())
     return merge_dashboards(counted.unionByName(panels, allowMissingColumns=True))
 
 
@@ -95,7 +90,7 @@ def merge_dashboards(states: DataFrame) -> DataFrame:
     """One dashboard row per host."""
     newest_first = F.sort_array(F.flatten(F.collect_list("chart")), asc=False)
     return states.groupBy("host_id").agg(
-        *_merged_traffic(),
+        *merged_traffic(),
         F.max("ram").alias("ram"),
         F.max("disk").alias("disk"),
         F.slice(newest_first, 1, CHART_POINTS).alias("chart"),
@@ -134,13 +129,5 @@ def merge_latest(states: DataFrame) -> DataFrame:
     )
 
 
-def _merged_traffic() -> list[Column]:
-    return [
-        F.sum("n_messages").alias("n_messages"),
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-    ]
-
-
 def _gauge(latest: Column) -> Column:
     return F.when(latest.isNull(), IDLE_GAUGE).otherwise(latest["value"])

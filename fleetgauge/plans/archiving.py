@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgauge.jobs.loading import load_old_archive
 from fleetgauge.operators import archive
 from fleetgauge.plans.locations import stream_locations
-from fleetgauge.sources.stored import write_table
 from fleetgauge.sources.tables import read_table
 from fleetgauge.sources.workspace import scratch_folder
 from fleetgauge.streaming.archiver import run_archiver
@@ -18,14 +18,13 @@ def archive_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_static_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert log with a source label set in every payload that is a JSON object."""
-    opened = archive.open_payloads(read_table(spark, data_dir, "alert_log"))
-    return archive.close_payloads(archive.add_static_field(opened, archive.DEFAULT_SOURCE))
+    log = read_table(spark, data_dir, "alert_log")
+    return archive.add_static_field(log, archive.DEFAULT_SOURCE)
 
 
 def drop_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert log with the timestamp removed from every payload that is a JSON object."""
-    opened = archive.open_payloads(read_table(spark, data_dir, "alert_log"))
-    return archive.close_payloads(archive.drop_fields(opened))
+    return archive.drop_fields(read_table(spark, data_dir, "alert_log"))
 
 
 def tail_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +34,8 @@ def tail_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the text lines of older archives into an audit table."""
-    parsed = archive.parse_old_lines(read_table(spark, data_dir, "archive_lines"))
-    return write_table(parsed, scratch_folder(spark, "audit"))
+    lines = read_table(spark, data_dir, "archive_lines")
+    return load_old_archive(lines, scratch_folder(spark, "audit"))
 
 
 def archive_templates(spark: SparkSession, data_dir: str) -> DataFrame:

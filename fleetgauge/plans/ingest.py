@@ -7,10 +7,12 @@ from fleetgauge.jobs import loading
 from fleetgauge.jobs.publishing import publish_snapshots
 from fleetgauge.operators import records, snapshots
 from fleetgauge.operators.windows import finite_samples
+from fleetgauge.plans.locations import stream_locations
 from fleetgauge.sources.logs import read_log
 from fleetgauge.sources.stored import write_table
 from fleetgauge.sources.tables import read_table, table_path
 from fleetgauge.sources.workspace import scratch_folder
+from fleetgauge.streaming.intake import run_publisher
 
 
 def unpivot_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +40,13 @@ def publish_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.select("host_id", "key", "part_id", *records.METRIC_FIELDS)
 
 
+def stream_publish_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish snapshots to a metric log as they arrive, and read that log back."""
+    publisher = run_publisher(spark, *stream_locations(spark, data_dir, "host_snapshots"))
+    published = records.parse_metrics(publisher.result())
+    return published.select("host_id", "key", *records.METRIC_FIELDS)
+
+
 def parse_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the valid records of the metric log into a typed table, and quarantine the rest."""
     log = read_table(spark, data_dir, "metric_log")
@@ -64,8 +73,9 @@ def route_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-time the stored readings by their agent's clock, wherever that is plausible."""
-    samples = read_table(spark, data_dir, "metric_samples").withColumnRenamed("event_ts", "record_ts")
-    retimed = records.with_event_time(samples, "timestamp", fallback=F.col("record_ts"))
+    samples = read_table(spark, data_dir, "metric_samples")
+    recorded = samples.withColumnRenamed("event_ts", "record_ts")
+    retimed = records.with_event_time(recorded, "timestamp", fallback=F.col("record_ts"))
     return retimed.select(*records.RECORD, "record_ts")
 
 

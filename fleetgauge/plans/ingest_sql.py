@@ -43,6 +43,8 @@ FROM (SELECT *, count(*) AS copies FROM host_snapshots GROUP BY ALL)
 GROUP BY 1, 2
 """
 
+STREAM_PUBLISH_METRICS = f"SELECT *, component_id AS key FROM ({UNPIVOT_SNAPSHOTS})"
+
 PARSE_METRICS = f"SELECT * FROM {VALID_METRICS}"
 
 REJECT_METRICS = f"""

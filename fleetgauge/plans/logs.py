@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.jobs import readers
-from fleetgauge.jobs.retention import store_with_retention
+from fleetgauge.jobs.retention import apply_retention
 from fleetgauge.operators import log_health as health
 from fleetgauge.operators.records import RECORD
 from fleetgauge.plans.locations import stream_locations
-from fleetgauge.sources.tables import read_table
+from fleetgauge.sources.tables import read_table, table_path
 from fleetgauge.sources.workspace import scratch_folder
 from fleetgauge.streaming import intake
+from fleetgauge.streaming.views import run_log_health
 
 
 def scan_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def expire_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "metric_log")
     newest_us = log.agg(F.unix_micros(F.max("event_ts"))).first()[0] or 0
     as_of = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=newest_us)
-    kept = store_with_retention(log, scratch_folder(spark, "retained"), as_of).records
+    kept = apply_retention(spark, scratch_folder(spark, "retained"), as_of, log=log).records
     return kept.select("part_id", "seq", "host_id", "topic", "key", "event_ts", "payload")
 
 
@@ -67,6 +68,12 @@ def log_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.traffic(_both_logs(spark, data_dir))
 
 
+def stream_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the health panel current from the metric and alert streams."""
+    locations = stream_locations(spark, data_dir, "metric_log")
+    return run_log_health(spark, *locations, alert_log=table_path(data_dir, "alert_log")).result()
+
+
 def partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many partitions of each topic hold records."""
     return log_health(spark, data_dir).select("topic", "n_partitions")

@@ -46,6 +46,8 @@ SELECT topic, count(DISTINCT part_id) AS n_partitions, count(*) AS n_messages,
 FROM {_BOTH_LOGS} GROUP BY topic
 """
 
+STREAM_LOG_HEALTH = LOG_HEALTH
+
 PARTITION_COUNTS = f"""
 SELECT topic, count(DISTINCT part_id) AS n_partitions FROM {_BOTH_LOGS} GROUP BY ALL
 """

@@ -18,7 +18,8 @@ WITH RECURSIVE numbered AS MATERIALIZED (
 ), walk AS (
     SELECT *, event_ts AS sent_at FROM numbered WHERE i = 1
     UNION ALL
-    SELECT a.*, CASE WHEN a.event_ts >= sent_at + INTERVAL 300 SECOND THEN a.event_ts ELSE sent_at END
+    SELECT a.*,
+        CASE WHEN a.event_ts >= sent_at + INTERVAL 300 SECOND THEN a.event_ts ELSE sent_at END
     FROM walk JOIN numbered AS a USING (host_id, component_id, severity) WHERE a.i = walk.i + 1
 )
 SELECT first(part_id ORDER BY i) AS part_id, first(seq ORDER BY i) AS seq,

@@ -4,7 +4,8 @@ from fleetgauge.plans.shared_sql import IS_CORE, SAMPLES, bucket, day
 
 
 def _percentile(value: str, percent: int) -> str:
-    return f"list_sort(list({value}), 'ASC', 'NULLS LAST')[(count({value}) * {percent} + 99) // 100]"
+    rank = f"(count({value}) * {percent} + 99) // 100"
+    return f"list_sort(list({value}), 'ASC', 'NULLS LAST')[{rank}]"
 
 
 FLEET_UTILISATION = f"""

@@ -78,7 +78,8 @@ INCIDENTS = """(
 
 LINES = r"""(
     SELECT * FROM (
-        SELECT * REPLACE (regexp_replace(line, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS line)
+        SELECT * REPLACE (
+            regexp_replace(line, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS line)
         FROM archive_lines)
     WHERE line <> '')"""
 

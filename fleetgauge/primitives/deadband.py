@@ -19,10 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge.functions.columns import ColumnOrName, as_column
-from fleetgauge.primitives.joins import join_lookup
-from fleetgauge.sources.workspace import materialize
-
-PIECE_ROWS = 1_000_000
+from fleetgauge.primitives.crowding import PIECE, split_crowded
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -33,7 +30,7 @@ def deadband(
     order: Sequence[str],
     level: ColumnOrName,
     reach: float,
-    piece_rows: int = PIECE_ROWS,
+    piece_rows: int | None = None,
 ) -> DataFrame:
     """Add ``kept``, and ``anchor``: the level of the last row kept at or before this one.
 
@@ -42,26 +39,14 @@ def deadband(
     """
     result = [*rows.columns, "kept", "anchor"]
     rows = rows.withColumn("_level", as_column(level).cast("double"))
-    no_anchor = {"_entry": F.lit(math.nan)}
-    crowded = rows.groupBy(*keys).count().where(F.col("count") > piece_rows)
-    n_crowded_rows = crowded.agg(F.sum("count")).first()[0]
-    if not n_crowded_rows:
-        return _filter_groups(rows.withColumns(no_anchor), keys, order, reach).select(*result)
-
-    crowded = materialize(crowded.select(*keys))
-    ordinary = join_lookup(rows, crowded, keys, "anti").withColumns(no_anchor)
-    pieces = materialize(
-        join_lookup(rows, crowded, keys, "semi")
-        .repartitionByRange(math.ceil(n_crowded_rows / piece_rows), *keys, *order)
-        .withColumn("_piece", F.spark_partition_id())
-    )
-    piece_keys = [*keys, "_piece"]
-    entries = _entry_anchors(_piece_outcomes(pieces, piece_keys, order, reach), keys, reach)
-    return (
-        _filter_groups(pieces.join(entries, piece_keys), piece_keys, order, reach)
-        .select(*result)
-        .unionByName(_filter_groups(ordinary, keys, order, reach).select(*result))
-    )
+    ordinary, pieces = split_crowded(rows, keys, order, piece_rows)
+    filtered = _filter_groups(ordinary.withColumn("_entry", F.lit(math.nan)), keys, order, reach)
+    if pieces is not None:
+        piece_keys = [*keys, PIECE]
+        entries = _entry_anchors(_piece_outcomes(pieces, piece_keys, order, reach), keys, reach)
+        in_pieces = _filter_groups(pieces.join(entries, piece_keys), piece_keys, order, reach)
+        filtered = filtered.unionByName(in_pieces.drop(PIECE))
+    return filtered.select(*result)
 
 
 def _filter_groups(
@@ -127,10 +112,10 @@ def _entry_anchors(steps: DataFrame, keys: Sequence[str], reach: float) -> DataF
 
     return (
         steps.repartition(*keys)
-        .sortWithinPartitions(*keys, "_piece", "_step")
+        .sortWithinPartitions(*keys, PIECE, "_step")
         .mapInArrow(run, _extended(steps.schema, "_entry double"))
         .where(F.col("_step") == 0)
-        .select(*keys, "_piece", "_entry")
+        .select(*keys, PIECE, "_entry")
     )
 
 

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from fleetgauge.functions.columns import ColumnOrName
+from fleetgauge.functions.times import bucket_number
+from fleetgauge.sources.workspace import materialize
+
 BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SALT = 2_000_000
 # Keys beyond this many hottest hold under 0.01% of the rows each, and are joined unsalted.
@@ -47,6 +51,19 @@ def join_lookup(
     return salted_rows.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def near_spans(
+    rows: DataFrame, spans: DataFrame, start: ColumnOrName, end: ColumnOrName, bucket_s: int = 300
+) -> DataFrame:
+    """The rows in the time buckets that a span of their host touches, each row once.
+
+    That holds all rows within the spans, and spares later steps most of the others.
+    """
+    buckets = F.sequence(bucket_number(start, bucket_s), bucket_number(end, bucket_s))
+    touched = materialize(spans.select("host_id", F.explode(buckets).alias("_bucket")).distinct())
+    bucketed = rows.withColumn("_bucket", bucket_number("event_ts", bucket_s))
+    return join_lookup(bucketed, touched, ["host_id", "_bucket"], "semi").select(*rows.columns)
+
+
 def size_in_bytes(table: DataFrame) -> int:
     """The uncompressed size of a flat table, counted row by row."""
     width = F.lit(8 * (len(table.columns) + 1)).cast("bigint")

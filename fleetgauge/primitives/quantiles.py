@@ -63,7 +63,8 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 def _first_ranges(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
     """Bins widen with magnitude, so a bounded number of them covers all doubles."""
     value = F.col("_value")
-    bins = _histogram(rows, keys, (F.signum(value) * F.log1p(F.abs(value)) * RESOLUTION).cast("int"))
+    magnitude = F.signum(value) * F.log1p(F.abs(value))
+    bins = _histogram(rows, keys, (magnitude * RESOLUTION).cast("int"))
     wanted = [
         F.struct(F.lit(name).alias("_name"), rank(F.col("n")).alias("_rank"))
         for name, rank in ranks.items()

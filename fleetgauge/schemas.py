@@ -41,6 +41,9 @@ TABLES = {
 METRIC_TOPIC = "system_metrics"
 ALERT_TOPIC = "system_alerts"
 
+# Records and files that name no host are treated as those of one machine.
+UNNAMED_HOST = 0
+
 # A series is named by the record key; a host component by the payload. They can differ.
 SERIES = ("host_id", "key")
 HOST_COMPONENT = ("host_id", "component_id")

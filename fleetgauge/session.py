@@ -4,7 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Logs compress about tenfold, so even a megabyte of one is worth a task of its own.
+SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "1m"}
+
 SETTINGS = {
+    **SCAN_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Only affects how times are printed: buckets and days are computed in UTC in any session.

@@ -39,6 +39,11 @@ class Folder:
         names = (status.getPath().getName() for status in listing)
         return sorted(name for name in names if name.startswith(prefix))
 
+    def last_name(self, prefix: str) -> str | None:
+        """The last of ``names``, without fetching each of a long-running job's many entries."""
+        in_order = self._files.globStatus(self._resolve(f"{prefix}*"))
+        return in_order[len(in_order) - 1].getPath().getName() if in_order else None
+
     def fresh_name(self, prefix: str) -> str:
         """A name that nobody has used, for an entry that the caller is about to write."""
         name = f"{prefix}{uuid.uuid4().hex}"

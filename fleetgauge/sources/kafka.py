@@ -5,13 +5,17 @@ Reading and writing need Spark's ``spark-sql-kafka-0-10`` package on the class p
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.schemas import UNNAMED_HOST
+
 SCHEME = "kafka://"
 HOST_HEADER = "host_id"
-# Agents that send no host header are treated as one machine.
-UNNAMED_HOST = 0
+# Spark can't set a message's own time stamp, so a record's time travels here, in epoch µs.
+TIME_HEADER = "event_us"
+
+RECORDS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -31,14 +35,20 @@ class Topic:
             raise ValueError(f"expected {SCHEME}BROKERS/TOPIC, got {location}")
         return cls(servers, name)
 
-    def read_options(self, from_end: bool = False) -> dict[str, str]:
-        """Options for Spark's Kafka source. A checkpoint overrides the starting point."""
+    def read_options(self, cores: int, from_end: bool = False) -> dict[str, str]:
+        """Options for Spark's Kafka source. A checkpoint overrides the starting point.
+
+        By default Spark reads a topic with one task per partition, and ours have two or three.
+        Their offset ranges are split instead, over all cores and into tasks of bounded size.
+        """
         return {
             "kafka.bootstrap.servers": self.servers,
             "kafka.isolation.level": "read_committed",
             "subscribe": self.name,
             "startingOffsets": "latest" if from_end else "earliest",
             "includeHeaders": "true",
+            "minPartitions": str(cores),
+            "maxRecordsPerPartition": str(RECORDS_PER_TASK),
         }
 
     def write_options(self) -> dict[str, str]:
@@ -48,24 +58,33 @@ class Topic:
 
 def from_messages(messages: DataFrame) -> DataFrame:
     """Turn rows of Spark's Kafka source into log records."""
-    header = F.get(F.filter("headers", lambda header: header["key"] == HOST_HEADER), 0)
-    host_id = header["value"].cast("string").try_cast("bigint")
     return messages.select(
-        F.coalesce(host_id, F.lit(UNNAMED_HOST)).alias("host_id"),
+        F.coalesce(_read_header(HOST_HEADER), F.lit(UNNAMED_HOST)).alias("host_id"),
         "topic",
         F.col("partition").cast("bigint").alias("part_id"),
         F.col("offset").alias("seq"),
         F.col("key").cast("string").alias("key"),
-        F.col("timestamp").alias("event_ts"),
+        F.coalesce(F.timestamp_micros(_read_header(TIME_HEADER)), "timestamp").alias("event_ts"),
         F.col("value").cast("string").alias("payload"),
     )
 
 
 def to_messages(records: DataFrame) -> DataFrame:
     """Turn log records into rows for Spark's Kafka sink, which assigns partitions and offsets."""
-    host = F.col("host_id").cast("string").cast("binary")
+    headers = F.array(
+        _header(HOST_HEADER, F.col("host_id")), _header(TIME_HEADER, F.unix_micros("event_ts"))
+    )
     return records.select(
         F.col("key").cast("binary").alias("key"),
         F.col("payload").cast("binary").alias("value"),
-        F.array(F.struct(F.lit(HOST_HEADER).alias("key"), host.alias("value"))).alias("headers"),
+        headers.alias("headers"),
     )
+
+
+def _header(name: str, number: Column) -> Column:
+    return F.struct(F.lit(name).alias("key"), number.cast("string").cast("binary").alias("value"))
+
+
+def _read_header(name: str) -> Column:
+    header = F.get(F.filter("headers", lambda header: header["key"] == name), 0)
+    return header["value"].cast("string").try_cast("bigint")

@@ -20,14 +20,15 @@ _START_FILE = "start.json"
 def read_log(spark: SparkSession, location: str, schema: str = schemas.LOG) -> DataFrame:
     """All records that the log holds now. Only a folder can have further columns."""
     if topic := kafka.Topic.at(location):
-        return kafka.from_messages(spark.read.load(format="kafka", **topic.read_options()))
+        options = topic.read_options(spark.sparkContext.defaultParallelism)
+        return kafka.from_messages(spark.read.load(format="kafka", **options))
     return read_files(spark, location, schema)
 
 
 def follow_log(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
     """The log as a stream, from its earliest record."""
     if topic := kafka.Topic.at(location):
-        return kafka.from_messages(spark.readStream.load(format="kafka", **topic.read_options()))
+        return _follow_topic(spark, topic, from_end=False)
     return follow_files(spark, location, schemas.LOG, files_per_batch)
 
 
@@ -36,8 +37,7 @@ def tail_log(
 ) -> DataFrame:
     """The log as a stream, from where it ended when ``state`` was first used."""
     if topic := kafka.Topic.at(location):
-        options = topic.read_options(from_end=True)
-        return kafka.from_messages(spark.readStream.load(format="kafka", **options))
+        return _follow_topic(spark, topic, from_end=True)
     saved = Folder(spark, state)
     if not saved.exists(_START_FILE):
         saved.write_text(_START_FILE, json.dumps(last_offsets(read_log(spark, location))))
@@ -51,11 +51,20 @@ def create_log(spark: SparkSession, location: str) -> None:
         Segments(spark, location).create()
 
 
+def in_order_of(rows: DataFrame, time: str) -> DataFrame:
+    """Sort rows that are about to be appended, for readers that take the last as the latest.
+
+    The running id lets even a flood of rows with one time be spread over several tasks.
+    """
+    numbered = rows.withColumn("_running_id", F.monotonically_increasing_id())
+    return numbered.orderBy(time, "_running_id").drop("_running_id")
+
+
 def append_records(records: DataFrame, location: str, batch: int = 0) -> None:
     """Append records that have no offsets yet.
 
-    A folder takes each ``batch`` number exactly once and gives its records offsets above all
-    earlier ones. Kafka takes a repeated batch again, so delivery there is at least once.
+    A folder takes each ``batch`` number exactly once and gives its records rising offsets above
+    all earlier ones. Kafka takes a repeated batch again, so delivery there is at least once.
     """
     if topic := kafka.Topic.at(location):
         kafka.to_messages(records).write.save(format="kafka", **topic.write_options())
@@ -77,6 +86,16 @@ def last_offsets(log: DataFrame) -> Offsets:
     return {str(part_id): seq for part_id, seq in ends}
 
 
+def unseen_records(log: DataFrame, seen: Offsets) -> tuple[DataFrame, Offsets]:
+    """The records beyond the offsets, and the offsets to note once they have been stored.
+
+    Records that reach the log in the meantime are left for the next call.
+    """
+    new = log.where(is_after(seen))
+    offsets = {**seen, **last_offsets(new)}
+    return new.where(~is_after(offsets)), offsets
+
+
 def is_after(offsets: Offsets) -> Column:
     """Whether a record lies beyond the offsets; all of an unlisted partition does."""
     if not offsets:
@@ -86,3 +105,8 @@ def is_after(offsets: Offsets) -> Column:
     # The plain comparison lets the scan skip the files that hold only older records.
     maybe = (F.col("seq") > min(offsets.values())) | ~F.col("part_id").isin(*map(int, offsets))
     return maybe & F.coalesce(F.col("seq") > last_seen, F.lit(True))
+
+
+def _follow_topic(spark: SparkSession, topic: kafka.Topic, from_end: bool) -> DataFrame:
+    options = topic.read_options(spark.sparkContext.defaultParallelism, from_end)
+    return kafka.from_messages(spark.readStream.load(format="kafka", **options))

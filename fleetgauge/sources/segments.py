@@ -32,8 +32,8 @@ class Segments:
 
     def last(self) -> int | None:
         """The highest segment number, if there is any."""
-        names = self._folder.names(_SEGMENT)
-        return int(names[-1].removeprefix(_SEGMENT)) if names else None
+        name = self._folder.last_name(_SEGMENT)
+        return int(name.removeprefix(_SEGMENT)) if name else None
 
     def append(self, rows: DataFrame, number: int, partition_by: Sequence[str] = ()) -> None:
         """Add the rows as that segment, unless it is there already."""

@@ -46,7 +46,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._folder.names(_VERSION))
+        return self._folder.last_name(_VERSION) is not None
 
     def progress(self) -> Progress:
         """What the writer noted with its last write: how much of its input the table holds."""
@@ -115,10 +115,10 @@ class StoredTable:
         return retired
 
     def _version(self) -> dict[str, Any]:
-        names = self._folder.names(_VERSION)
-        if not names:
+        name = self._folder.last_name(_VERSION)
+        if name is None:
             return {"number": 0, "schema": None, "folders": {}, "progress": {}}
-        version = json.loads(self._folder.read_text(names[-1]))
+        version = json.loads(self._folder.read_text(name))
         version["folders"] = {int(part): name for part, name in version["folders"].items()}
         return version
 

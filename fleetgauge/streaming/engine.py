@@ -14,10 +14,9 @@ from fleetgauge.operators.rules import (
     WindowRule,
     judge_windows,
     rule_windows,
-    sample_alerts,
 )
 from fleetgauge.operators.windows import statistics
-from fleetgauge.sources.logs import append_records, create_log, follow_log, read_log
+from fleetgauge.sources.logs import append_records, create_log, follow_log, in_order_of, read_log
 from fleetgauge.sources.segments import Segments
 from fleetgauge.streaming.runner import CATCH_UP, Pace, Run, cached, for_each_batch
 
@@ -37,23 +36,25 @@ def run_alert_engine(
     no alert is lost or repeated across restarts.
     """
     checked = check_metrics(follow_log(spark, source, pace.files_per_batch))
-    valid = F.col("reason").isNull()
+    valid, instant = F.col("reason").isNull(), rules.sample_rule
     # Two passes over the log: one picks out single records, the other feeds all windows.
-    findings = checked.where(~valid | rules.sample_rule.fires()).unionByName(
-        closed_window_alerts(checked.where(valid), rules.window_rules), allowMissingColumns=True
-    )
+    singles = checked.where(~valid | instant.fires()).withColumns(instant.alert_columns())
+    windows = closed_window_alerts(checked.where(valid), rules.window_rules)
+    findings = singles.unionByName(windows, allowMissingColumns=True)
     rejects = Segments(spark, f"{state}/rejects")
 
     def publish(batch: DataFrame, number: int) -> None:
         with cached(batch):
             # Window state is saved as the batch is read, even one that was published before.
-            batch.count()
-            from_window = F.col("rule").isNotNull()
-            alerts = sample_alerts(batch.where(valid & ~from_window), rules.sample_rule)
-            alerts = alerts.unionByName(batch.where(from_window).select(*alerts.columns))
-            append_records(encode_alerts(alerts, emitted_at=F.current_timestamp()), output, number)
-            rejects.append(batch.where(~valid).select(*REJECT_COLUMNS).hint("rebalance"), number)
+            n_alerts, n_rejects = batch.agg(F.count_if(valid), F.count_if(~valid)).first()
+            if n_alerts:
+                alerts = in_order_of(batch.where(valid), "event_ts")
+                append_records(encode_alerts(alerts, F.current_timestamp()), output, number)
+            if n_rejects:
+                invalid = batch.where(~valid).select(*REJECT_COLUMNS)
+                rejects.append(invalid.hint("rebalance"), number)
 
+    rejects.create()
     create_log(spark, output)
     query = for_each_batch(findings, publish, state, pace)
     return Run(query, lambda: read_log(spark, output, schemas.RAISED_ALERTS))

@@ -13,6 +13,7 @@ from fleetgauge.sources.logs import (
     append_records,
     create_log,
     follow_log,
+    in_order_of,
     is_after,
     read_log,
 )
@@ -33,11 +34,12 @@ _LATE_RECORDS = f"{schemas.LOG}, clock_ts timestamp, missed_hour boolean"
 def run_publisher(
     spark: SparkSession, source: str, output: str, state: str, pace: Pace = CATCH_UP
 ) -> Run:
-    """Publish snapshot files to the metric log as they arrive."""
+    """Publish snapshot files to the metric log as they arrive, each batch in sampling order."""
     snapshots = follow_files(spark, source, schemas.SNAPSHOTS, pace.files_per_batch)
 
     def publish(batch: DataFrame, number: int) -> None:
-        append_records(encode_metrics(unpivot_snapshots(batch)), output, number)
+        readings = unpivot_snapshots(in_order_of(batch, "timestamp"))
+        append_records(encode_metrics(readings), output, number)
 
     create_log(spark, output)
     return Run(for_each_batch(snapshots, publish, state, pace), lambda: read_log(spark, output))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetgauge.session import SCAN_SETTINGS
 from fleetgauge.sources.segments import Segments
 from fleetgauge.sources.stored import Merge, StoredTable
 from fleetgauge.sources.workspace import is_local
@@ -18,6 +19,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeping count of the stored rows would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Each task merges its share of a hot host's sessions before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -46,6 +49,11 @@ class Run:
     query: StreamingQuery | None
     result: Callable[[], DataFrame]
 
+    def stop(self) -> None:
+        """Stop the job if it is still running. A batch that is cut short is redone on restart."""
+        if self.query:
+            self.query.stop()
+
 
 def append_to_table(
     rows: DataFrame, output: str, state: str, pace: Pace, mode: str = "append"
@@ -126,7 +134,7 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def _default_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so ours can be taken back at once."""
-    settings = dict(STATE_SETTINGS)
+    settings = {**SCAN_SETTINGS, **STATE_SETTINGS}
     if is_local(spark):
         # Spark's default would open 200 state stores on the one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from fleetgauge import schemas
 from fleetgauge.functions.times import DAY_S, bucket_number
-from fleetgauge.operators import racks, sketches, views
+from fleetgauge.operators import log_health, racks, sketches, views
 from fleetgauge.operators.archive import non_blank_lines, number_lines
 from fleetgauge.schemas import HOST_COMPONENT
 from fleetgauge.sources.folders import Folder
@@ -75,6 +75,24 @@ def run_alert_feed(
     return Run(maintain_view(non_blank_lines(lines), table, feed, feed, state, pace), table.read)
 
 
+def run_log_health(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    state: str,
+    pace: Pace = CATCH_UP,
+    *,
+    alert_log: str,
+) -> Run:
+    """The partitions, message count and average throughput of the metric and alert topics."""
+    metrics, alerts = (follow_log(spark, log, pace.files_per_batch) for log in (source, alert_log))
+    both = metrics.unionByName(alerts).select("topic", "part_id", "event_ts")
+    table = StoredTable(spark, output)
+    summarise, merge = log_health.traffic_state, log_health.merge_traffic
+    query = maintain_view(both, table, summarise, merge, state, pace)
+    return Run(query, lambda: log_health.traffic_report(table.read()))
+
+
 def run_charts(
     spark: SparkSession, source: str, output: str, state: str, pace: Pace = CATCH_UP
 ) -> Run:
@@ -149,7 +167,8 @@ def run_heavy_senders(
         counts = table.read().unionByName(batch.withColumn("count", F.lit(1)))
         kept, cut = sketches.trim_counters(counts, counters)
         n_total, cuts = totals()
-        table.replace(kept, {"batch": number, "n_total": n_total + batch.count(), "cuts": cuts + cut})
+        progress = {"batch": number, "n_total": n_total + batch.count(), "cuts": cuts + cut}
+        table.replace(kept, progress)
 
     senders = follow_log(spark, source, pace.files_per_batch).select("host_id")
     query = for_each_batch(senders, update, state, pace)

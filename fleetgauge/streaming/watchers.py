@@ -48,12 +48,12 @@ def run_alert_lifecycle(
     """Append an event whenever a host's RAM or disk starts firing or is resolved."""
     events = Segments(spark, output)
     states = StoredTable(spark, f"{state}/gauges")
-    states.create(lifecycle.last_states(events.read(lifecycle.TRANSITIONS)).schema)
+    states.create(lifecycle.gauge_states(events.read(lifecycle.TRANSITIONS)).schema)
 
     def advance(batch: DataFrame, number: int) -> None:
         if is_new_batch(states, number):
             events.append(lifecycle.transitions(batch, states.read()), number)
-            changed = lifecycle.last_states(events.read(lifecycle.TRANSITIONS, number))
+            changed = lifecycle.gauge_states(events.read(lifecycle.TRANSITIONS, number))
             states.upsert(changed, lifecycle.merge_states, progress={"batch": number})
 
     samples = follow_files(spark, source, schemas.SAMPLES, pace.files_per_batch)

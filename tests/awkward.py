@@ -72,19 +72,24 @@ def awkward_tables(seed=1):
 
     def arrivals(make, n):
         """Rows in roughly the order of time, with gappy offsets that partitions share."""
-        rows = [make(sometimes(ODD_NAMES, rng.choice(NAMES)), time(), rng.choice(HOSTS)) for _ in range(n)]
+        rows = [
+            make(sometimes(ODD_NAMES, rng.choice(NAMES)), time(), rng.choice(HOSTS))
+            for _ in range(n)
+        ]
         rows += [dict(row) for row in rng.sample(rows, n // 10)]
         rows.sort(key=lambda row: row["event_ts"].timestamp() + sometimes([30, 60, 400, 9000], 0))
         offsets = {0: 0, 1: 0, 2: 0}
         for row in rows:
             part_id = rng.choice([0, 0, 1, 2])
             offsets[part_id] += 1
-            seq = offsets[part_id] + (offsets[part_id] // 300 << 44) + (offsets[part_id] // 40 << 23)
+            place = offsets[part_id]
+            seq = place + (place // 300 << 44) + (place // 40 << 23)
             row.update(part_id=part_id, seq=seq, key=sometimes(ODD_NAMES + NAMES, row["key"]))
         return rows
 
     def a_sample(name, t, host):
-        clock = sometimes([None, math.nan, -1.0, 1.7e12], at(t).timestamp() + 8 * host * rng.random())
+        drifting = at(t).timestamp() + 8 * host * rng.random()
+        clock = sometimes([None, math.nan, -1.0, 1.7e12], drifting)
         value, unit = sometimes(ODD_VALUES, reading(name, t, host)), sometimes([None, "", "B"], "%")
         return sample(name, value, t, host, timestamp=clock, unit=unit)
 
@@ -100,7 +105,8 @@ def awkward_tables(seed=1):
 
     def a_snapshot():
         t, cpu = time(), percentage()
-        cores = sometimes([None, [], [cpu]], [sometimes(ODD_VALUES + LIMITS, cpu) for _ in range(4)])
+        four_cores = [sometimes(ODD_VALUES + LIMITS, cpu) for _ in range(4)]
+        cores = sometimes([None, [], [cpu]], four_cores)
         gauges = [sometimes(ODD_VALUES, value, 0.05) for value in (cpu, percentage(), 96.0)]
         clock = sometimes([None, math.nan, -1.0, 1.7e12, 1e300], at(t).timestamp())
         return snapshot(t, gauges[0], cores, *gauges[1:], rng.choice(HOSTS), timestamp=clock)
@@ -108,7 +114,8 @@ def awkward_tables(seed=1):
     def an_incident():
         start = time()
         end = sometimes([None, start, start - 5, start + 200_000], start + rng.randrange(8) * 20)
-        return incident(start, end, rng.choice([*HOSTS, 99]), rng.choice(["overload", "leak", None]))
+        host = rng.choice([*HOSTS, 99])
+        return incident(start, end, host, rng.choice(["overload", "leak", None]))
 
     metric_log = arrivals(a_metric, 1500)
     snapshots = [a_snapshot() for _ in range(400)]
@@ -121,9 +128,9 @@ def awkward_tables(seed=1):
         "host_snapshots": snapshots + snapshots[:60],
         "incidents": [an_incident() for _ in range(60)],
         "archive_lines": [
-            {"file_id": file_id, "line_no": line_no, "host_id": file_id % 3, "line": rng.choice(LINES)}
+            {"file_id": file_id, "line_no": n, "host_id": file_id % 3, "line": rng.choice(LINES)}
             for file_id, length in enumerate([1, 2, 20, 90])
-            for line_no in range(1, length + 1)
+            for n in range(1, length + 1)
         ],
         "consumer_offsets": [
             {"group_id": group_id, "topic": topic, "part_id": part_id}

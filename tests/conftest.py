@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from fleetgauge.primitives import crowding
 from fleetgauge.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import Feed, Tables
@@ -45,6 +46,12 @@ def awkward_dir(spark, tmp_path_factory, awkward_rows):
     return folder.folder
 
 
+@pytest.fixture
+def small_pieces(monkeypatch):
+    """Makes groups of more than a few rows count as crowded."""
+    monkeypatch.setattr(crowding, "MAX_PIECE_ROWS", 20)
+
+
 @pytest.fixture
 def tables(spark, tmp_path):
     return Tables(spark, tmp_path / "tables")

@@ -3,6 +3,7 @@
 import json
 import math
 import os
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -136,6 +137,18 @@ class Feed:
             self.step(job, *rows)
 
 
+@contextmanager
+def session_settings(spark, settings):
+    """Apply settings that the session otherwise leaves at their defaults."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def rows_of(frame, *columns):
     """The rows as sorted tuples, with times in UTC."""
     table = (frame.select(*columns) if columns else frame).toArrow()

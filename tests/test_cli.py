@@ -4,7 +4,7 @@ import inspect
 
 import pytest
 
-from fleetgauge import cli
+from fleetgauge import cli, schemas
 from tests.support import alert, metric, sample, snapshot
 
 
@@ -17,8 +17,10 @@ def run(spark, tables, tmp_path, capsys, monkeypatch):
     tables.fill("host_snapshots", [snapshot(0, disk=99.0)])
     tables.fill("alert_log", [alert("RAM", "CRITICAL", host=host) for host in (1, 2)])
     tables.fill("host_inventory", [{"host_id": host, "rack": "rack-9"} for host in (1, 2)])
-    names = ("metric_samples", "metric_log", "host_snapshots", "alert_log", "host_inventory")
-    places = {name: tables.path(name) for name in names} | {"out": tmp_path, "data": tables.folder}
+    old_line = "{severity=WARNING, component_id=RAM, source=lab, message=long ago}"
+    (tmp_path / "old.log").write_text(old_line)
+    places = {name: tables.path(name) for name in schemas.TABLES}
+    places |= {"out": tmp_path, "data": tables.folder}
 
     def run_command(command):
         cli.main([word.format(**places) for word in command.split()])
@@ -41,7 +43,13 @@ def run(spark, tables, tmp_path, capsys, monkeypatch):
         ("refresh {metric_samples} {metric_log} {out}/hours", "65.33"),
         ("rollup {metric_samples} {out}/tiers", "86400"),
         ("compress {metric_samples} {out}/kept", "restored"),
-        ("expire {metric_log} {out}/log --as-of 2024-01-01T05:00Z --keep-hours 5", "DISK"),
+        ("expire {out}/log --log {metric_log} --as-of 2024-01-01T05:00Z --keep-hours 5", "DISK"),
+        ("live {host_snapshots} {out}/live {out}/state", "system_alerts"),
+        ("publish {host_snapshots} {out}/log --batch 0", '"value":99.0'),
+        ("load-metrics {metric_log} {out}/metrics", "98.0"),
+        ("load-alerts {alert_log} {out}/alerts", "CRITICAL"),
+        ("load-archive {out}/old.log {out}/audit", "long ago"),
+        ("deliver {metric_log} {consumer_offsets} {out}/new {out}/positions --group lab", "DISK"),
     ],
 )
 def test_command(run, command, printed):
@@ -51,4 +59,5 @@ def test_command(run, command, printed):
 @pytest.mark.parametrize("name", cli.STREAMS)
 def test_a_stream_command_supplies_what_its_job_needs(name):
     job, options = cli.STREAMS[name]
-    inspect.signature(job).bind("spark", "source", "output", "state", "pace", **dict.fromkeys(options))
+    leading = ("spark", "source", "output", "state", "pace")
+    inspect.signature(job).bind(*leading, **dict.fromkeys(options))

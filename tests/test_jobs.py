@@ -10,7 +10,7 @@ import pytest
 from fleetgauge import schemas
 from fleetgauge.jobs import backfill, history, loading, readers
 from fleetgauge.jobs.monitor import run_monitor
-from fleetgauge.jobs.retention import store_with_retention
+from fleetgauge.jobs.retention import apply_retention
 from fleetgauge.sources.folders import Folder
 from fleetgauge.sources.segments import read_files
 from fleetgauge.sources.stored import StoredTable
@@ -67,27 +67,35 @@ def aging_log(tables):
     return tables.fill("metric_log", [metric("RAM", 1, t, seq=i) for i, t in enumerate(times)])
 
 
-def test_expired_records_leave_the_storage(aging_log, out):
-    retained = store_with_retention(aging_log, out, as_of=at(DAY + HOUR))
+def test_expired_records_leave_the_storage(spark, aging_log, out):
+    retained = apply_retention(spark, out, as_of=at(DAY + HOUR), log=aging_log)
 
-    files = Path(out).rglob("*.parquet")
-    on_disk = sorted(seq for file in files for seq in pq.ParquetFile(file).read()["seq"].to_pylist())
+    files = [pq.ParquetFile(file).read() for file in Path(out).rglob("*.parquet")]
+    on_disk = sorted(seq for file in files for seq in file["seq"].to_pylist())
     assert on_disk == [seq for (seq,) in rows_of(retained.records, "seq")] == [2, 3, 4]
     assert retained.retired_folders == []
     assert aging_log.count() == 5
 
 
-def test_retention_can_be_interrupted_and_repeated(aging_log, out):
+def test_retention_can_be_interrupted_and_repeated(spark, aging_log, out):
     with dying_at(out, after=1):
-        store_with_retention(aging_log, out, as_of=at(DAY + HOUR))
+        apply_retention(spark, out, as_of=at(DAY + HOUR), log=aging_log)
     for _ in range(2):
-        retained = store_with_retention(aging_log, out, as_of=at(DAY + HOUR))
+        retained = apply_retention(spark, out, as_of=at(DAY + HOUR), log=aging_log)
         assert rows_of(retained.records, "seq") == [(2,), (3,), (4,)]
 
-    later = store_with_retention(aging_log, out, as_of=at(2 * DAY), keep=timedelta(hours=1))
-    assert rows_of(later.records, "seq") == [(4,)]
-    assert later.retired_folders
-    assert not any(old in file for old in later.retired_folders for file in later.records.inputFiles())
+    records, retired = apply_retention(spark, out, as_of=at(2 * DAY), keep=timedelta(hours=1))
+    assert rows_of(records, "seq") == [(4,)]
+    assert retired
+    assert not any(folder in file for folder in retired for file in records.inputFiles())
+
+
+def test_retention_takes_in_new_records_and_never_revives_expired_ones(spark, tables, out):
+    rows = [metric("RAM", 1, t, seq=i) for i, t in enumerate([0, 2 * DAY, 2 * DAY, 1])]
+    apply_retention(spark, out, at(2 * DAY), log=tables.fill("metric_log", rows[:2]))
+    log = tables.fill("metric_log", rows)
+    retained = apply_retention(spark, out, at(2 * DAY), timedelta(days=9), log)
+    assert rows_of(retained.records, "seq") == [(1,), (2,), (3,)]
 
 
 def test_a_merge_can_be_interrupted_repeated_and_continued(spark, tables, out):
@@ -161,5 +169,6 @@ def test_the_whole_chain_survives_a_stop_at_every_stage(spark, tables, out):
     for stage in ("metric_log", "metrics", "alert_log", "archive/lines", "archive/set_aside"):
         with dying_at(f"{out}/{stage}"):
             monitor()
-    assert monitor() == monitor() == [("CPU_0", "lab", 1), ("CPU_TOTAL", "lab", 1), ("DISK", "lab", 2)]
+    archived = [("CPU_0", "lab", 1), ("CPU_TOTAL", "lab", 1), ("DISK", "lab", 2)]
+    assert monitor() == monitor() == archived
     assert read_files(spark, f"{out}/metric_log", schemas.LOG).count() == 10

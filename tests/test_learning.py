@@ -29,7 +29,8 @@ def cut_by_brute_force(points):
     def cost(part):
         return np.var([value for _, value in part]) * len(part)
 
-    gains = {i: cost(points) - cost(points[:i]) - cost(points[i:]) for i in range(2, len(points) - 1)}
+    cuts = range(2, len(points) - 1)
+    gains = {i: cost(points) - cost(points[:i]) - cost(points[i:]) for i in cuts}
     if not gains or max(gains.values()) <= 100 + 1e-6:
         return [points]
     cut = min(i for i, gain in gains.items() if gain >= max(gains.values()) - 1e-6)
@@ -38,7 +39,11 @@ def cut_by_brute_force(points):
 
 def test_level_shifts_match_brute_force(spark, tables, awkward_dir, data_root):
     histories = [[10, 10, 20, 20], [10, 10, 90], [0, 0, 50, 0, 0], [0, 0, 60, 60, 0, 0], [7]]
-    rows = [sample("RAM", x, 900 * i, h) for h, xs in enumerate(histories) for i, x in enumerate(xs)]
+    rows = [
+        sample("RAM", level, 900 * i, host)
+        for host, levels in enumerate(histories)
+        for i, level in enumerate(levels)
+    ]
     tables.fill("metric_samples", rows)
     sql = f"""SELECT host_id, {bucket("event_ts", 300)}, avg(value)
         FROM {PERCENTAGES} WHERE key = 'RAM' GROUP BY ALL"""
@@ -62,7 +67,8 @@ def test_clipping_is_the_same_in_one_task_and_in_passes(tables, local_values):
         "endless tail": [0.0] * 100 + [3.0**n for n in range(25)],
     }
     rows = [sample(key, value) for key, values in series.items() for value in values]
-    found = clipped_baselines(tables.fill("metric_samples", rows), local_values=local_values).toArrow()
+    samples = tables.fill("metric_samples", rows)
+    found = clipped_baselines(samples, local_values=local_values).toArrow()
     assert max(found["rounds"].to_pylist()) == 10
     assert_same_rows(found, query(CLIPPED_BASELINES, tables.folder))
 
@@ -71,7 +77,8 @@ def test_window_labels_follow_the_reported_incidents(spark, awkward_dir):
     sql = f"""
         SELECT host_id, window_start, EXISTS (
             SELECT 1 FROM {INCIDENTS} AS i WHERE i.host_id = w.host_id
-            AND greatest(started_at, window_start) < least(ended_at, window_start + INTERVAL 40 SECOND)
+            AND greatest(started_at, window_start)
+                < least(ended_at, window_start + INTERVAL 40 SECOND)
         ) AS label
         FROM (SELECT DISTINCT host_id, {bucket("event_ts", 40)} AS window_start FROM {SAMPLES}) AS w
         WHERE {day("window_start")} = (SELECT max({day("event_ts")}) FROM {SAMPLES})"""
@@ -105,7 +112,8 @@ def test_scores_ignore_the_last_days_labels_and_later_samples(spark, tables):
 def test_kinds_of_unseen_incidents_are_mostly_right(spark, large_dir):
     predicted = models.incident_kind_classifier(spark, large_dir).toArrow()
     sql = f"""SELECT incident_id, host_id, kind FROM incidents
-        WHERE kind IS NULL OR {day("started_at")} = (SELECT max({day("started_at")}) FROM incidents)"""
+        WHERE kind IS NULL
+            OR {day("started_at")} = (SELECT max({day("started_at")}) FROM incidents)"""
     assert_same_rows(predicted.drop_columns("predicted_kind"), query(sql, large_dir))
     known = predicted.to_pandas().dropna(subset="kind")
     assert (known.kind == known.predicted_kind).mean() >= 0.8
@@ -118,6 +126,17 @@ def test_a_kind_is_predicted_without_evidence_but_not_without_training(spark, ta
     assert set(predicted) == {(earlier_kind,)}
 
 
+def test_a_report_that_ends_centuries_later_still_finds_its_evidence(spark, tables):
+    kinds = {"RAM": "leak", "DISK": "disk_full"}
+    hosts = list(enumerate([*kinds] * 10))
+    tables.fill("metric_samples", [sample(key, 99, DAY, host) for host, key in hosts])
+    reports = [incident(0, 2 * DAY, host, kinds[key]) for host, key in hosts]
+    endless = [incident(DAY, 2_000_000 * DAY, host, None) for host in (0, 1)]
+    tables.fill("incidents", reports + endless)
+    predicted = models.incident_kind_classifier(spark, tables.folder)
+    assert rows_of(predicted, "host_id", "predicted_kind") == [(0, "leak"), (1, "disk_full")]
+
+
 def test_the_forecast_beats_the_overall_mean(spark, large_dir):
     sql = f"""SELECT host_id, {bucket("event_ts", 3600)} AS hour_start, avg(value) AS actual
         FROM {PERCENTAGES} WHERE key = 'CPU_TOTAL' GROUP BY ALL"""
@@ -168,8 +187,9 @@ def test_equal_hosts_share_a_cluster_however_few_there_are(spark, tables, levels
 
 def test_the_top_suspect_mostly_fits_the_reported_kind(spark, large_dir):
     resources = defaultdict(lambda: "CPU_", {"memory_leak": "RAM", "disk_full": "DISK"})
-    first = models.root_cause_ranking(spark, large_dir).where("coalesce(pos, 1) = 1").dropna(subset="kind")
-    fits = [(key or "").startswith(resources[kind]) for kind, key in rows_of(first, "kind", "suspect_key")]
+    first = models.root_cause_ranking(spark, large_dir).where("coalesce(pos, 1) = 1")
+    suspects = rows_of(first.dropna(subset="kind"), "kind", "suspect_key")
+    fits = [(key or "").startswith(resources[kind]) for kind, key in suspects]
     assert np.mean(fits) >= 0.7
 
 

@@ -40,7 +40,14 @@ TRICKY = [
     GOOD.replace("RAM", "負荷 😀"),
     GOOD.replace("}", ",}"),
     GOOD.replace("}", ', "extra": {"a": 1, "a": 2}, "corrupt": 1, "frame_mark": 1}'),
-    GOOD.replace("}", ', "source": "old",\r\n"list": [1, {"a": ",]\\"", "timestamp": []}], "z": 1}'),
+    GOOD.replace(
+        "}", ', "source": "old",\r\n"list": [1, {"a": ",]\\"", "timestamp": []}], "z": 1}'
+    ),
+    GOOD.replace(" ", ""),
+    GOOD.replace(" ", "", 1),
+    GOOD.replace("RAM", "%2$s %d"),
+    GOOD.replace("RAM", "à\x7f\u2028"),
+    '{"timestamp":5,"component_id":"RAM","severity":"WARNING","message":"à 96%, {ok}"}',
     GOOD.replace("timestamp", "time\\u0073tamp"),
     "{ \n}",
     GOOD + "\n",

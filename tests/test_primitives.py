@@ -13,12 +13,19 @@ from pyspark.sql import functions as F
 
 from fleetgauge.operators.racks import co_alerting_groups
 from fleetgauge.plans.on_call_sql import CO_ALERTING_GROUPS
+from fleetgauge.primitives.crowding import (
+    PIECE,
+    split_crowded,
+    with_next,
+    with_previous,
+    with_rank,
+)
 from fleetgauge.primitives.deadband import deadband, outcome_steps
 from fleetgauge.primitives.graphs import component_roots
-from fleetgauge.primitives.joins import join_lookup, size_in_bytes
+from fleetgauge.primitives.joins import join_lookup, near_spans, size_in_bytes
 from fleetgauge.primitives.quantiles import medians, percentile_rank, values_at_ranks
 from fleetgauge.primitives.scans import largest, running, smallest, total, trailing
-from tests.support import alert, assert_same_rows, query, rows_of
+from tests.support import alert, assert_same_rows, at, incident, query, rows_of, sample
 
 KEYS = ["hot"] * 4 + ["a", "b"]
 
@@ -64,6 +71,36 @@ def test_trailing_aggregates(spark, rng, span):
     assert rows_of(found, "k", F.unix_micros("event_ts"), "sum", "max") == sorted(expected)
 
 
+def test_neighbours_and_ranks_are_the_same_in_pieces(spark, rng, small_pieces):
+    sizes = {"hot": 300, "warm": 21, "calm": 20, "single": 1}
+    groups = {key: [rng.randrange(9) for _ in range(size)] for key, size in sizes.items()}
+    rows = [(key, i // 50, i, x) for key, values in groups.items() for i, x in enumerate(values)]
+    frame = spark.createDataFrame(rng.sample(rows, len(rows)), "k string, t long, i long, x long")
+
+    def expected(answer):
+        return sorted((key, t, i, x, answer([*groups[key], None], i)) for key, t, i, x in rows)
+
+    order = ["t", "i"]
+    assert rows_of(with_previous(frame, ["k"], order, "x")) == expected(lambda xs, i: xs[i - 1])
+    assert rows_of(with_next(frame, ["k"], order, "x")) == expected(lambda xs, i: xs[i + 1])
+    assert rows_of(with_rank(frame, ["k"], order)) == expected(lambda xs, i: i + 1)
+
+
+def test_a_flood_at_one_instant_is_cut_into_even_pieces(spark):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, -1, id) AS k", "0 AS t", "id")
+    ordinary, pieces = split_crowded(rows, ["k"], ["t", "id"], piece_rows=100)
+    sizes = [size for (size,) in rows_of(pieces.groupBy(PIECE).count(), "count")]
+    assert (ordinary.count(), sum(sizes)) == (2000, 1000)
+    assert max(sizes) <= 150
+
+
+def test_rows_near_spans_include_all_within_them_once(spark, tables):
+    rows = [sample("RAM", 1, t, host) for t in (299, 300, 600, 900) for host in (1, 2)]
+    spans = tables.fill("incidents", [incident(300, 600), incident(310, 320)])
+    near = near_spans(tables.fill("metric_samples", rows), spans, "started_at", "ended_at")
+    assert rows_of(near, "host_id", "event_ts") == [(1, at(300)), (1, at(600))]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_lookup_join_equals_a_plain_one(spark, rng, how):
     rows = [(rng.choice([*KEYS, None]), i % 150) for i in range(300)]

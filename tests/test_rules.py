@@ -1,6 +1,7 @@
 """The built-in rules at their limits, and what lateness does to them in a replay."""
 
 import math
+import random
 from dataclasses import replace
 
 import pytest
@@ -57,7 +58,9 @@ def test_a_window_alert_is_dated_at_the_window_end_and_names_its_numbers(tables)
 
 
 def test_one_key_can_be_watched_through_windows_of_two_lengths(tables):
-    slow = replace(rules.CPU_OVERLOAD, name="slow", window=Tumbling(300), statistic="min", threshold=50)
+    slow = replace(
+        rules.CPU_OVERLOAD, name="slow", window=Tumbling(300), statistic="min", threshold=50
+    )
     samples = tables.fill("metric_samples", [sample("CPU_TOTAL", 99), sample("CPU_TOTAL", 60, 50)])
     alerts = rules.all_alerts(samples, rules.RuleSet(rules.INSTANT, (rules.CPU_OVERLOAD, slow)))
     assert rows_of(alerts, "rule", "observed") == [("cpu_overload", 99.0), ("slow", 60.0)]
@@ -87,6 +90,25 @@ def test_a_partition_clock_is_moved_by_any_of_its_rows_and_by_no_others(tables):
     assert rows_of(alerts, "part_id", "rule") == [(0, "cpu_overload"), (0, "instant")]
 
 
+@pytest.mark.parametrize("window", [Tumbling(40), Tumbling(40, 15), Tumbling(7, 30)])
+def test_lateness_equals_a_walk_along_each_partition(tables, window):
+    rng = random.Random(6)
+    rows = [
+        sample("RAM", 1, t + rng.choice([0, 0, 0, -9, -60, 45, 1e-6]), part_id=rng.randrange(2))
+        for t in range(0, 2000, 5)
+        if not 700 < t < 1000
+    ]
+    clocks, on_time = {}, []
+    for row in rows:
+        time = row["event_ts"].timestamp()
+        clock = clocks[row["part_id"]] = max(time, clocks.get(row["part_id"], time))
+        if clock < (time // window.size_s + 1) * window.size_s + window.grace_s:
+            on_time.append((row["seq"],))
+
+    assert 0 < len(on_time) < len(rows)
+    assert rows_of(replay.drop_late(tables.fill("metric_samples", rows), window), "seq") == on_time
+
+
 def test_enabled_rules_that_cannot_fire_are_reported(tables):
     table = [
         rule(1, "RAM", "mean", 80.0),

@@ -1,6 +1,8 @@
 """Tables and logs change all at once or not at all, and never remove what others wrote."""
 
 import os
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,7 +15,8 @@ from fleetgauge.sources.folders import Folder
 from fleetgauge.sources.logs import append_records, is_after, last_offsets, read_log
 from fleetgauge.sources.segments import Segments
 from fleetgauge.sources.stored import StoredTable
-from tests.support import at, metric, rows_of
+from fleetgauge.sources.text_files import read_numbered_lines
+from tests.support import at, metric, rows_of, session_settings
 
 
 def ids(frame):
@@ -133,7 +136,8 @@ def test_scratch_folders_lie_in_the_folder_that_the_cluster_names():
 def test_kafka_locations():
     topic = kafka.Topic.at("kafka://one.invalid:9092,two.invalid:9092/system_metrics")
     assert topic == kafka.Topic("one.invalid:9092,two.invalid:9092", "system_metrics")
-    assert topic.read_options(from_end=True)["startingOffsets"] == "latest"
+    options = topic.read_options(cores=400, from_end=True)
+    assert (options["startingOffsets"], options["minPartitions"]) == ("latest", "400")
     assert kafka.Topic.at(os.getcwd()) is None
     with pytest.raises(ValueError, match="BROKERS/TOPIC"):
         kafka.Topic.at("kafka://one.invalid:9092")
@@ -145,7 +149,7 @@ def test_records_survive_the_shape_of_kafka_messages(tables):
         "topic": F.lit(schemas.METRIC_TOPIC),
         "partition": F.lit(0),
         "offset": F.lit(5).cast("long"),
-        "timestamp": F.lit(at(0)),
+        "timestamp": F.lit(at(9)),
     }
     messages = kafka.to_messages(log).withColumns(assigned_by_broker)
 
@@ -153,4 +157,22 @@ def test_records_survive_the_shape_of_kafka_messages(tables):
     assert restored.dtypes == log.dtypes
     assert rows_of(restored.drop("seq")) == rows_of(log.drop("seq"))
     bare = messages.withColumn("headers", F.lit(None).cast(messages.schema["headers"].dataType))
-    assert rows_of(kafka.from_messages(bare), "host_id") == [(kafka.UNNAMED_HOST,)] * 2
+    defaults = rows_of(kafka.from_messages(bare), "host_id", "event_ts")
+    assert defaults == [(schemas.UNNAMED_HOST, at(9))] * 2
+
+
+def test_text_lines_are_numbered_in_order_across_file_splits(spark, tmp_path, small_pieces):
+    long_file = [f"made-up line {n} é" if n % 7 else "" for n in range(1, 500)]
+    files = {"host_id=7/a.log": long_file, "host_id=7/b.log": ["x"], "c.log": [" y\t", "z"]}
+    for name, lines in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("\n".join(lines), encoding="utf-8")
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        found = rows_of(read_numbered_lines(spark, str(tmp_path)))
+    by_file = [[row[1:] for row in rows] for _, rows in groupby(found, key=itemgetter(0))]
+    hosts = [7, 7, schemas.UNNAMED_HOST]
+    assert sorted(by_file) == sorted(
+        [(number, host, line) for number, line in enumerate(lines, start=1)]
+        for host, lines in zip(hosts, files.values())
+    )

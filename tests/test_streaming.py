@@ -8,7 +8,7 @@ import pytest
 
 from fleetgauge import schemas
 from fleetgauge.functions.times import HOUR_WINDOW
-from fleetgauge.operators.records import with_alert_fields
+from fleetgauge.operators.records import parse_metrics, with_alert_fields
 from fleetgauge.plans.catalog import all_plans
 from fleetgauge.sources.segments import read_files
 from fleetgauge.sources.stored import StoredTable
@@ -16,6 +16,7 @@ from fleetgauge.sources.tables import read_table
 from fleetgauge.streaming import intake, views, watchers, windows
 from fleetgauge.streaming.archiver import run_archiver
 from fleetgauge.streaming.engine import run_alert_engine
+from fleetgauge.streaming.monitor import run_live_monitor
 from fleetgauge.streaming.rule_reload import run_rule_engine
 from fleetgauge.streaming.runner import STATE_SETTINGS, Pace
 from tests.support import (
@@ -42,6 +43,8 @@ def any_order(row):
 
 # The plan whose SQL states the result: its job, its input, and the order that the job may rely on.
 JOBS = {
+    "stream_publish_metrics": (intake.run_publisher, "host_snapshots", itemgetter("host_id")),
+    "stream_log_health": (views.run_log_health, "metric_log", any_order),
     "stream_alerts": (run_alert_engine, "metric_log", BY_TIME),
     "archive_alerts": (run_archiver, "alert_log", any_order),
     "stream_dedupe_metrics": (intake.run_dedupe, "metric_log", any_order),
@@ -73,6 +76,8 @@ def test_batches_restarts_and_a_crash_change_nothing(spark, feed, awkward_rows,
         job = partial(job, inventory=read_table(spark, awkward_dir, "host_inventory"))
     if name == "stream_rule_reload":
         job = partial(job, rules=f"{awkward_dir}/alert_rules.parquet")
+    if name == "stream_log_health":
+        job = partial(job, alert_log=f"{awkward_dir}/alert_log.parquet")
     rows = sorted(awkward_rows[table], key=order)
     stream, third = feed(table), len(rows) // 3
 
@@ -83,6 +88,8 @@ def test_batches_restarts_and_a_crash_change_nothing(spark, feed, awkward_rows,
     expected = query(all_plans()[name].sql, awkward_dir)
     if name == "stream_alerts":
         result = with_alert_fields(result)
+    if name == "stream_publish_metrics":
+        result = parse_metrics(result)
     assert_same_rows(result.select(*expected.column_names).toArrow(), expected)
 
 
@@ -91,7 +98,8 @@ def test_a_window_takes_stragglers_until_it_closes_and_is_emitted_once(feed):
 
     def step(*readings):
         rows = [sample("RAM", value, t) for t, value in readings]
-        return rows_of(stream.step(windows.run_window_stats, *rows), "window_start", "n", "sum_value")
+        closed = stream.step(windows.run_window_stats, *rows)
+        return rows_of(closed, "window_start", "n", "sum_value")
 
     assert step((0, 90), (54.999, 10)) == []
     assert step((20, 90), (55, 10)) == [(at(0), 2, 180.0)]
@@ -116,7 +124,8 @@ def test_the_engine_gives_each_window_its_own_grace_on_one_clock(spark, feed):
     # A key that no window rule watches still moves the clock.
     assert step(metric("DISK", 1, 3601)) == [leak]
     late_for_its_hour, in_time = metric("RAM", 99, 3599), metric("CPU_TOTAL", 96, 3598)
-    assert step(late_for_its_hour, in_time, metric("DISK", 1, 3615, key=None)) == [overload, full, leak]
+    unkeyed = metric("DISK", 1, 3615, key=None)
+    assert step(late_for_its_hour, in_time, unkeyed) == [overload, full, leak]
     assert step(metric("CPU_TOTAL", 100, 3597), metric("DISK", 1, 9000)) == [overload, full, leak]
 
     rejects = read_files(spark, f"{stream.state}/rejects", "payload string, reason string")
@@ -166,7 +175,8 @@ def test_evidence_waits_for_the_slower_stream(feed):
 def test_rule_edits_reach_the_open_windows_of_a_running_engine(spark, feed, tables, tmp_path):
     stream, location = feed("metric_log"), str(tmp_path / "rules")
     rule_table = StoredTable(spark, location)
-    rule_table.replace(tables.fill("alert_rules", [rule(1, "RAM", "mean", 99.0), rule(2, "RAM", "max", 0.0)]))
+    at_first = [rule(1, "RAM", "mean", 99.0), rule(2, "RAM", "max", 0.0)]
+    rule_table.replace(tables.fill("alert_rules", at_first))
     run = stream.start(run_rule_engine, pace=LIVE, rules=location)
     try:
         stream.add(metric("RAM", 60, 1), metric("DISK", 70, 2))
@@ -207,26 +217,39 @@ def test_the_archiver_sets_aside_what_is_not_an_object(spark, feed):
     assert rows_of(set_aside) == [(None,), ("[]",)]
 
 
-def test_running_jobs_feed_each_other_from_snapshot_to_feed(spark, feed, tmp_path):
+def test_running_jobs_feed_each_other_from_snapshot_to_panels(feed):
     stream = feed("host_snapshots")
-    feed_job = partial(views.run_alert_feed, from_archiver=True)
-    source, runs = stream.source, []
+    runs = stream.start(run_live_monitor, pace=LIVE)
     try:
-        for n, job in enumerate([intake.run_publisher, run_alert_engine, run_archiver, feed_job]):
-            runs.append(job(spark, source, f"{tmp_path}/out{n}", f"{tmp_path}/state{n}", LIVE))
-            source = f"{tmp_path}/out{n}"
         for t, disk in enumerate([96.0, 97.0]):
-            stream.add(snapshot(t, disk=disk))
-            for run in runs:
+            stream.add(snapshot(t, cpu=float(t), disk=disk))
+            for run in runs.values():
                 run.query.processAllAvailable()
     finally:
-        for run in runs:
-            run.query.stop()
-    shown = [json.loads(line)["alert"] for _, line in rows_of(runs[-1].result(), "pos", "line")]
+        for run in runs.values():
+            run.stop()
+    shown = [json.loads(line)["alert"] for _, line in rows_of(runs["feed"].result(), "pos", "line")]
     assert [entry["message"] for entry in shown] == [
         "DISK is nearly full: 97.0% in use",
         "DISK is nearly full: 96.0% in use",
     ]
+    assert rows_of(runs["dashboard"].result(), "disk", "cpu_history") == [(97.0, [0.0, 1.0])]
+    assert rows_of(runs["health"].result(), "topic", "n_messages") == [
+        (schemas.ALERT_TOPIC, 2),
+        (schemas.METRIC_TOPIC, 10),
+    ]
+
+
+def test_a_backlog_reaches_the_panels_in_the_order_of_sampling(feed):
+    stream = feed("host_snapshots")
+    for part in range(3):
+        ticks = [snapshot(t, cpu=float(t), disk=96 + t / 100) for t in range(part, 90, 3)]
+        stream.add(*reversed(ticks))
+    runs = stream.start(run_live_monitor)
+
+    assert rows_of(runs["dashboard"].result(), "cpu_history") == [(list(range(30, 90)),)]
+    [(newest,)] = rows_of(runs["feed"].result().where("pos = 1"), "line")
+    assert "96.89%" in newest
 
 
 def test_a_job_leaves_the_session_settings_alone(spark, feed):
