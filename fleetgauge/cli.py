@@ -20,6 +20,7 @@ from fleetgauge.sources.logs import read_log
 from fleetgauge.sources.segments import read_files
 from fleetgauge.sources.text_files import read_numbered_lines
 from fleetgauge.streaming import archiver, engine, intake, rule_reload, views, watchers, windows
+from fleetgauge.streaming.exact_engine import run_exact_engine
 from fleetgauge.streaming.monitor import run_live_monitor
 from fleetgauge.streaming.runner import Pace, Run
 
@@ -29,6 +30,7 @@ Arguments = argparse.Namespace
 STREAMS: dict[str, tuple[Callable[..., Run], tuple[str, ...]]] = {
     "publisher": (intake.run_publisher, ()),
     "alerts": (engine.run_alert_engine, ()),
+    "exact-alerts": (run_exact_engine, ()),
     "archiver": (archiver.run_archiver, ("label",)),
     "dashboard": (views.run_dashboard, ("from_end",)),
     "feed": (views.run_alert_feed, ("from_archiver",)),
@@ -60,8 +62,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         for name, plan in all_plans().items():
             print(f"{plan.area:<11}{name:<26}{_summary(plan.run)}")
-        return
-    args.action(build_session(args.master), args).show(args.show, truncate=100)
+    elif args.command == "describe":
+        print(inspect.getdoc(all_plans()[args.plan].run).replace("``", ""))
+    else:
+        args.action(build_session(args.master), args).show(args.show, truncate=100)
 
 
 def _run_plan(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -228,6 +232,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, default=20, help="how many result rows to print")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the plans.")
+    describe = commands.add_parser("describe", help="Say what a plan returns and what it is for.")
+    describe.add_argument("plan", choices=all_plans(), metavar="plan")
 
     run = _add_command(commands, "run", _run_plan, [], ["output"])
     run.add_argument("plan", choices=all_plans(), metavar="plan")

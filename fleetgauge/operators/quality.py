@@ -14,6 +14,7 @@ from fleetgauge.functions.times import (
     utc_day,
 )
 from fleetgauge.primitives.quantiles import percentile_rank, values_at_ranks
+from fleetgauge.sources.workspace import materialize
 
 _DAY_MINUTES = DAY_S // MINUTE_S
 
@@ -48,13 +49,12 @@ def sample_quality(samples: DataFrame) -> DataFrame:
 def reporting_coverage(samples: DataFrame, inventory: DataFrame) -> DataFrame:
     """For every known host and every day with data: the minutes covered and the gaps between."""
     minute = F.pmod(bucket_number("event_ts", MINUTE_S), F.lit(_DAY_MINUTES)).cast("int")
-    covered = samples.select(
-        "host_id", utc_day("event_ts").alias("sample_day"), minute.alias("minute")
-    )
+    day = utc_day("event_ts").alias("sample_day")
+    covered = materialize(samples.select("host_id", day, minute.alias("minute")).distinct())
     days = covered.select("sample_day").distinct().agg(F.collect_list("sample_day")).scalar()
     # A mark just before each day gives every host a row for it, and bounds a gap at its start.
     marks = (
-        samples.select("host_id")
+        covered.select("host_id")
         .union(inventory.select("host_id"))
         .distinct()
         .withColumn("days", days)
@@ -62,8 +62,7 @@ def reporting_coverage(samples: DataFrame, inventory: DataFrame) -> DataFrame:
     )
     following = F.array_append(F.slice("minutes", 2, _DAY_MINUTES), _DAY_MINUTES)
     return (
-        covered.distinct()
-        .unionByName(marks)
+        covered.unionByName(marks)
         .groupBy("host_id", "sample_day")
         .agg(F.sort_array(F.collect_list("minute")).alias("minutes"))
         .withColumn("gaps", F.zip_with("minutes", following, lambda this, after: after - this - 1))

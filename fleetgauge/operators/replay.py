@@ -23,17 +23,30 @@ from fleetgauge.operators.rules import (
     sample_alerts,
     with_rule_windows,
 )
-from fleetgauge.operators.windows import finite_samples, keyed_samples, statistics
+from fleetgauge.operators.windows import (
+    finite_samples,
+    keyed_samples,
+    merged_statistics,
+    statistics,
+)
 from fleetgauge.primitives.joins import join_lookup
 from fleetgauge.primitives.scans import largest, running
+from fleetgauge.schemas import SERIES
 from fleetgauge.sources.workspace import materialize
 
 GRACE_CHOICES_S = (0, 1, 5, 15, 60, 300, 3600)
 
+# What a replay has to keep in order to go on later.
+CLOCKS = "part_id bigint, clock_ts timestamp"
+OPEN_WINDOWS = (
+    "part_id bigint, host_id bigint, key string, window_s int, window_start timestamp, "
+    "n bigint, sum_value double, min_value double, max_value double"
+)
+
 _PARTITION_WINDOW = ("part_id", "window_s", "window_start")
-# Offsets are unique in a partition, so with these block sizes no task scans more than a few
-# million rows, however long the log is and however wide the gaps between its offsets.
-_OFFSET_BLOCKS = (2**20, 2**22)
+_BLOCK_RECORDS = 10_000
+# Offsets are unique in a partition, so a block's width bounds its rows however they cluster.
+_WIDEST_BLOCK = 2**21
 _BEFORE_ALL_OFFSETS = -(2**62)
 
 
@@ -86,18 +99,42 @@ def closed_windows(samples: DataFrame, window: Tumbling = SHORT_WINDOW) -> DataF
 def replay_alerts(samples: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
     """The alerts that the engine raises. Only the window rules ignore late samples."""
     scope = ("part_id", "host_id")
-    closings = materialize(closing_offsets(samples, rules.windows).drop("grace_s"))
-    watched = with_rule_windows(samples, rules.window_rules).withColumn(
-        "window_start", bucket_start("event_ts", F.col("window_s"))
+    closed = replayed_windows(samples, rules).where("closed")
+    instant = sample_alerts(finite_samples(samples), rules.sample_rule, scope)
+    return instant.unionByName(judge_windows(closed, rules.window_rules, scope))
+
+
+def replayed_windows(
+    samples: DataFrame,
+    rules: RuleSet,
+    clocks: DataFrame | None = None,
+    still_open: DataFrame | None = None,
+) -> DataFrame:
+    """The statistics of the samples that reached each rule's window in time, and if it ``closed``.
+
+    To go on from earlier records, pass their ``final_clocks`` and the windows they left open.
+    """
+    arrivals = _after_clocks(samples.select("part_id", "seq", "event_ts"), clocks)
+    parts = with_rule_windows(samples, rules.window_rules).select(
+        "part_id",
+        *SERIES,
+        "window_s",
+        bucket_start("event_ts", F.col("window_s")).alias("window_start"),
+        F.lit(1).alias("n"),
+        *[F.col("value").alias(name) for name in ("sum_value", "min_value", "max_value")],
+        "seq",
     )
-    stats = (
-        join_lookup(watched, closings, _PARTITION_WINDOW)
-        .where(F.col("seq") < F.col("closed_by"))
-        .groupBy(*_PARTITION_WINDOW, "host_id", "key")
-        .agg(*statistics())
+    if still_open is not None:
+        earlier = still_open.withColumn("seq", F.lit(_BEFORE_ALL_OFFSETS))
+        arrivals = arrivals.union(earlier.select("part_id", "seq", "window_start"))
+        parts = parts.unionByName(earlier)
+    closings = materialize(closing_offsets(arrivals, rules.windows).drop("grace_s"))
+    return (
+        join_lookup(parts, closings, _PARTITION_WINDOW)
+        .where(~_is_late())
+        .groupBy(*_PARTITION_WINDOW, *SERIES, F.col("closed_by").isNotNull().alias("closed"))
+        .agg(*merged_statistics())
     )
-    instant = sample_alerts(finite_samples(samples), rules.sample_rule, scope)
-    return instant.unionByName(judge_windows(stats, rules.window_rules, scope))
 
 
 def grace_sweep(
@@ -144,24 +181,28 @@ def late_records(log: DataFrame, clocks: DataFrame | None = None) -> DataFrame:
     ``missed_hour`` marks those that also missed their hour. ``clocks`` gives the ``final_clocks``
     of the records that came before these. The clock is a running maximum over blocks of offsets.
     """
-    records = log
-    if clocks is not None:
-        seeds = clocks.select(
-            "part_id", F.lit(_BEFORE_ALL_OFFSETS).alias("seq"), F.col("clock_ts").alias("event_ts")
-        )
-        # A seed is the first of its partition, so it is never late itself.
-        records = log.unionByName(seeds, allowMissingColumns=True)
+    blocks = [_block_width(log), _WIDEST_BLOCK]
     clock = {"clock_ts": largest("event_ts")}
     return (
-        running(records, ["part_id"], F.col("seq"), clock, _OFFSET_BLOCKS)
+        running(_after_clocks(log, clocks), ["part_id"], F.col("seq"), clock, blocks)
         .where(SHORT_WINDOW.is_closed("clock_ts"))
         .select(*log.columns, "clock_ts", HOUR_WINDOW.is_closed("clock_ts").alias("missed_hour"))
     )
 
 
-def final_clocks(log: DataFrame, time: str = "event_ts") -> DataFrame:
-    """Each partition's clock after its last record."""
-    return log.groupBy("part_id").agg(F.max(time).alias("clock_ts"))
+def final_clocks(log: DataFrame, clocks: DataFrame | None = None) -> DataFrame:
+    """Each partition's clock after its last record, going on from earlier ``clocks``."""
+    return _after_clocks(log, clocks).groupBy("part_id").agg(F.max("event_ts").alias("clock_ts"))
+
+
+def _after_clocks(log: DataFrame, clocks: DataFrame | None) -> DataFrame:
+    """Open each partition with an empty record that sets its clock. That one is never late."""
+    if clocks is None:
+        return log
+    seeds = clocks.select(
+        "part_id", F.lit(_BEFORE_ALL_OFFSETS).alias("seq"), F.col("clock_ts").alias("event_ts")
+    )
+    return log.unionByName(seeds, allowMissingColumns=True)
 
 
 def _first_arrivals(log: DataFrame, windows: Sequence[Tumbling]) -> DataFrame:
@@ -175,6 +216,14 @@ def _first_arrivals(log: DataFrame, windows: Sequence[Tumbling]) -> DataFrame:
     return log.groupBy("part_id", start.alias("event_ts")).agg(F.min("seq").alias("seq"))
 
 
+def _block_width(log: DataFrame) -> int:
+    """How many offsets hold ``_BLOCK_RECORDS`` records on average, given the gaps between them."""
+    span = F.max("seq").cast("double") - F.min("seq") + 1
+    partitions = log.groupBy("part_id").agg(span.alias("span"), F.count("*").alias("n"))
+    mean_gap = partitions.agg(F.sum("span") / F.sum("n")).first()[0] or 1
+    return min(int(max(mean_gap, 1) * _BLOCK_RECORDS), _WIDEST_BLOCK)
+
+
 def _with_closing_offset(rows: DataFrame, log: DataFrame, window: Tumbling) -> DataFrame:
     closings = materialize(closing_offsets(log, [window]).drop("window_s", "grace_s"))
     windowed = rows.withColumn("window_start", window.start())

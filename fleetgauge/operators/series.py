@@ -16,6 +16,7 @@ from fleetgauge.primitives.crowding import with_next
 from fleetgauge.primitives.deadband import deadband
 from fleetgauge.primitives.scans import largest, total, trailing
 from fleetgauge.schemas import ARRIVAL_ORDER, SERIES, TIME_ORDER
+from fleetgauge.sources.workspace import materialize
 
 _HOUR_MS = HOUR_S * 1000
 # The largest factor that smoothing may scale a value by, with room to spare in a double.
@@ -109,8 +110,9 @@ def smoothed_load(
     block_s = int(math.log(_LARGEST_WEIGHT, 1 / keep)) * SHORT_WINDOW.size_s
     in_block = Window.partitionBy("host_id", "block").orderBy("window_start")
     decay = F.col("decay")
-    windows = (
+    windows = materialize(
         window_stats(keyed_samples(samples, CPU_TOTAL).where(is_percentage("value")))
+        .select("host_id", "window_start", "avg_value")
         .withColumn("block", bucket_number("window_start", block_s))
         .withColumn("decay", F.pow(keep, F.row_number().over(in_block)))
         .withColumn("own", decay * F.sum(weight * F.col("avg_value") / decay).over(in_block))

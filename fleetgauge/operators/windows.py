@@ -29,8 +29,14 @@ def keyed_samples(samples: DataFrame, *keys: str) -> DataFrame:
 
 def statistics(value: ColumnOrName = "value") -> list[Column]:
     """Aggregates for the count, sum, minimum, maximum and mean of samples."""
-    aggregates = (F.count, F.sum, F.min, F.max, F.avg)
-    return [aggregate(value).alias(name) for aggregate, name in zip(aggregates, STATISTIC_COLUMNS)]
+    return [
+        F.count(value).alias("n"),
+        F.sum(value).alias("sum_value"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        # Unlike avg, this adds no second count and sum to every shuffled or saved row.
+        (F.sum(value) / F.count(value)).alias("avg_value"),
+    ]
 
 
 def merged_statistics() -> list[Column]:

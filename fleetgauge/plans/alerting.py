@@ -12,46 +12,75 @@ from fleetgauge.sources.tables import read_table, table_path
 from fleetgauge.sources.workspace import scratch_folder
 from fleetgauge.streaming import watchers
 from fleetgauge.streaming.engine import run_alert_engine
+from fleetgauge.streaming.exact_engine import run_exact_engine
 from fleetgauge.streaming.rule_reload import run_rule_engine
+from fleetgauge.streaming.runner import Run
 
 
 def all_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the alerts of all five rules over stored history into one table."""
+    """Backfill the alerts of all five rules over stored history into one table.
+
+    Use it after a change of rules or an outage of the engine. Late readings count, the end of the
+    history closes every window, and ``observed`` is the number that broke the limit.
+    """
     return backfill.backfill_alerts(_samples(spark, data_dir), scratch_folder(spark, "backfill"))
 
 
 def instant_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored RAM or disk reading above 95%."""
+    """Every stored RAM or disk reading above 95%.
+
+    These can't wait for a window: each reading is a critical alert of its own. The payload's
+    component decides, not the record key.
+    """
     return rules.sample_alerts(finite_samples(_samples(spark, data_dir)))
 
 
 def cpu_overload_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 40-second windows in which a host's total CPU load averaged above 85%."""
+    """The 40-second windows in which a host's total CPU load averaged above 85%.
+
+    Averaging keeps a short spike from raising this critical alert.
+    """
     return rules.window_alerts(_samples(spark, data_dir), [rules.CPU_OVERLOAD])
 
 
 def core_saturation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 40-second windows in which a core averaged above 90%."""
+    """The 40-second windows in which a core averaged above 90%.
+
+    One busy core hardly moves the total, but often means a thread that is stuck in a loop.
+    """
     return rules.window_alerts(_samples(spark, data_dir), [rules.CORE_SATURATION])
 
 
 def core_flapping_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 40-second windows in which a core's load spanned more than 80 points."""
+    """The 40-second windows in which a core's load spanned more than 80 points.
+
+    This warns of unstable load, which a mean would hide.
+    """
     return rules.window_alerts(_samples(spark, data_dir), [rules.CORE_FLAPPING])
 
 
 def window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All three CPU rules in one pass; a window can break two of them."""
+    """All three CPU rules in one pass; a window can break two of them.
+
+    Sharing the window statistics makes this about as cheap as a single rule.
+    """
     return rules.window_alerts(_samples(spark, data_dir), rules.CPU_RULES)
 
 
 def ram_hourly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clock hours in which a host's memory use averaged above 80%."""
+    """The clock hours in which a host's memory use averaged above 80%.
+
+    Memory that stays high hints at a leak. ``memory_leak_trend`` checks whether it really grows.
+    """
     return rules.window_alerts(_samples(spark, data_dir), [rules.RAM_HOURLY])
 
 
 def publish_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the alerts of stored history to an alert log as keyed JSON, and read it back."""
+    """Write the alerts of stored history to an alert log as keyed JSON, and read it back.
+
+    This hands backfilled alerts to the same consumers as live ones. Each is dated when its
+    condition was seen.
+    """
     log = scratch_folder(spark, "alert-log")
     publishing.publish_alerts(rules.all_alerts(_samples(spark, data_dir)), log)
     return records.check_alerts(read_log(spark, log)).select(
@@ -60,53 +89,96 @@ def publish_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts that a record-by-record engine would have raised, given each sample's arrival."""
+    """The alerts that a record-by-record engine would have raised, given each sample's arrival.
+
+    Use it to explain why an alert did or didn't fire. Each partition has its own clock; samples
+    that miss their window's grace are left out of it, and open windows stay silent.
+    """
     return replay.replay_alerts(_samples(spark, data_dir)).drop("key", "message")
 
 
 def configured_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate the users' rule table over stored history, and report the rules that are broken."""
+    """Evaluate the users' rule table over stored history, and report the rules that are broken.
+
+    Users can add or change a window rule without touching code. There is one row for each rule,
+    series and window over the rule's threshold.
+    """
     table = read_table(spark, data_dir, "alert_rules")
     backfill.report_unusable_rules(table, scratch_folder(spark, "unusable-rules"))
     return rule_table.configured_alerts(_samples(spark, data_dir), table)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many alerts each rule would raise at every threshold from 50 to 100."""
+    """How many alerts each rule would raise at every threshold from 50 to 100.
+
+    This backtest shows how noisy a limit would be before anyone is paged by it.
+    """
     return rules.threshold_sweep(_samples(spark, data_dir))
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the alert engine on the metric log, and read back the alert log that it writes."""
-    engine = run_alert_engine(spark, *stream_locations(spark, data_dir, "metric_log"))
-    return records.with_alert_fields(engine.result()).select(
-        "host_id", "rule", "component_id", "severity", "event_ts", "observed", "message"
-    )
+    """Run the alert engine on the metric log, and read back the alert log that it writes.
+
+    This is the live form of the five rules. A window is judged once its grace has passed, so the
+    newest windows stay open. No alert is lost or repeated across restarts.
+    """
+    return _raised(run_alert_engine(spark, *stream_locations(spark, data_dir, "metric_log")))
+
+
+def stream_exact_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the engine that judges lateness per record and partition, and read back its alerts.
+
+    This is the live form of ``replay_alerts``, for when alerts must be reproducible: on the same
+    log it raises the same ones, however late the records are and however they are batched.
+    """
+    return _raised(run_exact_engine(spark, *stream_locations(spark, data_dir, "metric_log")))
 
 
 def stream_rule_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the engine that takes its window rules from the users' table, anew for every batch."""
+    """Run the engine that takes its window rules from the users' table, anew for every batch.
+
+    Edits take effect without a restart: a window is judged by the rules in force when it closes, 15
+    seconds after its end.
+    """
     locations = stream_locations(spark, data_dir, "metric_log")
     return run_rule_engine(spark, *locations, rules=table_path(data_dir, "alert_rules")).result()
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert when a host that was reporting sends nothing for five minutes."""
+    """Alert when a host that was reporting sends nothing for five minutes.
+
+    A dead host breaks no threshold, so no other rule would notice it. Any record is a sign of life,
+    and only record times count.
+    """
     locations = stream_locations(spark, data_dir, "metric_log")
     return watchers.run_silence_alerts(spark, *locations).result()
 
 
 def stream_alert_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events for RAM and disk that fire above 95% and resolve below 90%."""
+    """Events for RAM and disk that fire above 95% and resolve below 90%.
+
+    One problem then makes two events instead of an alert per reading, and the band between the
+    limits stops flicker. ``episode`` pairs the events.
+    """
     locations = stream_locations(spark, data_dir, "metric_samples")
     return watchers.run_alert_lifecycle(spark, *locations).result()
 
 
 def monitor_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the snapshots, raise and archive their alerts, and count what the archive holds."""
+    """Publish the snapshots, raise and archive their alerts, and count what the archive holds.
+
+    This is the whole chain in one run. Each stage reads what the one before it stored, so a rerun
+    goes on where a stopped one left off.
+    """
     snapshots = table_path(data_dir, "host_snapshots")
     return run_monitor(spark, snapshots, scratch_folder(spark, "monitor"))
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metric_samples")
+
+
+def _raised(engine: Run) -> DataFrame:
+    return records.with_alert_fields(engine.result()).select(
+        "host_id", "rule", "component_id", "severity", "event_ts", "observed", "message"
+    )

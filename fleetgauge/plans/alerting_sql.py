@@ -50,6 +50,15 @@ def _alerts(observations: str) -> str:
     return f"(SELECT * EXCLUDE (threshold) FROM {observations} WHERE observed > threshold + 1e-9)"
 
 
+def _replayed_alerts(log: str) -> str:
+    observations = _observations(
+        f"(SELECT * FROM {clocked(log)} WHERE isfinite(value))",
+        scope="part_id, host_id",
+        counts="clock_ts < closes_at AND final_ts >= closes_at",
+    )
+    return _alerts(observations)
+
+
 def _table_rule_alerts(samples: str, counts: str = "true") -> str:
     return f"""
     SELECT rule_id, host_id, key, {bucket("event_ts", "window_s")} AS window_start,
@@ -73,12 +82,6 @@ _PUBLISHED = f"""(
     SELECT *, component_id AS key, to_timestamp(floor("timestamp")) AS event_ts
     FROM {SNAPSHOT_READINGS} WHERE "timestamp" >= 0 AND "timestamp" < 1e10)"""
 
-_REPLAYED = _observations(
-    f"(SELECT * FROM {clocked('metric_samples')} WHERE isfinite(value))",
-    scope="part_id, host_id",
-    counts="clock_ts < closes_at AND final_ts >= closes_at",
-)
-
 _STREAMED = _observations(VALID_METRICS, counts="closes_at <= (SELECT max(event_ts) FROM readings)")
 
 ALL_ALERTS = f"SELECT * FROM {_alerts(_observations(_FINITE))}"
@@ -101,10 +104,12 @@ SELECT host_id, key, event_ts, make_timestamptz(epoch_us(event_ts) // 1000 * 100
 FROM ({ALL_ALERTS})
 """
 
-REPLAY_ALERTS = f"SELECT * EXCLUDE (key, message) FROM {_alerts(_REPLAYED)}"
+REPLAY_ALERTS = f"SELECT * EXCLUDE (key, message) FROM {_replayed_alerts('metric_samples')}"
 
 STREAM_ALERTS = f"SELECT * EXCLUDE (key) FROM {_alerts(_STREAMED)}"
 
+STREAM_EXACT_ALERTS = f"SELECT * EXCLUDE (part_id, key) FROM {_replayed_alerts(VALID_METRICS)}"
+
 MONITOR_END_TO_END = f"""
 SELECT host_id, component_id, severity, 'monitor' AS source, count(*) AS n_alerts
 FROM {_alerts(_observations(_PUBLISHED))} GROUP BY ALL

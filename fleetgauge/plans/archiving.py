@@ -12,32 +12,53 @@ from fleetgauge.streaming.intake import run_line_copy
 
 
 def archive_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the archiver on the alert log, and read back the lines that it writes."""
+    """Run the archiver on the alert log, and read back the lines that it writes.
+
+    The archive outlives the log. Each alert becomes one line of text, labelled with its source and
+    without its timestamp, whatever its severity and its other fields.
+    """
     return run_archiver(spark, *stream_locations(spark, data_dir, "alert_log")).result()
 
 
 def add_static_field(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alert log with a source label set in every payload that is a JSON object."""
+    """The alert log with a source label set in every payload that is a JSON object.
+
+    The label tells alerts apart once several systems share an archive.
+    """
     log = read_table(spark, data_dir, "alert_log")
     return archive.add_static_field(log, archive.DEFAULT_SOURCE)
 
 
 def drop_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alert log with the timestamp removed from every payload that is a JSON object."""
+    """The alert log with the timestamp removed from every payload that is a JSON object.
+
+    Consumers get only the fields that they need; all others keep their values.
+    """
     return archive.drop_fields(read_table(spark, data_dir, "alert_log"))
 
 
 def tail_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the lines of the archive files, stripped and without the blank ones."""
+    """Stream the lines of the archive files, stripped and without the blank ones.
+
+    Each run reads only what is new, so consumers can follow a growing archive.
+    """
     return run_line_copy(spark, *stream_locations(spark, data_dir, "archive_lines")).result()
 
 
 def parse_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the text lines of older archives into an audit table."""
+    """Turn the text lines of older archives into an audit table.
+
+    Auditors can then query by severity, component and source. A damaged line keeps its row, with
+    ``parsed`` false.
+    """
     lines = read_table(spark, data_dir, "archive_lines")
     return load_old_archive(lines, scratch_folder(spark, "audit"))
 
 
 def archive_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise older archives by kind of alert, found by masking the numbers in each line."""
+    """Summarise older archives by kind of alert, found by masking the numbers in each line.
+
+    The lines don't say which rule raised them, but their wording does. Each kind comes with its
+    first line as an example.
+    """
     return archive.line_templates(read_table(spark, data_dir, "archive_lines"))

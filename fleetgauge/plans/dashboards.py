@@ -10,53 +10,89 @@ from fleetgauge.streaming import views as live
 
 
 def latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every host's RAM and disk gauge: the last reading to arrive, or zero before any has."""
+    """Every host's RAM and disk gauge: the last reading to arrive, or zero before any has.
+
+    This fills a dashboard's gauges from history. Arrival decides, as in the live view, not the time
+    stamp.
+    """
     return views.latest_values(read_table(spark, data_dir, "metric_samples"))
 
 
 def recent_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last 60 readings to arrive for every host component, oldest first."""
+    """The last 60 readings to arrive for every host component, oldest first.
+
+    These are the points of a dashboard's charts, however old they are.
+    """
     return views.chart_points(views.chart_state(read_table(spark, data_dir, "metric_samples")))
 
 
 def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last 15 alerts to arrive from each host, newest first."""
+    """The last 15 alerts to arrive from each host, newest first.
+
+    This fills a host's alert panel straight from the alert log. Repeats each take a place.
+    """
     newest = views.recent_alerts(with_alert_fields(read_table(spark, data_dir, "alert_log")))
     return newest.select("host_id", "pos", "seq", "event_ts", "component_id", "severity", "message")
 
 
 def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each host's CPU chart, gauges, message count and throughput current."""
+    """Keep each host's CPU chart, gauges, message count and throughput current.
+
+    It reads the raw log by itself, so it works while the alert engine is down. Records that can't
+    be decoded are counted and skipped.
+    """
     return live.run_dashboard(spark, *stream_locations(spark, data_dir, "metric_log")).result()
 
 
 def live_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the 15 newest non-blank lines of each growing archive file."""
+    """Keep the 15 newest non-blank lines of each growing archive file.
+
+    This is the dashboard's alert panel, newest line first. Lines are shown as they are, unparsed.
+    """
     return live.run_alert_feed(spark, *stream_locations(spark, data_dir, "archive_lines")).result()
 
 
 def stream_recent_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the last 60 readings of every host component current."""
+    """Keep the last 60 readings of every host component current.
+
+    This is the live form of ``recent_samples``, for charts of any component.
+    """
     return live.run_charts(spark, *stream_locations(spark, data_dir, "metric_samples")).result()
 
 
 def stream_live_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the message count and last value of every host component current."""
+    """Keep the message count and last value of every host component current.
+
+    Records without a readable component are counted under a null one, which points to broken
+    agents.
+    """
     return live.run_summary(spark, *stream_locations(spark, data_dir, "metric_log")).result()
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the newest reading of every host component, which late records can't roll back."""
+    """Keep the newest reading of every host component, which late records can't roll back.
+
+    Other systems can look up the fleet's present state here. Time decides, and a correction with
+    the same time replaces the original.
+    """
     return live.run_latest_state(spark, *stream_locations(spark, data_dir, "metric_log")).result()
 
 
 def stream_rack_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of the five-minute windows in which several hosts of a rack were critical."""
+    """Keep a table of the five-minute windows in which several hosts of a rack were critical.
+
+    Trouble on neighbouring hosts points to their power, cooling or switch. Late alerts revise their
+    window.
+    """
     locations = stream_locations(spark, data_dir, "alert_log")
     inventory = read_table(spark, data_dir, "host_inventory")
     return live.run_rack_alerts(spark, *locations, inventory=inventory).result()
 
 
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot the hosts that flood the metric stream, with state of a fixed size."""
+    """Spot the hosts that flood the metric stream, with state of a fixed size.
+
+    Every host with 1% of the records or more is listed, and its count is off by less than 0.1% of
+    all records.
+    """
     return live.run_heavy_senders(spark, *stream_locations(spark, data_dir, "metric_log")).result()

@@ -16,24 +16,40 @@ from fleetgauge.streaming.intake import run_publisher
 
 
 def unpivot_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each snapshot into one row per reading."""
+    """Split each snapshot into one row per reading.
+
+    The log carries single readings, so this is the first step of publishing. Undated snapshots and
+    readings that aren't finite give no row.
+    """
     return snapshots.unpivot_snapshots(read_table(spark, data_dir, "host_snapshots"))
 
 
 def pivot_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild one wide row per host and tick from the stored readings."""
+    """Rebuild one wide row per host and tick from the stored readings.
+
+    This puts the components side by side for analysis. Of repeated readings the last to arrive
+    counts, and a missing core leaves a null in its place in the list.
+    """
     return snapshots.pivot_snapshots(read_table(spark, data_dir, "metric_samples"))
 
 
 def validate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate clean snapshots from faulty ones, and count the verdicts per host."""
+    """Separate clean snapshots from faulty ones, and count the verdicts per host.
+
+    Run it before publishing, to find broken agents. A snapshot gets the first fault found in its
+    time, its gauges, its cores, or the agreement of its total with its cores.
+    """
     ticks = read_table(spark, data_dir, "host_snapshots")
     clean, faulty = loading.load_snapshots(ticks, scratch_folder(spark, "snapshots"))
     return snapshots.verdict_counts(clean.unionByName(faulty))
 
 
 def publish_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the snapshots to a metric log as keyed JSON records, and read that log back."""
+    """Write the snapshots to a metric log as keyed JSON records, and read that log back.
+
+    Every other job starts from this log. Each finite reading is one record, keyed by its component,
+    and a key always goes to the same one of three partitions.
+    """
     log = scratch_folder(spark, "metric-log")
     publish_snapshots(spark, table_path(data_dir, "host_snapshots"), log)
     published = records.parse_metrics(read_log(spark, log))
@@ -41,38 +57,62 @@ def publish_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_publish_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish snapshots to a metric log as they arrive, and read that log back."""
+    """Publish snapshots to a metric log as they arrive, and read that log back.
+
+    This is the live form of ``publish_metrics``. Offsets follow the time of sampling within each
+    batch, and a restart publishes nothing twice.
+    """
     publisher = run_publisher(spark, *stream_locations(spark, data_dir, "host_snapshots"))
     published = records.parse_metrics(publisher.result())
     return published.select("host_id", "key", *records.METRIC_FIELDS)
 
 
 def parse_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the valid records of the metric log into a typed table, and quarantine the rest."""
+    """Load the valid records of the metric log into a typed table, and quarantine the rest.
+
+    Later jobs can then skip the decoding. A valid payload is one standard JSON object with the
+    numbers ``timestamp`` and ``value`` and the strings ``component_id`` and ``unit``.
+    """
     log = read_table(spark, data_dir, "metric_log")
     return loading.load_metrics(log, scratch_folder(spark, "metrics")).accepted
 
 
 def reject_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every invalid metric record with its raw text and the reason."""
+    """Store every invalid metric record with its raw text and the reason.
+
+    The reason is ``empty``, ``not_object``, ``missing_field`` or ``wrong_type``, which tells the
+    owner of an agent what to repair.
+    """
     rejects = records.reject_metrics(read_table(spark, data_dir, "metric_log"))
     return write_table(rejects, scratch_folder(spark, "rejects"))
 
 
 def parse_metrics_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the metric log as the dashboard does, with defaults, and route each reading."""
+    """Read the metric log as the dashboard does, with defaults, and route each reading.
+
+    A live view would rather show something than nothing: an absent component reads as empty and an
+    absent value as zero. Only payloads that aren't JSON objects are skipped.
+    """
     return records.parse_metrics_lenient(read_table(spark, data_dir, "metric_log"))
 
 
 def route_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored readings that a dashboard shows, each with its panel."""
+    """The stored readings that a dashboard shows, each with its panel.
+
+    Total CPU goes to the ``history`` chart, and RAM and disk to a ``gauge``. Single cores aren't
+    shown.
+    """
     routed = records.route_components(finite_samples(read_table(spark, data_dir, "metric_samples")))
     shown = routed.where(F.col("route") != records.IGNORED)
     return shown.select("part_id", "seq", "host_id", "component_id", "value", "route")
 
 
 def with_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-time the stored readings by their agent's clock, wherever that is plausible."""
+    """Re-time the stored readings by their agent's clock, wherever that is plausible.
+
+    Use this where records were buffered on the way, so that their record time is no guide. The
+    original time stays beside it as ``record_ts``.
+    """
     samples = read_table(spark, data_dir, "metric_samples")
     recorded = samples.withColumnRenamed("event_ts", "record_ts")
     retimed = records.with_event_time(recorded, "timestamp", fallback=F.col("record_ts"))
@@ -80,6 +120,10 @@ def with_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the valid records of the alert log into a typed table, with each alert's delay."""
+    """Load the valid records of the alert log into a typed table, with each alert's delay.
+
+    The delay, from seeing a condition to emitting its alert, shows how promptly the engines work.
+    Invalid records are quarantined with their raw text.
+    """
     log = read_table(spark, data_dir, "alert_log")
     return loading.load_alerts(log, scratch_folder(spark, "alerts")).accepted

@@ -17,12 +17,20 @@ from fleetgauge.streaming.views import run_log_health
 
 
 def scan_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the metric log into a table, from its earliest record."""
+    """Stream the metric log into a table, from its earliest record.
+
+    This lands a topic in storage before its retention runs out. Each record is stored exactly once,
+    malformed or not.
+    """
     return intake.run_log_copy(spark, *stream_locations(spark, data_dir, "metric_log")).result()
 
 
 def tail_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream only the metric records that the dashboard hasn't seen yet."""
+    """Stream only the metric records that the dashboard hasn't seen yet.
+
+    A live view has no use for old readings, so a partition for which it never committed is taken up
+    at its end.
+    """
     log = read_table(spark, data_dir, "metric_log")
     commits = read_table(spark, data_dir, "consumer_offsets")
     start = readers.resume_point(log, commits, readers.DASHBOARD)
@@ -31,7 +39,11 @@ def tail_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_readers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver to the alert engine and the dashboard what each has yet to read, and commit."""
+    """Deliver to the alert engine and the dashboard what each has yet to read, and commit.
+
+    Each reader goes on from its own latest commit, so neither holds up the other. Without a commit
+    the engine reads a partition from its start, and the dashboard from its end.
+    """
     log = read_table(spark, data_dir, "metric_log")
     commits = read_table(spark, data_dir, "consumer_offsets")
 
@@ -44,7 +56,10 @@ def resume_readers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expire_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the metric log, then remove what is over 24 hours older than its newest record."""
+    """Store the metric log, then remove what is over 24 hours older than its newest record.
+
+    This keeps raw storage bounded. A record's own time decides, however recently it arrived.
+    """
     log = read_table(spark, data_dir, "metric_log")
     newest_us = log.agg(F.unix_micros(F.max("event_ts"))).first()[0] or 0
     as_of = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=newest_us)
@@ -53,51 +68,85 @@ def expire_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedupe_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove producer retries from the metric stream."""
+    """Remove producer retries from the metric stream.
+
+    A retry would otherwise weigh twice on its window and could alert twice. Records are copies if
+    host, key, time and payload text agree.
+    """
     return intake.run_dedupe(spark, *stream_locations(spark, data_dir, "metric_log")).result()
 
 
 def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divert the metric records that arrive after their window's grace to a side table."""
+    """Divert the metric records that arrive after their window's grace to a side table.
+
+    Live windows drop these without a trace; here they are kept for repair. ``clock_ts`` is the
+    newest time that the partition had seen when the record arrived.
+    """
     late = intake.run_late_records(spark, *stream_locations(spark, data_dir, "metric_log"))
     return late.result().select(*RECORD, "clock_ts", "missed_hour")
 
 
 def log_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Partitions, message count and average throughput of each topic."""
+    """Partitions, message count and average throughput of each topic.
+
+    This is the panel that shows whether data is flowing. All records count, and the rate is taken
+    between the topic's oldest and newest record.
+    """
     return health.traffic(_both_logs(spark, data_dir))
 
 
 def stream_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the health panel current from the metric and alert streams."""
+    """Keep the health panel current from the metric and alert streams.
+
+    It stores one row of counts per partition, so refreshing the panel never reads old records
+    again.
+    """
     locations = stream_locations(spark, data_dir, "metric_log")
     return run_log_health(spark, *locations, alert_log=table_path(data_dir, "alert_log")).result()
 
 
 def partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many partitions of each topic hold records."""
+    """How many partitions of each topic hold records.
+
+    Fewer than the topic was created with means that its keys don't reach all of them.
+    """
     return log_health(spark, data_dir).select("topic", "n_partitions")
 
 
 def message_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records each host sent to each topic, malformed ones included."""
+    """How many records each host sent to each topic, malformed ones included.
+
+    This shows who causes the traffic.
+    """
     senders = health.traffic(_both_logs(spark, data_dir), ["topic", "host_id"])
     return senders.select("topic", "host_id", "n_messages")
 
 
 def throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each host's average rate of metric records, between its own first and last."""
+    """Each host's average rate of metric records, between its own first and last.
+
+    An agent that samples too often or too rarely stands out here. The rate is 0 where no time has
+    passed.
+    """
     senders = health.traffic(read_table(spark, data_dir, "metric_log"), ["host_id"])
     return senders.select("host_id", "n_messages", "elapsed_s", "msgs_per_s")
 
 
 def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How evenly records and bytes spread over the partitions, and which key leads in each."""
+    """How evenly records and bytes spread over the partitions, and which key leads in each.
+
+    Records are keyed by component, of which there are few, so one partition can easily carry most
+    of a topic.
+    """
     return health.partition_balance(_both_logs(spark, data_dir))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records each reader is behind in each partition."""
+    """How many records each reader is behind in each partition.
+
+    A growing lag means late alerts. Offsets have gaps, so unread records are counted, and their
+    oldest and newest time is given.
+    """
     commits = read_table(spark, data_dir, "consumer_offsets")
     return health.consumer_lag(_both_logs(spark, data_dir), commits)
 

@@ -10,48 +10,82 @@ from fleetgauge.sources.tables import read_table, read_tables
 
 
 def clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' normal level and spread, with extreme readings discarded."""
+    """Each series' normal level and spread, with extreme readings discarded.
+
+    This is a basis for per-host thresholds that past incidents don't inflate. Readings beyond three
+    standard deviations are dropped, up to ten times over.
+    """
     return baselines.clipped_baselines(read_table(spark, data_dir, "metric_samples"))
 
 
 def seasonal_baseline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest day's CPU windows against the normal load of their role and hour of day."""
+    """The newest day's CPU windows against the normal load of their role and hour of day.
+
+    Load that is usual at noon can be trouble at night. A window is ``high`` or ``low`` beyond three
+    standard deviations of the earlier days.
+    """
     samples, inventory = read_tables(spark, data_dir, "metric_samples", "host_inventory")
     return baselines.seasonal_baseline_alerts(samples, inventory)
 
 
 def snapshot_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each snapshot's combination of CPU, RAM and disk is for its host."""
+    """How unusual each snapshot's combination of CPU, RAM and disk is for its host.
+
+    This finds odd states in which no single reading breaks a limit. Hosts with fewer than 30
+    snapshots get no score.
+    """
     return baselines.snapshot_anomalies(read_table(spark, data_dir, "host_snapshots"))
 
 
 def ram_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each host's memory history, cut into stretches of steady level."""
+    """Each host's memory history, cut into stretches of steady level.
+
+    The cuts date the deployment or change behind a memory alert.
+    """
     return level_shifts(read_table(spark, data_dir, "metric_samples"))
 
 
 def cpu_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest day's hourly CPU load as forecast from earlier days, and as it happened."""
+    """The newest day's hourly CPU load as forecast from earlier days, and as it happened.
+
+    A day's notice is enough to move work or add capacity. Hosts without a history follow their
+    role.
+    """
     return usage.cpu_forecast(*read_tables(spark, data_dir, "metric_samples", "host_inventory"))
 
 
 def host_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five groups of hosts with similar CPU, RAM and disk levels."""
+    """Five groups of hosts with similar CPU, RAM and disk levels.
+
+    Hosts of one group can share their thresholds.
+    """
     return usage.host_usage_clusters(read_table(spark, data_dir, "metric_samples"))
 
 
 def incident_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each 40-second window of the newest day means trouble."""
+    """How likely each 40-second window of the newest day means trouble.
+
+    The model learns from what operators reported on earlier days, so it can notice what no fixed
+    rule does.
+    """
     return classifiers.score_windows(*read_tables(spark, data_dir, "metric_samples", "incidents"))
 
 
 def incident_kind_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likely kind of the newest day's incidents, and of those reported without one."""
+    """The likely kind of the newest day's incidents, and of those reported without one.
+
+    This routes a new report to the right people. The model learns from the readings during earlier
+    incidents.
+    """
     return classifiers.predict_kinds(*read_tables(spark, data_dir, "incidents", "metric_samples"))
 
 
 def root_cause_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five series on each incident's host and rack that most likely started it."""
+    """The five series on each incident's host and rack that most likely started it.
+
+    This is where to start looking. A suspect left its own norm or alerted, close to the incident's
+    start.
+    """
     incidents, samples, alert_log, inventory = read_tables(
         spark, data_dir, "incidents", "metric_samples", "alert_log", "host_inventory"
     )

@@ -8,56 +8,90 @@ from fleetgauge.sources.tables import read_table, read_tables
 
 
 def alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The notifications to send, if each holds back the same alert for five minutes."""
+    """The notifications to send, if each holds back the same alert for five minutes.
+
+    The rules fire on every reading, which nobody wants to be paged for. Alerts are the same if
+    host, component and severity agree.
+    """
     return triage.alert_cooldown(_alerts(spark, data_dir))
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bursts of alerts on one component, as one row each."""
+    """Bursts of alerts on one component, as one row each.
+
+    This counts problems rather than alerts. A pause of two minutes ends a burst.
+    """
     return triage.alert_episodes(_alerts(spark, data_dir))
 
 
 def alert_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The critical alerts that warnings on the same host announced in the ten minutes before."""
+    """The critical alerts that warnings on the same host announced in the ten minutes before.
+
+    These show which warnings are worth acting on early.
+    """
     return triage.alert_escalations(_alerts(spark, data_dir))
 
 
 def alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each alert with its host's name and the readings in force when it was raised."""
+    """Each alert with its host's name and the readings in force when it was raised.
+
+    This saves whoever is on call a look at the dashboard. A reading is in force for five minutes.
+    """
     samples, inventory = read_tables(spark, data_dir, "metric_samples", "host_inventory")
     return triage.alert_context(_alerts(spark, data_dir), samples, inventory)
 
 
 def noisiest_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten host components with the most alerts on each day."""
+    """The ten host components with the most alerts on each day.
+
+    Their share of the day's alerts shows what fixing them would gain.
+    """
     return triage.noisiest_series(_alerts(spark, data_dir))
 
 
 def daily_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily alerts and affected hosts by site and severity, with subtotals."""
+    """Daily alerts and affected hosts by site and severity, with subtotals.
+
+    This is the summary for the daily hand-over. ``level`` names the grouping, and a subtotal reads
+    ``all`` in the column that it spans.
+    """
     inventory = read_table(spark, data_dir, "host_inventory")
     return triage.daily_alert_report(_alerts(spark, data_dir), inventory)
 
 
 def co_alerting_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of rack neighbours that overload together: likely shared failure domains."""
+    """Groups of rack neighbours that overload together: likely shared failure domains.
+
+    Two hosts are linked if their total-CPU alerts fell in the same 40-second window at least twice,
+    and links chain. Every listed host is in one group.
+    """
     return racks.co_alerting_groups(*read_tables(spark, data_dir, "alert_log", "host_inventory"))
 
 
 def incident_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether alerts were raised during each reported incident, and how soon."""
+    """Whether alerts were raised during each reported incident, and how soon.
+
+    An incident without alerts is a gap in the rules. A report that nobody closed is taken to last
+    an hour.
+    """
     reported = read_table(spark, data_dir, "incidents")
     return incidents.incident_detection(reported, _alerts(spark, data_dir))
 
 
 def alert_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of alerts that fell within a reported incident, to find noisy rules."""
+    """The share of alerts that fell within a reported incident, to find noisy rules.
+
+    There is a row per day, component and severity. Overlapping reports confirm an alert only once.
+    """
     reported = read_table(spark, data_dir, "incidents")
     return incidents.alert_precision(_alerts(spark, data_dir), reported)
 
 
 def host_incident_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time that each host spent in trouble per day, for availability reporting."""
+    """The time that each host spent in trouble per day, for availability reporting.
+
+    Overlapping reports count once, and an incident is split at midnight.
+    """
     return incidents.host_incident_time(read_table(spark, data_dir, "incidents"))
 
 

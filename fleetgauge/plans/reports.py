@@ -7,52 +7,85 @@ from fleetgauge.sources.tables import read_table, read_tables
 
 
 def fleet_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly CPU, RAM and disk usage by site and role, with every host weighing the same."""
+    """Hourly CPU, RAM and disk usage by site and role, with every host weighing the same.
+
+    This is the overview for capacity planning. Hosts that the inventory can't place are reported as
+    ``unknown``.
+    """
     return fleet.fleet_utilisation(*_samples_and_inventory(spark, data_dir))
 
 
 def busiest_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five hosts with the highest CPU load per site and day."""
+    """The five hosts with the highest CPU load per site and day.
+
+    Their load on the day before shows whether that is new.
+    """
     return fleet.busiest_hosts(*_samples_and_inventory(spark, data_dir))
 
 
 def daily_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact daily median, 95th and 99th percentile of every series."""
+    """The exact daily median, 95th and 99th percentile of every series.
+
+    These show the peaks that a mean hides. Each is a value that really occurred.
+    """
     return fleet.daily_percentiles(read_table(spark, data_dir, "metric_samples"))
 
 
 def rightsize_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each listed host should get fewer or more cores."""
+    """Whether each listed host should get fewer or more cores.
+
+    The aim is to keep a host's 95th-percentile load within the overload limit of 85%.
+    """
     return fleet.rightsize_hosts(*_samples_and_inventory(spark, data_dir))
 
 
 def usage_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly distribution of readings over ten-point bands, per kind of resource."""
+    """The hourly distribution of readings over ten-point bands, per kind of resource.
+
+    This shows whether the fleet is evenly loaded, or part idle and part full.
+    """
     return fleet.usage_heatmap(read_table(spark, data_dir, "metric_samples"))
 
 
 def peer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which hosts' CPU load stands far from that of others with the same role."""
+    """Which hosts' CPU load stands far from that of others with the same role.
+
+    Hosts that do the same job should be loaded alike. Medians keep the outliers themselves from
+    shifting the yardstick.
+    """
     return fleet.peer_outliers(*_samples_and_inventory(spark, data_dir))
 
 
 def sample_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, impossible, mislabelled, repeated and conflicting readings per host."""
+    """Missing, impossible, mislabelled, repeated and conflicting readings per host.
+
+    This says how far a host's alerts and reports can be trusted.
+    """
     return quality.sample_quality(read_table(spark, data_dir, "metric_samples"))
 
 
 def reporting_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minutes monitored and the longest blind spot, for every host and day."""
+    """The minutes monitored and the longest blind spot, for every host and day.
+
+    A day without alerts means little if nobody was watching. Silent hosts and days get rows too.
+    """
     return quality.reporting_coverage(*_samples_and_inventory(spark, data_dir))
 
 
 def inventory_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unlisted hosts, silent hosts and wrong core counts in the inventory."""
+    """Unlisted hosts, silent hosts and wrong core counts in the inventory.
+
+    The list is kept by hand, and the site and rack reports are only as good as it is.
+    """
     return quality.inventory_audit(*_samples_and_inventory(spark, data_dir))
 
 
 def clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which hosts' own clocks disagree with the record time by more than the grace period."""
+    """Which hosts' own clocks disagree with the record time by more than the grace period.
+
+    Such a host's logs won't line up with its alerts. The median offset is used, so single bad
+    stamps don't count.
+    """
     return quality.clock_skew(read_table(spark, data_dir, "metric_samples"))
 
 

@@ -7,50 +7,86 @@ from fleetgauge.sources.tables import read_table
 
 
 def trailing_cpu_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each total-CPU reading with the mean and peak of its host's last five minutes."""
+    """Each total-CPU reading with the mean and peak of its host's last five minutes.
+
+    Unlike a fixed window, this can't split a busy stretch in two.
+    """
     return series.trailing_mean(read_table(spark, data_dir, "metric_samples"))
 
 
 def resample_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """CPU, RAM and disk on a ten-second grid, each value carried forward for under a minute."""
+    """CPU, RAM and disk on a ten-second grid, each value carried forward for under a minute.
+
+    Hosts report at different moments; on a common grid they can be compared. Longer gaps stay
+    empty, and nothing is interpolated.
+    """
     return series.resample(read_table(spark, data_dir, "metric_samples"))
 
 
 def time_weighted_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly usage weighted by how long each reading held, and the time spent above 95%."""
+    """Hourly usage weighted by how long each reading held, and the time spent above 95%.
+
+    A plain mean favours the stretches in which a host reports often. A reading holds until the next
+    one, for at most a minute.
+    """
     return series.time_weighted_usage(read_table(spark, data_dir, "metric_samples"))
 
 
 def smoothed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each host's CPU load, smoothed exponentially so that short spikes don't count as overload."""
+    """Each host's CPU load, smoothed exponentially so that short spikes don't count as overload.
+
+    Each 40-second mean gets a weight of one fifth. Windows without readings are skipped.
+    """
     return series.smoothed_load(read_table(spark, data_dir, "metric_samples"))
 
 
 def memory_leak_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which a host's memory use grows steadily."""
+    """The hours in which a host's memory use grows steadily.
+
+    A high mean alone can't tell a leak from a large cache. Here a straight line must fit closely
+    and rise by over two points an hour.
+    """
     return trends.memory_leak_trend(read_table(spark, data_dir, "metric_samples"))
 
 
 def disk_full_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days each filling disk has left until it reaches 95%."""
+    """How many days each filling disk has left until it reaches 95%.
+
+    This gives time to act before the instant rule fires. The projection is a straight line through
+    the host's hourly means.
+    """
     return trends.disk_full_forecast(read_table(spark, data_dir, "metric_samples"))
 
 
 def overload_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of overloaded CPU windows, marked as sustained from five minutes on."""
+    """Runs of overloaded CPU windows, marked as sustained from five minutes on.
+
+    One long overload becomes one row instead of an alert every 40 seconds. A window without
+    readings ends a run.
+    """
     return trends.overload_spells(read_table(spark, data_dir, "metric_samples"))
 
 
 def core_oscillations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each flapping core made a single step, a spike or a real oscillation."""
+    """Whether each flapping core made a single step, a spike or a real oscillation.
+
+    The range rule fires on all three, but only the last is real instability.
+    """
     return trends.core_oscillations(read_table(spark, data_dir, "metric_samples"))
 
 
 def core_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unevenly load spreads over each host's cores per hour."""
+    """How unevenly load spreads over each host's cores per hour.
+
+    The same core being busiest again and again points to a pinned or single-threaded process.
+    """
     return snapshots.core_imbalance(read_table(spark, data_dir, "host_snapshots"))
 
 
 def cpu_ram_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely each host's memory use follows its CPU load."""
+    """How closely each host's memory use follows its CPU load.
+
+    This tells hosts whose memory comes with their work from those that merely hold it.
+    ``n_both_high`` counts the windows over both limits.
+    """
     return trends.cpu_ram_correlation(read_table(spark, data_dir, "metric_samples"))

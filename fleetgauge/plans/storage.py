@@ -10,7 +10,11 @@ from fleetgauge.sources.workspace import scratch_folder
 
 
 def merge_metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the metric log into history, so that retries collapse and corrections win."""
+    """Upsert the metric log into history, so that retries collapse and corrections win.
+
+    A reading is known by its host, component and time. ``origin`` says whether the merge ``kept``,
+    ``updated`` or ``inserted`` it.
+    """
     table = scratch_folder(spark, "readings")
     history.start_readings(read_table(spark, data_dir, "metric_samples"), table)
     log = read_table(spark, data_dir, "metric_log")
@@ -18,31 +22,51 @@ def merge_metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_hourly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring a stored table of hourly means up to date with the metric log."""
+    """Bring a stored table of hourly means up to date with the metric log.
+
+    Late readings revise old hours without the raw history being read again. ``n_new`` counts those
+    that came from the log.
+    """
     table = scratch_folder(spark, "hourly")
     history.start_hourly(read_table(spark, data_dir, "metric_samples"), table)
     return history.refresh_hourly(read_table(spark, data_dir, "metric_log"), table)
 
 
 def rollup_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Downsample history into five-minute, hourly and daily tables."""
+    """Downsample history into five-minute, hourly and daily tables.
+
+    These stay when raw readings expire. Each bucket has its count, extremes, true mean, and first
+    and last value.
+    """
     samples = read_table(spark, data_dir, "metric_samples")
     return history.roll_up(samples, scratch_folder(spark, "tiers"))
 
 
 def compress_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store history without the readings that stay within a point of the last one kept."""
+    """Store history without the readings that stay within a point of the last one kept.
+
+    Slow-moving gauges shrink to a few rows an hour. The result lists all readings, each with
+    whether it was ``kept`` and the value ``restored`` in its place.
+    """
     samples = read_table(spark, data_dir, "metric_samples")
     return history.compress_history(samples, scratch_folder(spark, "compressed"))
 
 
 def approx_usage_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fleet-wide daily and overall percentiles per key, from stored daily sketches."""
+    """Fleet-wide daily and overall percentiles per key, from stored daily sketches.
+
+    Sketches merge, so any span of days can be answered without the readings. A rank is off by less
+    than half a percent.
+    """
     daily = sketches.daily_value_sketches(read_table(spark, data_dir, "metric_samples"))
     return sketches.sketched_percentiles(write_table(daily, scratch_folder(spark, "quantiles")))
 
 
 def approx_active_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active hosts and series per hour, per day and overall, from stored hourly sketches."""
+    """Active hosts and series per hour, per day and overall, from stored hourly sketches.
+
+    This tracks the size of the monitored fleet. Distinct counts can't be added up, but their
+    sketches can be merged; the error is within a few percent.
+    """
     hourly = sketches.hourly_activity_sketches(read_table(spark, data_dir, "metric_samples"))
     return sketches.sketched_activity(write_table(hourly, scratch_folder(spark, "activity")))

@@ -11,58 +11,96 @@ from fleetgauge.streaming import windows as live
 
 
 def series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series, as grouped by host and record key, with its span and statistics."""
+    """Every series, as grouped by host and record key, with its span and statistics.
+
+    This is the list of what the window rules have to look at. Readings without a key belong to no
+    series.
+    """
     return windows.series_stats(read_table(spark, data_dir, "metric_samples"))
 
 
 def window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, sum, minimum, maximum and mean of every series in 40-second windows."""
+    """Count, sum, minimum, maximum and mean of every series in 40-second windows.
+
+    These are the numbers that the CPU rules judge. Windows are aligned to the epoch, and late and
+    repeated readings all count.
+    """
     return windows.window_stats(read_table(spark, data_dir, "metric_samples"))
 
 
 def hourly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, sum and mean of every series per clock hour."""
+    """Count, sum and mean of every series per clock hour.
+
+    These are the numbers that the memory rule judges, here for all keys.
+    """
     return windows.hourly_mean(read_table(spark, data_dir, "metric_samples"))
 
 
 def drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored readings that arrived before their 40-second window closed."""
+    """The stored readings that arrived before their 40-second window closed.
+
+    This is the input as a live engine saw it. A window closes when its partition has seen a record
+    from 15 seconds after its end.
+    """
     samples = read_table(spark, data_dir, "metric_samples").select(*RECORD, "value")
     return windows.finite_samples(replay.drop_late(samples))
 
 
 def closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 40-second statistics that a live engine would have emitted, and what lateness cost."""
+    """The 40-second statistics that a live engine would have emitted, and what lateness cost.
+
+    ``n_dropped`` counts the readings that came after their window had closed. Windows that never
+    closed, or accepted nothing, give no row.
+    """
     return replay.closed_windows(read_table(spark, data_dir, "metric_samples"))
 
 
 def grace_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records each choice of grace period would drop as late."""
+    """How many records each choice of grace period would drop as late.
+
+    A longer grace loses fewer readings but delays every alert. This gives the numbers for that
+    choice, per partition and window length.
+    """
     return replay.grace_sweep(read_table(spark, data_dir, "metric_samples"))
 
 
 def stream_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit each 40-second window once, when its 15 seconds of grace have passed."""
+    """Emit each 40-second window once, when its 15 seconds of grace have passed.
+
+    Readers get final numbers that are never revised. Any series can move the clock, and the end of
+    the input closes nothing.
+    """
     locations = stream_locations(spark, data_dir, "metric_samples")
     return live.run_window_stats(spark, *locations).result()
 
 
 def stream_hourly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit each series' hourly mean once, a second after the hour ends."""
+    """Emit each series' hourly mean once, a second after the hour ends.
+
+    The short grace has hourly reports ready on time, at the price of any later stragglers.
+    """
     locations = stream_locations(spark, data_dir, "metric_samples")
     hours = live.run_window_stats(spark, *locations, window=HOUR_WINDOW).result()
     return hours.drop("min_value", "max_value")
 
 
 def stream_site_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit each site's CPU load over the last five minutes, once a minute."""
+    """Emit each site's CPU load over the last five minutes, once a minute.
+
+    This shows a site that gets busy as a whole, before its hosts alert one by one. ``n_high``
+    counts the readings above 85%.
+    """
     locations = stream_locations(spark, data_dir, "metric_samples")
     inventory = read_table(spark, data_dir, "host_inventory")
     return live.run_site_load(spark, *locations, inventory=inventory).result()
 
 
 def stream_alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit the readings' statistics for each window in which their series alerted."""
+    """Emit the readings' statistics for each window in which their series alerted.
+
+    Whoever is paged sees the numbers behind the alert. A window is emitted once both streams have
+    passed its grace.
+    """
     locations = stream_locations(spark, data_dir, "metric_samples")
     alert_log = table_path(data_dir, "alert_log")
     return live.run_alert_evidence(spark, *locations, alert_log=alert_log).result()

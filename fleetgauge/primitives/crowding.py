@@ -16,7 +16,7 @@ from fleetgauge.primitives.joins import join_lookup
 from fleetgauge.sources.workspace import materialize
 
 PIECE = "_piece"
-# A piece is one core's fair share of all rows, but stays between these sizes.
+# A piece is half of a core's fair share of all rows, but stays between these sizes.
 MIN_PIECE_ROWS = 50_000
 MAX_PIECE_ROWS = 1_000_000
 
@@ -45,7 +45,7 @@ def split_crowded(
     n_rows, largest = counts.agg(F.sum("count"), F.max("count")).first()
     if piece_rows is None:
         fair_share = (n_rows or 0) // rows.sparkSession.sparkContext.defaultParallelism
-        piece_rows = min(max(fair_share, MIN_PIECE_ROWS), MAX_PIECE_ROWS)
+        piece_rows = min(max(fair_share // 2, MIN_PIECE_ROWS), MAX_PIECE_ROWS)
     if not n_rows or largest <= piece_rows:
         return Split(rows, None)
 

@@ -10,19 +10,14 @@ from fleetgauge.functions.columns import ColumnOrName
 from fleetgauge.functions.times import bucket_number
 from fleetgauge.sources.workspace import materialize
 
-BROADCAST_BYTES = 64 * 2**20
+BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_SALT = 2_000_000
 # Keys beyond this many hottest hold under 0.01% of the rows each, and are joined unsalted.
 SALTED_KEYS = 10_000
 
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Inner, left, semi or anti join with a flat table that has few rows per key.
 
@@ -31,12 +26,12 @@ def join_lookup(
     to its rows.
     """
     on = list(on)
-    if size_in_bytes(lookup) <= broadcast_bytes:
+    if size_in_bytes(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), on, how)
 
     salts = F.broadcast(
         rows.groupBy(*on)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), *on)
         .limit(SALTED_KEYS)

@@ -4,20 +4,28 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Logs compress about tenfold, so even a megabyte of one is worth a task of its own.
-SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "1m"}
-
-SETTINGS = {
-    **SCAN_SETTINGS,
+# These can only be chosen as Spark starts.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every column expression slows plan building.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+FILE_SETTINGS = {
+    # Logs compress about tenfold, so even a megabyte of one is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
+    # A task that writes to just a few partitions needn't sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
+
+SQL_SETTINGS = {
+    **FILE_SETTINGS,
     # Only affects how times are printed: buckets and days are computed in UTC in any session.
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column expression slows plan building.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -28,4 +36,14 @@ def build_session(
     builder = SparkSession.builder.appName("fleetgauge")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    set_defaults(spark, SQL_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of the SQL settings that nobody has chosen, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

@@ -27,6 +27,10 @@ class Folder:
         """Whether the entry, or without a name the folder itself, is there."""
         return self._files.exists(self._resolve(name))
 
+    def is_on_local_disk(self) -> bool:
+        """Whether the folder lies in the machine's own file system."""
+        return self._files.getUri().getScheme() == "file"
+
     def create(self) -> None:
         """Make the folder if it is missing."""
         self._files.mkdirs(self._resolve(""))

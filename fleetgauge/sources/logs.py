@@ -1,6 +1,7 @@
 """Partitioned logs of keyed records, held in a Kafka topic or a folder of Parquet files."""
 
 import json
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,8 @@ from fleetgauge.sources import kafka
 from fleetgauge.sources.folders import Folder
 from fleetgauge.sources.segments import Segments, follow_files, read_files
 
+logger = logging.getLogger(__name__)
+
 # The highest offset seen in each partition. The partition is text so that this survives JSON.
 Offsets = Mapping[str, int]
 
@@ -45,12 +48,6 @@ def tail_log(
     return follow_log(spark, location, files_per_batch).where(is_after(start))
 
 
-def create_log(spark: SparkSession, location: str) -> None:
-    """Make a file log's folder, so that its readers can start. Topics are left to Kafka."""
-    if not kafka.Topic.at(location):
-        Segments(spark, location).create()
-
-
 def in_order_of(rows: DataFrame, time: str) -> DataFrame:
     """Sort rows that are about to be appended, for readers that take the last as the latest.
 
@@ -72,6 +69,7 @@ def append_records(records: DataFrame, location: str, batch: int = 0) -> None:
     log = Segments(records.sparkSession, location)
     last = log.last()
     if last is not None and batch <= last:
+        logger.warning("%s has reached batch %d; batch %d is skipped", location, last, batch)
         return
     first_seq = 0 if last is None else log.read(schemas.LOG, last).agg(F.max("seq") + 1).first()[0]
     numbered = records.withColumns(

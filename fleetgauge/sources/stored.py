@@ -38,6 +38,7 @@ class StoredTable:
         partition: Column | None = None,
         compact: bool = False,
     ) -> None:
+        self.location = location
         self._spark = spark
         self._folder = Folder(spark, location)
         self._partition = F.lit(0) if partition is None else partition.cast("bigint")
@@ -60,7 +61,7 @@ class StoredTable:
         """The current rows, of all partitions or only of the given ones."""
         version = self._version()
         if version["schema"] is None:
-            raise FileNotFoundError(f"no table has been written to {self._folder.location}")
+            raise FileNotFoundError(f"no table has been written to {self.location}")
         folders = version["folders"]
         wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
         schema = StructType.fromJson(version["schema"]).toNullable()

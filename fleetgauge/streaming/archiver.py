@@ -29,5 +29,5 @@ def run_archiver(
             set_aside.append(batch.where("not edited").drop("edited"), number)
 
     labelled = label_for_archive(follow_log(spark, source, pace.files_per_batch), label)
-    query = for_each_batch(labelled, archive, state, pace)
+    query = for_each_batch(labelled, archive, output, state, pace)
     return Run(query, lambda: from_lines(lines.read("line string")))

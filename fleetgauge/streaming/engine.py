@@ -16,7 +16,7 @@ from fleetgauge.operators.rules import (
     rule_windows,
 )
 from fleetgauge.operators.windows import statistics
-from fleetgauge.sources.logs import append_records, create_log, follow_log, in_order_of, read_log
+from fleetgauge.sources.logs import append_records, follow_log, in_order_of, read_log
 from fleetgauge.sources.segments import Segments
 from fleetgauge.streaming.runner import CATCH_UP, Pace, Run, cached, for_each_batch
 
@@ -55,8 +55,7 @@ def run_alert_engine(
                 rejects.append(invalid.hint("rebalance"), number)
 
     rejects.create()
-    create_log(spark, output)
-    query = for_each_batch(findings, publish, state, pace)
+    query = for_each_batch(findings, publish, output, state, pace)
     return Run(query, lambda: read_log(spark, output, schemas.RAISED_ALERTS))
 
 

@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetgauge import schemas
 from fleetgauge.operators.archive import non_blank_lines
 from fleetgauge.operators.records import encode_metrics
-from fleetgauge.operators.replay import final_clocks, late_records
+from fleetgauge.operators.replay import CLOCKS, final_clocks, late_records
 from fleetgauge.operators.snapshots import unpivot_snapshots
 from fleetgauge.sources.logs import (
     Offsets,
     append_records,
-    create_log,
     follow_log,
     in_order_of,
     is_after,
@@ -41,8 +41,8 @@ def run_publisher(
         readings = unpivot_snapshots(in_order_of(batch, "timestamp"))
         append_records(encode_metrics(readings), output, number)
 
-    create_log(spark, output)
-    return Run(for_each_batch(snapshots, publish, state, pace), lambda: read_log(spark, output))
+    query = for_each_batch(snapshots, publish, output, state, pace)
+    return Run(query, lambda: read_log(spark, output))
 
 
 def run_log_copy(
@@ -103,14 +103,13 @@ def run_late_records(
     """
     late = Segments(spark, output)
     clocks = StoredTable(spark, f"{state}/clocks")
+    clocks.create(StructType.fromDDL(CLOCKS))
 
     def divert(batch: DataFrame, number: int) -> None:
-        if not is_new_batch(clocks, number):
-            return
-        after = final_clocks(batch)
-        clocks.create(after.schema)
-        late.append(late_records(batch, clocks.read()), number)
-        clocks.replace(final_clocks(after.union(clocks.read()), "clock_ts"), {"batch": number})
-
-    query = for_each_batch(follow_log(spark, source, pace.files_per_batch), divert, state, pace)
+        if is_new_batch(clocks, number):
+            late.append(late_records(batch, clocks.read()), number)
+            clocks.replace(final_clocks(batch, clocks.read()), progress={"batch": number})
+
+    log = follow_log(spark, source, pace.files_per_batch)
+    query = for_each_batch(log, divert, output, state, pace)
     return Run(query, lambda: late.read(_LATE_RECORDS))

@@ -69,8 +69,9 @@ def run_rule_engine(
             {"batch": number, "clock_us": clock, "tracked_after_us": tracked},
         )
 
-    samples = keyed_samples(parse_metrics(follow_log(spark, source, pace.files_per_batch)))
-    query = for_each_batch(samples.select(*SERIES, "event_ts", "value"), advance, state, pace)
+    metrics = parse_metrics(follow_log(spark, source, pace.files_per_batch))
+    samples = keyed_samples(metrics).select(*SERIES, "event_ts", "value")
+    query = for_each_batch(samples, advance, output, state, pace)
     return Run(query, lambda: alerts.read(rule_table.CONFIGURED_ALERTS))
 
 

@@ -1,5 +1,6 @@
 """Starting streaming queries, and the two ways in which they write: appending and upserting."""
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -7,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.session import SCAN_SETTINGS
+from fleetgauge.session import FILE_SETTINGS, set_defaults
+from fleetgauge.sources.folders import Folder
+from fleetgauge.sources.kafka import Topic
 from fleetgauge.sources.segments import Segments
 from fleetgauge.sources.stored import Merge, StoredTable
 from fleetgauge.sources.workspace import is_local
@@ -24,6 +27,15 @@ STATE_SETTINGS = {
     # Each task merges its share of a hot host's sessions before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+LOCAL_DISK_SETTINGS = {
+    # On a local disk the default manager starts several processes for every file that it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+_STATE_ID, _WRITER_ID = "_state_id", "_writer_id"
 
 
 @dataclass(frozen=True)
@@ -71,22 +83,29 @@ def append_to_table(
         else:
             table.append(batch, number)
 
-    table.create()
-    return Run(for_each_batch(rows, append, state, pace, mode), lambda: table.read(rows.schema))
+    query = for_each_batch(rows, append, output, state, pace, mode)
+    return Run(query, lambda: table.read(rows.schema))
 
 
 def for_each_batch(
     rows: DataFrame,
     handle: Callable[[DataFrame, int], None],
+    output: str,
     state: str,
     pace: Pace,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Pass each batch and its number to ``handle``. After a stop the last one may come again."""
+    """Pass each batch and its number to ``handle``. After a stop the last one may come again.
+
+    The folder ``output`` is there when this returns, so other jobs can start to follow it.
+    """
+    spark, saved = rows.sparkSession, Folder(rows.sparkSession, state)
+    if not Topic.at(output):
+        _pair_folders(Folder(spark, output), saved)
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-    with _default_settings(rows.sparkSession):
-        query = writer.start(checkpointLocation=f"{state}/checkpoint")
+    with _default_settings(spark, saved):
+        query = writer.start(checkpointLocation=saved.path("checkpoint"))
     if not pace.every:
         try:
             query.awaitTermination()
@@ -114,7 +133,7 @@ def maintain_view(
             table.upsert(summarise(batch), merge, progress={"batch": number})
 
     table.create(summarise(rows.sparkSession.createDataFrame([], rows.schema)).schema)
-    return for_each_batch(rows, update, state, pace)
+    return for_each_batch(rows, update, table.location, state, pace)
 
 
 def is_new_batch(table: StoredTable, number: int) -> bool:
@@ -131,18 +150,32 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+def _pair_folders(output: Folder, state: Folder) -> None:
+    """Tie an output to the state that first wrote to it.
+
+    A new state numbers its batches from zero again, and the output would skip them as repeats.
+    """
+    if not state.exists(_STATE_ID):
+        state.write_text(_STATE_ID, uuid.uuid4().hex)
+    state_id = state.read_text(_STATE_ID)
+    if not output.exists(_WRITER_ID):
+        output.write_text(_WRITER_ID, state_id)
+    if output.read_text(_WRITER_ID) != state_id:
+        raise ValueError(f"{output.location} was written with other state than {state.location}")
+
+
 @contextmanager
-def _default_settings(spark: SparkSession) -> Iterator[None]:
+def _default_settings(spark: SparkSession, state: Folder) -> Iterator[None]:
     """A query copies the session's settings as it starts, so ours can be taken back at once."""
-    settings = {**SCAN_SETTINGS, **STATE_SETTINGS}
+    settings = {**FILE_SETTINGS, **STATE_SETTINGS}
     if is_local(spark):
         # Spark's default would open 200 state stores on the one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    if state.is_on_local_disk():
+        settings |= LOCAL_DISK_SETTINGS
+    applied = set_defaults(spark, settings)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)

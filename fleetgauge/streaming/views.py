@@ -171,7 +171,7 @@ def run_heavy_senders(
         table.replace(kept, progress)
 
     senders = follow_log(spark, source, pace.files_per_batch).select("host_id")
-    query = for_each_batch(senders, update, state, pace)
+    query = for_each_batch(senders, update, output, state, pace)
     return Run(query, lambda: sketches.heavy_senders(table.read(), *totals()))
 
 

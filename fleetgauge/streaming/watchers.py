@@ -57,5 +57,5 @@ def run_alert_lifecycle(
             states.upsert(changed, lifecycle.merge_states, progress={"batch": number})
 
     samples = follow_files(spark, source, schemas.SAMPLES, pace.files_per_batch)
-    query = for_each_batch(lifecycle.decisive_samples(samples), advance, state, pace)
+    query = for_each_batch(lifecycle.decisive_samples(samples), advance, output, state, pace)
     return Run(query, lambda: events.read(lifecycle.TRANSITIONS))

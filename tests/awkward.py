@@ -133,8 +133,13 @@ def awkward_tables(seed=1):
             for n in range(1, length + 1)
         ],
         "consumer_offsets": [
-            {"group_id": group_id, "topic": topic, "part_id": part_id}
-            | {"next_seq": rng.choice(metric_log[:600])["seq"], "committed_at": at(rng.randrange(2))}
+            {
+                "group_id": group_id,
+                "topic": topic,
+                "part_id": part_id,
+                "next_seq": rng.choice(metric_log[:600])["seq"],
+                "committed_at": at(rng.randrange(2)),
+            }
             for group_id, part_id in readers * 4
             for topic in (schemas.METRIC_TOPIC, schemas.ALERT_TOPIC)
         ],

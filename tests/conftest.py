@@ -14,6 +14,7 @@ from tests.support import Feed, Tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
         # An awkward zone and tiny Arrow batches, neither of which may affect any result.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "97",

@@ -6,6 +6,7 @@ import os
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import count
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -22,6 +23,7 @@ from fleetgauge.sources.tables import read_table, table_path
 # Midnight, so that windows of every length start here.
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
+_UTC_MICROS = pa.timestamp("us", "UTC")
 _offsets = count(1)
 
 
@@ -176,19 +178,25 @@ def assert_same_rows(actual, expected):
     assert sorted(actual.column_names) == sorted(expected.column_names)
     # Sort by the exact columns first, so that rounding can't change the order.
     names = sorted(actual.column_names, key=lambda n: pa.types.is_floating(actual[n].type))
-    found, wanted = _sorted_tuples(actual, names), _sorted_tuples(expected, names)
+    found, wanted = (_sorted_tuples(table, names, pa.int64()) for table in (actual, expected))
     for left, right in zip(found, wanted):
         assert _close(left, right), f"{names}: found {left}, expected {right}"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def _sorted_tuples(table, names):
+def _sorted_tuples(table, names, times_as=_UTC_MICROS):
     def values(column):
         if pa.types.is_timestamp(column.type):
-            column = column.cast(pa.timestamp("us", "UTC"))
+            column = column.cast(_UTC_MICROS).cast(times_as)
         return column.to_pylist()
 
-    return sorted(zip(*(values(table[name]) for name in names)), key=_sort_key)
+    def sortable(column):
+        is_plain = all(type(value) in (int, str, float) and value == value for value in column)
+        return column if is_plain else map(_sort_key, column)
+
+    columns = [values(table[name]) for name in names]
+    keyed = zip(zip(*map(sortable, columns)), zip(*columns))
+    return [row for _, row in sorted(keyed, key=itemgetter(0))]
 
 
 def _sort_key(value):

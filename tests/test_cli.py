@@ -33,6 +33,7 @@ def run(spark, tables, tmp_path, capsys, monkeypatch):
     ("command", "printed"),
     [
         ("list", "all_alerts"),
+        ("describe grace_sweep", "delays every alert"),
         ("run instant_alerts {data} --output {out}/result", "97.0% in use"),
         ("stream alerts {metric_log} {out}/log {out}/state", "98.0"),
         ("stream windows {metric_samples} {out}/windows {out}/state --window 300+0", "97.0"),

@@ -102,12 +102,14 @@ def test_rows_near_spans_include_all_within_them_once(spark, tables):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_salted_lookup_join_equals_a_plain_one(spark, rng, how):
+def test_a_salted_lookup_join_equals_a_plain_one(spark, rng, monkeypatch, how):
+    monkeypatch.setattr("fleetgauge.primitives.joins.BROADCAST_BYTES", 10)
+    monkeypatch.setattr("fleetgauge.primitives.joins.ROWS_PER_SALT", 20)
     rows = [(rng.choice([*KEYS, None]), i % 150) for i in range(300)]
     rows = spark.createDataFrame(rows, "k string, x long")
     lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("a", 3), ("z", 4)], "k string, y long")
 
-    salted = join_lookup(rows, lookup, ["k"], how, broadcast_bytes=10, rows_per_salt=20)
+    salted = join_lookup(rows, lookup, ["k"], how)
     assert rows_of(salted) == rows_of(rows.join(lookup, "k", how))
 
 

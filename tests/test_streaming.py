@@ -16,6 +16,7 @@ from fleetgauge.sources.tables import read_table
 from fleetgauge.streaming import intake, views, watchers, windows
 from fleetgauge.streaming.archiver import run_archiver
 from fleetgauge.streaming.engine import run_alert_engine
+from fleetgauge.streaming.exact_engine import run_exact_engine
 from fleetgauge.streaming.monitor import run_live_monitor
 from fleetgauge.streaming.rule_reload import run_rule_engine
 from fleetgauge.streaming.runner import STATE_SETTINGS, Pace
@@ -46,6 +47,7 @@ JOBS = {
     "stream_publish_metrics": (intake.run_publisher, "host_snapshots", itemgetter("host_id")),
     "stream_log_health": (views.run_log_health, "metric_log", any_order),
     "stream_alerts": (run_alert_engine, "metric_log", BY_TIME),
+    "stream_exact_alerts": (run_exact_engine, "metric_log", BY_OFFSET),
     "archive_alerts": (run_archiver, "alert_log", any_order),
     "stream_dedupe_metrics": (intake.run_dedupe, "metric_log", any_order),
     "stream_late_records": (intake.run_late_records, "metric_log", BY_OFFSET),
@@ -86,7 +88,7 @@ def test_batches_restarts_and_a_crash_change_nothing(spark, feed, awkward_rows,
     result = stream.step(job, *rows[2 * third :])
 
     expected = query(all_plans()[name].sql, awkward_dir)
-    if name == "stream_alerts":
+    if name in ("stream_alerts", "stream_exact_alerts"):
         result = with_alert_fields(result)
     if name == "stream_publish_metrics":
         result = parse_metrics(result)
@@ -132,6 +134,25 @@ def test_the_engine_gives_each_window_its_own_grace_on_one_clock(spark, feed):
     assert rows_of(rejects) == [("made-up junk", "not_object")]
 
 
+@pytest.mark.parametrize("batch_size", [2, 8])
+def test_the_exact_engine_keeps_a_clock_per_partition_whatever_the_batches(feed, batch_size):
+    stream = feed("metric_log")
+    arrivals = [
+        metric("CPU_TOTAL", 90, 0),
+        metric("DISK", 1, 9000, part_id=1),
+        record("made-up junk", t=9000),
+        metric("DISK", 1, 54.999),
+        metric("CPU_TOTAL", 96, 20),
+        metric("DISK", 1, 55),
+        metric("CPU_TOTAL", 0, 30),
+        metric("DISK", 99, 1),
+    ]
+    for start in range(0, len(arrivals), batch_size):
+        stream.add(*arrivals[start : start + batch_size])
+    alerts = stream.step(run_exact_engine, pace=Pace(files_per_batch=1))
+    assert rows_of(alerts, "rule", "observed") == [("cpu_overload", 93.0), ("instant", 99.0)]
+
+
 def test_the_engine_publishes_four_fields_under_the_record_key(feed):
     alerts = feed("metric_log").step(run_alert_engine, metric("DISK", 96, key="other"))
     [(topic, key, payload)] = rows_of(alerts, "topic", "key", "payload")
@@ -252,6 +273,15 @@ def test_a_backlog_reaches_the_panels_in_the_order_of_sampling(feed):
     assert "96.89%" in newest
 
 
+@pytest.mark.parametrize("job", [intake.run_log_copy, views.run_summary])
+def test_an_output_refuses_a_job_that_has_lost_its_state(feed, job):
+    stream = feed("metric_log")
+    stream.step(job, metric("RAM", 1))
+    stream.state += "-new"
+    with pytest.raises(ValueError, match="other state"):
+        stream.step(job, metric("RAM", 2))
+
+
 def test_a_job_leaves_the_session_settings_alone(spark, feed):
     feed("metric_log").step(intake.run_log_copy, metric("RAM", 1))
     assert [spark.conf.get(name, None) for name in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)
