@@ -14,6 +14,7 @@ from fleetgauge import schemas
 from fleetgauge.functions.times import Tumbling
 from fleetgauge.jobs import backfill, history, loading, monitor, publishing, readers, retention
 from fleetgauge.operators.archive import DEFAULT_SOURCE
+from fleetgauge.operators.rules import STANDARD_RULES, RuleSet
 from fleetgauge.plans.catalog import all_plans
 from fleetgauge.session import build_session
 from fleetgauge.sources.logs import read_log
@@ -29,8 +30,8 @@ Arguments = argparse.Namespace
 # Streaming jobs, with the options that each takes beyond its locations and its pace.
 STREAMS: dict[str, tuple[Callable[..., Run], tuple[str, ...]]] = {
     "publisher": (intake.run_publisher, ()),
-    "alerts": (engine.run_alert_engine, ()),
-    "exact-alerts": (run_exact_engine, ()),
+    "alerts": (engine.run_alert_engine, ("limits",)),
+    "exact-alerts": (run_exact_engine, ("limits",)),
     "archiver": (archiver.run_archiver, ("label",)),
     "dashboard": (views.run_dashboard, ("from_end",)),
     "feed": (views.run_alert_feed, ("from_archiver",)),
@@ -68,6 +69,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.action(build_session(args.master), args).show(args.show, truncate=100)
 
 
+def parameter_of(option: str) -> str:
+    """The name under which a job takes the option's value."""
+    return _OPTIONS[option].get("dest", option)
+
+
 def _run_plan(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a plan over the tables of a data folder."""
     result = all_plans()[args.plan].run(spark, args.data)
@@ -80,7 +86,7 @@ def _run_plan(spark: SparkSession, args: Arguments) -> DataFrame:
 def _run_stream(
     job: Callable[..., Run], option_names: Sequence[str], spark: SparkSession, args: Arguments
 ) -> DataFrame:
-    options = {name: getattr(args, name) for name in option_names}
+    options = {name: getattr(args, name) for name in map(parameter_of, option_names)}
     if "inventory" in options:
         options["inventory"] = read_files(spark, args.inventory, schemas.INVENTORY)
     pace = Pace(args.every, args.files_per_batch)
@@ -93,7 +99,8 @@ def _run_stream(
 def _live(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run the publisher, the alert engine, the archiver and all panels together."""
     pace = Pace(args.every, args.files_per_batch)
-    runs = run_live_monitor(spark, args.source, args.output, args.state, pace, args.label)
+    locations = (args.source, args.output, args.state)
+    runs = run_live_monitor(spark, *locations, pace, args.label, args.rules)
     if args.every:
         _keep_running(runs.values())
     return runs["health"].result()
@@ -114,7 +121,7 @@ def _keep_running(runs: Collection[Run]) -> None:
 
 def _monitor(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish snapshots, raise and archive their alerts, and summarise the archive."""
-    return monitor.run_monitor(spark, args.snapshots, args.output, args.label)
+    return monitor.run_monitor(spark, args.snapshots, args.output, args.label, args.rules)
 
 
 def _publish(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -147,7 +154,7 @@ def _deliver(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write the alerts of stored samples to a table."""
-    return backfill.backfill_alerts(_samples(spark, args), args.table)
+    return backfill.backfill_alerts(_samples(spark, args), args.table, args.rules)
 
 
 def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -190,6 +197,11 @@ def _window(text: str) -> Tumbling:
     return Tumbling(*map(int, text.split("+")))
 
 
+def _limits(text: str) -> RuleSet:
+    pairs = (limit.split("=") for limit in text.split(","))
+    return STANDARD_RULES.with_limits(**{name: float(percent) for name, percent in pairs})
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).partition("\n")[0].replace("``", "")
 
@@ -199,6 +211,13 @@ _OPTIONS = {
     "from_end": {"action": "store_true", "help": "leave out what the log holds at the first start"},
     "from_archiver": {"action": "store_true", "help": "the source is the archiver's output"},
     "rules": {"required": True, "help": "location of the rule table"},
+    "limits": {
+        "dest": "rules",
+        "type": _limits,
+        "default": STANDARD_RULES,
+        "metavar": "RULE=PERCENT,...",
+        "help": "other thresholds for the built-in rules",
+    },
     "inventory": {"required": True, "help": "location of the host list"},
     "alert_log": {"required": True, "help": "location of the alert log"},
     "window": {"type": _window, "default": "40+15", "help": "SIZE+GRACE in seconds"},
@@ -239,21 +258,21 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("plan", choices=all_plans(), metavar="plan")
     run.add_argument("data")
 
-    _add_command(commands, "live", _live, _STREAM_LOCATIONS, ["label", *_PACE_OPTIONS])
+    _add_command(commands, "live", _live, _STREAM_LOCATIONS, ["label", "limits", *_PACE_OPTIONS])
     stream = commands.add_parser("stream", help="Start or resume one streaming job.")
     streams = stream.add_subparsers(required=True, metavar="JOB")
     for name, (job, options) in STREAMS.items():
         action = partial(_run_stream, job, options)
         _add_command(streams, name, action, _STREAM_LOCATIONS, [*options, *_PACE_OPTIONS])
 
-    _add_command(commands, "monitor", _monitor, ["snapshots", "output"], ["label"])
+    _add_command(commands, "monitor", _monitor, ["snapshots", "output"], ["label", "limits"])
     _add_command(commands, "publish", _publish, ["snapshots", "log"], ["batch"])
     _add_command(commands, "load-metrics", _load_metrics, ["log", "table"])
     _add_command(commands, "load-alerts", _load_alerts, ["log", "table"])
     _add_command(commands, "load-archive", _load_archive, ["files", "table"])
     reader_locations = ["log", "commits", "output", "positions"]
     _add_command(commands, "deliver", _deliver, reader_locations, ["group", "from_end"])
-    _add_command(commands, "backfill", _backfill, ["samples", "table"])
+    _add_command(commands, "backfill", _backfill, ["samples", "table"], ["limits"])
     _add_command(commands, "merge", _merge, ["samples", "log", "table", "quarantine"])
     _add_command(commands, "refresh", _refresh, ["samples", "log", "table"])
     _add_command(commands, "rollup", _roll_up, ["samples", "output"])

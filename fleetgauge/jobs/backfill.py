@@ -16,7 +16,8 @@ def backfill_alerts(
     samples: DataFrame, location: str, rules: RuleSet = STANDARD_RULES
 ) -> DataFrame:
     """Write the alerts of all rules to one table, in place of any earlier backfill."""
-    return write_table(all_alerts(samples, rules), location, bucket_number("event_ts", DAY_S))
+    day = bucket_number("event_ts", DAY_S)
+    return write_table(all_alerts(samples, rules), location, day, compact=True)
 
 
 def report_unusable_rules(rules: DataFrame, location: str) -> DataFrame:

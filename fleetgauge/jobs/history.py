@@ -36,11 +36,13 @@ def merge_log(log: DataFrame, location: str, quarantine: str) -> DataFrame:
     table = _by_day(spark, location, "event_ts")
     generation = table.progress().get("generation", 0) + 1
     new, offsets = unseen_records(log, table.progress().get("offsets", {}))
-    StoredTable(spark, quarantine, F.lit(generation)).replace_partitions(reject_metrics(new))
+    rejects = StoredTable(spark, quarantine, F.lit(generation), compact=True)
+    rejects.replace_partitions(reject_metrics(new))
     table.upsert(
         history.distinct_readings(finite_metrics(parse_metrics(new)), generation),
         history.merge_readings,
         progress={"generation": generation, "offsets": offsets},
+        keys=history.READING,
     )
     return history.with_origin(table.read())
 

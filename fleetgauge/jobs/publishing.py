@@ -19,4 +19,5 @@ def publish_snapshots(spark: SparkSession, snapshots: str, log: str, batch: int
 
 def publish_alerts(alerts: DataFrame, log: str, batch: int = 0) -> None:
     """Append alerts about the past to the alert log, dated when their condition was seen."""
-    append_records(encode_alerts(alerts, emitted_at=F.col("event_ts")), log, batch)
+    in_few_files = alerts.hint("rebalance")
+    append_records(encode_alerts(in_few_files, emitted_at=F.col("event_ts")), log, batch)

@@ -8,7 +8,8 @@ from fleetgauge.functions.numbers import is_finite
 from fleetgauge.operators.windows import hourly_mean
 from fleetgauge.schemas import ARRIVAL_ORDER, SERIES
 
-_READING = ("event_ts", "host_id", "component_id")
+# What identifies a reading.
+READING = ("event_ts", "host_id", "component_id")
 
 
 def distinct_readings(samples: DataFrame, generation: int) -> DataFrame:
@@ -19,7 +20,7 @@ def distinct_readings(samples: DataFrame, generation: int) -> DataFrame:
     winner = F.max(ordered_by(ARRIVAL_ORDER, "value", "unit"))
     return (
         samples.where(F.col("component_id").isNotNull() & is_finite("value"))
-        .groupBy(*_READING)
+        .groupBy(*READING)
         .agg(winner["value"].alias("value"), winner["unit"].alias("unit"))
         .withColumns({"created": F.lit(generation), "revised": F.lit(generation)})
     )
@@ -28,7 +29,7 @@ def distinct_readings(samples: DataFrame, generation: int) -> DataFrame:
 def merge_readings(readings: DataFrame) -> DataFrame:
     """One row per reading, with the value of its newest generation."""
     winner = F.max(ordered_by(["revised"], "value", "unit"))
-    return readings.groupBy(*_READING).agg(
+    return readings.groupBy(*READING).agg(
         winner["value"].alias("value"),
         winner["unit"].alias("unit"),
         F.min("created").alias("created"),

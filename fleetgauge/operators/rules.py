@@ -1,7 +1,7 @@
 """The built-in alert rules. A rule is data, shared by the backfill, the replay and the stream."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
@@ -89,6 +89,14 @@ class RuleSet:
         """The kinds of window that the rules judge."""
         return list(dict.fromkeys(rule.window for rule in self.window_rules))
 
+    def with_limits(self, **limits: float) -> "RuleSet":
+        """The same rules with other thresholds, given by rule name."""
+        rules = [self.sample_rule, *self.window_rules]
+        if unknown := limits.keys() - {rule.name for rule in rules}:
+            raise ValueError(f"no such rule: {', '.join(sorted(unknown))}")
+        first, *others = (replace(r, threshold=limits.get(r.name, r.threshold)) for r in rules)
+        return RuleSet(first, tuple(others))
+
 
 # The standard limits, in percent, and their severities.
 INSTANT = SampleRule(

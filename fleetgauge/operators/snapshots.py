@@ -40,21 +40,17 @@ def unpivot_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def pivot_snapshots(samples: DataFrame) -> DataFrame:
     """Rebuild wide rows from single readings. Of repeated readings the last to arrive wins."""
-    component, slot = F.col("component_id"), F.col("slot")
-    core = F.substr(component, F.lit(len(CORE_PREFIX) + 1)).try_cast("int")
-    host_wide = F.array_position(F.lit(list(HOST_WIDE.values())), component).cast("int")
-    slot_of = F.when(host_wide > 0, host_wide - 1).when(
-        component.rlike(_NUMBERED_CORE), core + _FIRST_CORE_SLOT
-    )
     tick = ["event_ts", "host_id"]
-    readings = samples.withColumn("slot", slot_of).where(is_finite("value") & slot.isNotNull())
+    readings = samples.where(is_finite("value")).withColumn("slot", _slot_of(F.col("component_id")))
     if largest_group(samples, tick) > MAX_TICK_ROWS:
         readings = last_rows(readings, [*tick, "slot"], ARRIVAL_ORDER, 1)
-    newest_first = F.sort_array(F.collect_list(ordered_by(ARRIVAL_ORDER, "slot", "value")), False)
+    slotted = F.when(F.col("slot").isNotNull(), ordered_by(ARRIVAL_ORDER, "slot", "value"))
+    newest_first = F.sort_array(F.collect_list(slotted), asc=False)
     ticks = (
         readings.groupBy(*tick)
-        .agg(newest_first.alias("all"), F.max("slot").alias("last_slot"))
-        .withColumns({"slots": F.col("all.slot"), "values": F.col("all.value")})
+        .agg(newest_first.alias("readings"), F.max("slot").alias("last_slot"))
+        .where(F.col("last_slot").isNotNull())
+        .withColumns({"slots": F.col("readings.slot"), "values": F.col("readings.value")})
     )
 
     def value_in(wanted: Column) -> Column:
@@ -119,5 +115,12 @@ def core_imbalance(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _slot_of(component: Column) -> Column:
+    """Null for a component that has no place in a snapshot."""
+    host_wide = [F.when(component == name, slot) for slot, name in enumerate(HOST_WIDE.values())]
+    core = F.substr(component, F.lit(len(CORE_PREFIX) + 1)).try_cast("int")
+    return F.coalesce(*host_wide, F.when(component.rlike(_NUMBERED_CORE), core + _FIRST_CORE_SLOT))
+
+
 def _is_bad(reading: ColumnOrName) -> Column:
     return ~F.coalesce(is_percentage(reading), F.lit(False))

@@ -84,7 +84,7 @@ def reject_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     owner of an agent what to repair.
     """
     rejects = records.reject_metrics(read_table(spark, data_dir, "metric_log"))
-    return write_table(rejects, scratch_folder(spark, "rejects"))
+    return write_table(rejects, scratch_folder(spark, "rejects"), compact=True)
 
 
 def parse_metrics_lenient(spark: SparkSession, data_dir: str) -> DataFrame:

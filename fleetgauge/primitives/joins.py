@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
 from fleetgauge.functions.columns import ColumnOrName
 from fleetgauge.functions.times import bucket_number
@@ -37,8 +37,9 @@ def join_lookup(
         .limit(SALTED_KEYS)
     )
     n_salts = F.coalesce("_salts", F.lit(1))
+    # The task's number spreads even identical rows, and stays the same if the task is run again.
     salted_rows = rows.join(salts, on, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), n_salts).alias("_salt")
+        *rows.columns, F.pmod(F.spark_partition_id(), n_salts).alias("_salt")
     )
     copies = lookup.join(salts, on, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
@@ -61,10 +62,15 @@ def near_spans(
 
 def size_in_bytes(table: DataFrame) -> int:
     """The uncompressed size of a flat table, counted row by row."""
-    width = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
-    for field in table.schema:
+    return table.agg(F.sum(row_bytes(table.schema))).first()[0] or 0
+
+
+def row_bytes(columns: StructType) -> Column:
+    """The uncompressed size of these flat columns in a row."""
+    width = F.lit(8 * (len(columns) + 1)).cast("bigint")
+    for field in columns:
         if not isinstance(field.dataType, AtomicType):
             raise TypeError(f"can't measure the nested column {field.name}")
         if isinstance(field.dataType, StringType | BinaryType):
             width += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return table.agg(F.sum(width)).first()[0] or 0
+    return width

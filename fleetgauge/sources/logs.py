@@ -48,15 +48,6 @@ def tail_log(
     return follow_log(spark, location, files_per_batch).where(is_after(start))
 
 
-def in_order_of(rows: DataFrame, time: str) -> DataFrame:
-    """Sort rows that are about to be appended, for readers that take the last as the latest.
-
-    The running id lets even a flood of rows with one time be spread over several tasks.
-    """
-    numbered = rows.withColumn("_running_id", F.monotonically_increasing_id())
-    return numbered.orderBy(time, "_running_id").drop("_running_id")
-
-
 def append_records(records: DataFrame, location: str, batch: int = 0) -> None:
     """Append records that have no offsets yet.
 

@@ -5,13 +5,16 @@ every write goes to a new folder, and becomes visible when a small version file
 """
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetgauge.primitives import joins
 from fleetgauge.sources.folders import Folder
 from fleetgauge.sources.workspace import materialize
 
@@ -27,8 +30,8 @@ class StoredTable:
     """A table with one writer at a time and any number of readers.
 
     ``partition`` computes a small whole number from a row, such as its day. Revisions rewrite
-    only the partitions that they touch. ``compact`` shuffles rows into few, evenly sized files.
-    Readers need neither argument.
+    only the partitions that they touch. ``compact`` shuffles rows into few, evenly sized files,
+    for when each of many tasks has only a few. Readers need neither argument.
     """
 
     def __init__(
@@ -90,15 +93,21 @@ class StoredTable:
         self._commit(rows.schema, kept | written, progress or version["progress"])
         return sorted(written)
 
-    def upsert(self, changes: DataFrame, merge: Merge, progress: Progress | None = None) -> None:
+    def upsert(
+        self,
+        changes: DataFrame,
+        merge: Merge,
+        progress: Progress | None = None,
+        keys: Sequence[str] = (),
+    ) -> None:
         """Fold changes, which have the table's own shape, into the partitions that they touch.
 
-        ``merge`` gets the stored and the new rows together, and returns the rows to keep.
+        ``merge`` gets stored and new rows together, and returns the rows to keep. If it groups by
+        ``keys`` that are never null, naming them spares a shuffle of the partitions that get only
+        a few changes, such as old days with late corrections.
         """
         if self.partitions():
-            changes = materialize(changes)
-            touched = changes.agg(F.collect_set(self._partition)).first()[0]
-            changes = merge(self.read(touched).unionByName(changes))
+            changes = self._merged(materialize(changes), merge, keys)
         self.replace_partitions(changes, progress=progress)
 
     def vacuum(self) -> list[str]:
@@ -115,6 +124,24 @@ class StoredTable:
             retired += [self._folder.path(name) for name in names if name not in in_use]
         return retired
 
+    def _merged(self, changes: DataFrame, merge: Merge, keys: Sequence[str]) -> DataFrame:
+        """All rows of the partitions that the changes fall in, once they have been applied."""
+        key_bytes = F.sum(joins.row_bytes(changes.select(*keys).schema))
+        sizes = dict(changes.groupBy(self._partition.alias(_PART)).agg(key_bytes).collect())
+        revised = sorted(sizes.keys() & set(self.partitions()), key=sizes.get)
+        n_light = bisect_right(list(accumulate(map(sizes.get, revised))), joins.BROADCAST_BYTES)
+        light = revised[:n_light] if keys else []
+
+        is_revision = self._partition.isin(revised)
+        to_merge = changes.where(is_revision).unionByName(self.read(revised[len(light) :]))
+        as_they_are = changes.where(~is_revision)
+        if light:
+            changed = F.broadcast(changes.where(self._partition.isin(light)).select(*keys))
+            stored = self.read(light)
+            to_merge = to_merge.unionByName(stored.join(changed, list(keys), "semi"))
+            as_they_are = as_they_are.unionByName(stored.join(changed, list(keys), "anti"))
+        return merge(to_merge).unionByName(as_they_are)
+
     def _version(self) -> dict[str, Any]:
         name = self._folder.last_name(_VERSION)
         if name is None:
@@ -156,9 +183,11 @@ class StoredTable:
         self._written &= keep
 
 
-def write_table(rows: DataFrame, location: str, partition: Column | None = None) -> DataFrame:
+def write_table(
+    rows: DataFrame, location: str, partition: Column | None = None, compact: bool = False
+) -> DataFrame:
     """Make these rows the whole table at the location, and read them back."""
-    table = StoredTable(rows.sparkSession, location, partition)
+    table = StoredTable(rows.sparkSession, location, partition, compact)
     table.replace(rows)
     return table.read()
 

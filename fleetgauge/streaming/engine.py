@@ -16,7 +16,7 @@ from fleetgauge.operators.rules import (
     rule_windows,
 )
 from fleetgauge.operators.windows import statistics
-from fleetgauge.sources.logs import append_records, follow_log, in_order_of, read_log
+from fleetgauge.sources.logs import append_records, follow_log, read_log
 from fleetgauge.sources.segments import Segments
 from fleetgauge.streaming.runner import CATCH_UP, Pace, Run, cached, for_each_batch
 
@@ -48,8 +48,7 @@ def run_alert_engine(
             # Window state is saved as the batch is read, even one that was published before.
             n_alerts, n_rejects = batch.agg(F.count_if(valid), F.count_if(~valid)).first()
             if n_alerts:
-                alerts = in_order_of(batch.where(valid), "event_ts")
-                append_records(encode_alerts(alerts, F.current_timestamp()), output, number)
+                emit_alerts(batch.where(valid), output, number)
             if n_rejects:
                 invalid = batch.where(~valid).select(*REJECT_COLUMNS)
                 rejects.append(invalid.hint("rebalance"), number)
@@ -59,6 +58,15 @@ def run_alert_engine(
     return Run(query, lambda: read_log(spark, output, schemas.RAISED_ALERTS))
 
 
+def emit_alerts(alerts: DataFrame, log: str, batch: int) -> None:
+    """Append a batch's alerts oldest first, so that a feed shows the newest on top.
+
+    ``seq`` is the offset of the sample behind an alert, or null for a window's.
+    """
+    in_order = alerts.orderBy("event_ts", *schemas.SERIES, "seq")
+    append_records(encode_alerts(in_order, emitted_at=F.current_timestamp()), log, batch)
+
+
 def closed_window_alerts(metrics: DataFrame, rules: Sequence[WindowRule]) -> DataFrame:
     """The window rules on a stream, in one aggregation, each window with its own grace.
 

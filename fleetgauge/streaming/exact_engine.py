@@ -12,13 +12,14 @@ from pyspark.sql.types import StructType
 
 from fleetgauge import schemas
 from fleetgauge.operators import replay
-from fleetgauge.operators.records import REJECT_COLUMNS, check_metrics, encode_alerts
+from fleetgauge.operators.records import REJECT_COLUMNS, check_metrics
 from fleetgauge.operators.rules import STANDARD_RULES, RuleSet, judge_windows, sample_alerts
 from fleetgauge.operators.windows import finite_samples
-from fleetgauge.sources.logs import append_records, follow_log, in_order_of, read_log
+from fleetgauge.sources.logs import follow_log, read_log
 from fleetgauge.sources.segments import Segments
 from fleetgauge.sources.stored import StoredTable
 from fleetgauge.sources.workspace import materialize
+from fleetgauge.streaming.engine import emit_alerts
 from fleetgauge.streaming.runner import CATCH_UP, Pace, Run, cached, for_each_batch, is_new_batch
 
 # Open windows and partition clocks share one table, so that they change in a single commit.
@@ -51,11 +52,9 @@ def run_exact_engine(
         with cached(batch):
             metrics = batch.where(valid)
             windows = materialize(replay.replayed_windows(metrics, rules, clocks, still_open))
-            alerts = sample_alerts(finite_samples(metrics), rules.sample_rule).unionByName(
-                judge_windows(windows.where("closed"), rules.window_rules)
-            )
-            records = encode_alerts(in_order_of(alerts, "event_ts"), F.current_timestamp())
-            append_records(records, output, number)
+            instant = sample_alerts(finite_samples(metrics), rules.sample_rule, ["host_id", "seq"])
+            judged = judge_windows(windows.where("closed"), rules.window_rules)
+            emit_alerts(instant.unionByName(judged, allowMissingColumns=True), output, number)
             rejects.append(batch.where(~valid).select(*REJECT_COLUMNS).hint("rebalance"), number)
 
             left_open = windows.where("not closed").select(*still_open.columns)

@@ -13,7 +13,6 @@ from fleetgauge.sources.logs import (
     Offsets,
     append_records,
     follow_log,
-    in_order_of,
     is_after,
     read_log,
 )
@@ -38,7 +37,9 @@ def run_publisher(
     snapshots = follow_files(spark, source, schemas.SNAPSHOTS, pace.files_per_batch)
 
     def publish(batch: DataFrame, number: int) -> None:
-        readings = unpivot_snapshots(in_order_of(batch, "timestamp"))
+        # A row's place in the scan lets even a flood of copies be spread over several tasks.
+        placed = batch.withColumn("place", F.monotonically_increasing_id())
+        readings = unpivot_snapshots(placed.orderBy("timestamp", "place"))
         append_records(encode_metrics(readings), output, number)
 
     query = for_each_batch(snapshots, publish, output, state, pace)

@@ -27,6 +27,11 @@ STATE_SETTINGS = {
     # Each task merges its share of a hot host's sessions before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+SINGLE_STEP_SETTINGS = {
+    # To allow for chains of stateful steps, Spark lets late rows into a closed window for one
+    # more batch. A query with a single step can shut them out at once.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+}
 LOCAL_DISK_SETTINGS = {
     # On a local disk the default manager starts several processes for every file that it renames.
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -68,7 +73,12 @@ class Run:
 
 
 def append_to_table(
-    rows: DataFrame, output: str, state: str, pace: Pace, mode: str = "append"
+    rows: DataFrame,
+    output: str,
+    state: str,
+    pace: Pace,
+    mode: str = "append",
+    chained: bool = False,
 ) -> Run:
     """Append each row exactly once to a Parquet table.
 
@@ -83,7 +93,7 @@ def append_to_table(
         else:
             table.append(batch, number)
 
-    query = for_each_batch(rows, append, output, state, pace, mode)
+    query = for_each_batch(rows, append, output, state, pace, mode, chained)
     return Run(query, lambda: table.read(rows.schema))
 
 
@@ -94,23 +104,25 @@ def for_each_batch(
     state: str,
     pace: Pace,
     mode: str = "append",
+    chained: bool = False,
 ) -> StreamingQuery:
     """Pass each batch and its number to ``handle``. After a stop the last one may come again.
 
     The folder ``output`` is there when this returns, so other jobs can start to follow it.
+    ``chained`` says that the query has more than one stateful step.
     """
     spark, saved = rows.sparkSession, Folder(rows.sparkSession, state)
     if not Topic.at(output):
         _pair_folders(Folder(spark, output), saved)
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-    with _default_settings(spark, saved):
+    with _default_settings(spark, saved, chained):
         query = writer.start(checkpointLocation=saved.path("checkpoint"))
-    if not pace.every:
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        if not pace.every:
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
     return query
 
 
@@ -165,9 +177,11 @@ def _pair_folders(output: Folder, state: Folder) -> None:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, state: Folder) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so ours can be taken back at once."""
+def _default_settings(spark: SparkSession, state: Folder, chained: bool) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so ours can be taken back afterwards."""
     settings = {**FILE_SETTINGS, **STATE_SETTINGS}
+    if not chained:
+        settings |= SINGLE_STEP_SETTINGS
     if is_local(spark):
         # Spark's default would open 200 state stores on the one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

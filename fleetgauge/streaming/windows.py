@@ -67,7 +67,7 @@ def run_site_load(
         .agg(*merged_statistics(), F.sum("n_high").alias("n_high"))
         .select("site", _start(), "n", "avg_value", "max_value", "n_high")
     )
-    return append_to_table(load, output, state, pace)
+    return append_to_table(load, output, state, pace, chained=True)
 
 
 def run_alert_evidence(

@@ -40,6 +40,7 @@ def run(spark, tables, tmp_path, capsys, monkeypatch):
         ("stream racks {alert_log} {out}/racks {out}/state --inventory {host_inventory}", "rack-9"),
         ("monitor {host_snapshots} {out}/chain --label lab", "lab"),
         ("backfill {metric_samples} {out}/alerts", "instant"),
+        ("backfill {metric_samples} {out}/alerts --limits instant=0.5", ": 1.0% in use"),
         ("merge {metric_samples} {metric_log} {out}/readings {out}/rejects", "updated"),
         ("refresh {metric_samples} {metric_log} {out}/hours", "65.33"),
         ("rollup {metric_samples} {out}/tiers", "86400"),
@@ -57,8 +58,13 @@ def test_command(run, command, printed):
     assert printed in run(command)
 
 
+def test_a_limit_for_an_unknown_rule_is_refused(run):
+    with pytest.raises(SystemExit):
+        run("backfill {metric_samples} {out}/alerts --limits instnat=90")
+
+
 @pytest.mark.parametrize("name", cli.STREAMS)
 def test_a_stream_command_supplies_what_its_job_needs(name):
     job, options = cli.STREAMS[name]
     leading = ("spark", "source", "output", "state", "pace")
-    inspect.signature(job).bind(*leading, **dict.fromkeys(options))
+    inspect.signature(job).bind(*leading, **dict.fromkeys(map(cli.parameter_of, options)))

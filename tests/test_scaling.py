@@ -96,6 +96,7 @@ def test_a_flood_at_one_instant_is_split_when_its_span_is_joined_back(spark, tab
         "configured_alerts",
         "consumer_lag",
         "core_oscillations",
+        "merge_metric_history",
         "pivot_snapshots",
         "replay_alerts",
         "snapshot_anomalies",

@@ -47,6 +47,22 @@ def test_only_touched_partitions_are_rewritten(spark, open_table):
     assert ids(open_table().read()) == [11, 20]
 
 
+def test_only_the_changed_rows_of_a_lightly_revised_partition_are_merged(
+    spark, open_table, monkeypatch
+):
+    monkeypatch.setattr("fleetgauge.primitives.joins.BROADCAST_BYTES", 40)
+    table, merged = open_table(), set()
+    table.replace(spark.range(0, 20, 2))
+
+    def merge(rows):
+        merged.update(ids(rows))
+        return rows.distinct()
+
+    table.upsert(spark.range(3, 5).union(spark.range(16, 22)), merge, keys=["id"])
+    assert ids(table.read()) == [0, 2, 3, 4, 6, 8, 10, 12, 14, *range(16, 22)]
+    assert merged == {3, 4, 10, 12, 14, *range(16, 20)}
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, open_table):
     table = open_table()
     table.replace(spark.range(3), progress={"batch": 0})

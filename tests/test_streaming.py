@@ -108,6 +108,20 @@ def test_a_window_takes_stragglers_until_it_closes_and_is_emitted_once(feed):
     assert step((30, 0), (35, 0), (56, 0)) == [(at(0), 2, 180.0)]
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "make", "mean"),
+    [
+        (windows.run_window_stats, "metric_samples", sample, "avg_value"),
+        (run_alert_engine, "metric_log", metric, "observed"),
+    ],
+)
+def test_a_window_is_closed_to_the_very_next_batch_of_a_backlog(feed, job, table, make, mean):
+    stream = feed(table)
+    stream.add(make("CPU_TOTAL", 90, 0), make("CPU_TOTAL", 1, 55))
+    stream.add(make("CPU_TOTAL", 100, 30))
+    assert rows_of(stream.step(job, pace=Pace(files_per_batch=1)), mean) == [(90.0,)]
+
+
 def test_a_crash_in_the_last_batch_still_closes_its_windows(feed):
     stream = feed("metric_samples")
     stream.step_and_crash(windows.run_window_stats, sample("RAM", 1), sample("RAM", 1, 55))
