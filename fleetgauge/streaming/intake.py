@@ -82,11 +82,13 @@ def run_dedupe(
     which would send every copy of a record that an agent retries in a loop to the same task.
     """
     identity = ["host_id", "key", "event_ts", "payload"]
+    # The watermark starts at the epoch, which is also what a clock reads that was never set.
+    expiry_ts = F.greatest("event_ts", F.timestamp_seconds(F.lit(1)))
     first_copies = (
         follow_log(spark, source, pace.files_per_batch)
-        .withWatermark("event_ts", memory)
-        .withColumn("batch_ts", F.current_timestamp())
-        .groupBy(*identity)
+        .withColumns({"expiry_ts": expiry_ts, "batch_ts": F.current_timestamp()})
+        .withWatermark("expiry_ts", memory)
+        .groupBy("expiry_ts", *identity)
         .agg((F.min("batch_ts") == F.max("batch_ts")).alias("is_new"))
         .where("is_new")
         .select(*identity)

@@ -177,6 +177,12 @@ def test_the_engine_publishes_four_fields_under_the_record_key(feed):
     assert fields == {"component_id": "DISK", "severity": "CRITICAL", "message": message}
 
 
+def test_dedupe_keeps_a_record_from_a_clock_that_was_never_set(feed):
+    at_the_epoch = [record("made up", t=-at(0).timestamp()) for _ in range(2)]
+    clean = feed("metric_log").step(intake.run_dedupe, *at_the_epoch)
+    assert rows_of(clean, "payload") == [("made up",)]
+
+
 def test_silence_is_noticed_without_the_host_coming_back(feed):
     stream = feed("metric_log")
 
