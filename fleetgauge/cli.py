@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import signal
 import sys
 from collections.abc import Callable, Collection, Sequence
@@ -60,6 +61,8 @@ _PACE_OPTIONS = ("every", "files_per_batch")
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of its result."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     if args.command == "list":
         for name, plan in all_plans().items():
             print(f"{plan.area:<11}{name:<26}{_summary(plan.run)}")

@@ -4,6 +4,7 @@ A segment is written under a hidden name and then renamed, so readers see all of
 appending the same number again changes nothing. That makes a repeated batch harmless.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from fleetgauge.sources.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 _SEGMENT = "segment-"
 
 
@@ -45,6 +48,7 @@ class Segments:
             self._folder.discard(draft)
         else:
             self._folder.publish(draft, _name(number))
+            logger.info("appended segment %d to %s", number, self._folder.location)
 
     def read(self, schema: StructType | str, number: int | None = None) -> DataFrame:
         """The rows of all segments, or of one."""

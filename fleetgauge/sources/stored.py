@@ -5,6 +5,7 @@ every write goes to a new folder, and becomes visible when a small version file
 """
 
 import json
+import logging
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import accumulate
@@ -18,6 +19,8 @@ from fleetgauge.primitives import joins
 from fleetgauge.sources.folders import Folder
 from fleetgauge.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 Merge = Callable[[DataFrame], DataFrame]
 Progress = Mapping[str, Any]
 
@@ -174,6 +177,7 @@ class StoredTable:
         }
         self._folder.write_text(_version_file(version), json.dumps(version))
         self._written.add(_version_file(version))
+        logger.info("committed version %d of %s", version["number"], self.location)
         # The previous version stays for readers that are still on it.
         self._discard_own(keep=_entries(version) | _entries(previous))
 

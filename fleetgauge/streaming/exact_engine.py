@@ -40,6 +40,7 @@ def run_exact_engine(
     records move its clock; the others are kept in ``{state}/rejects``.
     """
     rejects = Segments(spark, f"{state}/rejects")
+    rejects.create()
     saved = StoredTable(spark, f"{state}/open_windows")
     saved.create(StructType.fromDDL(_SAVED))
     valid, is_clock = F.col("reason").isNull(), F.col("clock_ts").isNotNull()
@@ -55,7 +56,9 @@ def run_exact_engine(
             instant = sample_alerts(finite_samples(metrics), rules.sample_rule, ["host_id", "seq"])
             judged = judge_windows(windows.where("closed"), rules.window_rules)
             emit_alerts(instant.unionByName(judged, allowMissingColumns=True), output, number)
-            rejects.append(batch.where(~valid).select(*REJECT_COLUMNS).hint("rebalance"), number)
+            invalid = batch.where(~valid).select(*REJECT_COLUMNS)
+            if not invalid.isEmpty():
+                rejects.append(invalid.hint("rebalance"), number)
 
             left_open = windows.where("not closed").select(*still_open.columns)
             new_clocks = replay.final_clocks(metrics, clocks)

@@ -1,5 +1,6 @@
 """An alert engine that follows edits of the rule table while it runs."""
 
+import logging
 import math
 from collections.abc import Mapping
 
@@ -18,6 +19,8 @@ from fleetgauge.sources.stored import StoredTable
 from fleetgauge.sources.workspace import materialize
 from fleetgauge.streaming.runner import CATCH_UP, Pace, Run, for_each_batch, is_new_batch
 
+logger = logging.getLogger(__name__)
+
 _BEFORE_ALL_TIME = -(2**62)
 
 
@@ -45,6 +48,8 @@ def run_rule_engine(
         if not is_new_batch(open_windows, number):
             return
         current = materialize(_read_rules(spark, rules))
+        if n_unusable := rule_table.unusable_rules(current).count():
+            logger.warning("%d enabled rules in %s can't be used", n_unusable, rules)
         progress = open_windows.progress()
         old_clock = progress.get("clock_us", _BEFORE_ALL_TIME)
         tracked = progress.get("tracked_after_us", {})

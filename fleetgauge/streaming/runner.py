@@ -117,7 +117,7 @@ def for_each_batch(
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
     with _default_settings(spark, saved, chained):
-        query = writer.start(checkpointLocation=saved.path("checkpoint"))
+        query = writer.start(queryName=saved.location, checkpointLocation=saved.path("checkpoint"))
         if not pace.every:
             try:
                 query.awaitTermination()
