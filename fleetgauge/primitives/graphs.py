@@ -7,6 +7,7 @@ grows with the logarithm of a component's size, not with the length of its chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.primitives.joins import join_salted
 from fleetgauge.sources.workspace import materialize
 
 
@@ -36,7 +37,7 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _attach_larger(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its lowest neighbour."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "other")
-    return edges.join(lowest, "other", "left").select(
+    return join_salted(edges, lowest, ["other"], "left").select(
         "node", F.coalesce("lowest", "other").alias("other")
     )
 

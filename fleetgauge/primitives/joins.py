@@ -22,13 +22,18 @@ def join_lookup(
     """Inner, left, semi or anti join with a flat table that has few rows per key.
 
     The lookup is measured first, so a derived one should be materialized. If it is small it is
-    broadcast and the rows stay where they are. Otherwise each hot key is salted in proportion
-    to its rows.
+    broadcast and the rows stay where they are. Otherwise this is ``join_salted``.
     """
-    on = list(on)
     if size_in_bytes(lookup) <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), on, how)
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return join_salted(rows, lookup, on, how)
+
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join with a lookup of any size, salting each hot key in proportion to its rows."""
+    on = list(on)
     salts = F.broadcast(
         rows.groupBy(*on)
         .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
