@@ -3,19 +3,20 @@
 The lexicon is learned from labelled documents, or supplied. Each word is matched against it by
 ``FuzzyLexicon``. A hit starts from the probability that such a spelling is abusive, which its
 context window then moves: down if the term is quoted or talked about, up if it is aimed at
-someone. A document is toxic if any of its terms is used abusively.
+someone. The hits add up to a document's evidence, which is weighed against its length.
 """
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.frames import annotate, labelled_sample
@@ -28,6 +29,8 @@ MIN_STRENGTH, MAX_STRENGTH = 0.25, 0.95
 # What a spelling at 0, 1 and 2 edits is taken to mean before the labels say otherwise.
 PRIOR_STRENGTHS = (0.9, 0.85, 0.4)
 PRIOR_WEIGHT = 2
+# With these weights, a document with one hit scores about as much as that hit.
+PRIOR_CALIBRATION = (0.9, 2.0, 0.0)
 
 # Words of address and of reporting in English, German, French and Spanish.
 ADDRESSING = frozenset("you your yourself du dich dir dein tu toi vous tú eres usted".split())
@@ -44,11 +47,14 @@ _CLOSING_QUOTE = re.compile(r"""(?<!\s)["'’“”](?!\w)|»""")
 class Lexicon:
     """Lower-case terms, each with the probability of abuse at 0, 1, ... edits.
 
-    ``ordinary`` lists harmless words that happen to lie close to a term.
+    ``seen`` gives single spellings a probability of their own, such as zero for a harmless word
+    that lies close to a term. ``calibration`` makes a document's log odds of an intercept, the
+    logarithm of its evidence and that of its length in hundreds of words.
     """
 
     strengths: dict[str, tuple[float, ...]]
-    ordinary: frozenset[str] = field(default_factory=frozenset)
+    seen: dict[str, float] = field(default_factory=dict)
+    calibration: tuple[float, ...] = PRIOR_CALIBRATION
 
 
 @dataclass(frozen=True)
@@ -77,7 +83,9 @@ def fit_lexicon(
     the words of a much-copied document don't pass for terms. Without toxic labels, or without
     others, the lexicon is empty.
     """
-    vocabulary = materialize(_word_counts(labelled_sample(docs, labels, label, max_documents)))
+    sample = labelled_sample(docs, labels, label, max_documents)
+    sample = materialize(sample.select("text", (F.col("label").cast("int") == 1).alias("is_toxic")))
+    vocabulary = materialize(_word_counts(sample))
     toxic, clean = F.col("toxic"), F.col("clean")
     n_toxic, n_clean, n_recurring, most_toxic = vocabulary.agg(
         F.sum(toxic), F.sum(clean), F.count_if(toxic + clean > 1), F.max(toxic)
@@ -85,50 +93,69 @@ def fit_lexicon(
     if not n_toxic or not n_clean:
         return Lexicon({})
 
-    is_candidate = F.col("support") >= max(2, most_toxic / 400)
+    chance = n_toxic / (n_toxic + n_clean)
+    is_candidate = F.col("support") >= min(max(2, most_toxic / 400), 10)
     candidates = vocabulary.where(is_candidate & (toxic >= MIN_PRECISION * (toxic + clean)))
     terms = [row.word for row in candidates.orderBy(F.desc("support"), "word").take(max_terms)]
-    automaton = FuzzyLexicon(terms, [min(2, max(0, len(term) // 2 - 1)) for term in terms])
-    matched = annotate(
-        vocabulary,
-        "close array<struct<edits: int, term: int>>",
-        lambda words: [automaton.match_all(words)],
-        F.col("word"),
+    spellings = (
+        _close_spellings(vocabulary, terms)
+        .groupby("term")
+        .filter(lambda family: _significance(family, chance) >= math.log(n_recurring))
     )
-    spellings = matched.select(*vocabulary.columns, F.inline("close")).toArrow().to_pandas()
-    spellings["is_ordinary"] = spellings["clean"] >= spellings["toxic"]
-
-    strengths, ordinary = {}, set()
-    for number, family in spellings.groupby("term"):
-        if _evidence(family, n_toxic / (n_toxic + n_clean)) >= math.log(n_recurring):
-            term = terms[number]
-            strengths[term] = _strengths(family, min(2, max(0, len(term) // 2 - 1)))
-            in_reach = family[family["edits"] < len(strengths[term])]
-            ordinary.update(in_reach["word"][in_reach["is_ordinary"]])
-    return Lexicon(strengths, frozenset(ordinary))
+    strengths = {
+        term: _unseen_strengths(family, _radius(term)) for term, family in spellings.groupby("term")
+    }
+
+    def lexicon_without(toxic_uses: int, clean_uses: int) -> Lexicon:
+        support, others = spellings["support"] - toxic_uses, spellings["clean"] - clean_uses
+        remaining = spellings.assign(support=support.clip(lower=0), clean=others.clip(lower=0))
+        return Lexicon(strengths, _seen_strengths(remaining, strengths))
+
+    # For the calibration, each document is scored as if the lexicon had not seen its words.
+    left_out = _with_hits(sample.where("is_toxic"), lexicon_without(1, 0), Context()).union(
+        _with_hits(sample.where("not is_toxic"), lexicon_without(0, 1), Context())
+    )
+    cases = left_out.where("evidence > 0").select(F.col("is_toxic").cast("double"), *_features())
+    return replace(lexicon_without(0, 0), calibration=_calibration(sorted(cases.collect())))
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, context: Context = Context()) -> DataFrame:
-    """Add ``score`` between 0 and 1, and the ``hits`` behind it in the order of the text.
+    """Add ``n_words``, the ``hits`` in the order of the text, their ``evidence``, and ``score``.
 
     A hit has its word ``position``, the ``word`` as spelled, its ``term``, the ``edits`` between
-    them, whether it is ``quoted``, and its own ``score``. Each term counts with its highest hit.
-    A text without hits, null and empty ones included, scores zero.
+    them, whether it is ``quoted``, and its own ``score``. The nth hit of one spelling adds an
+    nth of its evidence. A text without hits, null and empty ones included, scores zero.
     """
-    radii = [len(strengths) - 1 for strengths in lexicon.strengths.values()]
+    log_odds = sum(weight * value for weight, value in zip(lexicon.calibration, _features()))
+    score = F.when(F.col("evidence") > 0, 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
+    return _with_hits(docs, lexicon, context).withColumn("score", score)
+
+
+def _with_hits(docs: DataFrame, lexicon: Lexicon, context: Context) -> DataFrame:
+    radii = [max(_radius(term), len(found) - 1) for term, found in lexicon.strengths.items()]
     automaton = FuzzyLexicon(list(lexicon.strengths), radii)
     columns = (
-        "score double, hits array<struct<position: bigint, word: string, term: string, "
-        "edits: int, quoted: boolean, score: double>>"
+        "n_words bigint, hits array<struct<position: bigint, word: string, term: string, "
+        "edits: int, quoted: boolean, score: double>>, evidence double"
     )
-    score = partial(_scores, lexicon=lexicon, automaton=automaton, context=context)
-    return annotate(docs, columns, score)
+    find = partial(_hits, lexicon=lexicon, automaton=automaton, context=context)
+    return annotate(docs, columns, find)
+
+
+def _features() -> list[Column]:
+    return [F.lit(1.0), F.log("evidence"), F.log(F.col("n_words") / 100)]
+
+
+def _radius(term: str) -> int:
+    """Terms of four letters or more allow one edit, and those of six or more allow two."""
+    return min(2, max(0, len(term) // 2 - 1))
 
 
 def _word_counts(sample: DataFrame) -> DataFrame:
     """In how many ``toxic`` and ``clean`` documents each ``word`` stands, and its ``support``.
 
-    The support is the number of toxic documents, or of distinct neighbours there if that is less.
+    The support is the number of toxic documents, but no more than that of its distinct neighbours
+    there, unless it has a great variety of them.
     """
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,27 +176,37 @@ def _word_counts(sample: DataFrame) -> DataFrame:
             columns = {name: counts[name].to_numpy() for name in counts}
             yield pa.record_batch(columns | {"word": distinct.take(columns["word"]).cast("string")})
 
-    texts = sample.select("text", (F.col("label").cast("int") == 1).alias("is_toxic"))
     schema = "word string, is_toxic boolean, before bigint, after bigint, n bigint"
     is_toxic, n = F.col("is_toxic"), F.col("n")
     # Neighbours are counted in a set of 64 bits, which is small and merges without a shuffle.
-    variety = [
-        F.bit_count(F.bit_or(F.when(is_toxic, F.expr(f"shiftleft(1L, int({side} & 63))"))))
-        for side in ("before", "after")
-    ]
+    bits = (F.expr(f"shiftleft(1L, int({side} & 63))") for side in ("before", "after"))
+    variety = F.greatest(*(F.bit_count(F.bit_or(F.when(is_toxic, bit))) for bit in bits))
     toxic = F.sum(F.when(is_toxic, n).otherwise(0))
     return (
-        texts.mapInArrow(occurrences, schema)
+        sample.mapInArrow(occurrences, schema)
         .groupBy("word")
         .agg(
             toxic.alias("toxic"),
             (F.sum(n) - toxic).alias("clean"),
-            F.least(toxic, F.greatest(*variety)).alias("support"),
+            F.least(toxic, F.when(variety < 32, variety)).alias("support"),
         )
     )
 
 
-def _evidence(family: pd.DataFrame, chance: float) -> float:
+def _close_spellings(vocabulary: DataFrame, terms: list[str]) -> pd.DataFrame:
+    """The counts of each word once for every ``term`` within reach, with their ``edits``."""
+    automaton = FuzzyLexicon(terms, list(map(_radius, terms)))
+    matched = annotate(
+        vocabulary,
+        "close array<struct<edits: int, term: int>>",
+        lambda words: [automaton.match_all(words)],
+        F.col("word"),
+    )
+    spellings = matched.select(*vocabulary.columns, F.inline("close")).toArrow().to_pandas()
+    return spellings.assign(term=[terms[number] for number in spellings["term"]])
+
+
+def _significance(family: pd.DataFrame, chance: float) -> float:
     """The log likelihood ratio against chance, at the radius where the spellings have the most."""
     best = 0.0
     within = family.groupby("edits")[["support", "toxic", "clean"]].sum().cumsum()
@@ -182,42 +219,63 @@ def _evidence(family: pd.DataFrame, chance: float) -> float:
     return best
 
 
-def _strengths(family: pd.DataFrame, radius: int) -> tuple[float, ...]:
-    """The share of abusive uses at each distance, for as far as it is worth matching.
+def _unseen_strengths(family: pd.DataFrame, radius: int) -> tuple[float, ...]:
+    """The share of abusive uses at each distance. Spellings seen once stand in for the unseen."""
+    once = family[family["support"] + family["clean"] == 1]
+    rings = (once[once["edits"] == edits] for edits in range(radius + 1))
+    return tuple(
+        _share(ring["support"].sum(), ring["clean"].sum(), prior)
+        for ring, prior in zip(rings, PRIOR_STRENGTHS)
+    )
 
-    Ordinary words are exempt from matching. Those seen only once stand in for the unseen ones.
-    """
-    strengths = []
-    for edits, prior in enumerate(PRIOR_STRENGTHS[: radius + 1]):
-        ring = family[family["edits"] == edits]
-        counted = ring[~ring["is_ordinary"] | (ring["clean"] == 1)]
-        toxic, clean = counted["support"].sum(), counted["clean"].sum()
-        strength = (toxic + PRIOR_WEIGHT * prior) / (toxic + clean + PRIOR_WEIGHT)
-        if strength < MIN_STRENGTH and strengths:
-            break
-        strengths.append(min(float(strength), MAX_STRENGTH))
-    return tuple(strengths)
-
-
-def _scores(texts: pa.Array, lexicon: Lexicon, automaton: FuzzyLexicon, context: Context) -> list:
-    words = split_folded(texts)
-    distinct, indices = words.vocabulary()
-    numbers, edits = automaton.match(distinct)
-    spellings = {n: distinct[n].as_py().decode() for n in np.flatnonzero(numbers != NO_TERM)}
-    numbers[[n for n, word in spellings.items() if word in lexicon.ordinary]] = NO_TERM
-    is_hit = numbers[indices] != NO_TERM
 
-    terms, owners = list(lexicon.strengths), words.owners()
-    hits, highest = [[] for _ in range(len(texts))], [{} for _ in range(len(texts))]
+def _seen_strengths(
+    spellings: pd.DataFrame, strengths: dict[str, tuple[float, ...]]
+) -> dict[str, float]:
+    closest = spellings.sort_values(["edits", "term"]).drop_duplicates("word")
+    return {
+        row.word: _share(row.support, row.clean, strengths[row.term][row.edits])
+        for row in closest.itertuples()
+    }
+
+
+def _share(toxic: int, clean: int, prior: float) -> float:
+    return min(float((toxic + PRIOR_WEIGHT * prior) / (toxic + clean + PRIOR_WEIGHT)), MAX_STRENGTH)
+
+
+def _calibration(cases: list[tuple[float, ...]]) -> tuple[float, ...]:
+    """Logistic weights for rows of a label and its features, held near the prior ones."""
+    table = np.reshape(cases, (-1, len(PRIOR_CALIBRATION) + 1))
+    is_toxic, features, weights = table[:, 0], table[:, 1:], np.array(PRIOR_CALIBRATION)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-features @ weights))
+        slopes = features.T @ (p - is_toxic) + weights - PRIOR_CALIBRATION
+        curvature = features.T * (p * (1 - p)) @ features + np.eye(len(weights))
+        weights -= np.linalg.solve(curvature, slopes).clip(-0.5, 0.5)
+    return tuple(weights.tolist())
+
+
+def _hits(texts: pa.Array, lexicon: Lexicon, automaton: FuzzyLexicon, context: Context) -> list:
+    words, terms = split_folded(texts), list(lexicon.strengths)
+    distinct, indices = words.vocabulary()
+    numbers, distances = automaton.match(distinct)
+    matches, is_match = {}, np.zeros(len(distinct), bool)
+    for n in np.flatnonzero(numbers != NO_TERM):
+        word, term, edits = distinct[n].as_py().decode(), terms[numbers[n]], distances[n]
+        by_edits = dict(enumerate(lexicon.strengths[term]))
+        strength = min(lexicon.seen.get(word, by_edits.get(edits, 0)), MAX_STRENGTH)
+        matches[n], is_match[n] = (word, term, edits, strength), strength >= MIN_STRENGTH
+
+    is_hit, owners = is_match[indices], words.owners()
+    hits, evidence, uses = [[] for _ in range(len(texts))], np.zeros(len(texts)), Counter()
     for at in np.flatnonzero(is_hit).tolist():
-        owner, n = owners[at], indices[at]
-        term = terms[numbers[n]]
-        strength = lexicon.strengths[term][edits[n]]
+        owner, (word, term, edits, strength) = owners[at], matches[indices[at]]
         quoted, shift = _read_context(words, is_hit, at, owner, context)
-        score = strength / (strength + (1 - strength) * math.exp(-shift))
-        hits[owner].append((at - words.firsts[owner], spellings[n], term, edits[n], quoted, score))
-        highest[owner][term] = max(score, highest[owner].get(term, 0))
-    return [[1.0 - math.prod(1 - score for score in top.values()) for top in highest], hits]
+        odds = strength / (1 - strength) * math.exp(shift)
+        hits[owner].append((at - words.firsts[owner], word, term, edits, quoted, odds / (1 + odds)))
+        uses[owner, word] += 1
+        evidence[owner] += math.log1p(odds) / uses[owner, word]
+    return [words.counts(), hits, evidence]
 
 
 def _read_context(
