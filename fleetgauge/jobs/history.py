@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import DAY_S, HOUR_S, bucket_number
 from fleetgauge.operators import history
-from fleetgauge.operators.records import finite_metrics, parse_metrics, reject_metrics
+from fleetgauge.operators.records import (
+    REJECT_COLUMNS,
+    check_metrics,
+    finite_metrics,
+    parse_metrics,
+)
 from fleetgauge.operators.series import compress_series
 from fleetgauge.operators.windows import coarser_tier, finest_tier
 from fleetgauge.sources.logs import unseen_records
@@ -36,10 +41,11 @@ def merge_log(log: DataFrame, location: str, quarantine: str) -> DataFrame:
     table = _by_day(spark, location, "event_ts")
     generation = table.progress().get("generation", 0) + 1
     new, offsets = unseen_records(log, table.progress().get("offsets", {}))
+    checked, valid = materialize(check_metrics(new)), F.col("reason").isNull()
     rejects = StoredTable(spark, quarantine, F.lit(generation), compact=True)
-    rejects.replace_partitions(reject_metrics(new))
+    rejects.replace_partitions(checked.where(~valid).select(*REJECT_COLUMNS))
     table.upsert(
-        history.distinct_readings(finite_metrics(parse_metrics(new)), generation),
+        history.distinct_readings(finite_metrics(checked.where(valid)), generation),
         history.merge_readings,
         progress={"generation": generation, "offsets": offsets},
         keys=history.READING,
@@ -67,19 +73,26 @@ def refresh_hourly(log: DataFrame, location: str) -> DataFrame:
 
 
 def roll_up(samples: DataFrame, location: str, tiers_s: Sequence[int] = TIERS_S) -> DataFrame:
-    """Write one table per tier from whole days of samples, and return all tiers.
+    """Upsert the samples' buckets into one table per tier, and return all tiers.
 
-    The days of the samples are replaced and other days stay. Only the finest tier reads the
-    samples; each further one is merged from the one before.
+    Only the finest tier reads the samples. Its buckets replace stored ones, and all other buckets
+    stay, so the samples may start and end anywhere. Each further tier is merged anew, for the
+    touched days, from what the one before it now holds.
     """
     if any(longer % shorter for shorter, longer in pairwise([*tiers_s, DAY_S])):
         raise ValueError("each tier must divide the next, and the last must divide a day")
-    tiers, buckets = [], None
+    tiers, finer = [], None
     for tier_s in tiers_s:
         table = _by_day(samples.sparkSession, f"{location}/{tier_s}s", "bucket_start")
-        rows = finest_tier(samples, tier_s) if buckets is None else coarser_tier(buckets, tier_s)
-        buckets = table.read(table.replace_partitions(rows))
-        tiers.append(table.read().withColumn("tier_s", F.lit(tier_s)))
+        if finer is None:
+            generation = table.progress().get("generation", 0) + 1
+            buckets = finest_tier(samples, tier_s).withColumn("generation", F.lit(generation))
+            progress = {"generation": generation}
+            days = table.upsert(buckets, history.merge_buckets, progress, history.BUCKET)
+        else:
+            days = table.replace_partitions(coarser_tier(finer, tier_s))
+        finer = table.read(days)
+        tiers.append(table.read().drop("generation").withColumn("tier_s", F.lit(tier_s)))
     return reduce(DataFrame.unionByName, tiers).select(
         *("tier_s", "host_id", "key", "bucket_start", "n", "min_value", "max_value", "avg_value"),
         F.col("first.value").alias("open_value"),
@@ -88,10 +101,17 @@ def roll_up(samples: DataFrame, location: str, tiers_s: Sequence[int] = TIERS_S)
 
 
 def compress_history(samples: DataFrame, location: str, max_error: float = 1.0) -> DataFrame:
-    """Store the samples worth keeping, by whole days. Return all samples with their fate."""
+    """Store the samples worth keeping, and return all samples with their fate.
+
+    Stored rows are replaced only over the time that the samples span in each series and hour.
+    """
+    table = _by_day(samples.sparkSession, location, "event_ts")
     marked = materialize(compress_series(samples, max_error))
     kept = marked.where("kept").drop("kept", "restored")
-    _by_day(samples.sparkSession, location, "event_ts").replace_partitions(kept)
+    if table.partitions():
+        days = kept.select(bucket_number("event_ts", DAY_S)).distinct().collect()
+        kept = kept.unionByName(history.outside_spans(table.read(day for (day,) in days), marked))
+    table.replace_partitions(kept)
     return marked
 
 

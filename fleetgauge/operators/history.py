@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import ordered_by
 from fleetgauge.functions.numbers import is_finite
+from fleetgauge.functions.times import HOUR_S, bucket_number
 from fleetgauge.operators.windows import hourly_mean
+from fleetgauge.primitives.joins import join_lookup
 from fleetgauge.schemas import ARRIVAL_ORDER, SERIES
+from fleetgauge.sources.workspace import materialize
 
 # What identifies a reading.
 READING = ("event_ts", "host_id", "component_id")
+BUCKET = ("bucket_start", *SERIES)
 
 
 def distinct_readings(samples: DataFrame, generation: int) -> DataFrame:
@@ -66,3 +70,28 @@ def merge_hourly_totals(totals: DataFrame) -> DataFrame:
 def means_of_totals(totals: DataFrame) -> DataFrame:
     """The totals with a mean in place of the sum."""
     return totals.withColumn("avg_value", F.col("sum_value") / F.col("n")).drop("sum_value")
+
+
+def merge_buckets(buckets: DataFrame) -> DataFrame:
+    """One row per bucket: that of the newest ``generation``.
+
+    The older one stays if the newer is only its tail, whose earlier samples had expired.
+    """
+    row = F.struct(*(name for name in buckets.columns if name not in BUCKET))
+    old, new = F.min_by(row, "generation"), F.max_by(row, "generation")
+    is_tail = (new["last"] == old["last"]) & (new["first"]["event_ts"] > old["first"]["event_ts"])
+    winners = buckets.groupBy(*BUCKET).agg(F.when(is_tail, old).otherwise(new).alias("winner"))
+    return winners.select(*BUCKET, "winner.*")
+
+
+def outside_spans(stored: DataFrame, samples: DataFrame) -> DataFrame:
+    """The stored rows that lie before or after all samples of their series and hour."""
+    hour = bucket_number("event_ts", HOUR_S).alias("hour")
+    spans = materialize(
+        samples.groupBy(*SERIES, hour).agg(
+            F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts")
+        )
+    )
+    is_inside = F.col("event_ts").between(F.col("first_ts"), F.col("last_ts"))
+    spanned = join_lookup(stored.select("*", hour), spans, [*SERIES, "hour"], "left")
+    return spanned.where(~F.coalesce(is_inside, F.lit(False))).select(*stored.columns)

@@ -102,7 +102,7 @@ class StoredTable:
         merge: Merge,
         progress: Progress | None = None,
         keys: Sequence[str] = (),
-    ) -> None:
+    ) -> list[int]:
         """Fold changes, which have the table's own shape, into the partitions that they touch.
 
         ``merge`` gets stored and new rows together, and returns the rows to keep. If it groups by
@@ -111,7 +111,7 @@ class StoredTable:
         """
         if self.partitions():
             changes = self._merged(materialize(changes), merge, keys)
-        self.replace_partitions(changes, progress=progress)
+        return self.replace_partitions(changes, progress=progress)
 
     def vacuum(self) -> list[str]:
         """Remove the superseded files that this object wrote.
