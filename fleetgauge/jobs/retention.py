@@ -1,5 +1,6 @@
 """Retention for a stored log: exact to the record, at the cost of one partition."""
 
+import logging
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -7,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import HOUR_S, bucket_number
+from fleetgauge.sources.folders import Folder
 from fleetgauge.sources.logs import unseen_records
 from fleetgauge.sources.stored import StoredTable
 
+logger = logging.getLogger(__name__)
+
 # How long raw metric records are kept.
 RETENTION = timedelta(hours=24)
 
@@ -23,6 +27,11 @@ class Retained(NamedTuple):
     # Folders of earlier runs that the table no longer uses, for the storage's owner to clear.
     retired_folders: list[str]
 
+    @property
+    def is_complete(self) -> bool:
+        """Whether the expired records have also left the storage."""
+        return not self.retired_folders
+
 
 def apply_retention(
     spark: SparkSession,
@@ -36,6 +45,9 @@ def apply_retention(
     With ``log``, those of its records that the table hasn't seen are stored first. Wholly expired
     partitions are dropped unread and only the one that holds the cut-off is rewritten. The change
     is committed before any file goes, so a run that is cut short loses no live record.
+
+    A run removes only files that it wrote. Those of earlier runs are listed in a file named
+    ``_retired-*`` in the table's folder, and retention is incomplete until their owner clears them.
     """
     if as_of.tzinfo is None:
         raise ValueError("as_of needs a time zone")
@@ -48,6 +60,17 @@ def apply_retention(
 
     cutoff = as_of - keep
     straddling = int(cutoff.timestamp() // _PARTITION_S)
-    live_part = table.read([straddling]).where(F.col("event_ts") >= cutoff)
-    table.replace_partitions(live_part, emptied=[p for p in table.partitions() if p <= straddling])
-    return Retained(table.read(), table.vacuum())
+    expired = [partition for partition in table.partitions() if partition < straddling]
+    at_the_edge, is_live = table.read([straddling]), F.col("event_ts") >= cutoff
+    if not at_the_edge.where(~is_live).isEmpty():
+        table.replace_partitions(at_the_edge.where(is_live), emptied=[*expired, straddling])
+    elif expired:
+        table.replace_partitions(at_the_edge.limit(0), emptied=expired)
+
+    retained = Retained(table.read(), table.vacuum())
+    if not retained.is_complete:
+        folder = Folder(spark, location)
+        listing = folder.fresh_name("_retired-")
+        folder.write_text(listing, "".join(f"{path}\n" for path in retained.retired_folders))
+        logger.warning("retention is incomplete: clear the folders in %s", folder.path(listing))
+    return retained
