@@ -10,6 +10,7 @@ from fleetgauge.functions.times import SHORT_WINDOW, bucket_number, bucket_start
 from fleetgauge.operators.records import with_alert_fields
 from fleetgauge.operators.rules import CRITICAL
 from fleetgauge.primitives.graphs import component_roots
+from fleetgauge.primitives.joins import join_salted
 from fleetgauge.primitives.scans import running, total
 from fleetgauge.sources.workspace import materialize
 
@@ -104,27 +105,41 @@ def _seats(hosts: DataFrame, tile_hosts: int) -> DataFrame:
 
 
 def _links(log: DataFrame, seats: DataFrame) -> DataFrame:
-    """Per host and tile of its rack: the mask of the hosts there that are ``linked`` to it."""
-    present = (
+    """Per host and tile of its rack: the mask of the hosts there that are ``linked`` to it.
+
+    A host with a single window can have no link. Hosts with the same windows have the same links,
+    so only one of them is compared with the rack: an outage that hits all hosts costs little.
+    """
+    windows = F.sort_array(F.collect_set(bucket_number("event_ts", SHORT_WINDOW.size_s)))
+    hosts = materialize(
         log.where(is_cpu_total("key"))
-        .select("host_id", bucket_number("event_ts", SHORT_WINDOW.size_s).alias("window"))
-        .distinct()
+        .groupBy("host_id")
+        .agg(windows.alias("windows"))
+        .where(F.size("windows") > 1)
         .join(seats, "host_id")
+        .withColumn("pattern", F.unhex(F.md5(F.to_json(F.struct("rack", "windows")))))
+    )
+    window = F.explode("windows").alias("window")
+    company = (
+        hosts.select("rack", "tile", "bit", window)
+        .groupBy("rack", "window", "tile")
+        .agg(F.bit_or("bit").alias("met"))
     )
-    company = present.groupBy("rack", "window", "tile").agg(F.bit_or("bit").alias("met"))
     earlier = (
-        Window.partitionBy("host_id", "tile")
+        Window.partitionBy("pattern", "tile")
         .orderBy("window")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    return (
-        present.withColumnRenamed("tile", "own_tile")
-        .join(company, ["rack", "window"])
+    patterns = hosts.select("pattern", "rack", "windows").distinct()
+    links = (
+        join_salted(patterns.select("pattern", "rack", window), company, ["rack", "window"])
         .withColumn("met_again", F.col("met").bitwiseAND(F.bit_or("met").over(earlier)))
-        .groupBy("host_id", "tile", "rack", "own_tile", "bit")
+        .groupBy("pattern", "tile")
         .agg(F.bit_or("met_again").alias("linked"))
         .where(F.col("linked") != 0)
     )
+    seated = hosts.drop("windows").withColumnRenamed("tile", "own_tile")
+    return join_salted(seated, links, ["pattern"]).drop("pattern")
 
 
 def _tile_leaders(links: DataFrame) -> DataFrame:

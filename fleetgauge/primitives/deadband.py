@@ -10,6 +10,7 @@ those answers, and the pieces are then filtered independently. The result is the
 import heapq
 import math
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,10 @@ from fleetgauge.primitives.crowding import PIECE, split_crowded
 
 Batches = Iterator[pa.RecordBatch]
 
+# So many rows are filtered at a time. Their groups advance together while enough are left.
+LOCKSTEP_ROWS = 200_000
+MIN_LOCKSTEP_GROUPS = 32
+
 
 def deadband(
     rows: DataFrame,
@@ -56,23 +61,51 @@ def _filter_groups(
 
     def run(batches: Batches) -> Batches:
         anchor = math.nan
-        for batch, starts in _with_group_starts(batches, keys):
-            kept, anchors = [], []
-            for start, entry, level in zip(starts, *_lists(batch, "_entry", "_level")):
-                if start:
-                    anchor = entry
-                holds = abs(level - anchor) < reach
-                if not holds:
-                    anchor = level
-                kept.append(not holds)
-                anchors.append(anchor)
-            batch = batch.append_column("kept", pa.array(kept, pa.bool_()))
-            yield batch.append_column("anchor", pa.array(anchors, pa.float64()))
+        for batch, starts in _with_group_starts(_joined(batches), keys):
+            levels, opens = batch["_level"].to_numpy(), np.union1d(0, np.flatnonzero(starts))
+            entries = np.where(starts[opens], batch["_entry"].to_numpy()[opens], anchor)
+            anchors = _anchors(levels, opens, entries, reach)
+            previous = np.roll(anchors, 1)
+            previous[opens], anchor = entries, anchors[-1]
+            batch = batch.append_column("kept", pa.array(~(np.abs(levels - previous) < reach)))
+            yield batch.append_column("anchor", pa.array(anchors))
 
     schema = _extended(rows.schema, "kept boolean, anchor double")
     return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 
+def _anchors(
+    levels: np.ndarray, opens: np.ndarray, entries: np.ndarray, reach: float
+) -> np.ndarray:
+    """The anchor at each row, for groups that begin at ``opens`` with the anchors ``entries``."""
+    anchors = np.empty_like(levels)
+    rows, ends, current = opens, np.append(opens[1:], len(levels)), entries
+    while len(rows) >= MIN_LOCKSTEP_GROUPS:
+        current = np.where(np.abs(levels[rows] - current) < reach, current, levels[rows])
+        anchors[rows] = current
+        goes_on = rows + 1 < ends
+        rows, ends, current = rows[goes_on] + 1, ends[goes_on], current[goes_on]
+
+    def step(anchor: float, level: float) -> float:
+        return anchor if abs(level - anchor) < reach else level
+
+    for row, end, anchor in zip(rows, ends, current.tolist()):
+        anchors[row:end] = list(accumulate(levels[row:end].tolist(), step, initial=anchor))[1:]
+    return anchors
+
+
+def _joined(batches: Batches) -> Batches:
+    held, n_rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_rows += len(batch)
+        if n_rows >= LOCKSTEP_ROWS:
+            yield pa.concat_batches(held)
+            held, n_rows = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _piece_outcomes(
     pieces: DataFrame, piece_keys: Sequence[str], order: Sequence[str], reach: float
 ) -> DataFrame:
@@ -160,7 +193,7 @@ def _successors(levels: list[float], reach: float) -> list[int | None]:
 
 def _with_group_starts(
     batches: Batches, keys: Sequence[str]
-) -> Iterator[tuple[pa.RecordBatch, list[bool]]]:
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Pair each batch of a sorted partition with flags for the rows that open a group."""
     last_key = None
     for batch in batches:
@@ -172,7 +205,7 @@ def _with_group_starts(
             starts[1:] |= changed.to_numpy(zero_copy_only=False)
         starts[0] = [batch[name][0] for name in keys] != last_key
         last_key = [batch[name][-1] for name in keys]
-        yield batch, starts.tolist()
+        yield batch, starts
 
 
 def _lists(batch: pa.RecordBatch, *names: str) -> list[list]:

@@ -155,8 +155,10 @@ def test_outcome_steps_predict_the_last_anchor(levels, reach, entry):
 
 
 @pytest.mark.parametrize("piece_rows", [30, 400, 10_000])
-def test_the_deadband_filter_is_the_same_in_pieces(spark, rng, piece_rows):
+def test_the_deadband_filter_is_the_same_in_pieces(spark, rng, piece_rows, monkeypatch):
+    monkeypatch.setattr("fleetgauge.primitives.deadband.LOCKSTEP_ROWS", 450)
     groups = {
+        **{f"short {n}": [rng.randrange(5) / 2 for _ in range(n % 12)] for n in range(900)},
         "noise": [round(rng.gauss(0, 0.5), 1) for _ in range(600)],
         "ramp": [i / 70 for i in range(500)],
         "flat": [3.0] * 200,
