@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.numbers import floor_div
 from fleetgauge.functions.times import DAY_S, HOUR_S, MICROS, shifted, utc_day
 from fleetgauge.operators.rules import CRITICAL
+from fleetgauge.primitives.joins import join_salted
 from fleetgauge.primitives.scans import largest, running, smallest, total
 from fleetgauge.schemas import HOST_COMPONENT
 from fleetgauge.sources.workspace import materialize
@@ -51,7 +52,7 @@ def with_incident_flag(
         .where(F.unix_micros("ended_at") > F.col("at") - length_us + 1)
         .select("host_id", "at", F.lit(True).alias("in_incident"))
     )
-    flagged = spans.join(overlapped, ["host_id", "at"], "left")
+    flagged = join_salted(spans, overlapped, ["host_id", "at"], "left")
     return flagged.fillna({"in_incident": False}).drop("at")
 
 

@@ -14,6 +14,7 @@ from fleetgauge.operators.rules import CPU_OVERLOAD, INSTANT
 from fleetgauge.operators.windows import keyed_samples, window_stats
 from fleetgauge.primitives.crowding import with_next
 from fleetgauge.primitives.deadband import deadband
+from fleetgauge.primitives.joins import join_salted
 from fleetgauge.primitives.scans import largest, total, trailing
 from fleetgauge.schemas import ARRIVAL_ORDER, SERIES, TIME_ORDER
 from fleetgauge.sources.workspace import materialize
@@ -29,7 +30,7 @@ def trailing_mean(samples: DataFrame, key: str = CPU_TOTAL, span_s: int = 300) -
     measures = {"n": total(F.lit(1)), "sum_value": total("value"), "max_value": largest("value")}
     spans = trailing(samples, ["host_id"], span_s * MICROS, measures)
     return (
-        samples.join(spans, ["host_id", "event_ts"])
+        join_salted(samples, spans, ["host_id", "event_ts"])
         .withColumn("avg_value", F.col("sum_value") / F.col("n"))
         .select("part_id", "seq", "host_id", "event_ts", "value", "n", "avg_value", "max_value")
     )

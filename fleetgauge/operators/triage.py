@@ -14,7 +14,7 @@ from fleetgauge.operators.inventory import with_host_labels
 from fleetgauge.operators.rules import CRITICAL, WARNING
 from fleetgauge.operators.windows import keyed_samples
 from fleetgauge.primitives.deadband import deadband
-from fleetgauge.primitives.joins import join_lookup, near_spans
+from fleetgauge.primitives.joins import join_lookup, join_salted, near_spans
 from fleetgauge.primitives.ranking import top_rows
 from fleetgauge.primitives.scans import largest, smallest, total, trailing
 from fleetgauge.schemas import HOST_COMPONENT, SERIES, TIME_ORDER
@@ -98,18 +98,15 @@ def alert_escalations(alerts: DataFrame, lookback_s: int = 600) -> DataFrame:
         "last_warning": largest("warning"),
     }
     announced = trailing(timeline, ["host_id"], lookback_s * MICROS, measures, wanted=is_critical)
-    return (
-        alerts.where(is_critical)
-        .join(announced.where(F.col("n_warnings") > 0), ["host_id", "event_ts"])
-        .select(
-            "part_id",
-            "seq",
-            *HOST_COMPONENT,
-            "event_ts",
-            "n_warnings",
-            "first_warning_ts",
-            F.col("last_warning.component_id").alias("last_warning_component"),
-        )
+    announced = announced.where(F.col("n_warnings") > 0)
+    return join_salted(alerts.where(is_critical), announced, ["host_id", "event_ts"]).select(
+        "part_id",
+        "seq",
+        *HOST_COMPONENT,
+        "event_ts",
+        "n_warnings",
+        "first_warning_ts",
+        F.col("last_warning.component_id").alias("last_warning_component"),
     )
 
 
@@ -130,9 +127,8 @@ def alert_context(
     readings = trailing(timeline, ["host_id"], span_us, newest, wanted=F.col("key").isNull())
     values = [F.col(name)["value"].alias(name) for name in HOST_WIDE]
     named = join_lookup(alerts, inventory.select("host_id", "hostname"), ["host_id"], "left")
-    return named.join(
-        readings.select("host_id", "event_ts", *values), ["host_id", "event_ts"], "left"
-    ).select(
+    in_force = readings.select("host_id", "event_ts", *values)
+    return join_salted(named, in_force, ["host_id", "event_ts"], "left").select(
         "part_id", "seq", "host_id", "hostname", "component_id", "severity", "event_ts", *HOST_WIDE
     )
 
