@@ -1,4 +1,4 @@
-"""A short list of suspects for each incident."""
+"""The suspects for each incident in order, and how well that order agrees with operators."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,20 +23,21 @@ def rank_root_causes(
     samples: DataFrame,
     alerts: DataFrame,
     inventory: DataFrame,
-    n: int = 5,
+    n: int | None = None,
     reach_minutes: int = 15,
     half_life_minutes: float = 5.0,
     neighbour_weight: float = 0.4,
 ) -> DataFrame:
-    """The ``n`` series on each incident's host and rack that most likely started it.
+    """Rank the series on each incident's host and rack by how likely they started it.
 
     In any minute, a series is suspicious by how far its level or its swing departs upwards from
     its own norm, and by whether it alerts. That counts less the further the minute lies from the
-    incident's start, and less on a rack neighbour. A series scores by its best minute. An
-    incident with nothing suspicious near it has one row with no suspect.
+    incident's start, and less on a rack neighbour. A series scores by its best minute. Every series
+    with a reading or an alert near the incident is ranked, even if it scores zero. An incident
+    without any has one row with no suspect.
 
-    A series outside the top ``n`` of its rack and host in a minute can't reach an incident's
-    top ``n`` through that minute. So only those meet the incidents, however large a rack is.
+    ``n`` keeps only the first ranks. A series outside the top ``n`` of its rack and host in a
+    minute can't reach those through that minute, so then only these meet the incidents.
     """
     racks = inventory.select("host_id", "rack")
     signals = materialize(_signals(samples, alerts).join(racks, "host_id", "left"))
@@ -51,18 +52,16 @@ def rank_root_causes(
 
     def suspects(place: str, weight: float) -> DataFrame:
         placed = signals.where(F.col(place).isNotNull())
-        strongest = top_rows(placed, [place, "minute"], [F.desc("strength"), *SERIES], n)
+        if n is not None:
+            placed = top_rows(placed, [place, "minute"], [F.desc("strength"), *SERIES], n)
         nearness = F.pow(0.5, F.abs("lead_minutes") / half_life_minutes)
         score = (F.col("strength") * nearness * weight).alias("score")
-        return (
-            minutes.select("incident_id", place, "minute", "lead_minutes")
-            .join(strongest, [place, "minute"])
-            .select(
-                "incident_id",
-                F.col("host_id").alias("suspect_host_id"),
-                F.col("key").alias("suspect_key"),
-                F.struct(score, "lead_minutes", "departure", "n_alerts").alias("case"),
-            )
+        near = minutes.select("incident_id", place, "minute", "lead_minutes").dropna(subset=place)
+        return join_salted(near, placed, [place, "minute"]).select(
+            "incident_id",
+            F.col("host_id").alias("suspect_host_id"),
+            F.col("key").alias("suspect_key"),
+            F.struct(score, "lead_minutes", "departure", "n_alerts").alias("case"),
         )
 
     cases = (
@@ -72,14 +71,41 @@ def rank_root_causes(
         .agg(F.max("case").alias("case"))
     )
     order = [F.desc("case.score"), "suspect_host_id", "suspect_key"]
-    ranked = top_rows(cases, ["incident_id"], order, n)
+    pos = F.row_number().over(Window.partitionBy("incident_id").orderBy(*order))
+    ranked = cases.withColumn("pos", pos)
+    if n is not None:
+        ranked = ranked.where(F.col("pos") <= n)
     return incidents.join(ranked, "incident_id", "left").select(
         "incident_id", "host_id", "kind", "pos", "suspect_host_id", "suspect_key", "case.*"
     )
 
 
+def agreement_with_reviews(ranking: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per kind of incident, how high the series that operators blamed stands in the ranking."""
+    blamed = reviews.where(F.col("key").isNotNull()).select(
+        "incident_id", F.col("host_id").alias("blamed_host_id"), "key"
+    )
+    is_blamed = (F.col("suspect_host_id") == F.col("blamed_host_id")) & (
+        F.col("suspect_key") == F.col("key")
+    )
+    pos = F.col("pos")
+    return (
+        ranking.join(blamed, "incident_id")
+        .groupBy("incident_id", "kind")
+        .agg(F.min(F.when(is_blamed, pos)).alias("pos"))
+        .groupBy("kind")
+        .agg(
+            F.count("*").alias("n_reviewed"),
+            F.count(pos).alias("n_ranked"),
+            F.count_if(pos == 1).alias("n_first"),
+            F.count_if(pos <= 5).alias("n_top_five"),
+            F.avg(F.coalesce(1 / pos, F.lit(0.0))).alias("mean_reciprocal_rank"),
+        )
+    )
+
+
 def _signals(samples: DataFrame, alerts: DataFrame) -> DataFrame:
-    """The minutes in which a series is above its norm or alerts, with the ``strength`` of that."""
+    """Each minute of each series, with the ``strength`` by which it leaves its norm or alerts."""
 
     def standardised(name: str) -> Column:
         series = Window.partitionBy(*SERIES)
@@ -100,5 +126,4 @@ def _signals(samples: DataFrame, alerts: DataFrame) -> DataFrame:
         # Rounded, so that the order of summation can't decide between equal suspects.
         .select(*SERIES, "minute", "n_alerts", F.round(departure, 6).alias("departure"))
         .withColumn("strength", F.col("departure") + _ALERT_WEIGHT * F.signum("n_alerts"))
-        .where(F.col("strength") > 0)
     )

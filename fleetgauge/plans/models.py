@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.learning import baselines, classifiers, usage
 from fleetgauge.learning.level_shifts import level_shifts
-from fleetgauge.learning.root_cause import rank_root_causes
+from fleetgauge.learning.root_cause import agreement_with_reviews, rank_root_causes
 from fleetgauge.operators.records import labelled_alerts
 from fleetgauge.sources.tables import read_table, read_tables
 
@@ -81,7 +81,7 @@ def incident_kind_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def root_cause_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five series on each incident's host and rack that most likely started it.
+    """The series on each incident's host and rack, ranked by how likely they started it.
 
     This is where to start looking. A suspect left its own norm or alerted, close to the incident's
     start.
@@ -90,3 +90,13 @@ def root_cause_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "incidents", "metric_samples", "alert_log", "host_inventory"
     )
     return rank_root_causes(incidents, samples, labelled_alerts(alert_log), inventory)
+
+
+def root_cause_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How high the ranking of causes puts the series that operators blamed, per kind of incident.
+
+    This shows for which kinds of trouble the ranking can be trusted. Reviews that found no cause
+    are left out, and a blamed series that wasn't ranked counts as a miss.
+    """
+    [reviews] = read_tables(spark, data_dir, "incident_reviews")
+    return agreement_with_reviews(root_cause_ranking(spark, data_dir), reviews)

@@ -4,8 +4,9 @@ LOG = (
     "host_id bigint, topic string, part_id bigint, seq bigint, key string, "
     "event_ts timestamp, payload string"
 )
-# An alert log that this package wrote to a folder also says why each alert was raised.
-RAISED_ALERTS = f"{LOG}, rule string, observed double"
+# The alerts that this package writes have an id. In a folder they also say why they were raised.
+IDENTIFIED_LOG = f"{LOG}, alert_id string"
+RAISED_ALERTS = f"{IDENTIFIED_LOG}, rule string, observed double"
 SAMPLES = (
     "host_id bigint, part_id bigint, seq bigint, key string, event_ts timestamp, "
     "timestamp double, component_id string, value double, unit string"
@@ -24,6 +25,8 @@ RULES = (
     "rule_id bigint, rule_name string, key_pattern string, is_prefix boolean, key_except string, "
     "window_s int, statistic string, threshold double, severity string, enabled boolean"
 )
+RULE_EDITS = f"edit_id bigint, edited_at timestamp, {RULES}"
+REVIEWS = "incident_id bigint, host_id bigint, key string"
 
 TABLES = {
     "metric_log": LOG,
@@ -35,6 +38,8 @@ TABLES = {
     "incidents": INCIDENTS,
     "consumer_offsets": COMMITS,
     "alert_rules": RULES,
+    "rule_edits": RULE_EDITS,
+    "incident_reviews": REVIEWS,
 }
 
 # Topic names that agents and alert consumers use.

@@ -207,10 +207,32 @@ def test_a_planted_cause_on_a_rack_neighbour_is_found(spark, tables):
         ],
     )
     ranking = models.root_cause_ranking(spark, tables.folder)
-    assert rows_of(ranking, "host_id", "pos", "suspect_host_id", "suspect_key", "lead_minutes") == [
-        (1, 1, 2, "DISK", 2),
-        (4, None, None, None, None),
+    assert rows_of(ranking, "host_id", "pos", "suspect_host_id", "suspect_key") == [
+        (1, 1, 2, "DISK"),
+        (1, 2, 1, "DISK"),
+        (1, 3, 1, "RAM"),
+        (1, 4, 2, "RAM"),
+        (4, None, None, None),
     ]
+    assert rows_of(ranking.where("score > 0"), "pos", "lead_minutes") == [(1, 2)]
+
+
+def test_every_suspect_is_ranked_and_reviews_are_scored_by_their_rank(spark, tables):
+    reports = [incident(60, 120) for _ in range(4)]
+    tables.fill("incidents", reports)
+    tables.fill("metric_samples", [sample(f"CPU_{n:02d}", 20, 60) for n in range(20)])
+    blamed = zip(reports, ["CPU_00", "CPU_19", "RAM", None])
+    tables.fill("incident_reviews", [report | {"key": key} for report, key in blamed])
+
+    assert models.root_cause_ranking(spark, tables.folder).count() == 4 * 20
+    [scored] = rows_of(models.root_cause_agreement(spark, tables.folder))
+    assert scored == ("overload", 3, 2, 1, 1, pytest.approx((1 + 1 / 20) / 3))
+
+
+def test_the_blamed_series_is_mostly_among_the_first_five(spark, large_dir):
+    counts = rows_of(models.root_cause_agreement(spark, large_dir), "n_top_five", "n_reviewed")
+    n_top_five, n_reviewed = np.sum(counts, axis=0)
+    assert n_top_five >= 0.7 * n_reviewed
 
 
 def test_the_short_list_is_the_head_of_the_full_ranking(spark, awkward_dir):
