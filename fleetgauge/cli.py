@@ -20,23 +20,25 @@ from fleetgauge.plans.catalog import all_plans
 from fleetgauge.session import build_session
 from fleetgauge.sources.logs import read_log
 from fleetgauge.sources.segments import read_files
+from fleetgauge.sources.stored import StoredTable
 from fleetgauge.sources.text_files import read_numbered_lines
 from fleetgauge.streaming import archiver, engine, intake, rule_reload, views, watchers, windows
 from fleetgauge.streaming.exact_engine import run_exact_engine
 from fleetgauge.streaming.monitor import run_live_monitor
 from fleetgauge.streaming.runner import Pace, Run
+from fleetgauge.streaming.text_archive import run_text_archive
 
 Arguments = argparse.Namespace
 
 # Streaming jobs, with the options that each takes beyond its locations and its pace.
 STREAMS: dict[str, tuple[Callable[..., Run], tuple[str, ...]]] = {
     "publisher": (intake.run_publisher, ()),
-    "alerts": (engine.run_alert_engine, ("limits",)),
+    "alerts": (engine.run_alert_engine, ("limits", "from_samples")),
     "exact-alerts": (run_exact_engine, ("limits",)),
-    "archiver": (archiver.run_archiver, ("label",)),
-    "dashboard": (views.run_dashboard, ("from_end",)),
+    "archiver": (archiver.run_archiver, ("label", "add", "drop", "may_resend")),
+    "dashboard": (views.run_dashboard, ("from_end", "until_now")),
     "feed": (views.run_alert_feed, ("from_archiver",)),
-    "health": (views.run_log_health, ("alert_log",)),
+    "health": (views.run_log_health, ("alert_log", "until_now")),
     "table-rules": (rule_reload.run_rule_engine, ("rules",)),
     "silence": (watchers.run_silence_alerts, ()),
     "lifecycle": (watchers.run_alert_lifecycle, ()),
@@ -50,6 +52,7 @@ STREAMS: dict[str, tuple[Callable[..., Run], tuple[str, ...]]] = {
     "heavy-senders": (views.run_heavy_senders, ()),
     "copy": (intake.run_log_copy, ()),
     "lines": (intake.run_line_copy, ()),
+    "text-archive": (run_text_archive, ()),
     "dedupe": (intake.run_dedupe, ()),
     "late": (intake.run_late_records, ()),
 }
@@ -69,7 +72,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif args.command == "describe":
         print(inspect.getdoc(all_plans()[args.plan].run).replace("``", ""))
     else:
-        args.action(build_session(args.master), args).show(args.show, truncate=100)
+        spark = build_session(args.master)
+        _exported(args.action(spark, args), args.export).show(args.show, truncate=100)
 
 
 def parameter_of(option: str) -> str:
@@ -77,13 +81,21 @@ def parameter_of(option: str) -> str:
     return _OPTIONS[option].get("dest", option)
 
 
+def _exported(result: DataFrame, folder: str | None) -> DataFrame:
+    if not folder:
+        return result
+    result.write.parquet(folder)
+    return result.sparkSession.read.parquet(folder)
+
+
 def _run_plan(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a plan over the tables of a data folder."""
-    result = all_plans()[args.plan].run(spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-        return spark.read.parquet(args.output)
-    return result
+    return _exported(all_plans()[args.plan].run(spark, args.data), args.output)
+
+
+def _read(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Read the current rows of a table that a job revises."""
+    return StoredTable(spark, args.table).read()
 
 
 def _run_stream(
@@ -128,8 +140,8 @@ def _monitor(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _publish(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Append stored snapshots to a metric log, once per batch number."""
-    publishing.publish_snapshots(spark, args.snapshots, args.log, args.batch)
+    """Append stored snapshots to a metric log, unless it holds just these already."""
+    publishing.publish_snapshots(spark, args.snapshots, args.log)
     return read_log(spark, args.log)
 
 
@@ -173,12 +185,12 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _roll_up(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Downsample whole days of samples into five-minute, hourly and daily tables."""
+    """Downsample stored samples into five-minute, hourly and daily tables."""
     return history.roll_up(_samples(spark, args), args.output)
 
 
 def _compress(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Store whole days of samples without those that add little."""
+    """Store samples without those that add little."""
     return history.compress_history(_samples(spark, args), args.table)
 
 
@@ -200,9 +212,13 @@ def _window(text: str) -> Tumbling:
     return Tumbling(*map(int, text.split("+")))
 
 
+def _fields(text: str) -> dict[str, str]:
+    return dict(field.split("=", 1) for field in text.split(",") if field)
+
+
 def _limits(text: str) -> RuleSet:
-    pairs = (limit.split("=") for limit in text.split(","))
-    return STANDARD_RULES.with_limits(**{name: float(percent) for name, percent in pairs})
+    limits = {name: float(percent) for name, percent in _fields(text).items()}
+    return STANDARD_RULES.with_limits(**limits)
 
 
 def _summary(function: Callable) -> str:
@@ -211,6 +227,11 @@ def _summary(function: Callable) -> str:
 
 _OPTIONS = {
     "label": {"default": DEFAULT_SOURCE, "help": "the source to name in each archived alert"},
+    "add": {"type": _fields, "metavar": "NAME=TEXT,...", "help": "set these, and not the label"},
+    "drop": {"nargs": "*", "default": archiver.DROPPED_FIELDS, "help": "fields to remove"},
+    "may_resend": {"action": "store_true", "help": "archive each alert id only once"},
+    "from_samples": {"action": "store_true", "help": "the source is a table of typed samples"},
+    "until_now": {"action": "store_true", "help": "measure throughput up to the present"},
     "from_end": {"action": "store_true", "help": "leave out what the log holds at the first start"},
     "from_archiver": {"action": "store_true", "help": "the source is the archiver's output"},
     "rules": {"required": True, "help": "location of the rule table"},
@@ -227,7 +248,6 @@ _OPTIONS = {
     "every": {"help": "keep running, with a batch this often (such as '5 seconds')"},
     "files_per_batch": {"type": int, "help": "split a backlog of files into batches"},
     "output": {"help": "write the result to this new Parquet folder"},
-    "batch": {"type": int, "required": True, "help": "a number above all that the log has taken"},
     "group": {"required": True, "help": "the reader's group id"},
     "log": {"help": "first store the new records of this log"},
     "keep_hours": {"type": float, "default": retention.RETENTION / timedelta(hours=1)},
@@ -252,6 +272,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("fleetgauge", description="Monitor a fleet of hosts on Spark.")
     parser.add_argument("--master", help="Spark master; by default the one of spark-submit")
     parser.add_argument("--show", type=int, default=20, help="how many result rows to print")
+    parser.add_argument("--export", help="write the result to this new folder as plain Parquet")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the plans.")
     describe = commands.add_parser("describe", help="Say what a plan returns and what it is for.")
@@ -268,8 +289,9 @@ def _parser() -> argparse.ArgumentParser:
         action = partial(_run_stream, job, options)
         _add_command(streams, name, action, _STREAM_LOCATIONS, [*options, *_PACE_OPTIONS])
 
+    _add_command(commands, "read", _read, ["table"])
     _add_command(commands, "monitor", _monitor, ["snapshots", "output"], ["label", "limits"])
-    _add_command(commands, "publish", _publish, ["snapshots", "log"], ["batch"])
+    _add_command(commands, "publish", _publish, ["snapshots", "log"])
     _add_command(commands, "load-metrics", _load_metrics, ["log", "table"])
     _add_command(commands, "load-alerts", _load_alerts, ["log", "table"])
     _add_command(commands, "load-archive", _load_archive, ["files", "table"])

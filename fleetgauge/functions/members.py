@@ -1,4 +1,4 @@
-"""Schemaless editing of JSON objects that leaves all other fields exactly as they were written."""
+"""The members of JSON objects without a schema: their types, and edits that touch no others."""
 
 import json
 from collections.abc import Mapping, Sequence
@@ -6,10 +6,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.columns import ColumnOrName
+from fleetgauge.functions.columns import ColumnOrName, as_column
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _UP_TO_A_COMMA = rf'(?:{_STRING}|[^",]++)++'
+# JSON types by the first character of a value. Any other character begins a number.
+_TYPES = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
 
 
 def edit_members(valid_object: ColumnOrName, add: Mapping[str, str], drop: Sequence[str]) -> Column:
@@ -17,12 +19,30 @@ def edit_members(valid_object: ColumnOrName, add: Mapping[str, str], drop: Seque
 
     The strings of ``add`` come last, in place of whatever had their names.
     """
-    kept = F.filter(_members(valid_object), lambda member: ~member["name"].isin(*add, *drop))
+    kept = F.filter(members_of(valid_object), lambda member: ~member["name"].isin(*add, *drop))
     added = [F.lit(f"{json.dumps(name)}:{json.dumps(value)}") for name, value in add.items()]
     return F.concat(F.lit("{"), F.concat_ws(",", kept["text"], *added), F.lit("}"))
 
 
-def _members(valid_object: ColumnOrName) -> Column:
+def member_types(members: ColumnOrName) -> Column:
+    """Each distinct ``field`` among an object's members, and its last value's ``json_type``."""
+    names = as_column(members)["name"]
+    types = F.create_map(*(F.lit(text) for entry in _TYPES.items() for text in entry))
+
+    def is_last(member: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), member["name"])
+
+    def typed(member: Column) -> Column:
+        first = F.regexp_extract(member["text"], rf"\A\s*+{_STRING}\s*+:\s*+(.)", 1)
+        json_type = F.coalesce(types[first], F.lit("number"))
+        return F.struct(member["name"].alias("field"), json_type.alias("json_type"))
+
+    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+    distinct = F.when(has_repeats, F.filter(members, is_last)).otherwise(as_column(members))
+    return F.transform(distinct, typed)
+
+
+def members_of(valid_object: ColumnOrName) -> Column:
     """The object's top-level members, each as its ``name`` and its raw ``text``."""
     # Raw line breaks can only be white space between tokens.
     inside = F.regexp_replace(valid_object, r"\A\s*+\{\s*+|\}\s*+\z|[\n\r]", "")

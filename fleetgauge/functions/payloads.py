@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.session import set_defaults
+
 
 @dataclass(frozen=True)
 class JsonType:
@@ -38,6 +40,8 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# Without this, a name that repeats inside a field's value would spoil the whole payload.
+_VARIANT_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 # The payload is parsed as the middle one of three list items, so that trailing text is an error.
 # The outer items hold the payload's hash. A payload can't forge that, so it can neither end the
@@ -57,8 +61,10 @@ def with_body(records: DataFrame, fields: Fields) -> DataFrame:
     says what was found. Of a repeated field the last counts; undeclared fields are ignored.
 
     Nearly all payloads are ``body.plain`` (see ``is_plain``). Their values are read by position,
-    which is much cheaper than parsing them.
+    which is much cheaper than parsing them. Spark's parser refuses nesting and numbers of about a
+    thousand levels or digits, and names of over 50,000 characters; such a payload has no body.
     """
+    set_defaults(records.sparkSession, _VARIANT_SETTINGS)
     variants = ", ".join(f"`{name}`: variant" for name in [*fields, "frame_mark"])
     framed = F.from_json(
         F.format_string(_FRAME, F.xxhash64("payload"), "payload"),

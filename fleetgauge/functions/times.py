@@ -12,6 +12,8 @@ MICROS = 1_000_000
 MINUTE_S = 60
 HOUR_S = 3_600
 DAY_S = 86_400
+# What a clock reads, in epoch microseconds, before any record has set it.
+BEFORE_ALL_TIME = -(2**62)
 
 
 def _micros(seconds: Column | int) -> Column | int:
@@ -38,6 +40,11 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / MICROS
 
 
+def has_closed(window_s: Column | int, grace_s: Column | int, clock_us: int) -> Column:
+    """Whether the clock has reached the end plus the grace of the window from ``window_start``."""
+    return F.unix_micros("window_start") + _micros(window_s) + _micros(grace_s) <= clock_us
+
+
 def utc_day(instant: ColumnOrName) -> Column:
     """The instant's date in UTC."""
     return F.date_from_unix_date(bucket_number(instant, DAY_S).cast("int"))

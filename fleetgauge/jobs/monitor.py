@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge import schemas
 from fleetgauge.functions.times import is_epoch_seconds
 from fleetgauge.jobs.loading import load_metrics
 from fleetgauge.jobs.publishing import publish_alerts, publish_snapshots
 from fleetgauge.operators.archive import DEFAULT_SOURCE
-from fleetgauge.operators.rules import STANDARD_RULES, RuleSet, all_alerts
-from fleetgauge.sources.logs import read_log
+from fleetgauge.operators.rules import STANDARD_RULES, RuleSet, traced_alerts
 from fleetgauge.sources.segments import Segments
 from fleetgauge.streaming.archiver import run_archiver
 
@@ -23,14 +23,18 @@ def run_monitor(
     """Run all stages under ``output`` and count the archived alerts.
 
     Each stage reads what the one before wrote, and takes effect once. A rerun skips the stages
-    that had finished. The end of the snapshots closes all windows. Readings without a plausible
-    time are published, but raise no alerts.
+    that had finished, and other snapshots add to the archive. The end of the snapshots closes all
+    windows. Readings without a plausible time are published, but raise no alerts.
     """
     metric_log, alert_log = f"{output}/metric_log", f"{output}/alert_log"
-    publish_snapshots(spark, snapshots, metric_log)
-    if not Segments(spark, alert_log).holds(0):
-        metrics = load_metrics(read_log(spark, metric_log), f"{output}/metrics").accepted
-        publish_alerts(all_alerts(metrics.where(is_epoch_seconds("timestamp")), rules), alert_log)
+    tag = publish_snapshots(spark, snapshots, metric_log)
+    published, alerted = (Segments(spark, log).number_of(tag) for log in (metric_log, alert_log))
+    if published is not None and alerted is None:
+        records = Segments(spark, metric_log).read(schemas.LOG, published)
+        metrics = load_metrics(records, f"{output}/metrics").accepted
+        alerts = traced_alerts(metrics.where(is_epoch_seconds("timestamp")), rules)
+        publish_alerts(alerts, alert_log, tag)
+    Segments(spark, alert_log).create()
     archiver = run_archiver(spark, alert_log, f"{output}/archive", f"{output}/state", label=source)
     return (
         archiver.result()

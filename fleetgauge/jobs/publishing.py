@@ -1,23 +1,89 @@
-"""Writing stored snapshots and alerts to their logs."""
+"""Writing snapshots and alerts to their logs, oldest first, since readers go by offset."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge import schemas
-from fleetgauge.operators.records import encode_alerts, encode_metrics
+from fleetgauge.operators.records import encode_alerts, encode_metrics, with_event_time
 from fleetgauge.operators.snapshots import unpivot_snapshots
-from fleetgauge.sources.logs import append_records
+from fleetgauge.sources.logs import append_records, batch_for, last_batch_time
 from fleetgauge.sources.segments import read_files
-from fleetgauge.sources.tables import spread
+from fleetgauge.sources.workspace import materialize
+
+# A snapshot becomes a dozen JSON records or more, so tasks are sized by rows and not by bytes.
+MIN_TASK_SNAPSHOTS = 5_000
+MAX_TASK_SNAPSHOTS = 500_000
+
+_ALERT_ORDER = ("event_ts", *schemas.SERIES, "seq")
+
+
+def publish_snapshots(spark: SparkSession, snapshots: str, log: str) -> str:
+    """Append one keyed JSON record per reading to the metric log, and return the input's tag.
+
+    The tag is a digest of the snapshots. A folder stores it with their records, so the same input
+    is never appended twice, and any other input is appended whole.
+    """
+    ticks = read_files(spark, snapshots, schemas.SNAPSHOTS)
+    summary = _summary(ticks)
+    if (batch := batch_for(spark, log, summary.tag)) is not None:
+        _append_snapshots(ticks, summary, log, batch)
+    return summary.tag
+
+
+def publish_alerts(alerts: DataFrame, log: str, tag: str | None = None) -> None:
+    """Append ``traced_alerts`` about the past to the alert log, dated when they were seen.
+
+    A folder takes each ``tag`` once. By default that is a digest of the alerts.
+    """
+    if tag is None:
+        alerts = materialize(alerts)
+        tag = alerts.agg(_digest("rule", "part_id", *_ALERT_ORDER)).first()[0]
+    if (batch := batch_for(alerts.sparkSession, log, tag)) is not None:
+        encode = partial(encode_alerts, emitted_at=F.col("event_ts"))
+        append_records(alerts.orderBy(*_ALERT_ORDER), log, batch, encode, tag)
+
+
+def emit_snapshots(ticks: DataFrame, log: str, batch: int) -> None:
+    """Append the snapshots of one batch of a stream to the metric log."""
+    _append_snapshots(ticks, _summary(ticks), log, batch)
+
+
+def emit_alerts(alerts: DataFrame, log: str, batch: int) -> None:
+    """Append the traced alerts of one batch of a stream to the alert log, dated now."""
+    encode = partial(encode_alerts, emitted_at=F.current_timestamp())
+    append_records(alerts.orderBy(*_ALERT_ORDER), log, batch, encode)
+
+
+def _append_snapshots(ticks: DataFrame, summary: Row, log: str, batch: int) -> None:
+    """A snapshot without a plausible time takes the newest one known, which moves no clock."""
+    spark = ticks.sparkSession
+    fallback = F.timestamp_micros(F.lit(summary.newest_us or last_batch_time(spark, log) or 0))
+    tasks = max(spark.sparkContext.defaultParallelism, summary.n // MAX_TASK_SNAPSHOTS)
+    # A row's place in the scan lets even a flood of copies be spread over several tasks.
+    in_order = (
+        with_event_time(ticks, "timestamp", fallback)
+        .withColumn("place", F.monotonically_increasing_id())
+        .repartitionByRange(min(tasks, summary.n // MIN_TASK_SNAPSHOTS + 1), "event_ts", "place")
+        .sortWithinPartitions("event_ts", "place")
+        .select(*ticks.columns)
+    )
+
+    def encode(stored: DataFrame) -> DataFrame:
+        return encode_metrics(unpivot_snapshots(stored), fallback)
+
+    append_records(in_order, log, batch, encode, summary.tag)
 
 
-def publish_snapshots(spark: SparkSession, snapshots: str, log: str, batch: int = 0) -> None:
-    """Append one keyed JSON record per reading to the metric log, once per ``batch`` number."""
-    ticks = spread(read_files(spark, snapshots, schemas.SNAPSHOTS))
-    append_records(encode_metrics(unpivot_snapshots(ticks)), log, batch)
+def _summary(ticks: DataFrame) -> Row:
+    newest_us = F.unix_micros(F.max("event_ts")).alias("newest_us")
+    dated = with_event_time(ticks, "timestamp", fallback=F.lit(None))
+    tag = _digest(*ticks.columns).alias("tag")
+    return dated.agg(F.count("*").alias("n"), newest_us, tag).first()
 
 
-def publish_alerts(alerts: DataFrame, log: str, batch: int = 0) -> None:
-    """Append alerts about the past to the alert log, dated when their condition was seen."""
-    in_few_files = alerts.hint("rebalance")
-    append_records(encode_alerts(in_few_files, emitted_at=F.col("event_ts")), log, batch)
+def _digest(*columns: str) -> Column:
+    """An aggregate that tells sets of rows apart, in whatever order they come."""
+    total = F.sum(F.xxhash64(*columns).cast("decimal(20)"))
+    return F.concat_ws("_", F.count("*"), total)

@@ -34,8 +34,9 @@ def edit_payloads(log: DataFrame, add: Mapping[str, str], drop: Sequence[str]) -
         .when(is_object, edit_members("payload", add, drop))
         .otherwise(F.col("payload"))
     )
+    ids = [name for name in log.columns if name == "alert_id"]
     return with_body(log, ALERT_FIELDS).select(
-        *RECORD, payload.alias("payload"), is_object.alias("edited")
+        *RECORD, *ids, payload.alias("payload"), is_object.alias("edited")
     )
 
 
@@ -49,22 +50,24 @@ def drop_fields(log: DataFrame, names: Sequence[str] = ("timestamp",)) -> DataFr
     return edit_payloads(log, add={}, drop=names)
 
 
-def label_for_archive(log: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
-    """Alert records with their source added and their timestamp removed; other fields stay."""
-    return edit_payloads(log, add={"source": source}, drop=["timestamp"])
+def to_lines(edited: DataFrame) -> DataFrame:
+    """One JSON line per alert, with its id if it has one.
 
-
-def to_lines(labelled: DataFrame) -> DataFrame:
-    """One JSON line per alert. Parallel files have no order, so each line names its offset."""
-    place = F.btrim(F.to_json(F.struct(*_PLACE)), F.lit("}"))
-    return labelled.select(F.concat(place, F.lit(',"alert":'), "payload", F.lit("}")).alias("line"))
+    Parallel files have no order, so each line names its offset.
+    """
+    named = [name for name in (*_PLACE, "alert_id") if name in edited.columns]
+    place = F.btrim(F.to_json(F.struct(*named)), F.lit("}"))
+    return edited.select(F.concat(place, F.lit(',"alert":'), "payload", F.lit("}")).alias("line"))
 
 
 def from_lines(lines: DataFrame) -> DataFrame:
     """Read back what ``to_lines`` wrote. A field that isn't a string reads as null."""
-    alert = F.regexp_extract("line", r'(?s),"alert":(.*)\}', 1)
-    entries = with_body(lines.select(*_place_of_line(), alert.alias("payload")), ARCHIVED_FIELDS)
-    return entries.select(*_PLACE, *[f"body.{name}" for name in ARCHIVED_FIELDS])
+    alert = F.regexp_extract("line", r'(?s),"alert":(.*)\}', 1).alias("payload")
+    alert_id = F.regexp_extract("line", r'\A\{[^{]*"alert_id":"((?:[^"\\]++|\\.)*+)"', 1)
+    alert_id = F.nullif(alert_id, F.lit("")).alias("alert_id")
+    entries = lines.select(*_place_of_line(), alert_id, alert)
+    fields = [f"body.{name}" for name in ARCHIVED_FIELDS]
+    return with_body(entries, ARCHIVED_FIELDS).select(*_PLACE, *fields, "alert_id")
 
 
 def number_lines(lines: DataFrame) -> DataFrame:

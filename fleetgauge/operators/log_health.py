@@ -8,16 +8,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.numbers import ratio_or_zero
-from fleetgauge.functions.times import seconds_between
+from fleetgauge.functions.numbers import floor_to, ratio_or_zero
+from fleetgauge.functions.times import DAY_S, MINUTE_S, bucket_number, seconds_between
 from fleetgauge.primitives.joins import join_lookup
+from fleetgauge.sources.workspace import materialize
 
 READER_PARTITION = ("group_id", "topic", "part_id")
 
 
-def traffic(log: DataFrame, keys: Sequence[str] = ("topic",)) -> DataFrame:
-    """Partitions in use, message count, time span and average rate of each group of records."""
-    return traffic_report(traffic_state(log, keys), keys)
+def traffic(
+    log: DataFrame,
+    keys: Sequence[str] = ("topic",),
+    start: Column | None = None,
+    as_of: Column | None = None,
+) -> DataFrame:
+    """Partitions in use, message count, time span and average rate of each group of records.
+
+    The records from ``start`` and before ``as_of`` count, and the rate is taken between those
+    times. By default they are those of each group's own first and last record.
+    """
+    if start is not None:
+        log = log.where(F.col("event_ts") >= start)
+    if as_of is not None:
+        log = log.where(F.col("event_ts") < as_of)
+    return traffic_report(traffic_state(log, keys), keys, start, as_of)
 
 
 def traffic_state(log: DataFrame, keys: Sequence[str] = ("topic",)) -> DataFrame:
@@ -30,16 +44,59 @@ def merge_traffic(states: DataFrame, keys: Sequence[str] = ("topic",)) -> DataFr
     return states.groupBy(*keys, "part_id").agg(*merged_traffic())
 
 
-def traffic_report(state: DataFrame, keys: Sequence[str] = ("topic",)) -> DataFrame:
+def traffic_report(
+    state: DataFrame,
+    keys: Sequence[str] = ("topic",),
+    start: Column | None = None,
+    as_of: Column | None = None,
+) -> DataFrame:
     """The ``traffic`` of the records that the state describes."""
+    span = ("first_ts" if start is None else start, "last_ts" if as_of is None else as_of)
     return (
         state.groupBy(*keys)
         .agg(F.count("*").alias("n_partitions"), *merged_traffic())
-        .withColumn("elapsed_s", seconds_between("first_ts", "last_ts"))
+        .withColumn("elapsed_s", seconds_between(*span))
         .withColumn("msgs_per_s", ratio_or_zero("n_messages", "elapsed_s"))
     )
 
 
+def throughput_timeline(log: DataFrame) -> DataFrame:
+    """Each topic's count, cumulative rate and idle time as of the end of every minute.
+
+    The minutes are those of all days on which any topic has a record. The log is first reduced to
+    one row per topic and minute, so what is put in order grows only with the calendar.
+    """
+    per_day = DAY_S // MINUTE_S
+    busy = materialize(
+        log.withColumns(record_traffic())
+        .groupBy("topic", bucket_number("event_ts", MINUTE_S).alias("minute"))
+        .agg(*merged_traffic())
+    )
+    midnights = busy.agg(F.collect_set(floor_to(F.col("minute"), per_day))).scalar()
+    ticks = (
+        busy.select("topic")
+        .distinct()
+        .withColumn("midnights", midnights)
+        .select("topic", F.explode("midnights").alias("minute"))
+        .withColumn("minute", F.explode(F.sequence("minute", F.col("minute") + per_day - 1)))
+    )
+    so_far = Window.partitionBy("topic").orderBy("minute")
+    as_of = F.timestamp_seconds((F.col("minute") + 1) * MINUTE_S)
+    n_messages = F.sum("n_messages").over(so_far)
+    elapsed_s = seconds_between(F.min("first_ts").over(so_far), as_of)
+    return (
+        ticks.join(busy, ["topic", "minute"], "left")
+        .select(
+            "topic",
+            as_of.alias("as_of"),
+            n_messages.alias("n_messages"),
+            (n_messages / elapsed_s).alias("msgs_per_s"),
+            seconds_between(F.max("last_ts").over(so_far), as_of).alias("idle_s"),
+        )
+        .where(F.col("n_messages").isNotNull())
+    )
+
+
 def record_traffic() -> dict[str, Column]:
     """The message count and time span of a single record."""
     return {"n_messages": F.lit(1), "first_ts": F.col("event_ts"), "last_ts": F.col("event_ts")}

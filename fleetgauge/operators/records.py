@@ -51,9 +51,15 @@ def with_event_time(rows: DataFrame, column: str, fallback: Column) -> DataFrame
     return rows.withColumn("event_ts", F.coalesce(own, fallback))
 
 
-def encode_metrics(readings: DataFrame, partitions: int = METRIC_PARTITIONS) -> DataFrame:
-    """Readings as log records, keyed by component and stamped with the time of sampling."""
-    stamped = with_event_time(readings, "timestamp", fallback=F.current_timestamp())
+def encode_metrics(
+    readings: DataFrame, fallback: Column, partitions: int = METRIC_PARTITIONS
+) -> DataFrame:
+    """Readings as log records, keyed by component and stamped with the time of sampling.
+
+    ``fallback`` stands in for an implausible time. It must not lie ahead of the other readings,
+    or it would close their windows.
+    """
+    stamped = with_event_time(readings, "timestamp", fallback)
     keyed = stamped.withColumn("key", F.col("component_id"))
     return keyed.select(*_record_columns(METRIC_TOPIC, METRIC_FIELDS, partitions))
 
@@ -61,12 +67,28 @@ def encode_metrics(readings: DataFrame, partitions: int = METRIC_PARTITIONS) ->
 def encode_alerts(
     alerts: DataFrame, emitted_at: Column, partitions: int = ALERT_PARTITIONS
 ) -> DataFrame:
-    """Alerts as log records. ``rule`` and ``observed`` ride beside the payload in a file log."""
+    """Alerts as log records, with ``alert_id``, ``rule`` and ``observed`` beside the payload.
+
+    The id depends only on what caused the alert. That includes ``part_id`` and ``seq``, which name
+    the sample behind an instant alert and so tell repeated readings apart.
+    """
+    sample = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("part_id", "seq")]
+    key_digest = F.left(F.sha2(F.coalesce("key", F.lit("")), 256), F.lit(16))
+    alert_id = F.concat_ws("/", "host_id", F.unix_micros("event_ts"), *sample, key_digest, "rule")
     return alerts.withColumn("timestamp", F.unix_millis(emitted_at)).select(
-        *_record_columns(ALERT_TOPIC, ALERT_FIELDS, partitions), "rule", "observed"
+        *_record_columns(ALERT_TOPIC, ALERT_FIELDS, partitions),
+        *(alert_id.alias("alert_id"), "rule", "observed"),
     )
 
 
+def alert_cause() -> dict[str, Column]:
+    """The ``rule``, ``event_ts``, ``part_id`` and ``seq`` that an ``alert_id`` names."""
+    parts = F.split("alert_id", "/", 6)
+    micros, part_id, seq = (F.get(parts, index).try_cast("bigint") for index in (1, 2, 3))
+    event_ts = F.timestamp_micros(micros)
+    return {"rule": F.get(parts, 5), "event_ts": event_ts, "part_id": part_id, "seq": seq}
+
+
 def check_metrics(log: DataFrame) -> DataFrame:
     """Every record, typed. An invalid one has a ``reason`` and keeps its raw ``payload``."""
     checked = with_body(log, METRIC_FIELDS).withColumn("reason", _rejection(METRIC_FIELDS))

@@ -15,11 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.numbers import exceeds
 from fleetgauge.functions.times import HOUR_WINDOW, SHORT_WINDOW, Tumbling, bucket_start, shifted
 from fleetgauge.operators.rules import (
     STANDARD_RULES,
     RuleSet,
     judge_windows,
+    observe,
     sample_alerts,
     with_rule_windows,
 )
@@ -27,6 +29,7 @@ from fleetgauge.operators.windows import (
     finite_samples,
     keyed_samples,
     merged_statistics,
+    sample_statistics,
     statistics,
 )
 from fleetgauge.primitives.joins import join_lookup
@@ -120,8 +123,7 @@ def replayed_windows(
         *SERIES,
         "window_s",
         bucket_start("event_ts", F.col("window_s")).alias("window_start"),
-        F.lit(1).alias("n"),
-        *[F.col("value").alias(name) for name in ("sum_value", "min_value", "max_value")],
+        *sample_statistics(),
         "seq",
     )
     if still_open is not None:
@@ -137,6 +139,43 @@ def replayed_windows(
     )
 
 
+def late_alert_repairs(samples: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
+    """The window alerts to ``raise``, ``retract`` or ``revise`` once the late samples count too.
+
+    One aggregation gives each window's statistics with and without its late samples.
+    """
+    closings = materialize(closing_offsets(samples, rules.windows).drop("grace_s"))
+    windowed = with_rule_windows(samples, rules.window_rules).withColumn(
+        "window_start", bucket_start("event_ts", F.col("window_s"))
+    )
+    views = F.array(
+        F.struct(F.lit(True).alias("is_live"), *statistics(F.when(~_is_late(), F.col("value")))),
+        F.struct(F.lit(False).alias("is_live"), *statistics()),
+    )
+    affected = (
+        join_lookup(windowed, closings, _PARTITION_WINDOW)
+        .groupBy(*_PARTITION_WINDOW, *SERIES)
+        .agg(F.count_if(_is_late()).alias("n_late"), views.alias("views"))
+        .where(F.col("n_late") > 0)
+        .select("*", F.inline("views"))
+        .withColumn("window_end", shifted("window_start", F.col("window_s")))
+    )
+    is_live, observed = F.col("is_live"), F.col("observed")
+    fired, fires = (exceeds(name, F.col("threshold")) for name in ("live_observed", "observed"))
+    action = F.when(~fires, "retract").when(fired, "revise").otherwise("raise").alias("action")
+    identity = ("part_id", *SERIES, "rule", "window_end")
+    return (
+        observe(affected, rules.window_rules)
+        .groupBy(*identity, "n_late", "threshold")
+        .agg(
+            F.max(F.when(is_live, observed)).alias("live_observed"),
+            F.max(F.when(~is_live, observed)).alias("observed"),
+        )
+        .where(fired | fires)
+        .select(*identity, action, "n_late", "live_observed", "observed")
+    )
+
+
 def grace_sweep(
     log: DataFrame,
     sizes_s: Sequence[int] = (SHORT_WINDOW.size_s, HOUR_WINDOW.size_s),

@@ -1,7 +1,8 @@
 """Window rules that users keep in a table, so that rules change without code changes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetgauge.functions.numbers import exceeds, is_finite
 from fleetgauge.operators.rules import STATISTICS
@@ -41,45 +42,70 @@ def unusable_rules(rules: DataFrame) -> DataFrame:
 
 
 def match_keys(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each distinct ``key`` of the rows with every active rule that applies to it, materialized.
+    """Each distinct ``key`` of the rows with every active rule that applies to it, materialized."""
+    rules = active_rules(rules)
+    lengths = rules.agg(F.collect_set(F.length("key_pattern"))).scalar()
+    return materialize(with_rules(rows.select("key").distinct(), rules, lengths))
+
+
+def with_rules(rows: DataFrame, rules: DataFrame, pattern_lengths: Column) -> DataFrame:
+    """Join the rows to the rules that apply to their ``key`` and agree in all shared columns.
 
     A key is cut to each pattern length in use. That turns prefix matching into an equi-join,
     instead of a comparison of every key with every rule.
     """
-    rules = active_rules(rules)
     key = F.col("key")
-    lengths = rules.agg(F.collect_set(F.length("key_pattern"))).scalar()
     prefixes = F.array_distinct(F.transform("lengths", lambda length: F.left(key, length)))
-    return materialize(
-        rows.select("key")
-        .distinct()
-        .withColumn("lengths", lengths)
-        .select("key", F.explode(prefixes).alias("key_pattern"))
-        .join(rules, "key_pattern")
+    return (
+        rows.withColumn("lengths", pattern_lengths)
+        .select(*rows.columns, F.explode(prefixes).alias("key_pattern"))
+        .join(rules, ["key_pattern", *(name for name in rules.columns if name in rows.columns)])
         .where(F.col("is_prefix") | (key == F.col("key_pattern")))
         .where(~key.eqNullSafe(F.col("key_except")))
-        .select("key", "window_s", "rule_id", "rule_name", "severity", "statistic", "threshold")
+        .drop("key_pattern", "is_prefix", "key_except", "enabled")
     )
 
 
-def judge_matches(stats: DataFrame, matches: DataFrame) -> DataFrame:
-    """One row per window and matching rule whose threshold it exceeds."""
+def judge(matched: DataFrame, *carried: str) -> DataFrame:
+    """Of pairs of a window and a rule, those whose threshold is exceeded."""
     observed = F.coalesce(
         *[F.when(F.col("statistic") == name, F.expr(term)) for name, term in STATISTICS.items()]
     )
     return (
-        join_lookup(stats, matches, ["key", "window_s"])
-        .withColumn("observed", observed)
+        matched.withColumn("observed", observed)
         .where(exceeds("observed", F.col("threshold")))
-        .select(
-            "rule_id", "host_id", "key", "window_start", "rule_name", "severity", "n", "observed"
-        )
+        .select(*StructType.fromDDL(CONFIGURED_ALERTS).names, *carried)
     )
 
 
 def configured_alerts(samples: DataFrame, rules: DataFrame) -> DataFrame:
     """Evaluate the rule table. Rules that share a key and a window length share the statistics."""
+    return judge(_matched_windows(samples, rules))
+
+
+def rule_versions(rules: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every version of every rule, in force from ``edited_at`` until ``replaced_at``.
+
+    The original has no ``edit_id`` or start, and the last version has no end. Of two edits at one
+    time, that with the higher id comes later.
+    """
+    history = Window.partitionBy("rule_id").orderBy("edited_at", "edit_id")
+    versions = edits.unionByName(rules, allowMissingColumns=True)
+    return versions.withColumn("replaced_at", F.lead("edited_at").over(history))
+
+
+def versioned_alerts(samples: DataFrame, versions: DataFrame) -> DataFrame:
+    """Judge each window by the ``rule_versions`` that were in force when it began."""
+    start = F.col("window_start")
+    in_force = (start >= F.coalesce("edited_at", start)) & F.coalesce(
+        start < F.col("replaced_at"), F.lit(True)
+    )
+    return judge(_matched_windows(samples, versions).where(in_force), "edit_id")
+
+
+def _matched_windows(samples: DataFrame, rules: DataFrame) -> DataFrame:
     samples = keyed_samples(samples).select("host_id", "key", "event_ts", "value")
     matches = match_keys(samples, rules)
     lengths = matches.select("key", "window_s").distinct()
-    return judge_matches(sized_window_stats(join_lookup(samples, lengths, ["key"])), matches)
+    stats = sized_window_stats(join_lookup(samples, lengths, ["key"]))
+    return join_lookup(stats, matches, ["key", "window_s"])

@@ -17,6 +17,7 @@ CRITICAL = "CRITICAL"
 WARNING = "WARNING"
 
 ALERT_COLUMNS = ("rule", "key", "component_id", "severity", "event_ts", "observed", "message")
+SAMPLE_SCOPE = ("host_id", "part_id", "seq")
 
 # What a window rule can compare with its threshold, in terms of the window's statistics.
 STATISTICS = {
@@ -153,6 +154,12 @@ def all_alerts(samples: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame
     return instant.unionByName(window_alerts(samples, rules.window_rules))
 
 
+def traced_alerts(samples: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
+    """``all_alerts``, each with the ``part_id`` and ``seq`` of its sample; null for a window."""
+    instant = sample_alerts(finite_samples(samples), rules.sample_rule, SAMPLE_SCOPE)
+    return instant.unionByName(window_alerts(samples, rules.window_rules), allowMissingColumns=True)
+
+
 def sample_alerts(
     samples: DataFrame, rule: SampleRule = INSTANT, scope: Sequence[str] = ("host_id",)
 ) -> DataFrame:
@@ -192,7 +199,7 @@ def judge_windows(
     shown = F.round(F.col("observed") + TOLERANCE, 6)
     message = F.printf("wording", "key", shown, "window_s", "min_value", "max_value")
     return (
-        _observe(stats, rules)
+        observe(stats, rules)
         .where(exceeds("observed", F.col("threshold")))
         .withColumns(
             {
@@ -218,7 +225,7 @@ def threshold_sweep(
     numbers = (
         samples.where(F.col("component_id").isin(*single.components) & is_finite("value"))
         .select(F.lit(single.name).alias("rule"), "host_id", F.col("value").alias("observed"))
-        .unionByName(_observe(stats, rules.window_rules).select("rule", "host_id", "observed"))
+        .unionByName(observe(stats, rules.window_rules).select("rule", "host_id", "observed"))
     )
     clamped = F.greatest(F.least(F.col("observed") - TOLERANCE, F.lit(highest + 1)), F.lit(lowest))
     host_peak = F.max("threshold").over(Window.partitionBy("rule", "host_id"))
@@ -252,7 +259,7 @@ def _is_watched(rules: Sequence[WindowRule]) -> Column:
     return reduce(or_, [rule.matches(F.col("key")) for rule in rules])
 
 
-def _observe(stats: DataFrame, rules: Sequence[WindowRule]) -> DataFrame:
+def observe(stats: DataFrame, rules: Sequence[WindowRule]) -> DataFrame:
     """Each window once per rule that looks at it, with the number that the rule compares."""
     checks = [
         F.when(

@@ -19,11 +19,12 @@ from fleetgauge.operators.records import (
     IGNORED,
     finite_metrics,
     parse_metrics,
-    parse_metrics_lenient,
+    route_components,
     with_lenient_reading,
 )
 from fleetgauge.primitives.ranking import last_rows
 from fleetgauge.schemas import ARRIVAL_ORDER, HOST_COMPONENT, TIME_ORDER
+from fleetgauge.sources.workspace import materialize
 
 # How many readings a chart and how many alerts a feed shows, and what an idle gauge reads.
 CHART_POINTS = 60
@@ -74,7 +75,8 @@ def feed_state(lines: DataFrame, n: int = FEED_LINES) -> DataFrame:
 
 def dashboard_state(log: DataFrame) -> DataFrame:
     """Per host: its message count and time span, its gauges and its CPU chart."""
-    shown = parse_metrics_lenient(log).where(F.col("route") != IGNORED)
+    decoded = materialize(with_lenient_reading(log).drop("key", "decodable"))
+    shown = route_components(decoded.drop("event_ts")).where(F.col("route") != IGNORED)
     reading, component = ordered_by(ARRIVAL_ORDER, "value"), F.col("component_id")
     panels = last_rows(shown, HOST_COMPONENT, ARRIVAL_ORDER, CHART_POINTS).select(
         "host_id",
@@ -82,7 +84,7 @@ def dashboard_state(log: DataFrame) -> DataFrame:
         F.when(component == DISK, reading).alias("disk"),
         F.when(component == CPU_TOTAL, F.array(reading)).alias("chart"),
     )
-    counted = log.withColumns(record_traffic()).groupBy("host_id").agg(*merged_traffic())
+    counted = decoded.withColumns(record_traffic()).groupBy("host_id").agg(*merged_traffic())
     return merge_dashboards(counted.unionByName(panels, allowMissingColumns=True))
 
 
@@ -97,9 +99,10 @@ def merge_dashboards(states: DataFrame) -> DataFrame:
     )
 
 
-def dashboard(state: DataFrame) -> DataFrame:
-    """The dashboard as shown. Throughput is measured over the time span of the whole log."""
-    elapsed_s = state.agg(seconds_between(F.min("first_ts"), F.max("last_ts"))).scalar()
+def dashboard(state: DataFrame, as_of: Column | None = None) -> DataFrame:
+    """The dashboard as shown. Throughput runs from the first record to the last, or ``as_of``."""
+    end = F.max("last_ts") if as_of is None else as_of
+    elapsed_s = state.agg(seconds_between(F.min("first_ts"), end)).scalar()
     return state.withColumn("elapsed_s", elapsed_s).select(
         "host_id",
         "n_messages",

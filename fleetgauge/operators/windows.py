@@ -39,6 +39,12 @@ def statistics(value: ColumnOrName = "value") -> list[Column]:
     ]
 
 
+def sample_statistics() -> list[Column]:
+    """A single sample as a row that ``merged_statistics`` can combine with others."""
+    values = [F.col("value").alias(name) for name in ("sum_value", "min_value", "max_value")]
+    return [F.col("value").isNotNull().cast("int").alias("n"), *values]
+
+
 def merged_statistics() -> list[Column]:
     """Aggregates that combine rows of ``statistics`` into those of all their samples."""
     return [

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.jobs import backfill, publishing
+from fleetgauge.jobs import backfill, loading, publishing
 from fleetgauge.jobs.monitor import run_monitor
 from fleetgauge.operators import records, replay, rule_table, rules
 from fleetgauge.operators.windows import finite_samples
 from fleetgauge.plans.locations import stream_locations
 from fleetgauge.sources.logs import read_log
-from fleetgauge.sources.tables import read_table, table_path
+from fleetgauge.sources.tables import read_table, read_tables, table_path
 from fleetgauge.sources.workspace import scratch_folder
 from fleetgauge.streaming import watchers
 from fleetgauge.streaming.engine import run_alert_engine
@@ -82,7 +82,7 @@ def publish_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     condition was seen.
     """
     log = scratch_folder(spark, "alert-log")
-    publishing.publish_alerts(rules.all_alerts(_samples(spark, data_dir)), log)
+    publishing.publish_alerts(rules.traced_alerts(_samples(spark, data_dir)), log)
     return records.check_alerts(read_log(spark, log)).select(
         "host_id", "key", "event_ts", "emitted_at", "component_id", "severity", "message"
     )
@@ -97,6 +97,15 @@ def replay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.replay_alerts(_samples(spark, data_dir)).drop("key", "message")
 
 
+def repair_late_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The window alerts to raise, retract or revise for the readings that came too late.
+
+    The live engine judged these windows without some of their samples. ``live_observed`` is the
+    number that it saw, and ``observed`` the one that all samples give.
+    """
+    return replay.late_alert_repairs(_samples(spark, data_dir))
+
+
 def configured_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the users' rule table over stored history, and report the rules that are broken.
 
@@ -108,6 +117,17 @@ def configured_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_table.configured_alerts(_samples(spark, data_dir), table)
 
 
+def rule_history_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the metric log by the users' rules as they stood when each window began.
+
+    This explains past alerts after a rule has been edited. ``edit_id`` names the edit whose version
+    fired, and is null for a rule's original.
+    """
+    log, original, edits = read_tables(spark, data_dir, "metric_log", "alert_rules", "rule_edits")
+    metrics = loading.load_metrics(log, scratch_folder(spark, "metrics")).accepted
+    return rule_table.versioned_alerts(metrics, rule_table.rule_versions(original, edits))
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts each rule would raise at every threshold from 50 to 100.
 

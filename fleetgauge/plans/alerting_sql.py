@@ -59,19 +59,21 @@ def _replayed_alerts(log: str) -> str:
     return _alerts(observations)
 
 
-def _table_rule_alerts(samples: str, counts: str = "true") -> str:
+def _table_rule_alerts(
+    samples: str, counts: str = "true", rules: str = "alert_rules", version: str = "rule_id"
+) -> str:
     return f"""
-    SELECT rule_id, host_id, key, {bucket("event_ts", "window_s")} AS window_start,
+    SELECT {version}, host_id, key, {bucket("event_ts", "window_s")} AS window_start,
         rule_name, severity, count(*) AS n,
         CASE statistic WHEN 'mean' THEN avg(value) WHEN 'min' THEN min(value)
             WHEN 'max' THEN max(value) WHEN 'range' THEN max(value) - min(value) END AS observed
     FROM {samples}
-    JOIN (SELECT * FROM alert_rules WHERE enabled AND window_s > 0 AND isfinite(threshold))
+    JOIN (SELECT * FROM {rules} WHERE enabled AND window_s > 0 AND isfinite(threshold))
         ON CASE is_prefix WHEN true THEN starts_with(key, key_pattern)
             WHEN false THEN key = key_pattern END
         AND key IS DISTINCT FROM key_except
     WHERE isfinite(value) AND {counts}
-    GROUP BY rule_id, host_id, key, window_start, rule_name, severity, statistic, threshold
+    GROUP BY {version}, host_id, key, window_start, rule_name, severity, statistic, threshold
     HAVING observed > threshold + 1e-9
     """
 
@@ -106,6 +108,27 @@ FROM ({ALL_ALERTS})
 
 REPLAY_ALERTS = f"SELECT * EXCLUDE (key, message) FROM {_replayed_alerts('metric_samples')}"
 
+_CLOCKED = f"(SELECT * FROM {clocked('metric_samples')} WHERE isfinite(value))"
+
+REPAIR_LATE_ALERTS = f"""
+WITH late AS (
+    SELECT part_id, host_id, key, count(*) AS n_late, window_end AS event_ts
+    FROM (
+        SELECT *, if(key = 'RAM', 3600, 40) AS size_s,
+            {bucket("event_ts", "size_s")} + to_seconds(size_s) AS window_end
+        FROM {_CLOCKED})
+    WHERE clock_ts >= window_end + to_seconds(if(key = 'RAM', 1, 15)) GROUP BY ALL)
+SELECT part_id, host_id, key, rule, event_ts AS window_end, n_late,
+    live.observed AS live_observed, whole.observed AS observed,
+    CASE WHEN whole.observed <= threshold + 1e-9 THEN 'retract'
+        WHEN live.observed > threshold + 1e-9 THEN 'revise' ELSE 'raise' END AS action
+FROM {_observations(_CLOCKED, "part_id, host_id")} AS whole
+JOIN late USING (part_id, host_id, key, event_ts)
+LEFT JOIN {_observations(_CLOCKED, "part_id, host_id", "clock_ts < closes_at")} AS live
+    USING (part_id, host_id, key, event_ts, rule, threshold)
+WHERE rule <> 'instant' AND greatest(whole.observed, live.observed) > threshold + 1e-9
+"""
+
 STREAM_ALERTS = f"SELECT * EXCLUDE (key) FROM {_alerts(_STREAMED)}"
 
 STREAM_EXACT_ALERTS = f"SELECT * EXCLUDE (part_id, key) FROM {_replayed_alerts(VALID_METRICS)}"
@@ -117,6 +140,17 @@ FROM {_alerts(_observations(_PUBLISHED))} GROUP BY ALL
 
 CONFIGURED_ALERTS = _table_rule_alerts(SAMPLES)
 
+RULE_HISTORY_ALERTS = _table_rule_alerts(
+    VALID_METRICS,
+    counts=f"""{bucket("event_ts", "window_s")} >= coalesce(edited_at, '-infinity')
+        AND {bucket("event_ts", "window_s")} < coalesce(replaced_at, 'infinity')""",
+    rules="""(
+        SELECT *, lead(edited_at) OVER (
+            PARTITION BY rule_id ORDER BY edited_at NULLS FIRST, edit_id) AS replaced_at
+        FROM (FROM alert_rules UNION ALL BY NAME FROM rule_edits))""",
+    version="rule_id, edit_id",
+)
+
 STREAM_RULE_RELOAD = _table_rule_alerts(
     VALID_METRICS,
     counts=f"""{bucket("event_ts", "window_s")} + to_seconds(window_s::BIGINT + 15) <= (

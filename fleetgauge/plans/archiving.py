@@ -17,7 +17,8 @@ def archive_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     The archive outlives the log. Each alert becomes one line of text, labelled with its source and
     without its timestamp, whatever its severity and its other fields.
     """
-    return run_archiver(spark, *stream_locations(spark, data_dir, "alert_log")).result()
+    archiver = run_archiver(spark, *stream_locations(spark, data_dir, "alert_log"))
+    return archiver.result().drop("alert_id")
 
 
 def add_static_field(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,21 +23,24 @@ AREAS = (
 
 
 class Plan(NamedTuple):
-    """A plan, and the SQL for its result where SQL can state that."""
+    """A plan and its area."""
 
     area: str
     run: Callable[[SparkSession, str], DataFrame]
-    sql: str | None
+
+    @property
+    def sql(self) -> str | None:
+        """The SQL for its result where SQL can state that: its name in upper case, beside it."""
+        return vars(import_module(f"{self.run.__module__}_sql")).get(self.run.__name__.upper())
 
 
 def all_plans() -> dict[str, Plan]:
-    """Every public function of an area's module; its SQL has the same name in upper case."""
+    """Every public function of an area's module."""
     plans = {}
     for area in AREAS:
         module = import_module(f"{__package__}.{area}")
-        statements = vars(import_module(f"{module.__name__}_sql"))
         for name, function in vars(module).items():
             is_own = inspect.isfunction(function) and function.__module__ == module.__name__
             if is_own and not name.startswith("_"):
-                plans[name] = Plan(area, function, statements.get(name.upper()))
+                plans[name] = Plan(area, function)
     return plans

@@ -5,10 +5,12 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.payloads import Fields
 from fleetgauge.jobs import readers
 from fleetgauge.jobs.retention import apply_retention
+from fleetgauge.operators import audits
 from fleetgauge.operators import log_health as health
-from fleetgauge.operators.records import RECORD
+from fleetgauge.operators.records import ALERT_FIELDS, METRIC_FIELDS, RECORD
 from fleetgauge.plans.locations import stream_locations
 from fleetgauge.sources.tables import read_table, table_path
 from fleetgauge.sources.workspace import scratch_folder
@@ -73,7 +75,8 @@ def stream_dedupe_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     A retry would otherwise weigh twice on its window and could alert twice. Records are copies if
     host, key, time and payload text agree.
     """
-    return intake.run_dedupe(spark, *stream_locations(spark, data_dir, "metric_log")).result()
+    clean = intake.run_dedupe(spark, *stream_locations(spark, data_dir, "metric_log"))
+    return clean.result().select("host_id", "key", "event_ts", "payload")
 
 
 def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,6 +135,29 @@ def throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return senders.select("host_id", "n_messages", "elapsed_s", "msgs_per_s")
 
 
+def throughput_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic's message count, throughput and idle time as of the end of every minute.
+
+    The rate is the count over the time since the topic's first record, so it falls while a topic
+    is silent. A dead producer shows here, where ``log_health`` would still report a healthy rate.
+    """
+    return health.throughput_timeline(_both_logs(spark, data_dir))
+
+
+def payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields and JSON types the payloads of both logs carry on each day.
+
+    Payloads have no enforced schema, so this is how a changed agent is noticed. A declared field
+    is ``expected`` or, if absent or of another type, ``broken``; any other field is ``extra``.
+    """
+
+    def drift(name: str, declared: Fields) -> DataFrame:
+        found = audits.payload_drift(read_table(spark, data_dir, name), declared)
+        return found.select(F.lit(name).alias("log_name"), "*")
+
+    return drift("metric_log", METRIC_FIELDS).unionByName(drift("alert_log", ALERT_FIELDS))
+
+
 def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly records and bytes spread over the partitions, and which key leads in each.
 

@@ -1,6 +1,6 @@
 """The results of the ``logs`` plans, stated in DuckDB SQL."""
 
-from fleetgauge.plans.shared_sql import bucket, clocked
+from fleetgauge.plans.shared_sql import bucket, clocked, day, documents
 
 _BOTH_LOGS = "(SELECT * FROM metric_log UNION ALL BY NAME SELECT * FROM alert_log)"
 
@@ -11,6 +11,26 @@ _POSITIONS = """(
 
 _ELAPSED_S = "(epoch_us(max(event_ts)) - epoch_us(min(event_ts))) / 1e6"
 
+
+def _drift(log: str, declared: dict[str, str]) -> str:
+    return f"""(
+    WITH declared(field, wanted) AS (VALUES {", ".join(map(str, declared.items()))}),
+    objects AS (SELECT * FROM {documents(log)} WHERE doc IS NOT NULL),
+    members AS (
+        SELECT part_id, seq, host_id, event_ts, member.key AS field,
+            CASE arg_max(member.type, member.id) WHEN 'VARCHAR' THEN 'string'
+                WHEN 'DOUBLE' THEN 'number' WHEN 'BIGINT' THEN 'number' WHEN 'UBIGINT' THEN 'number'
+                ELSE lower(arg_max(member.type, member.id)) END AS json_type
+        FROM objects, json_each(doc) AS member GROUP BY 1, 2, 3, 4, 5
+        UNION ALL SELECT part_id, seq, host_id, event_ts, field, 'absent'
+        FROM objects, declared WHERE NOT list_contains(json_keys(doc), field))
+    SELECT '{log}' AS log_name, {day("event_ts")} AS record_day, field, json_type,
+        CASE WHEN wanted IS NULL THEN 'extra' WHEN wanted = json_type THEN 'expected'
+            ELSE 'broken' END AS status,
+        count(*) AS n_records, count(DISTINCT host_id) AS n_hosts
+    FROM members LEFT JOIN declared USING (field) GROUP BY ALL)"""
+
+
 SCAN_METRICS = "SELECT * FROM metric_log"
 
 TAIL_METRICS = f"""
@@ -60,6 +80,29 @@ SELECT host_id, count(*) AS n_messages, {_ELAPSED_S} AS elapsed_s,
 FROM metric_log GROUP BY host_id
 """
 
+THROUGHPUT_TIMELINE = f"""
+WITH ticks AS (
+    SELECT midnight + to_minutes(unnest(range(1, 1441))) AS as_of
+    FROM (SELECT DISTINCT {bucket("event_ts", 86400)} AS midnight FROM {_BOTH_LOGS})
+), counted AS (
+    SELECT DISTINCT topic, event_ts, min(event_ts) OVER so_far AS first_ts,
+        count(*) OVER so_far AS n_messages
+    FROM {_BOTH_LOGS} WINDOW so_far AS (PARTITION BY topic ORDER BY event_ts)
+)
+SELECT grid.topic, as_of, n_messages,
+    n_messages / ((epoch_us(as_of) - epoch_us(first_ts)) / 1e6) AS msgs_per_s,
+    (epoch_us(as_of) - epoch_us(event_ts)) / 1e6 AS idle_s
+FROM (SELECT * FROM ticks, (SELECT DISTINCT topic FROM counted)) AS grid
+ASOF JOIN counted ON grid.topic = counted.topic AND as_of > event_ts
+"""
+
+_SHARED_FIELDS = {"timestamp": "number", "component_id": "string"}
+
+PAYLOAD_DRIFT = f"""
+{_drift("metric_log", _SHARED_FIELDS | {"value": "number", "unit": "string"})}
+UNION ALL {_drift("alert_log", _SHARED_FIELDS | {"severity": "string", "message": "string"})}
+"""
+
 PARTITION_BALANCE = f"""
 WITH records AS (
     SELECT *, count(key) OVER (PARTITION BY topic, part_id, key) AS key_records,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.operators import fleet, quality
+from fleetgauge.operators import audits, fleet, quality
 from fleetgauge.sources.tables import read_table, read_tables
 
 
@@ -89,5 +89,14 @@ def clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.clock_skew(read_table(spark, data_dir, "metric_samples"))
 
 
+def lost_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that are missing from ticks that arrived only in part.
+
+    Agents promise to lose nothing, and this lists where they did. A tick should hold total CPU,
+    RAM, disk and every core that its host usually reports that day, whatever their values.
+    """
+    return audits.lost_readings(read_table(spark, data_dir, "metric_samples"))
+
+
 def _samples_and_inventory(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "metric_samples", "host_inventory")

@@ -132,3 +132,19 @@ FROM (
     FROM metric_samples)
 GROUP BY host_id
 """
+
+LOST_READINGS = f"""
+WITH arrived AS (
+    SELECT DISTINCT host_id, event_ts, {day("event_ts")} AS tick_day, component_id
+    FROM metric_samples WHERE regexp_full_match(component_id, 'CPU_TOTAL|RAM|DISK|CPU_[0-9]+')
+), ticks AS (SELECT DISTINCT host_id, tick_day, event_ts FROM arrived),
+days AS (SELECT host_id, tick_day, count(*) AS n_ticks FROM ticks GROUP BY ALL),
+expected AS (
+    SELECT *, count(*) OVER (PARTITION BY host_id, tick_day) AS n_expected FROM (
+        SELECT host_id, tick_day, component_id FROM arrived JOIN days USING (host_id, tick_day)
+        GROUP BY ALL HAVING 2 * count(*) > max(n_ticks)
+        UNION SELECT host_id, tick_day, unnest(['CPU_TOTAL', 'RAM', 'DISK']) FROM days))
+SELECT host_id, event_ts, component_id, n_expected
+FROM ticks JOIN expected USING (host_id, tick_day)
+ANTI JOIN arrived USING (host_id, event_ts, component_id)
+"""

@@ -48,6 +48,11 @@ class Folder:
         in_order = self._files.globStatus(self._resolve(f"{prefix}*"))
         return in_order[len(in_order) - 1].getPath().getName() if in_order else None
 
+    def holders_of(self, prefix: str, entry: str) -> list[str]:
+        """The sorted names of the subfolders that start with ``prefix`` and hold the entry."""
+        found = self._files.globStatus(self._resolve(f"{prefix}*/{entry}")) or []
+        return [status.getPath().getParent().getName() for status in found]
+
     def fresh_name(self, prefix: str) -> str:
         """A name that nobody has used, for an entry that the caller is about to write."""
         name = f"{prefix}{uuid.uuid4().hex}"

@@ -7,13 +7,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fleetgauge.schemas import UNNAMED_HOST
+from fleetgauge.schemas import LOG, UNNAMED_HOST
 
 SCHEME = "kafka://"
 HOST_HEADER = "host_id"
 # Spark can't set a message's own time stamp, so a record's time travels here, in epoch µs.
 TIME_HEADER = "event_us"
+# An alert that is sent again after a crash has the same id here, and a real repeat has another.
+ALERT_ID_HEADER = "alert_id"
 
 RECORDS_PER_TASK = 1_000_000
 
@@ -56,35 +59,39 @@ class Topic:
         return {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "topic": self.name}
 
 
-def from_messages(messages: DataFrame) -> DataFrame:
-    """Turn rows of Spark's Kafka source into log records."""
-    return messages.select(
-        F.coalesce(_read_header(HOST_HEADER), F.lit(UNNAMED_HOST)).alias("host_id"),
-        "topic",
-        F.col("partition").cast("bigint").alias("part_id"),
-        F.col("offset").alias("seq"),
-        F.col("key").cast("string").alias("key"),
-        F.coalesce(F.timestamp_micros(_read_header(TIME_HEADER)), "timestamp").alias("event_ts"),
-        F.col("value").cast("string").alias("payload"),
-    )
+def from_messages(messages: DataFrame, schema: str = LOG) -> DataFrame:
+    """Turn rows of Spark's Kafka source into records with those columns of a log that they have."""
+    host_id, micros = (_read_header(name).try_cast("bigint") for name in (HOST_HEADER, TIME_HEADER))
+    columns = {
+        "host_id": F.coalesce(host_id, F.lit(UNNAMED_HOST)),
+        "topic": F.col("topic"),
+        "part_id": F.col("partition").cast("bigint"),
+        "seq": F.col("offset"),
+        "key": F.col("key").cast("string"),
+        "event_ts": F.coalesce(F.timestamp_micros(micros), "timestamp"),
+        "payload": F.col("value").cast("string"),
+        "alert_id": _read_header(ALERT_ID_HEADER),
+    }
+    wanted = StructType.fromDDL(schema).names
+    return messages.select(*(columns[name].alias(name) for name in wanted if name in columns))
 
 
 def to_messages(records: DataFrame) -> DataFrame:
     """Turn log records into rows for Spark's Kafka sink, which assigns partitions and offsets."""
-    headers = F.array(
-        _header(HOST_HEADER, F.col("host_id")), _header(TIME_HEADER, F.unix_micros("event_ts"))
-    )
+    headers = {HOST_HEADER: F.col("host_id"), TIME_HEADER: F.unix_micros("event_ts")}
+    if "alert_id" in records.columns:
+        headers[ALERT_ID_HEADER] = F.col("alert_id")
     return records.select(
         F.col("key").cast("binary").alias("key"),
         F.col("payload").cast("binary").alias("value"),
-        headers.alias("headers"),
+        F.array(*(_header(*header) for header in headers.items())).alias("headers"),
     )
 
 
-def _header(name: str, number: Column) -> Column:
-    return F.struct(F.lit(name).alias("key"), number.cast("string").cast("binary").alias("value"))
+def _header(name: str, value: Column) -> Column:
+    return F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
 
 
 def _read_header(name: str) -> Column:
     header = F.get(F.filter("headers", lambda header: header["key"] == name), 0)
-    return header["value"].cast("string").try_cast("bigint")
+    return header["value"].cast("string")

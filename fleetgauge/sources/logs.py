@@ -2,7 +2,8 @@
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,28 +12,39 @@ from fleetgauge import schemas
 from fleetgauge.sources import kafka
 from fleetgauge.sources.folders import Folder
 from fleetgauge.sources.segments import Segments, follow_files, read_files
+from fleetgauge.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 # The highest offset seen in each partition. The partition is text so that this survives JSON.
 Offsets = Mapping[str, int]
 
+# A streaming job marks its output folder with a file of this name.
+WRITER_ID = "_writer_id"
+
 _START_FILE = "start.json"
+# A running id counts the rows of its task in its lowest 33 bits.
+_ROW_IN_TASK = 2**33 - 1
 
 
 def read_log(spark: SparkSession, location: str, schema: str = schemas.LOG) -> DataFrame:
-    """All records that the log holds now. Only a folder can have further columns."""
+    """All records that the log holds now. A topic has no columns beyond ``IDENTIFIED_LOG``."""
     if topic := kafka.Topic.at(location):
         options = topic.read_options(spark.sparkContext.defaultParallelism)
-        return kafka.from_messages(spark.read.load(format="kafka", **options))
+        return kafka.from_messages(spark.read.load(format="kafka", **options), schema)
     return read_files(spark, location, schema)
 
 
-def follow_log(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
+def follow_log(
+    spark: SparkSession,
+    location: str,
+    files_per_batch: int | None = None,
+    schema: str = schemas.LOG,
+) -> DataFrame:
     """The log as a stream, from its earliest record."""
     if topic := kafka.Topic.at(location):
-        return _follow_topic(spark, topic, from_end=False)
-    return follow_files(spark, location, schemas.LOG, files_per_batch)
+        return _follow_topic(spark, topic, schema, from_end=False)
+    return follow_files(spark, location, schema, files_per_batch)
 
 
 def tail_log(
@@ -40,7 +52,7 @@ def tail_log(
 ) -> DataFrame:
     """The log as a stream, from where it ended when ``state`` was first used."""
     if topic := kafka.Topic.at(location):
-        return _follow_topic(spark, topic, from_end=True)
+        return _follow_topic(spark, topic, schemas.LOG, from_end=True)
     saved = Folder(spark, state)
     if not saved.exists(_START_FILE):
         saved.write_text(_START_FILE, json.dumps(last_offsets(read_log(spark, location))))
@@ -48,25 +60,59 @@ def tail_log(
     return follow_log(spark, location, files_per_batch).where(is_after(start))
 
 
-def append_records(records: DataFrame, location: str, batch: int = 0) -> None:
-    """Append records that have no offsets yet.
+def append_records(
+    rows: DataFrame,
+    location: str,
+    batch: int,
+    encode: Callable[[DataFrame], DataFrame] = lambda records: records,
+    tag: str | None = None,
+) -> None:
+    """Append the records that ``encode`` makes of the rows, row by row, in the rows' order.
 
-    A folder takes each ``batch`` number exactly once and gives its records rising offsets above
-    all earlier ones. Kafka takes a repeated batch again, so delivery there is at least once.
+    A folder takes each ``batch`` number exactly once, and numbers its records on from the last
+    offset. Kafka takes a repeated batch again, so delivery there is at least once.
     """
     if topic := kafka.Topic.at(location):
-        kafka.to_messages(records).write.save(format="kafka", **topic.write_options())
+        kafka.to_messages(encode(rows)).write.save(format="kafka", **topic.write_options())
         return
-    log = Segments(records.sparkSession, location)
+    log = Segments(rows.sparkSession, location)
     last = log.last()
     if last is not None and batch <= last:
         logger.warning("%s has reached batch %d; batch %d is skipped", location, last, batch)
         return
+    # The rows are stored, so that both passes find the same records in the same tasks.
+    records, task = encode(materialize(rows)), F.spark_partition_id()
+    sizes = dict(records.select(task.alias("task")).groupBy("task").count().collect())
+    if not sizes:
+        return
     first_seq = 0 if last is None else log.read(schemas.LOG, last).agg(F.max("seq") + 1).first()[0]
-    numbered = records.withColumns(
-        {"seq": F.monotonically_increasing_id() + first_seq, "partition": F.col("part_id")}
-    )
-    log.append(numbered, batch, partition_by=["partition"])
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes))), initial=first_seq)
+    task_start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[task]
+    seq = task_start + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+    numbered = records.withColumns({"seq": seq, "partition": F.col("part_id")})
+    log.append(numbered, batch, ["partition"], tag)
+
+
+def batch_for(spark: SparkSession, location: str, tag: str) -> int | None:
+    """The number under which a batch job appends, or None if the log holds that tag already."""
+    if kafka.Topic.at(location):
+        return 0
+    if Folder(spark, location).exists(WRITER_ID):
+        raise ValueError(f"{location} belongs to a streaming job, which numbers its own batches")
+    log = Segments(spark, location)
+    if log.number_of(tag) is not None:
+        logger.info("%s holds this input already", location)
+        return None
+    last = log.last()
+    return 0 if last is None else last + 1
+
+
+def last_batch_time(spark: SparkSession, location: str) -> int | None:
+    """The newest record time, in epoch microseconds, in the last batch of a folder."""
+    if kafka.Topic.at(location) or (last := Segments(spark, location).last()) is None:
+        return None
+    records = Segments(spark, location).read(schemas.LOG, last)
+    return records.agg(F.unix_micros(F.max("event_ts"))).first()[0]
 
 
 def last_offsets(log: DataFrame) -> Offsets:
@@ -96,6 +142,8 @@ def is_after(offsets: Offsets) -> Column:
     return maybe & F.coalesce(F.col("seq") > last_seen, F.lit(True))
 
 
-def _follow_topic(spark: SparkSession, topic: kafka.Topic, from_end: bool) -> DataFrame:
+def _follow_topic(
+    spark: SparkSession, topic: kafka.Topic, schema: str, from_end: bool
+) -> DataFrame:
     options = topic.read_options(spark.sparkContext.defaultParallelism, from_end)
-    return kafka.from_messages(spark.readStream.load(format="kafka", **options))
+    return kafka.from_messages(spark.readStream.load(format="kafka", **options), schema)

@@ -5,7 +5,7 @@ appending the same number again changes nothing. That makes a repeated batch har
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,6 +15,7 @@ from fleetgauge.sources.folders import Folder
 logger = logging.getLogger(__name__)
 
 _SEGMENT = "segment-"
+_TAG = "_tag-"
 
 
 class Segments:
@@ -38,7 +39,14 @@ class Segments:
         name = self._folder.last_name(_SEGMENT)
         return int(name.removeprefix(_SEGMENT)) if name else None
 
-    def append(self, rows: DataFrame, number: int, partition_by: Sequence[str] = ()) -> None:
+    def number_of(self, tag: str) -> int | None:
+        """The number of the segment that was appended with this tag, if any was."""
+        names = self._folder.holders_of(_SEGMENT, f"{_TAG}{tag}")
+        return int(names[0].removeprefix(_SEGMENT)) if names else None
+
+    def append(
+        self, rows: DataFrame, number: int, partition_by: Sequence[str] = (), tag: str | None = None
+    ) -> None:
         """Add the rows as that segment, unless it is there already."""
         if self.holds(number):
             return
@@ -46,9 +54,19 @@ class Segments:
         rows.write.format(self._format).partitionBy(*partition_by).save(self._folder.path(draft))
         if partition_by and not self._folder.names(partition_by[0], inside=draft):
             self._folder.discard(draft)
-        else:
-            self._folder.publish(draft, _name(number))
-            logger.info("appended segment %d to %s", number, self._folder.location)
+            return
+        if tag:
+            self._folder.write_text(f"{draft}/{_TAG}{tag}", "")
+        self._folder.publish(draft, _name(number))
+        logger.info("appended segment %d to %s", number, self._folder.location)
+
+    def partition_paths(self, column: str, values: Iterable[int]) -> list[str]:
+        """The folders, in all segments, of the rows that were partitioned under these values."""
+        return [
+            self._folder.path(f"{segment}/{column}={value}")
+            for value in values
+            for segment in self._folder.holders_of(_SEGMENT, f"{column}={value}")
+        ]
 
     def read(self, schema: StructType | str, number: int | None = None) -> DataFrame:
         """The rows of all segments, or of one."""

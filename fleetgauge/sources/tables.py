@@ -18,12 +18,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables, in the order given."""
     return [read_table(spark, data_dir, name) for name in names]
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan with fewer splits than cores over all cores, ahead of costly per-row work.
-
-    A large input has splits enough and is returned as it is, without a shuffle.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

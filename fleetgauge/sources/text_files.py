@@ -1,13 +1,21 @@
-"""Plain text files, such as the alert archive of an older installation, as numbered lines."""
+"""Plain text files, such as the alert archive of an older installation, as lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.primitives.crowding import with_rank
 from fleetgauge.schemas import UNNAMED_HOST
 from fleetgauge.sources.workspace import materialize
 
+CHUNK_BYTES = 32 * 2**20
+
 _HOST_FOLDER = r"/host_id=(-?[0-9]+)/"
+_LOOKAHEAD_BYTES = 2**16
 
 
 def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -17,12 +25,11 @@ def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
     ``host_id=N`` on that path gives. Large files are read and numbered in parallel.
     """
     path = F.col("_metadata.file_path")
-    host_id = F.regexp_extract(path, _HOST_FOLDER, 1).try_cast("bigint")
     # A task reads each block of a file from its start, so the running id orders a block's lines.
     lines = materialize(
         spark.read.text(location, recursiveFileLookup=True).select(
             F.xxhash64(path).alias("file_id"),
-            F.coalesce(host_id, F.lit(UNNAMED_HOST)).alias("host_id"),
+            host_of(path).alias("host_id"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("running_id"),
             F.col("value").alias("line"),
@@ -30,3 +37,68 @@ def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
     )
     numbered = with_rank(lines, ["file_id"], ["block", "running_id"])
     return numbered.select("file_id", F.col("rank").alias("line_no"), "host_id", "line")
+
+
+def host_of(path: Column) -> Column:
+    """The host that a folder named ``host_id=N`` on the path gives."""
+    host_id = F.regexp_extract(path, _HOST_FOLDER, 1).try_cast("bigint")
+    return F.coalesce(host_id, F.lit(UNNAMED_HOST))
+
+
+def file_lengths(spark: SparkSession, location: str) -> DataFrame:
+    """The ``path`` and ``length`` of a file, or of all files under a folder. None is opened."""
+    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    return files.select(F.col("_metadata.file_path").alias("path"), "length")
+
+
+def read_byte_ranges(ranges: DataFrame) -> DataFrame:
+    """The ``path``, ``start_byte``, ``end_byte`` and ``line`` of the lines in ranges of files.
+
+    A range has a ``path``, a ``start`` at which a line begins, and an ``end``. A line ends at a
+    line feed or a carriage return, and one that doesn't end within its range is left out. Spark's
+    readers can't start in the middle of a file, so tasks read their chunks through Arrow.
+    """
+    firsts = F.sequence("start", F.col("end") - 1, F.lit(CHUNK_BYTES))
+    chunks = ranges.where(F.col("start") < F.col("end")).select(
+        "path", "start", "end", F.explode(firsts).alias("first")
+    )
+    chunks = chunks.withColumn("stop", F.least(F.col("first") + CHUNK_BYTES, "end"))
+    n_bytes = chunks.agg(F.sum(F.col("stop") - F.col("first"))).first()[0] or 0
+    cores = ranges.sparkSession.sparkContext.defaultParallelism
+    lines = chunks.repartition(max(cores, n_bytes // CHUNK_BYTES), "path", "first").mapInArrow(
+        _lines_of_chunks, "path string, start_byte bigint, end_byte bigint, line binary"
+    )
+    return lines.withColumn("line", F.make_valid_utf8(F.col("line").cast("string")))
+
+
+def _lines_of_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for chunk in batch.to_pylist():
+            yield _lines_of_chunk(**chunk)
+
+
+def _lines_of_chunk(path: str, start: int, end: int, first: int, stop: int) -> pa.RecordBatch:
+    """The lines that begin from ``first`` and before ``stop``."""
+    # The byte before a later chunk says whether a line begins with it.
+    is_later = int(first > start)
+    base = first - is_later
+    files, name = FileSystem.from_uri(path)
+    with files.open_input_file(name) as file:
+        parts = [file.read_at(stop - base, base)]
+        for at in range(stop, end, _LOOKAHEAD_BYTES):
+            parts.append(file.read_at(min(_LOOKAHEAD_BYTES, end - at), at))
+            if b"\n" in parts[-1] or b"\r" in parts[-1]:
+                break
+    data = np.frombuffer(b"".join(parts), np.uint8)
+    bounds = np.append(0, np.flatnonzero((data == 0x0A) | (data == 0x0D)) + 1)[is_later:]
+    bounds = bounds[: np.searchsorted(bounds, stop - base) + 1] if len(bounds) else np.zeros(1, int)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    lines = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+    return pa.record_batch(
+        {
+            "path": pa.repeat(path, len(lines)),
+            "start_byte": base + bounds[:-1],
+            "end_byte": base + bounds[1:],
+            "line": lines.cast(pa.binary()),
+        }
+    )

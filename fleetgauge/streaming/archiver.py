@@ -1,12 +1,21 @@
 """The archiver: alert records in, lines of text out."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetgauge.operators.archive import DEFAULT_SOURCE, from_lines, label_for_archive, to_lines
+from fleetgauge import schemas
+from fleetgauge.operators.archive import DEFAULT_SOURCE, edit_payloads, from_lines, to_lines
+from fleetgauge.sources.kafka import Topic
 from fleetgauge.sources.logs import follow_log
 from fleetgauge.sources.segments import Segments
+from fleetgauge.sources.workspace import materialize
+from fleetgauge.streaming.copies import remember, unseen_copies
 from fleetgauge.streaming.runner import CATCH_UP, Pace, Run, cached, for_each_batch
 
+DROPPED_FIELDS = ("timestamp",)
+
 
 def run_archiver(
     spark: SparkSession,
@@ -15,19 +24,36 @@ def run_archiver(
     state: str,
     pace: Pace = CATCH_UP,
     label: str = DEFAULT_SOURCE,
+    add: Mapping[str, str] | None = None,
+    drop: Sequence[str] = DROPPED_FIELDS,
+    may_resend: bool = False,
 ) -> Run:
     """Append each alert once to ``{output}/lines``, with ``label`` and without its timestamp.
 
-    Records whose payload isn't a JSON object go to ``{output}/set_aside`` unchanged.
+    ``add`` gives other fields to set in place of the label, and ``drop`` those to remove. Records
+    whose payload isn't a JSON object go to ``{output}/set_aside`` unchanged.
+
+    If the source ``may_resend``, as Kafka always does, only the first record with each alert id
+    is archived. Records without an id can't be told from real repeats, and are all kept.
     """
     lines = Segments(spark, f"{output}/lines", "text")
     set_aside = Segments(spark, f"{output}/set_aside")
+    archived = Segments(spark, f"{state}/archived_ids")
+    has_id = F.col("alert_id").isNotNull()
 
     def archive(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            lines.append(to_lines(batch.where("edited")), number)
+            alerts = batch.where("edited")
+            if may_resend or Topic.at(source):
+                new = materialize(unseen_copies(alerts.where(has_id), ["alert_id"], archived))
+                # The lines come first: until their ids are noted, a repeat finds the same ones.
+                lines.append(to_lines(new.unionByName(alerts.where(~has_id))), number)
+                remember(new.select("alert_id", "event_ts"), archived, number)
+            else:
+                lines.append(to_lines(alerts), number)
             set_aside.append(batch.where("not edited").drop("edited"), number)
 
-    labelled = label_for_archive(follow_log(spark, source, pace.files_per_batch), label)
-    query = for_each_batch(labelled, archive, output, state, pace)
+    log = follow_log(spark, source, pace.files_per_batch, schemas.IDENTIFIED_LOG)
+    edited = edit_payloads(log, {"source": label} if add is None else add, drop)
+    query = for_each_batch(edited, archive, output, state, pace)
     return Run(query, lambda: from_lines(lines.read("line string")))

@@ -1,24 +1,38 @@
-"""The alert engine: raw metric records in, alert records out."""
+"""The alert engine: raw metric records in, alert records out.
 
-from collections.abc import Sequence
+Each batch is read and decoded once. One aggregation reduces it to its windows and to the single
+records that matter, and everything else is done from that small result. A stateful query can't
+do this in one pass: it would hold the single records back until its watermark had passed them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetgauge import schemas
-from fleetgauge.functions.times import bucket_start, shifted
-from fleetgauge.operators.records import REJECT_COLUMNS, check_metrics, encode_alerts
+from fleetgauge.functions.times import BEFORE_ALL_TIME, bucket_start, has_closed
+from fleetgauge.jobs.publishing import emit_alerts
+from fleetgauge.operators.records import REJECT_COLUMNS, check_metrics
 from fleetgauge.operators.rules import (
+    SAMPLE_SCOPE,
     STANDARD_RULES,
     RuleSet,
-    WindowRule,
     judge_windows,
     rule_windows,
+    sample_alerts,
 )
-from fleetgauge.operators.windows import statistics
-from fleetgauge.sources.logs import append_records, follow_log, read_log
-from fleetgauge.sources.segments import Segments
-from fleetgauge.streaming.runner import CATCH_UP, Pace, Run, cached, for_each_batch
+from fleetgauge.operators.windows import finite_samples, merged_statistics, sample_statistics
+from fleetgauge.sources.logs import follow_log, read_log
+from fleetgauge.sources.segments import Segments, follow_files
+from fleetgauge.sources.stored import StoredTable
+from fleetgauge.sources.workspace import materialize
+from fleetgauge.streaming.runner import CATCH_UP, Pace, Run, for_each_batch, is_new_batch
+
+_OPEN_WINDOWS = (
+    "host_id bigint, key string, window_s int, grace_s int, window_start timestamp, "
+    "n bigint, sum_value double, min_value double, max_value double"
+)
+_SINGLE = ("part_id", "seq", "event_ts", "component_id", "payload", "reason")
 
 
 def run_alert_engine(
@@ -28,66 +42,79 @@ def run_alert_engine(
     state: str,
     pace: Pace = CATCH_UP,
     rules: RuleSet = STANDARD_RULES,
+    from_samples: bool = False,
 ) -> Run:
     """Validate the metric log, apply the rules, and publish each alert to the alert log.
 
-    A sample alerts at once, however late it is. A window alerts when it closes, and takes no
-    samples after that. Invalid records are kept in ``{state}/rejects``. With a folder as output,
-    no alert is lost or repeated across restarts.
+    A sample alerts at once, however late it is. A window alerts when any valid record passes its
+    end plus its grace, and takes no samples from later batches. Invalid records are kept in
+    ``{state}/rejects``. With a folder as output, no alert is lost or repeated across restarts.
+    With ``from_samples``, the source is a table of typed samples, of which the finite ones count.
     """
-    checked = check_metrics(follow_log(spark, source, pace.files_per_batch))
-    valid, instant = F.col("reason").isNull(), rules.sample_rule
-    # Two passes over the log: one picks out single records, the other feeds all windows.
-    singles = checked.where(~valid | instant.fires()).withColumns(instant.alert_columns())
-    windows = closed_window_alerts(checked.where(valid), rules.window_rules)
-    findings = singles.unionByName(windows, allowMissingColumns=True)
     rejects = Segments(spark, f"{state}/rejects")
-
-    def publish(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            # Window state is saved as the batch is read, even one that was published before.
-            n_alerts, n_rejects = batch.agg(F.count_if(valid), F.count_if(~valid)).first()
-            if n_alerts:
-                emit_alerts(batch.where(valid), output, number)
-            if n_rejects:
-                invalid = batch.where(~valid).select(*REJECT_COLUMNS)
-                rejects.append(invalid.hint("rebalance"), number)
-
     rejects.create()
-    query = for_each_batch(findings, publish, output, state, pace)
-    return Run(query, lambda: read_log(spark, output, schemas.RAISED_ALERTS))
+    saved = StoredTable(spark, f"{state}/open_windows")
+    saved.create(StructType.fromDDL(_OPEN_WINDOWS))
+    length = (F.col("window_s"), F.col("grace_s"))
 
+    def advance(batch: DataFrame, number: int) -> None:
+        if not is_new_batch(saved, number):
+            return
+        still_open, old_clock = saved.read(), saved.progress().get("clock_us", BEFORE_ALL_TIME)
+        found = materialize(_findings(batch, still_open, rules))
+        newest = F.greatest(F.max("newest_us"), F.lit(old_clock))
+        clock, n_rejects = found.agg(newest, F.count("reason")).first()
 
-def emit_alerts(alerts: DataFrame, log: str, batch: int) -> None:
-    """Append a batch's alerts oldest first, so that a feed shows the newest on top.
+        singles = found.where(F.col("event_ts").isNotNull()).withColumns(
+            {"value": F.col("max_value"), "copy": F.explode(F.sequence(F.lit(1), "copies"))}
+        )
+        windows = found.where(~has_closed(*length, old_clock))
+        is_closed = has_closed(*length, clock)
+        instant = sample_alerts(singles.where("reason is null"), rules.sample_rule, SAMPLE_SCOPE)
+        judged = judge_windows(windows.where(is_closed), rules.window_rules)
+        emit_alerts(instant.unionByName(judged, allowMissingColumns=True), output, number)
+        if n_rejects:
+            rejects.append(singles.where("reason is not null").select(*REJECT_COLUMNS), number)
+        left_open = windows.where(~is_closed).select(*still_open.columns)
+        saved.replace(left_open, {"batch": number, "clock_us": clock})
 
-    ``seq`` is the offset of the sample behind an alert, or null for a window's.
-    """
-    in_order = alerts.orderBy("event_ts", *schemas.SERIES, "seq")
-    append_records(encode_alerts(in_order, emitted_at=F.current_timestamp()), log, batch)
+    if from_samples:
+        samples = finite_samples(follow_files(spark, source, schemas.SAMPLES, pace.files_per_batch))
+        no_text = F.lit(None).cast("string")
+        checked = samples.withColumns({"payload": no_text, "reason": no_text})
+    else:
+        checked = check_metrics(follow_log(spark, source, pace.files_per_batch))
+    query = for_each_batch(checked.drop("timestamp", "unit"), advance, output, state, pace)
+    return Run(query, lambda: read_log(spark, output, schemas.RAISED_ALERTS))
 
 
-def closed_window_alerts(metrics: DataFrame, rules: Sequence[WindowRule]) -> DataFrame:
-    """The window rules on a stream, in one aggregation, each window with its own grace.
+def _findings(checked: DataFrame, still_open: DataFrame, rules: RuleSet) -> DataFrame:
+    """A row for each window, and for each record that is invalid or alerts by itself.
 
-    A query has a single watermark, so the grace can't be its delay. The watermark is the plain
-    clock here, and windows are grouped by the time at which they close.
+    A record goes into its windows and into one more group. That group is its own if the record
+    matters. All others share one, which only carries the time of the newest.
     """
-    clocked = metrics.withWatermark("event_ts", "0 seconds")
-    window_s = F.col("window_s")
-    window_start = bucket_start("event_ts", window_s)
-    closes_at = F.coalesce(
-        shifted(window_start, window_s + F.col("grace_s")), bucket_start("event_ts", 60)
-    )
-    # Spark would move a filter on the key below the watermark, and the other keys would stop
-    # moving the clock. So they stay, as one empty group per minute that no rule matches.
-    watched = {name: F.when(window_s.isNotNull(), F.col(name)) for name in schemas.SERIES}
-    stats = (
-        clocked.select("*", F.inline(rule_windows(rules)))
-        .withColumns({**watched, "window_start": window_start, "closes_at": closes_at})
-        .withMetadata("closes_at", clocked.schema["event_ts"].metadata)
-        .drop("event_ts")
-        .groupBy("closes_at", "window_s", "window_start", *schemas.SERIES)
-        .agg(*statistics())
+    valid, in_window = F.col("reason").isNull(), F.col("window_s").isNotNull()
+    is_single = ~in_window & (~valid | rules.sample_rule.fires())
+    groups = F.concat(F.array(F.lit(None)), rule_windows(rules.window_rules))
+    return (
+        checked.select("*", F.posexplode(groups).alias("pos", "kind"))
+        .where((F.col("pos") == 0) | (valid & F.col("kind").isNotNull()))
+        .select("*", "kind.*")
+        .select(
+            *(F.when(in_window | is_single, F.col(name)).alias(name) for name in schemas.SERIES),
+            *(F.when(is_single, F.col(name)).alias(name) for name in _SINGLE),
+            "window_s",
+            "grace_s",
+            bucket_start("event_ts", F.col("window_s")).alias("window_start"),
+            *sample_statistics(),
+            F.when(valid, F.unix_micros("event_ts")).alias("newest_us"),
+        )
+        .unionByName(still_open, allowMissingColumns=True)
+        .groupBy(*schemas.SERIES, "window_s", "grace_s", "window_start", *_SINGLE)
+        .agg(
+            *merged_statistics(),
+            F.max("newest_us").alias("newest_us"),
+            F.count("*").alias("copies"),
+        )
     )
-    return judge_windows(stats, rules)

@@ -1,7 +1,7 @@
 """An alert engine whose alerts don't depend on how the log is cut into batches.
 
-A watermark is shared by all partitions and moves only between batches, so on unordered input it
-lets in more stragglers the larger the batches are, and it can shut out a partition that lags.
+A clock that all partitions share and that moves only between batches lets in more stragglers the
+larger the batches are, and it can shut out a partition that lags.
 This engine gives each partition its own clock, record by record, as ``operators.replay`` does.
 The price is a few more Spark jobs per batch.
 """
@@ -11,15 +11,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge import schemas
+from fleetgauge.jobs.publishing import emit_alerts
 from fleetgauge.operators import replay
 from fleetgauge.operators.records import REJECT_COLUMNS, check_metrics
-from fleetgauge.operators.rules import STANDARD_RULES, RuleSet, judge_windows, sample_alerts
+from fleetgauge.operators.rules import (
+    SAMPLE_SCOPE,
+    STANDARD_RULES,
+    RuleSet,
+    judge_windows,
+    sample_alerts,
+)
 from fleetgauge.operators.windows import finite_samples
 from fleetgauge.sources.logs import follow_log, read_log
 from fleetgauge.sources.segments import Segments
 from fleetgauge.sources.stored import StoredTable
 from fleetgauge.sources.workspace import materialize
-from fleetgauge.streaming.engine import emit_alerts
 from fleetgauge.streaming.runner import CATCH_UP, Pace, Run, cached, for_each_batch, is_new_batch
 
 # Open windows and partition clocks share one table, so that they change in a single commit.
@@ -53,8 +59,9 @@ def run_exact_engine(
         with cached(batch):
             metrics = batch.where(valid)
             windows = materialize(replay.replayed_windows(metrics, rules, clocks, still_open))
-            instant = sample_alerts(finite_samples(metrics), rules.sample_rule, ["host_id", "seq"])
-            judged = judge_windows(windows.where("closed"), rules.window_rules)
+            instant = sample_alerts(finite_samples(metrics), rules.sample_rule, SAMPLE_SCOPE)
+            closed = windows.where("closed")
+            judged = judge_windows(closed, rules.window_rules, ["host_id", "part_id"])
             emit_alerts(instant.unionByName(judged, allowMissingColumns=True), output, number)
             invalid = batch.where(~valid).select(*REJECT_COLUMNS)
             if not invalid.isEmpty():

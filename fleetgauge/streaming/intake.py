@@ -1,29 +1,25 @@
 """Moving raw records: publishing, copying, removing retries and catching latecomers."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge import schemas
+from fleetgauge.jobs.publishing import emit_snapshots
+from fleetgauge.operators import replay
 from fleetgauge.operators.archive import non_blank_lines
-from fleetgauge.operators.records import encode_metrics
-from fleetgauge.operators.replay import CLOCKS, final_clocks, late_records
-from fleetgauge.operators.snapshots import unpivot_snapshots
-from fleetgauge.sources.logs import (
-    Offsets,
-    append_records,
-    follow_log,
-    is_after,
-    read_log,
-)
+from fleetgauge.primitives.joins import join_lookup
+from fleetgauge.sources.logs import Offsets, follow_log, is_after, read_log
 from fleetgauge.sources.segments import Segments, follow_files
 from fleetgauge.sources.stored import StoredTable
+from fleetgauge.sources.workspace import materialize
+from fleetgauge.streaming.copies import remember, unseen_copies
 from fleetgauge.streaming.runner import (
     CATCH_UP,
     Pace,
     Run,
     append_to_table,
     for_each_batch,
+    is_followable,
     is_new_batch,
 )
 
@@ -37,10 +33,7 @@ def run_publisher(
     snapshots = follow_files(spark, source, schemas.SNAPSHOTS, pace.files_per_batch)
 
     def publish(batch: DataFrame, number: int) -> None:
-        # A row's place in the scan lets even a flood of copies be spread over several tasks.
-        placed = batch.withColumn("place", F.monotonically_increasing_id())
-        readings = unpivot_snapshots(placed.orderBy("timestamp", "place"))
-        append_records(encode_metrics(readings), output, number)
+        emit_snapshots(batch, output, number)
 
     query = for_each_batch(snapshots, publish, output, state, pace)
     return Run(query, lambda: read_log(spark, output))
@@ -62,38 +55,33 @@ def run_log_copy(
 def run_line_copy(
     spark: SparkSession, source: str, output: str, state: str, pace: Pace = CATCH_UP
 ) -> Run:
-    """Land the new archive lines in a Parquet table, stripped and without the blank ones."""
+    """Land the new archive lines in a Parquet table, stripped and without the blank ones.
+
+    A missing archive has no lines.
+    """
+    if not is_followable(spark, source, pace):
+        return Run(None, lambda: Segments(spark, output).read(schemas.ARCHIVE_LINES))
     lines = follow_files(spark, source, schemas.ARCHIVE_LINES, pace.files_per_batch)
     return append_to_table(non_blank_lines(lines), output, state, pace)
 
 
 def run_dedupe(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    state: str,
-    pace: Pace = CATCH_UP,
-    memory: str = "7 days",
+    spark: SparkSession, source: str, output: str, state: str, pace: Pace = CATCH_UP
 ) -> Run:
     """Append each distinct record once to a clean log, as soon as its first copy arrives.
 
-    Records are remembered until they are ``memory`` older than the newest one, and any that
-    arrive later than that are dropped. This aggregates instead of calling ``dropDuplicates``,
-    which would send every copy of a record that an agent retries in a loop to the same task.
+    That copy keeps its partition and offset, so any job can follow the clean log. The log is also
+    the job's memory: no record is too late to be kept, and no copy too late to be recognised.
     """
-    identity = ["host_id", "key", "event_ts", "payload"]
-    # The watermark starts at the epoch, which is also what a clock reads that was never set.
-    expiry_ts = F.greatest("event_ts", F.timestamp_seconds(F.lit(1)))
-    first_copies = (
-        follow_log(spark, source, pace.files_per_batch)
-        .withColumns({"expiry_ts": expiry_ts, "batch_ts": F.current_timestamp()})
-        .withWatermark("expiry_ts", memory)
-        .groupBy("expiry_ts", *identity)
-        .agg((F.min("batch_ts") == F.max("batch_ts")).alias("is_new"))
-        .where("is_new")
-        .select(*identity)
-    )
-    return append_to_table(first_copies, output, state, pace, mode="update")
+    clean = Segments(spark, output)
+
+    def append(batch: DataFrame, number: int) -> None:
+        if not clean.holds(number):
+            new = unseen_copies(batch, ["host_id", "key", "event_ts", "payload"], clean)
+            remember(new, clean, number)
+
+    log = follow_log(spark, source, pace.files_per_batch)
+    return Run(for_each_batch(log, append, output, state, pace), lambda: clean.read(schemas.LOG))
 
 
 def run_late_records(
@@ -102,16 +90,19 @@ def run_late_records(
     """Append the records that arrive after their window has closed to a side table.
 
     Lateness follows each partition's own clock record by record, which a watermark can't do.
-    The clocks are saved between batches, and within a batch they are computed in parallel.
+    The clocks are saved between batches, and within a batch they are computed in parallel,
+    from offsets and times alone. Only the late records' payloads are fetched.
     """
     late = Segments(spark, output)
     clocks = StoredTable(spark, f"{state}/clocks")
-    clocks.create(StructType.fromDDL(CLOCKS))
+    clocks.create(StructType.fromDDL(replay.CLOCKS))
 
     def divert(batch: DataFrame, number: int) -> None:
         if is_new_batch(clocks, number):
-            late.append(late_records(batch, clocks.read()), number)
-            clocks.replace(final_clocks(batch, clocks.read()), progress={"batch": number})
+            arrivals = materialize(batch.select("part_id", "seq", "event_ts"))
+            latecomers = materialize(replay.late_records(arrivals, clocks.read()).drop("event_ts"))
+            late.append(join_lookup(batch, latecomers, ["part_id", "seq"]), number)
+            clocks.replace(replay.final_clocks(arrivals, clocks.read()), {"batch": number})
 
     log = follow_log(spark, source, pace.files_per_batch)
     query = for_each_batch(log, divert, output, state, pace)

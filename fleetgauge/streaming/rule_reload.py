@@ -1,14 +1,16 @@
 """An alert engine that follows edits of the rule table while it runs."""
 
+import json
 import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge import schemas
-from fleetgauge.functions.times import bucket_start, shifted
+from fleetgauge.functions.times import BEFORE_ALL_TIME, HOUR_S, MICROS, bucket_start, has_closed
 from fleetgauge.operators import rule_table
 from fleetgauge.operators.records import parse_metrics
 from fleetgauge.operators.windows import keyed_samples, merged_statistics, statistics
@@ -21,7 +23,10 @@ from fleetgauge.streaming.runner import CATCH_UP, Pace, Run, for_each_batch, is_
 
 logger = logging.getLogger(__name__)
 
-_BEFORE_ALL_TIME = -(2**62)
+# The rules are saved with each batch and sent to every task, so a larger table is refused.
+MAX_RULES = 100_000
+
+Rule = dict[str, Any]
 
 
 def run_rule_engine(
@@ -38,8 +43,9 @@ def run_rule_engine(
 
     The table, plain Parquet or a ``StoredTable``, is read anew for every batch. Open windows
     don't depend on it beyond their length: they hold the statistics of all series. So a new or
-    changed rule sees the whole of the windows that are open. Only a window length that no rule
-    had before has to wait for its first complete window.
+    changed rule sees the whole of the windows that are open. A length that no rule had before
+    starts with its first complete window. Where a rule's length is changed, its last version goes
+    on judging the windows of the old length that begin before then, so no time goes unjudged.
     """
     alerts = Segments(spark, output)
     open_windows = StoredTable(spark, f"{state}/open_windows")
@@ -47,31 +53,42 @@ def run_rule_engine(
     def advance(batch: DataFrame, number: int) -> None:
         if not is_new_batch(open_windows, number):
             return
-        current = materialize(_read_rules(spark, rules))
-        if n_unusable := rule_table.unusable_rules(current).count():
-            logger.warning("%d enabled rules in %s can't be used", n_unusable, rules)
         progress = open_windows.progress()
-        old_clock = progress.get("clock_us", _BEFORE_ALL_TIME)
-        tracked = progress.get("tracked_after_us", {})
-        tracked = {size: tracked.get(size, old_clock) for size in _window_lengths(current)}
-
-        panes = materialize(_panes(batch, math.gcd(*map(int, tracked)) or 1))
-        clock = panes.agg(F.greatest(F.max("newest_us"), F.lit(old_clock))).first()[0]
-        windows = _into_windows(panes, tracked).where(~_is_closed(old_clock, grace_s))
+        old_clock, earlier = progress.get("clock_us", BEFORE_ALL_TIME), progress.get("rules", [])
+        current = _read_rules(spark, rules, earlier)
+        # Those of disabled rules and drafts too, so that switching one on loses nothing.
+        lengths = {rule["window_s"] for rule in current if (rule["window_s"] or 0) > 0}
+        since = {length: _next_start(old_clock, length) for length in lengths}
+        since |= dict(progress.get("tracked_since_us", []))
+        retired = _retired(earlier, current, since, old_clock) + progress.get("retired", [])
+        since = {size: since[size] for size in lengths | {rule["window_s"] for rule in retired}}
+
+        parts = _window_parts(batch, since.keys() or [HOUR_S])
         if open_windows.exists():
-            windows = windows.unionByName(open_windows.read())
+            parts = parts.unionByName(open_windows.read())
         windows = materialize(
-            windows.where(F.col("window_s").isin(*map(int, tracked)))
-            .groupBy(*SERIES, "window_s", "window_start")
-            .agg(*merged_statistics())
+            parts.groupBy(*SERIES, "window_s", "window_start").agg(
+                *merged_statistics(), F.max("newest_us").alias("newest_us")
+            )
         )
-
-        closed = windows.where(_is_closed(clock, grace_s))
-        raised = rule_table.judge_matches(closed, rule_table.match_keys(closed, current))
-        alerts.append(raised, number)
+        clock = windows.agg(F.greatest(F.max("newest_us"), F.lit(old_clock))).first()[0]
+        length, start = F.col("window_s"), F.unix_micros("window_start")
+        first_starts = F.from_json(F.lit(json.dumps(since)), "map<string, bigint>")
+        is_complete = start >= first_starts[length.cast("string")]
+        windows = windows.where(is_complete & ~has_closed(length, grace_s, old_clock))
+
+        is_closed = has_closed(length, grace_s, clock)
+        judges = [*filter(_is_active, current), *retired]
+        alerts.append(_judged(windows.where(is_closed), judges), number)
         open_windows.replace(
-            windows.where(~_is_closed(clock, grace_s)),
-            {"batch": number, "clock_us": clock, "tracked_after_us": tracked},
+            windows.where(~is_closed),
+            {
+                "batch": number,
+                "clock_us": clock,
+                "rules": current,
+                "retired": [old for old in retired if old["until_us"] + grace_s * MICROS > clock],
+                "tracked_since_us": list(since.items()),
+            },
         )
 
     metrics = parse_metrics(follow_log(spark, source, pace.files_per_batch))
@@ -80,38 +97,63 @@ def run_rule_engine(
     return Run(query, lambda: alerts.read(rule_table.CONFIGURED_ALERTS))
 
 
-def _read_rules(spark: SparkSession, location: str) -> DataFrame:
+def _read_rules(spark: SparkSession, location: str, earlier: list[Rule]) -> list[Rule]:
+    """The rules, each with its ``problem``. Unusable ones are reported when the table changes."""
     table = StoredTable(spark, location)
-    return table.read() if table.exists() else read_files(spark, location, schemas.RULES)
-
-
-def _window_lengths(rules: DataFrame) -> list[str]:
-    """Those of disabled rules and drafts too, so that switching one on loses nothing."""
-    lengths = F.collect_set(F.col("window_s").cast("string"))
-    return rules.where(F.col("window_s") > 0).agg(lengths).first()[0]
-
-
-def _panes(samples: DataFrame, pane_s: int) -> DataFrame:
-    """Statistics in slices that every window is a whole number of."""
-    return samples.groupBy(*SERIES, bucket_start("event_ts", pane_s).alias("pane_start")).agg(
-        *statistics(), F.unix_micros(F.max("event_ts")).alias("newest_us")
-    )
-
-
-def _into_windows(panes: DataFrame, tracked_after_us: Mapping[str, int]) -> DataFrame:
-    """Each pane once per window length, except in windows that began before it was tracked."""
-    lengths = F.arrays_zip(
-        F.lit(list(map(int, tracked_after_us))).cast("array<int>").alias("window_s"),
-        F.lit(list(tracked_after_us.values())).cast("array<bigint>").alias("after_us"),
-    )
+    stored = table.read() if table.exists() else read_files(spark, location, schemas.RULES)
+    rows = rule_table.with_problem(stored).orderBy("rule_id").take(MAX_RULES + 1)
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"{location} holds more than {MAX_RULES} rules")
+    rules = [row.asDict() for row in rows]
+    n_unusable = sum(bool(rule["enabled"] and rule["problem"]) for rule in rules)
+    if n_unusable and json.dumps(rules) != json.dumps(earlier):
+        logger.warning("%d enabled rules in %s can't be used", n_unusable, location)
+    return rules
+
+
+def _is_active(rule: Rule) -> bool:
+    return bool(rule["enabled"]) and not rule["problem"]
+
+
+def _next_start(instant_us: int, window_s: int) -> int:
+    """The start of the first window that begins after the instant."""
+    return (instant_us // (window_s * MICROS) + 1) * window_s * MICROS
+
+
+def _retired(
+    earlier: list[Rule], current: list[Rule], tracked_since: Mapping[int, int], clock_us: int
+) -> list[Rule]:
+    """The versions whose length was just changed, each with the end of its last window."""
+    new_lengths = {rule["rule_id"]: rule["window_s"] for rule in current if _is_active(rule)}
+    retired = []
+    for rule in filter(_is_active, earlier):
+        new_length = new_lengths.get(rule["rule_id"], rule["window_s"])
+        if new_length != rule["window_s"]:
+            last_instant = max(clock_us, tracked_since[new_length] - 1)
+            retired.append(rule | {"until_us": _next_start(last_instant, rule["window_s"])})
+    return retired
+
+
+def _window_parts(samples: DataFrame, lengths: Collection[int]) -> DataFrame:
+    """Statistics in slices that every window is a whole number of, once per window length."""
+    pane_start = bucket_start("event_ts", math.gcd(*lengths)).alias("pane_start")
     return (
-        panes.select("*", F.inline(lengths))
+        samples.groupBy(*SERIES, pane_start)
+        .agg(*statistics(), F.unix_micros(F.max("event_ts")).alias("newest_us"))
+        .withColumn("window_s", F.explode(F.lit(sorted(lengths))))
         .withColumn("window_start", bucket_start("pane_start", F.col("window_s")))
-        .where(F.unix_micros("window_start") > F.col("after_us"))
-        .drop("pane_start", "newest_us", "after_us")
+        .drop("pane_start")
     )
 
 
-def _is_closed(clock_us: int, grace_s: int) -> Column:
-    closes_at = shifted("window_start", F.col("window_s").cast("bigint") + grace_s)
-    return F.unix_micros(closes_at) <= clock_us
+def _judged(windows: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The alerts of the rules. Of two versions with one id and length, the first listed judges."""
+    distinct = list({(rule["rule_id"], rule["window_s"]): rule for rule in rules[::-1]}.values())
+    listed = F.from_json(
+        F.lit(json.dumps(distinct)), f"array<struct<{schemas.RULES}, until_us bigint>>"
+    )
+    table = windows.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
+    lengths = F.lit(sorted({len(rule["key_pattern"]) for rule in distinct})).cast("array<int>")
+    matched = rule_table.with_rules(windows, F.broadcast(table), lengths)
+    in_force = F.coalesce(F.unix_micros("window_start") < F.col("until_us"), F.lit(True))
+    return rule_table.judge(matched.where(in_force))

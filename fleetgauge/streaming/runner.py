@@ -1,4 +1,4 @@
-"""Starting streaming queries, and the two ways in which they write: appending and upserting."""
+"""Starting streaming queries, and the ways in which they write: appending and merging."""
 
 import uuid
 from collections.abc import Callable, Iterator
@@ -6,11 +6,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.session import FILE_SETTINGS, set_defaults
 from fleetgauge.sources.folders import Folder
 from fleetgauge.sources.kafka import Topic
+from fleetgauge.sources.logs import WRITER_ID
 from fleetgauge.sources.segments import Segments
 from fleetgauge.sources.stored import Merge, StoredTable
 from fleetgauge.sources.workspace import is_local
@@ -40,7 +42,10 @@ LOCAL_DISK_SETTINGS = {
     ),
 }
 
-_STATE_ID, _WRITER_ID = "_state_id", "_writer_id"
+# A view's layers are folded over these numbers of batches, and at the last, all into one.
+FOLD_SPANS = (4, 16, 64)
+
+_STATE_ID = "_state_id"
 
 
 @dataclass(frozen=True)
@@ -66,6 +71,10 @@ class Run:
     query: StreamingQuery | None
     result: Callable[[], DataFrame]
 
+    def shown_as(self, show: Callable[[DataFrame], DataFrame]) -> "Run":
+        """The same run, with its result passed through ``show``."""
+        return Run(self.query, lambda: show(self.result()))
+
     def stop(self) -> None:
         """Stop the job if it is still running. A batch that is cut short is redone on restart."""
         if self.query:
@@ -73,12 +82,7 @@ class Run:
 
 
 def append_to_table(
-    rows: DataFrame,
-    output: str,
-    state: str,
-    pace: Pace,
-    mode: str = "append",
-    chained: bool = False,
+    rows: DataFrame, output: str, state: str, pace: Pace, chained: bool = False
 ) -> Run:
     """Append each row exactly once to a Parquet table.
 
@@ -93,7 +97,7 @@ def append_to_table(
         else:
             table.append(batch, number)
 
-    query = for_each_batch(rows, append, output, state, pace, mode, chained)
+    query = for_each_batch(rows, append, output, state, pace, chained)
     return Run(query, lambda: table.read(rows.schema))
 
 
@@ -103,7 +107,6 @@ def for_each_batch(
     output: str,
     state: str,
     pace: Pace,
-    mode: str = "append",
     chained: bool = False,
 ) -> StreamingQuery:
     """Pass each batch and its number to ``handle``. After a stop the last one may come again.
@@ -113,9 +116,9 @@ def for_each_batch(
     """
     spark, saved = rows.sparkSession, Folder(rows.sparkSession, state)
     if not Topic.at(output):
-        _pair_folders(Folder(spark, output), saved)
+        pair_folders(Folder(spark, output), saved)
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+    writer = rows.writeStream.foreachBatch(handle).trigger(**trigger)
     with _default_settings(spark, saved, chained):
         query = writer.start(queryName=saved.location, checkpointLocation=saved.path("checkpoint"))
         if not pace.every:
@@ -127,6 +130,41 @@ def for_each_batch(
 
 
 def maintain_view(
+    rows: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+    merge: Merge,
+    output: str,
+    state: str,
+    pace: Pace,
+) -> Run:
+    """Keep a view of mergeable state current, at a cost that follows the batch and not the view.
+
+    Each batch's summary is stored as a layer of its own, and reading merges the layers. Recent
+    layers are folded together now and then, so that there are never more than about ten.
+    """
+    table = StoredTable(rows.sparkSession, output, F.col("layer"))
+
+    def merged(layers: list[int]) -> DataFrame:
+        stored = table.read(layers).drop("layer")
+        return merge(stored) if len(layers) > 1 else stored
+
+    def update(batch: DataFrame, number: int) -> None:
+        if not is_new_batch(table, number):
+            return
+        span = max(span for span in (1, *FOLD_SPANS) if (number + 1) % span == 0)
+        folded = [n for n in table.partitions() if n > number - span or span == FOLD_SPANS[-1]]
+        layer = summarise(batch)
+        if folded:
+            layer = merge(layer.unionByName(table.read(folded).drop("layer")))
+        numbered = layer.withColumn("layer", F.lit(number))
+        table.replace_partitions(numbered, emptied=folded, progress={"batch": number})
+
+    table.create(summarise(rows.sparkSession.createDataFrame([], rows.schema).limit(0)).schema)
+    query = for_each_batch(rows, update, output, state, pace)
+    return Run(query, lambda: merged(table.partitions()))
+
+
+def maintain_table(
     rows: DataFrame,
     table: StoredTable,
     summarise: Callable[[DataFrame], DataFrame],
@@ -134,7 +172,7 @@ def maintain_view(
     state: str,
     pace: Pace,
 ) -> StreamingQuery:
-    """Keep a table current by summarising each batch and merging that into it.
+    """Keep a table current by summarising each batch and merging that into its partitions.
 
     Both steps are ordinary aggregations, so a hot key is reduced in parallel. The batch's number
     is committed with the rows, so a batch that comes again is skipped.
@@ -153,6 +191,14 @@ def is_new_batch(table: StoredTable, number: int) -> bool:
     return number > table.progress().get("batch", -1)
 
 
+def is_followable(spark: SparkSession, source: str, pace: Pace) -> bool:
+    """Whether a stream can start on the folder. A job that keeps running makes a missing one."""
+    folder = Folder(spark, source)
+    if pace.every and not folder.exists():
+        folder.create()
+    return folder.exists()
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Hold a batch while several writes use it."""
@@ -162,7 +208,7 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def _pair_folders(output: Folder, state: Folder) -> None:
+def pair_folders(output: Folder, state: Folder) -> None:
     """Tie an output to the state that first wrote to it.
 
     A new state numbers its batches from zero again, and the output would skip them as repeats.
@@ -170,9 +216,9 @@ def _pair_folders(output: Folder, state: Folder) -> None:
     if not state.exists(_STATE_ID):
         state.write_text(_STATE_ID, uuid.uuid4().hex)
     state_id = state.read_text(_STATE_ID)
-    if not output.exists(_WRITER_ID):
-        output.write_text(_WRITER_ID, state_id)
-    if output.read_text(_WRITER_ID) != state_id:
+    if not output.exists(WRITER_ID):
+        output.write_text(WRITER_ID, state_id)
+    if output.read_text(WRITER_ID) != state_id:
         raise ValueError(f"{output.location} was written with other state than {state.location}")
 
 

@@ -1,6 +1,6 @@
 """Tables that are kept current for dashboards. No record is too late for any of them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -9,7 +9,6 @@ from fleetgauge.functions.times import DAY_S, bucket_number
 from fleetgauge.operators import log_health, racks, sketches, views
 from fleetgauge.operators.archive import non_blank_lines, number_lines
 from fleetgauge.schemas import HOST_COMPONENT
-from fleetgauge.sources.folders import Folder
 from fleetgauge.sources.logs import follow_log, tail_log
 from fleetgauge.sources.segments import follow_files
 from fleetgauge.sources.stored import StoredTable
@@ -18,13 +17,12 @@ from fleetgauge.streaming.runner import (
     Pace,
     Run,
     for_each_batch,
+    is_followable,
     is_new_batch,
+    maintain_table,
     maintain_view,
 )
 
-# A batch rewrites only the buckets of the keys that it holds. A large bucket has many files.
-_BUCKETS = 8
-
 
 def run_dashboard(
     spark: SparkSession,
@@ -33,18 +31,19 @@ def run_dashboard(
     state: str,
     pace: Pace = CATCH_UP,
     from_end: bool = False,
+    until_now: bool = False,
 ) -> Run:
     """Each host's message count, throughput, gauges and CPU chart, from the raw metric log.
 
-    With ``from_end``, what the log held when the view was first started is left out.
+    With ``from_end``, what the log held when the view was first started is left out. With
+    ``until_now``, throughput is measured up to the time of reading, so it falls when input stops.
     """
     if from_end:
         log = tail_log(spark, source, state, pace.files_per_batch)
     else:
         log = follow_log(spark, source, pace.files_per_batch)
-    table = _bucketed(spark, output, "host_id")
-    query = maintain_view(log, table, views.dashboard_state, views.merge_dashboards, state, pace)
-    return Run(query, lambda: views.dashboard(table.read()))
+    run = maintain_view(log, views.dashboard_state, views.merge_dashboards, output, state, pace)
+    return run.shown_as(lambda hosts: views.dashboard(hosts, _as_of(until_now)))
 
 
 def run_alert_feed(
@@ -59,20 +58,15 @@ def run_alert_feed(
 
     The source is a table of numbered lines or, with ``from_archiver``, the archiver's output.
     """
-    table = _bucketed(spark, output, "file_id")
-    archive = Folder(spark, f"{source}/lines" if from_archiver else source)
-    if not archive.exists():
-        if not pace.every:
-            table.create(views.feed_state(spark.createDataFrame([], schemas.ARCHIVE_LINES)).schema)
-            return Run(None, table.read)
-        archive.create()
+    archive, feed = f"{source}/lines" if from_archiver else source, views.feed_state
+    if not is_followable(spark, archive, pace):
+        return Run(None, lambda: feed(spark.createDataFrame([], schemas.ARCHIVE_LINES)))
     if from_archiver:
-        text = follow_files(spark, archive.location, "line string", pace.files_per_batch, "text")
+        text = follow_files(spark, archive, "line string", pace.files_per_batch, "text")
         lines = number_lines(text)
     else:
-        lines = follow_files(spark, archive.location, schemas.ARCHIVE_LINES, pace.files_per_batch)
-    feed = views.feed_state
-    return Run(maintain_view(non_blank_lines(lines), table, feed, feed, state, pace), table.read)
+        lines = follow_files(spark, archive, schemas.ARCHIVE_LINES, pace.files_per_batch)
+    return maintain_view(non_blank_lines(lines), feed, feed, output, state, pace)
 
 
 def run_log_health(
@@ -83,14 +77,18 @@ def run_log_health(
     pace: Pace = CATCH_UP,
     *,
     alert_log: str,
+    until_now: bool = False,
 ) -> Run:
-    """The partitions, message count and average throughput of the metric and alert topics."""
+    """The partitions, message count and average throughput of the metric and alert topics.
+
+    With ``until_now``, throughput is measured up to the time of reading.
+    """
     metrics, alerts = (follow_log(spark, log, pace.files_per_batch) for log in (source, alert_log))
     both = metrics.unionByName(alerts).select("topic", "part_id", "event_ts")
     table = StoredTable(spark, output)
     summarise, merge = log_health.traffic_state, log_health.merge_traffic
-    query = maintain_view(both, table, summarise, merge, state, pace)
-    return Run(query, lambda: log_health.traffic_report(table.read()))
+    query = maintain_table(both, table, summarise, merge, state, pace)
+    return Run(query, lambda: log_health.traffic_report(table.read(), as_of=_as_of(until_now)))
 
 
 def run_charts(
@@ -98,10 +96,9 @@ def run_charts(
 ) -> Run:
     """The last readings to arrive for every host component, from a table of typed samples."""
     samples = follow_files(spark, source, schemas.SAMPLES, pace.files_per_batch)
-    table = _bucketed(spark, output, "host_id")
     narrow = samples.drop("key", "timestamp", "unit")
-    query = maintain_view(narrow, table, views.chart_state, views.chart_state, state, pace)
-    return Run(query, lambda: views.chart_points(table.read()))
+    run = maintain_view(narrow, views.chart_state, views.chart_state, output, state, pace)
+    return run.shown_as(views.chart_points)
 
 
 def run_summary(
@@ -109,9 +106,8 @@ def run_summary(
 ) -> Run:
     """The message count and the last value to arrive for every host component."""
     log = follow_log(spark, source, pace.files_per_batch)
-    table = _bucketed(spark, output, "host_id")
-    query = maintain_view(log, table, views.summary_state, views.merge_latest, state, pace)
-    return Run(query, lambda: table.read().select(*HOST_COMPONENT, "latest.value", "n"))
+    run = maintain_view(log, views.summary_state, views.merge_latest, output, state, pace)
+    return run.shown_as(lambda rows: rows.select(*HOST_COMPONENT, "latest.value", "n"))
 
 
 def run_latest_state(
@@ -119,10 +115,9 @@ def run_latest_state(
 ) -> Run:
     """The newest valid reading of every host component, which late records can't roll back."""
     log = follow_log(spark, source, pace.files_per_batch)
-    table = _bucketed(spark, output, "host_id")
-    query = maintain_view(log, table, views.newest_state, views.merge_latest, state, pace)
+    run = maintain_view(log, views.newest_state, views.merge_latest, output, state, pace)
     columns = [*HOST_COMPONENT, "latest.event_ts", "latest.value", "latest.unit", "n"]
-    return Run(query, lambda: table.read().select(*columns))
+    return run.shown_as(lambda rows: rows.select(*columns))
 
 
 def run_rack_alerts(
@@ -141,7 +136,7 @@ def run_rack_alerts(
 
     log = follow_log(spark, source, pace.files_per_batch)
     table = StoredTable(spark, output, bucket_number("window_start", DAY_S))
-    query = maintain_view(log, table, summarise, racks.merge_racks, state, pace)
+    query = maintain_table(log, table, summarise, racks.merge_racks, state, pace)
     return Run(query, lambda: racks.rack_events(table.read()))
 
 
@@ -175,5 +170,5 @@ def run_heavy_senders(
     return Run(query, lambda: sketches.heavy_senders(table.read(), *totals()))
 
 
-def _bucketed(spark: SparkSession, location: str, key: str) -> StoredTable:
-    return StoredTable(spark, location, F.pmod(F.xxhash64(key), F.lit(_BUCKETS)), compact=True)
+def _as_of(until_now: bool) -> Column | None:
+    return F.current_timestamp() if until_now else None

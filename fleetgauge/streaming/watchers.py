@@ -16,6 +16,7 @@ from fleetgauge.streaming.runner import (
     for_each_batch,
     is_new_batch,
 )
+from fleetgauge.streaming.watermarks import record_time, watermarked
 
 
 def run_silence_alerts(
@@ -29,15 +30,15 @@ def run_silence_alerts(
     """Alert when a host that was reporting has sent nothing for more than ``silence_s``.
 
     A spell of reporting is a session window. Other hosts' records move the watermark past its
-    end, so the alert doesn't wait for the host to come back.
+    end, so the alert doesn't wait for the host to come back. A watermark counts whole
+    milliseconds, so a silence is reported once it has lasted into the next one.
     """
     silences = (
-        follow_log(spark, source, pace.files_per_batch)
         # One tick of the watermark: a gap of exactly silence_s isn't a silence yet.
-        .withWatermark("event_ts", "1 millisecond")
+        watermarked(follow_log(spark, source, pace.files_per_batch), "1 millisecond")
         .groupBy("host_id", F.session_window("event_ts", f"{silence_s} seconds"))
-        .agg(F.max("event_ts").alias("last_seen"))
-        .select("host_id", "last_seen", F.col("session_window.end").alias("alert_ts"))
+        .agg(record_time(F.max("event_ts")).alias("last_seen"))
+        .select("host_id", "last_seen", record_time("session_window.end").alias("alert_ts"))
     )
     return append_to_table(silences, output, state, pace)
 
@@ -45,17 +46,32 @@ def run_silence_alerts(
 def run_alert_lifecycle(
     spark: SparkSession, source: str, output: str, state: str, pace: Pace = CATCH_UP
 ) -> Run:
-    """Append an event whenever a host's RAM or disk starts firing or is resolved."""
-    events = Segments(spark, output)
+    """Append an event whenever a host's RAM or disk starts firing or is resolved.
+
+    Samples of one instant may come in any order and in different batches, and their order decides
+    the events. So those of the newest instant wait until time moves on. Until then, the result
+    shows the events that they would cause after those in the table.
+    """
+    events, waiting = Segments(spark, output), Segments(spark, f"{state}/waiting")
     states = StoredTable(spark, f"{state}/gauges")
     states.create(lifecycle.gauge_states(events.read(lifecycle.TRANSITIONS)).schema)
+    samples = follow_files(spark, source, schemas.SAMPLES, pace.files_per_batch)
+    decisive = lifecycle.decisive_samples(samples)
 
     def advance(batch: DataFrame, number: int) -> None:
-        if is_new_batch(states, number):
-            events.append(lifecycle.transitions(batch, states.read()), number)
-            changed = lifecycle.gauge_states(events.read(lifecycle.TRANSITIONS, number))
-            states.upsert(changed, lifecycle.merge_states, progress={"batch": number})
+        if not is_new_batch(states, number):
+            return
+        batch = batch.unionByName(waiting.read(decisive.schema, number - 1))
+        micros = F.unix_micros("event_ts")
+        is_newest = micros == F.lit(batch.agg(F.max(micros)).first()[0])
+        waiting.append(batch.where(is_newest), number)
+        events.append(lifecycle.transitions(batch.where(~is_newest), states.read()), number)
+        changed = lifecycle.gauge_states(events.read(lifecycle.TRANSITIONS, number))
+        states.upsert(changed, lifecycle.merge_states, progress={"batch": number})
 
-    samples = follow_files(spark, source, schemas.SAMPLES, pace.files_per_batch)
-    query = for_each_batch(lifecycle.decisive_samples(samples), advance, output, state, pace)
-    return Run(query, lambda: events.read(lifecycle.TRANSITIONS))
+    def result() -> DataFrame:
+        newest = waiting.read(decisive.schema, events.last() or 0)
+        written = events.read(lifecycle.TRANSITIONS)
+        return written.unionByName(lifecycle.transitions(newest, lifecycle.gauge_states(written)))
+
+    return Run(for_each_batch(decisive, advance, output, state, pace), result)

@@ -1,26 +1,43 @@
-"""Windows that are appended to a table once, when the watermark closes them.
+"""Windows that are appended to a table once, when the records' time closes them.
 
 Samples for a window that has been written are dropped, and the end of the input closes nothing.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetgauge import schemas
 from fleetgauge.functions.components import CPU_TOTAL
-from fleetgauge.functions.times import MINUTE_S, SHORT_WINDOW, Tumbling
+from fleetgauge.functions.times import BEFORE_ALL_TIME, MINUTE_S, SHORT_WINDOW, Tumbling, has_closed
 from fleetgauge.operators.inventory import with_host_labels
 from fleetgauge.operators.rules import CPU_OVERLOAD
 from fleetgauge.operators.windows import (
     STATISTIC_COLUMNS,
     keyed_samples,
     merged_statistics,
+    sample_statistics,
     statistics,
 )
 from fleetgauge.schemas import SERIES
 from fleetgauge.sources.logs import follow_log
-from fleetgauge.sources.segments import follow_files
-from fleetgauge.streaming.runner import CATCH_UP, Pace, Run, append_to_table
+from fleetgauge.sources.segments import Segments, follow_files
+from fleetgauge.sources.stored import StoredTable
+from fleetgauge.sources.workspace import materialize
+from fleetgauge.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    Run,
+    append_to_table,
+    for_each_batch,
+    is_new_batch,
+)
+from fleetgauge.streaming.watermarks import record_time, watermarked
+
+_EVIDENCE = (
+    "host_id bigint, key string, window_start timestamp, n_alerts bigint, n_samples bigint, "
+    "min_value double, max_value double, avg_value double"
+)
 
 
 def run_window_stats(
@@ -32,11 +49,12 @@ def run_window_stats(
     window: Tumbling = SHORT_WINDOW,
 ) -> Run:
     """The final statistics of every series. A sample of any series can close a window."""
+    edges = [_edge(name, window.size_s) for name in ("start", "end")]
     stats = (
-        _with_grace(_follow_samples(spark, source, pace), window.grace_s)
+        _with_grace(_follow_samples(spark, source, pace), window)
         .groupBy(*SERIES, _window_of(window.size_s))
         .agg(*statistics())
-        .select(*SERIES, _start(), F.col("window.end").alias("window_end"), *STATISTIC_COLUMNS)
+        .select(*SERIES, *edges, *STATISTIC_COLUMNS)
     )
     return append_to_table(stats, output, state, pace)
 
@@ -56,8 +74,9 @@ def run_site_load(
     Samples are first reduced to one row per host and minute. So the join with the inventory has
     no hot key, and only those rows are repeated for the windows that overlap.
     """
+    minute = Tumbling(MINUTE_S, SHORT_WINDOW.grace_s)
     host_minutes = (
-        _with_grace(_follow_samples(spark, source, pace, CPU_TOTAL), SHORT_WINDOW.grace_s)
+        _with_grace(_follow_samples(spark, source, pace, CPU_TOTAL), minute)
         .groupBy("host_id", _window_of(MINUTE_S))
         .agg(*statistics(), F.count_if(F.col("value") > CPU_OVERLOAD.threshold).alias("n_high"))
     )
@@ -65,7 +84,7 @@ def run_site_load(
         with_host_labels(host_minutes, inventory, "site")
         .groupBy("site", F.window("window", f"{minutes} minutes", "1 minute"))
         .agg(*merged_statistics(), F.sum("n_high").alias("n_high"))
-        .select("site", _start(), "n", "avg_value", "max_value", "n_high")
+        .select("site", _edge("start", MINUTE_S), "n", "avg_value", "max_value", "n_high")
     )
     return append_to_table(load, output, state, pace, chained=True)
 
@@ -83,21 +102,47 @@ def run_alert_evidence(
     """The statistics of the samples in each window in which their series also alerted.
 
     The two streams are aggregated together rather than joined, so the state is one row per open
-    window. Each has its own watermark, and the slower one decides when a window closes. Spark
-    saves only that slower one, so after a restart open windows wait for a record from both.
+    window. Each stream has its own clock, and the slower one decides when a window closes. Both
+    are saved with the open windows; of two watermarks, Spark would save only the slower.
     """
+    evidence, saved = Segments(spark, output), StoredTable(spark, f"{state}/open_windows")
+    is_alert, micros = F.col("value").isNull(), F.unix_micros("event_ts")
+    times = {"alerts_us": F.when(is_alert, micros), "samples_us": F.when(~is_alert, micros)}
+
+    def is_closed(clocks: dict[str, int]) -> Column:
+        return has_closed(window.size_s, window.grace_s, min(clocks.values()))
+
+    def advance(batch: DataFrame, number: int) -> None:
+        if not is_new_batch(saved, number):
+            return
+        old_clocks = {name: saved.progress().get(name, BEFORE_ALL_TIME) for name in times}
+        parts = batch.select("*", *sample_statistics()).withColumns(
+            {"window_start": window.start(), "n_alerts": is_alert.cast("int"), **times}
+        )
+        if saved.exists():
+            parts = parts.unionByName(saved.read(), allowMissingColumns=True)
+        windows = materialize(
+            parts.groupBy(*SERIES, "window_start").agg(
+                F.sum("n_alerts").alias("n_alerts"),
+                *merged_statistics(),
+                *(F.max(name).alias(name) for name in times),
+            )
+        )
+        newest = (F.greatest(F.max(name), F.lit(old_clocks[name])).alias(name) for name in times)
+        clocks = windows.agg(*newest).first().asDict()
+        matched = (
+            windows.where(is_closed(clocks) & ~is_closed(old_clocks))
+            .withColumnRenamed("n", "n_samples")
+            .where((F.col("n_alerts") > 0) & (F.col("n_samples") > 0))
+        )
+        evidence.append(matched.select(*StructType.fromDDL(_EVIDENCE).names), number)
+        saved.replace(windows.where(~is_closed(clocks)), {"batch": number, **clocks})
+
     alerts = follow_log(spark, alert_log, pace.files_per_batch).where(F.col("key").isNotNull())
-    both = _with_grace(_follow_samples(spark, source, pace), window.grace_s).unionByName(
-        _with_grace(alerts.select(*SERIES, "event_ts"), window.grace_s), allowMissingColumns=True
-    )
-    evidence = (
-        both.groupBy(*SERIES, _window_of(window.size_s))
-        .agg(F.count_if(F.col("value").isNull()).alias("n_alerts"), *statistics())
-        .where((F.col("n_alerts") > 0) & (F.col("n") > 0))
-        .withColumnRenamed("n", "n_samples")
-        .select(*SERIES, _start(), "n_alerts", "n_samples", "min_value", "max_value", "avg_value")
+    both = _follow_samples(spark, source, pace).unionByName(
+        alerts.select(*SERIES, "event_ts"), allowMissingColumns=True
     )
-    return append_to_table(evidence, output, state, pace)
+    return Run(for_each_batch(both, advance, output, state, pace), lambda: evidence.read(_EVIDENCE))
 
 
 def _follow_samples(spark: SparkSession, source: str, pace: Pace, *keys: str) -> DataFrame:
@@ -105,13 +150,13 @@ def _follow_samples(spark: SparkSession, source: str, pace: Pace, *keys: str) ->
     return keyed_samples(samples, *keys).select(*SERIES, "event_ts", "value")
 
 
-def _with_grace(rows: DataFrame, grace_s: int) -> DataFrame:
-    return rows.withWatermark("event_ts", f"{grace_s} seconds")
+def _with_grace(rows: DataFrame, window: Tumbling) -> DataFrame:
+    return watermarked(rows, f"{window.grace_s} seconds", window.size_s)
 
 
 def _window_of(size_s: int) -> Column:
     return F.window("event_ts", f"{size_s} seconds")
 
 
-def _start() -> Column:
-    return F.col("window.start").alias("window_start")
+def _edge(name: str, size_s: int) -> Column:
+    return record_time(f"window.{name}", size_s).alias(f"window_{name}")

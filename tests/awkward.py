@@ -155,6 +155,16 @@ def awkward_tables(seed=1):
                 (8, "silent", "west", "r2", "spare", 8),
             ]
         ],
+        "rule_edits": [
+            {"edit_id": edit_id, "edited_at": at(t)} | version
+            for edit_id, t, version in [
+                (2, 3_400, rule(1, "CPU_", "range", 20.0, 60, is_prefix=True)),
+                (1, 3_400, rule(1, "RAM", "max", 0.0)),
+                (3, 86_410, rule(2, "CPU_", "mean", 85.0, is_prefix=True, enabled=False)),
+                (4, 86_400, rule(20, "DISK", "min", 50.0)),
+                (5, 93_400, {"rule_id": 20}),
+            ]
+        ],
         "alert_rules": [
             rule(1, "CPU_", "range", 80.0, is_prefix=True, key_except="CPU_TOTAL"),
             rule(2, "CPU_", "mean", 85.0, is_prefix=True, severity=None),

@@ -18,7 +18,7 @@ def run(spark, tables, tmp_path, capsys, monkeypatch):
     tables.fill("alert_log", [alert("RAM", "CRITICAL", host=host) for host in (1, 2)])
     tables.fill("host_inventory", [{"host_id": host, "rack": "rack-9"} for host in (1, 2)])
     old_line = "{severity=WARNING, component_id=RAM, source=lab, message=long ago}"
-    (tmp_path / "old.log").write_text(old_line)
+    (tmp_path / "old.log").write_text(f"{old_line}\n")
     places = {name: tables.path(name) for name in schemas.TABLES}
     places |= {"out": tmp_path, "data": tables.folder}
 
@@ -38,6 +38,8 @@ def run(spark, tables, tmp_path, capsys, monkeypatch):
         ("stream alerts {metric_log} {out}/log {out}/state", "98.0"),
         ("stream windows {metric_samples} {out}/windows {out}/state --window 300+0", "97.0"),
         ("stream racks {alert_log} {out}/racks {out}/state --inventory {host_inventory}", "rack-9"),
+        ("stream archiver {alert_log} {out}/lines {out}/state --add source=den --drop", "den"),
+        ("stream text-archive {out}/old.log {out}/lines {out}/state", "long ago"),
         ("monitor {host_snapshots} {out}/chain --label lab", "lab"),
         ("backfill {metric_samples} {out}/alerts", "instant"),
         ("backfill {metric_samples} {out}/alerts --limits instant=0.5", ": 1.0% in use"),
@@ -47,7 +49,7 @@ def run(spark, tables, tmp_path, capsys, monkeypatch):
         ("compress {metric_samples} {out}/kept", "restored"),
         ("expire {out}/log --log {metric_log} --as-of 2024-01-01T05:00Z --keep-hours 5", "DISK"),
         ("live {host_snapshots} {out}/live {out}/state", "system_alerts"),
-        ("publish {host_snapshots} {out}/log --batch 0", '"value":99.0'),
+        ("publish {host_snapshots} {out}/log", '"value":99.0'),
         ("load-metrics {metric_log} {out}/metrics", "98.0"),
         ("load-alerts {alert_log} {out}/alerts", "CRITICAL"),
         ("load-archive {out}/old.log {out}/audit", "long ago"),
@@ -58,6 +60,13 @@ def test_command(run, command, printed):
     assert printed in run(command)
 
 
+def test_a_revised_table_is_exported_as_plain_parquet(spark, run, tmp_path):
+    for _ in range(2):
+        run("backfill {metric_samples} {out}/alerts")
+    run("--export {out}/plain read {out}/alerts")
+    assert spark.read.parquet(str(tmp_path / "plain")).count() == 1
+
+
 def test_a_limit_for_an_unknown_rule_is_refused(run):
     with pytest.raises(SystemExit):
         run("backfill {metric_samples} {out}/alerts --limits instnat=90")

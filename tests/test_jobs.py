@@ -10,8 +10,12 @@ import pytest
 from fleetgauge import schemas
 from fleetgauge.jobs import backfill, history, loading, readers
 from fleetgauge.jobs.monitor import run_monitor
+from fleetgauge.jobs.publishing import publish_alerts, publish_snapshots
 from fleetgauge.jobs.retention import apply_retention
+from fleetgauge.operators.records import parse_metrics
+from fleetgauge.operators.rules import traced_alerts
 from fleetgauge.sources.folders import Folder
+from fleetgauge.sources.logs import WRITER_ID, read_log
 from fleetgauge.sources.segments import read_files
 from fleetgauge.sources.stored import StoredTable
 from tests.support import at, metric, record, rows_of, sample, snapshot
@@ -90,6 +94,15 @@ def test_retention_can_be_interrupted_and_repeated(spark, aging_log, out):
     assert not any(folder in file for folder in retired for file in records.inputFiles())
 
 
+def test_a_later_retention_lists_what_it_may_not_remove_and_rewrites_no_more(spark, aging_log, out):
+    stored = apply_retention(spark, out, as_of=at(0), log=aging_log)
+    later = apply_retention(spark, out, as_of=at(DAY))
+    assert (stored.is_complete, later.is_complete) == (True, False)
+    assert set(later.records.inputFiles()) < set(stored.records.inputFiles())
+    [listing] = Path(out).glob("_retired-*")
+    assert listing.read_text().split() == later.retired_folders
+
+
 def test_retention_takes_in_new_records_and_never_revives_expired_ones(spark, tables, out):
     rows = [metric("RAM", 1, t, seq=i) for i, t in enumerate([0, 2 * DAY, 2 * DAY, 1])]
     apply_retention(spark, out, at(2 * DAY), log=tables.fill("metric_log", rows[:2]))
@@ -130,7 +143,7 @@ def test_a_refresh_counts_no_record_twice(tables, out):
     assert refresh([*arrived, from_new_partition]) == [(20.0, 3, 2), (50.0, 1, 1)]
 
 
-def test_a_rollup_replaces_its_days_and_keeps_older_ones(tables, out):
+def test_a_rollup_replaces_its_buckets_and_keeps_older_ones(tables, out):
     history.roll_up(tables.fill("metric_samples", [sample("RAM", 1), sample("RAM", 2, DAY)]), out)
     second_day = tables.fill("metric_samples", [sample("RAM", 3, DAY)])
     tiers = history.roll_up(second_day, out)
@@ -139,6 +152,47 @@ def test_a_rollup_replaces_its_days_and_keeps_older_ones(tables, out):
         history.roll_up(second_day, out, tiers_s=(40, 300))
 
 
+def test_a_run_that_starts_late_in_a_day_erases_nothing(spark, tables, out):
+    expired = [sample("RAM", 10), sample("RAM", 20, DAY - 9, host=2), sample("RAM", 30, DAY - 9)]
+    retained, new = [sample("RAM", 40, DAY - 5)], [sample("RAM", 50, DAY)]
+    for rows in (expired + retained, retained + new):
+        samples = tables.fill("metric_samples", rows)
+        tiers = history.roll_up(samples, f"{out}/tiers")
+        history.compress_history(samples, f"{out}/kept")
+
+    at_once = history.roll_up(tables.fill("metric_samples", expired + retained + new), f"{out}/all")
+    assert rows_of(tiers) == rows_of(at_once)
+    kept = StoredTable(spark, f"{out}/kept").read()
+    assert [value for (value,) in rows_of(kept, "value")] == [10, 20, 30, 40, 50]
+
+
+@pytest.mark.parametrize("task_snapshots", [10, 5_000])
+def test_snapshots_are_published_in_order_and_each_input_once(
+    spark, tables, out, monkeypatch, task_snapshots
+):
+    monkeypatch.setattr("fleetgauge.jobs.publishing.MIN_TASK_SNAPSHOTS", task_snapshots)
+    for times in (range(59, -1, -1), range(60, 100), range(60)):
+        tables.fill("host_snapshots", [snapshot(t, ram=float(t)) for t in times])
+        publish_snapshots(spark, tables.path("host_snapshots"), out)
+
+    published = rows_of(parse_metrics(read_log(spark, out)), "seq", "key", "value")
+    assert [seq for seq, _, _ in published] == list(range(500))
+    assert [value for _, key, value in published if key == "RAM"] == list(range(100))
+
+
+def test_alerts_are_published_once_and_never_into_the_log_of_a_stream(spark, tables, out):
+    first, second = sample("DISK", 98), sample("DISK", 99)
+    for row in (first, second, first):
+        alerts = traced_alerts(tables.fill("metric_samples", [row]))
+        publish_alerts(alerts, out)
+    published = read_log(spark, out, schemas.RAISED_ALERTS)
+    assert rows_of(published, "seq", "observed") == [(0, 98), (1, 99)]
+
+    Folder(spark, out).write_text(WRITER_ID, "made up")
+    with pytest.raises(ValueError, match="streaming job"):
+        publish_alerts(alerts, out)
+
+
 @pytest.mark.parametrize(
     ("reader", "first_delivery"), [(readers.ALERT_ENGINE, [5, 20]), (readers.DASHBOARD, [20])]
 )
@@ -172,3 +226,6 @@ def test_the_whole_chain_survives_a_stop_at_every_stage(spark, tables, out):
     archived = [("CPU_0", "lab", 1), ("CPU_TOTAL", "lab", 1), ("DISK", "lab", 2)]
     assert monitor() == monitor() == archived
     assert read_files(spark, f"{out}/metric_log", schemas.LOG).count() == 10
+
+    tables.fill("host_snapshots", [snapshot(100, disk=97.0)])
+    assert monitor() == [*archived[:2], ("DISK", "lab", 3)]

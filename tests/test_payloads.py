@@ -31,6 +31,7 @@ TRICKY = [
     GOOD.replace("96.0", '1, "value": 2'),
     GOOD.replace("96.0", '1, "value": null'),
     GOOD.replace("96.0", '"high", "value": 2'),
+    GOOD.replace("96.0", '{"a": 1, "a": 2}'),
     GOOD.replace("value", "Value"),
     GOOD.replace("value", "v\\u0061lue"),
     GOOD.replace("RAM", ': ,}\\"'),
@@ -153,7 +154,7 @@ def test_an_archive_line_keeps_all_other_fields_as_written(tables):
     payload = '{"timestamp":1,"z":1.0,\n"source":"old","tags":{"timestamp":2,"a":1e999}}'
     log = tables.fill("alert_log", [record(payload, seq=4, host=-9)])
 
-    lines = archive.to_lines(archive.label_for_archive(log, 'new "one"'))
+    lines = archive.to_lines(archive.edit_payloads(log, {"source": 'new "one"'}, ["timestamp"]))
     fields = '{"z":1.0,"tags":{"timestamp":2,"a":1e999},"source":"new \\"one\\""}'
     line = f'{{"part_id":0,"seq":4,"host_id":-9,"alert":{fields}}}'
     assert rows_of(archive.number_lines(lines)) == [(0, 4, -9, line)]
@@ -163,7 +164,7 @@ def test_archived_alerts_survive_the_round_trip(tables):
     messages = ["", " padded ", 'a "quote"\r\n\\', "負荷 😀", "%s %d", "x" * 100_000]
     log = tables.fill("alert_log", [alert("RAM", "WARNING", message=text) for text in messages])
 
-    restored = archive.from_lines(archive.to_lines(archive.label_for_archive(log)))
+    restored = archive.from_lines(archive.to_lines(archive.add_static_field(log, "monitor")))
     assert [text for _, text in rows_of(restored, "seq", "message")] == messages
 
 

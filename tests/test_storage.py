@@ -10,13 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge import schemas
+from fleetgauge.operators.records import alert_cause, encode_alerts
+from fleetgauge.operators.rules import traced_alerts
 from fleetgauge.sources import kafka, workspace
 from fleetgauge.sources.folders import Folder
 from fleetgauge.sources.logs import append_records, is_after, last_offsets, read_log
 from fleetgauge.sources.segments import Segments
 from fleetgauge.sources.stored import StoredTable
 from fleetgauge.sources.text_files import read_numbered_lines
-from tests.support import at, metric, rows_of, session_settings
+from tests.support import at, metric, rows_of, sample, session_settings
 
 
 def ids(frame):
@@ -125,7 +127,7 @@ def test_offsets_rise_from_batch_to_batch(spark, tables, tmp_path):
 
     written = rows_of(read_log(spark, location), "seq", "host_id")
     assert [batch for _, batch in written] == [0] * 6 + [2] * 6
-    assert len({seq for seq, _ in written}) == 12
+    assert [seq for seq, _ in written] == list(range(12))
 
 
 def test_records_after_offsets(tables):
@@ -177,6 +179,23 @@ def test_records_survive_the_shape_of_kafka_messages(tables):
     assert defaults == [(schemas.UNNAMED_HOST, at(9))] * 2
 
 
+def test_an_alert_sent_again_has_the_same_id_header_and_a_real_repeat_another(tables):
+    samples = [sample("DISK", 99), sample("DISK", 99), sample("CPU_0", 5), sample("CPU_0", 99)]
+    alerts = traced_alerts(tables.fill("metric_samples", samples))
+    by_broker = dict.fromkeys(["topic", "partition", "offset", "timestamp"], F.lit(None))
+
+    def sent(seconds):
+        messages = kafka.to_messages(encode_alerts(alerts, F.lit(at(seconds))))
+        return kafka.from_messages(messages.withColumns(by_broker), schemas.IDENTIFIED_LOG)
+
+    assert rows_of(sent(1), "payload") != rows_of(sent(2), "payload")
+    assert rows_of(sent(1), "alert_id") == rows_of(sent(2), "alert_id")
+    assert rows_of(sent(1).withColumns(alert_cause()), "rule", "event_ts", "seq") == [
+        ("core_flapping", at(40), None),
+        *[("instant", at(0), row["seq"]) for row in samples[:2]],
+    ]
+
+
 def test_text_lines_are_numbered_in_order_across_file_splits(spark, tmp_path, small_pieces):
     long_file = [f"made-up line {n} é" if n % 7 else "" for n in range(1, 500)]
     files = {"host_id=7/a.log": long_file, "host_id=7/b.log": ["x"], "c.log": [" y\t", "z"]}

@@ -3,6 +3,7 @@
 import json
 from functools import partial
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 
@@ -10,7 +11,7 @@ from fleetgauge import schemas
 from fleetgauge.functions.times import HOUR_WINDOW
 from fleetgauge.operators.records import parse_metrics, with_alert_fields
 from fleetgauge.plans.catalog import all_plans
-from fleetgauge.sources.segments import read_files
+from fleetgauge.sources.segments import Segments, read_files
 from fleetgauge.sources.stored import StoredTable
 from fleetgauge.sources.tables import read_table
 from fleetgauge.streaming import intake, views, watchers, windows
@@ -20,6 +21,7 @@ from fleetgauge.streaming.exact_engine import run_exact_engine
 from fleetgauge.streaming.monitor import run_live_monitor
 from fleetgauge.streaming.rule_reload import run_rule_engine
 from fleetgauge.streaming.runner import STATE_SETTINGS, Pace
+from fleetgauge.streaming.text_archive import run_text_archive
 from tests.support import (
     alert,
     assert_same_rows,
@@ -59,6 +61,7 @@ JOBS = {
         BY_TIME,
     ),
     "stream_site_load": (windows.run_site_load, "metric_samples", BY_TIME),
+    "stream_alert_evidence": (windows.run_alert_evidence, "metric_samples", BY_TIME),
     "stream_silence_alerts": (watchers.run_silence_alerts, "metric_log", BY_TIME),
     "stream_alert_lifecycle": (watchers.run_alert_lifecycle, "metric_samples", BY_TIME),
     "stream_rule_reload": (run_rule_engine, "metric_log", BY_TIME),
@@ -78,7 +81,7 @@ def test_batches_restarts_and_a_crash_change_nothing(spark, feed, awkward_rows,
         job = partial(job, inventory=read_table(spark, awkward_dir, "host_inventory"))
     if name == "stream_rule_reload":
         job = partial(job, rules=f"{awkward_dir}/alert_rules.parquet")
-    if name == "stream_log_health":
+    if name in ("stream_log_health", "stream_alert_evidence"):
         job = partial(job, alert_log=f"{awkward_dir}/alert_log.parquet")
     rows = sorted(awkward_rows[table], key=order)
     stream, third = feed(table), len(rows) // 3
@@ -183,6 +186,61 @@ def test_dedupe_keeps_a_record_from_a_clock_that_was_never_set(feed):
     assert rows_of(clean, "payload") == [("made up",)]
 
 
+def test_dedupe_has_no_horizon(feed):
+    stream, nine_days = feed("metric_log"), 9 * 86_400
+    stream.step(intake.run_dedupe, record("old"), record("new", t=nine_days))
+    clean = stream.step(intake.run_dedupe, record("old"), record("late"), record("late"))
+    assert rows_of(clean, "payload") == [("late",), ("new",), ("old",)]
+
+
+def test_jobs_follow_the_clean_log_as_if_nothing_had_been_retried(spark, feed, tmp_path):
+    readings = [("RAM", 90, 0), ("CPU_TOTAL", 99, 1), ("CPU_TOTAL", 80, 2), ("RAM", 10, 60)]
+    stream = feed("metric_log")
+    stream.step(intake.run_dedupe, *(metric(*readings[n]) for n in (0, 1, 2, 2, 2, 3, 0)))
+
+    def after_dedupe(job):
+        folder = tmp_path / job.__name__
+        return job(spark, stream.output, f"{folder}/out", f"{folder}/state").result()
+
+    for engine in (run_alert_engine, run_exact_engine):
+        assert rows_of(after_dedupe(engine), "rule", "observed") == [("cpu_overload", 89.5)]
+    assert rows_of(after_dedupe(views.run_dashboard), "n_messages", "ram") == [(4, 10.0)]
+
+
+def test_a_snapshot_in_milliseconds_costs_no_other_host_an_alert(spark, feed, tmp_path):
+    stream = feed("host_snapshots")
+    broken = snapshot(0, host=2, timestamp=at(0).timestamp() * 1000)
+    for rows in ([snapshot(0), broken], [broken], [snapshot(40, cpu=99.0), snapshot(100)]):
+        stream.step(intake.run_publisher, *rows)
+        engine = run_alert_engine(spark, stream.output, f"{tmp_path}/out", f"{tmp_path}/state")
+    assert rows_of(engine.result(), "host_id", "rule") == [(1, "cpu_overload")]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "make", "column", "seconds"),
+    [
+        (windows.run_window_stats, "metric_samples", sample, "window_start", [-800, -400, 0]),
+        (run_alert_engine, "metric_log", metric, "event_ts", [-760, -360, 40]),
+        (watchers.run_silence_alerts, "metric_log", metric, "alert_ts", [-500, -100, 300]),
+    ],
+)
+def test_records_from_before_1970_count(feed, job, table, make, column, seconds):
+    epoch = -at(0).timestamp()
+    found = feed(table).step(job, *(make("CPU_TOTAL", 99, epoch + t) for t in (-800, -400, 0, 400)))
+    assert rows_of(found, column) == [(at(epoch + t),) for t in seconds]
+
+
+def test_samples_of_one_instant_may_come_in_any_order_across_batches(spark, feed):
+    stream, job = feed("metric_samples"), watchers.run_alert_lifecycle
+    high, low = sample("RAM", 99), sample("RAM", 10)
+    assert stream.step(job, low).isEmpty()
+    expected = [(1, "firing"), (1, "resolved")]
+    assert rows_of(stream.step(job, high), "episode", "transition") == expected
+    assert rows_of(stream.step(job, sample("RAM", 10, 1)), "episode", "transition") == expected
+    written = read_files(spark, stream.output, "episode bigint, transition string")
+    assert rows_of(written) == expected
+
+
 def test_silence_is_noticed_without_the_host_coming_back(feed):
     stream = feed("metric_log")
 
@@ -213,6 +271,34 @@ def test_evidence_waits_for_the_slower_stream(feed):
         run.query.stop()
 
 
+@pytest.mark.parametrize("samples_ahead", [True, False])
+def test_evidence_keeps_the_clock_of_the_faster_stream_across_a_restart(feed, samples_ahead):
+    samples, alerts = feed("metric_samples"), feed("alert_log")
+    job = partial(windows.run_alert_evidence, alert_log=alerts.source)
+    samples.add(sample("RAM", 96))
+    alerts.add(alert("RAM", "CRITICAL", 5))
+    closing = [(alerts, alert("DISK", "CRITICAL", 55)), (samples, sample("DISK", 1, 55))]
+    found = []
+    for stream, row in reversed(closing) if samples_ahead else closing:
+        stream.add(row)
+        found.append(rows_of(samples.step(job), "n_alerts", "n_samples", "avg_value"))
+    assert found == [[], [(1, 1, 96.0)]]
+
+
+@pytest.mark.parametrize(
+    ("before_s", "after_s", "judged"),
+    [(3600, 1800, [(0, 3), (1800, 1), (3600, 1)]), (1800, 3600, [(0, 2), (1800, 1), (3600, 1)])],
+)
+def test_a_change_of_length_leaves_no_time_unjudged(feed, tables, before_s, after_s, judged):
+    stream, job = feed("metric_log"), partial(run_rule_engine, rules=tables.path("alert_rules"))
+    tables.fill("alert_rules", [rule(1, "RAM", "mean", 90.0, before_s)])
+    stream.step(job, metric("RAM", 99, 600))
+    tables.fill("alert_rules", [rule(1, "RAM", "mean", 90.0, after_s)])
+    stream.step(job, metric("RAM", 99, 700), metric("RAM", 99, 2000))
+    alerts = stream.step(job, metric("RAM", 99, 4000), metric("DISK", 1, 9000))
+    assert rows_of(alerts, "window_start", "n") == [(at(t), n) for t, n in judged]
+
+
 def test_rule_edits_reach_the_open_windows_of_a_running_engine(spark, feed, tables, tmp_path):
     stream, location = feed("metric_log"), str(tmp_path / "rules")
     rule_table = StoredTable(spark, location)
@@ -250,6 +336,70 @@ def test_a_missing_archive_gives_an_empty_feed(spark, tmp_path):
     assert run.result().isEmpty()
 
 
+def test_a_view_writes_what_its_batch_holds_and_folds_its_layers(spark, feed, monkeypatch):
+    monkeypatch.setattr("fleetgauge.streaming.runner.FOLD_SPANS", (3, 9))
+    stream, layers = feed("metric_log"), []
+    run = stream.start(views.run_summary, pace=LIVE)
+    try:
+        for number in range(9):
+            stream.add(*(metric("RAM", number, host=host) for host in range(2 if number else 500)))
+            run.query.processAllAvailable()
+            stored = StoredTable(spark, stream.output).read()
+            layers.append(dict(rows_of(stored.groupBy("layer").count())))
+    finally:
+        run.stop()
+    assert (layers[1], layers[6], layers[8]) == ({0: 500, 1: 2}, {2: 500, 5: 2, 6: 2}, {8: 500})
+    assert rows_of(run.result().where("host_id in (1, 2)"), "value", "n") == [(0, 1), (8, 9)]
+
+
+@pytest.mark.parametrize("job", [intake.run_line_copy, run_text_archive])
+def test_a_missing_archive_has_no_lines(spark, tmp_path, job):
+    run = job(spark, *(f"{tmp_path}/{name}" for name in ("none", "out", "state")))
+    assert run.result().isEmpty()
+
+
+@pytest.mark.parametrize("chunk_bytes", [3, 2**20])
+def test_text_files_are_followed_wherever_the_appends_fall(feed, monkeypatch, chunk_bytes):
+    monkeypatch.setattr("fleetgauge.sources.text_files.CHUNK_BYTES", chunk_bytes)
+    stream, text = feed("archive_lines"), " one\r\n\n\u3000\ntwö\rtwö\t\nunended".encode()
+
+    def append(name, data):
+        with Path(stream.source, name).open("ab") as file:
+            file.write(data)
+
+    append("7.log", text[:5])
+    assert rows_of(stream.step(run_text_archive), "line") == [("one",)]
+    append("7.log", text[5:19])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        # A made-up crash between saving the positions and storing the lines.
+        patch.setattr(Segments, "append", lambda *_: 1 / 0)
+        stream.step(run_text_archive)
+    append("7.log", text[19:])
+    append("8.log", b"new\n")
+    expected = [(7, 0, "one"), (7, 11, "twö"), (7, 16, "twö"), (8, 0, "new")]
+    assert rows_of(stream.step(run_text_archive), "file_id", "start_byte", "line") == expected
+
+    Path(stream.source, "8.log").write_bytes(b"OLD\nmore\n")
+    found = rows_of(stream.step(run_text_archive), "file_id", "start_byte", "line")
+    assert found == [*expected, (8, 4, "more")]
+
+
+def test_the_archiver_keeps_one_line_per_id_with_the_chosen_fields(spark, feed, monkeypatch):
+    monkeypatch.setitem(schemas.TABLES, "alert_log", schemas.IDENTIFIED_LOG)
+    stream = feed("alert_log")
+    job = partial(run_archiver, add={"site": "lab"}, drop=["message"], may_resend=True)
+
+    def sent(*ids):
+        return [alert("RAM", "CRITICAL", alert_id=alert_id) for alert_id in ids]
+
+    stream.step(job, *sent("a", "a", None))
+    stream.step_and_crash(job, *sent("a", "b"))
+    archived = stream.step(job, *sent("b", "c", None))
+    assert rows_of(archived, "alert_id") == [(None,), (None,), ("a",), ("b",), ("c",)]
+    line = read_files(spark, f"{stream.output}/lines", "line string", "text").first().line
+    assert list(json.loads(line)["alert"]) == ["timestamp", "component_id", "severity", "site"]
+
+
 def test_the_archiver_sets_aside_what_is_not_an_object(spark, feed):
     stream = feed("alert_log")
     archived = stream.step(run_archiver, record("{}"), record("[]"), record(None), label="lab")
