@@ -180,7 +180,7 @@ def assert_same_rows(actual, expected):
     names = sorted(actual.column_names, key=lambda n: pa.types.is_floating(actual[n].type))
     found, wanted = (_sorted_tuples(table, names, pa.int64()) for table in (actual, expected))
     for left, right in zip(found, wanted):
-        assert _close(left, right), f"{names}: found {left}, expected {right}"
+        assert is_close(left, right), f"{names}: found {left}, expected {right}"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
@@ -207,9 +207,10 @@ def _sort_key(value):
     return (0, 0) if value is None else (1, value)
 
 
-def _close(left, right):
+def is_close(left, right):
+    """Whether two values, or nested sequences of them, are equal up to rounding."""
     if isinstance(left, tuple | list) and isinstance(right, tuple | list):
-        return left == right or (len(left) == len(right) and all(map(_close, left, right)))
+        return left == right or (len(left) == len(right) and all(map(is_close, left, right)))
     if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)
         return both_nan or math.isclose(left, right, rel_tol=1e-8, abs_tol=1e-9)
