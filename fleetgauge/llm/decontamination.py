@@ -254,7 +254,9 @@ def _padded(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, filler: in
     return np.where(at < ends[:, None], hashes.take(at, mode="clip"), np.uint64(filler))
 
 
-def _as_leaks(best: pd.DataFrame, rows: pa.RecordBatch, words: Words, index: _Index) -> pa.RecordBatch:
+def _as_leaks(
+    best: pd.DataFrame, rows: pa.RecordBatch, words: Words, index: _Index
+) -> pa.RecordBatch:
     owner, item, length, start, end, score = (
         best[name].to_numpy() for name in ("owner", "item", "length", "start", "end", "score")
     )

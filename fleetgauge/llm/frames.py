@@ -53,7 +53,11 @@ def set_aside(
         name.lower() if name.lower() in ("doc_id", "text") else f"carried_{number}"
         for number, name in enumerate(names)
     ]
-    return docs.toDF(*aliases), lambda rows: rows.select(*aliases, *replaced).toDF(*names, *replaced)
+
+    def restore(result: DataFrame) -> DataFrame:
+        return result.select(*aliases, *replaced).toDF(*names, *replaced)
+
+    return docs.toDF(*aliases), restore
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:

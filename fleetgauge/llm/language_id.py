@@ -49,7 +49,8 @@ def fit_languages(
     or a letter teach nothing. Many languages need more ``hidden`` units and ``updates``.
     """
     places = F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))
-    excerpt = F.substring("text", (F.pmod(F.xxhash64("text"), places) + 1).cast("int"), excerpt_chars)
+    place = (F.pmod(F.xxhash64("text"), places) + 1).cast("int")
+    excerpt = F.substring("text", place, excerpt_chars)
     sample = (
         labelled_sample(docs, docs, label, max_documents)
         .select("doc_id", F.col("label").cast("string"), excerpt.alias("text"))
