@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import ColumnOrName
 from fleetgauge.functions.numbers import floor_div
+from fleetgauge.sources.workspace import materialize
+
+# No task orders more of one key's instants than lie in this much time.
+SLICE_US = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -84,10 +88,11 @@ def trailing(
 
     Time is cut into blocks as long as the span, so a span is the tail of one block plus the head
     of the next. Both are running aggregates. That is linear in the rows, where Spark's sliding
-    frame would add up the whole span again for every row.
+    frame would add up the whole span again for every row. Blocks are scanned in slices, and the
+    totals of a block's other slices are added in the same way.
     """
     flag = largest(F.lit(True) if wanted is None else wanted)
-    instants = _aggregate(rows, [*keys, "event_ts"], {**measures, "_wanted": flag})
+    instants = materialize(_aggregate(rows, [*keys, "event_ts"], {**measures, "_wanted": flag}))
     micros = F.unix_micros("event_ts")
     is_tail = F.col("_is_tail")
     paired = instants.withColumn("_is_tail", F.explode(F.lit([False, True]))).withColumns(
@@ -96,20 +101,34 @@ def trailing(
             "_offset": F.pmod(micros, F.lit(span_us)),
         }
     )
-    block = Window.partitionBy(*keys, "_block")
-    head = block.orderBy("_offset").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    tail = block.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, -1)
-    spans = {
-        name: m.combine(
-            m.aggregate(F.when(~is_tail, F.col(name))).over(head),
-            m.aggregate(F.when(is_tail, F.col(name))).over(tail),
-        )
-        for name, m in measures.items()
-    }
+    paired = paired.withColumn("_slice", floor_div(F.col("_offset"), SLICE_US))
+    block_keys, slice_keys = [*keys, "_block"], [*keys, "_block", "_slice"]
+
+    def spans(within: Sequence[str], position: str, last: int) -> dict[str, Column]:
+        part = Window.partitionBy(*within)
+        head = part.orderBy(position).rangeBetween(Window.unboundedPreceding, last)
+        tail = part.orderBy(F.desc(position)).rangeBetween(Window.unboundedPreceding, -1)
+        return {
+            name: m.combine(
+                m.aggregate(F.when(~is_tail, F.col(name))).over(head),
+                m.aggregate(F.when(is_tail, F.col(name))).over(tail),
+            )
+            for name, m in measures.items()
+        }
+
+    merged = {name: replace(m, source=name) for name, m in measures.items()}
+    other_slices = (
+        _aggregate(paired, [*slice_keys, "_is_tail"], merged)
+        .withColumns(spans(block_keys, "_slice", last=-1))
+        .where(~is_tail)
+        .select(*slice_keys, F.struct(*measures).alias("_rest"))
+    )
+    whole = [m.combine(F.col(n), F.col("_rest")[n]).alias(n) for n, m in measures.items()]
     return (
-        paired.withColumns(spans)
+        paired.withColumns(spans(slice_keys, "_offset", Window.currentRow))
         .where(F.col("_wanted") & ~is_tail)
-        .select(*keys, "event_ts", *measures)
+        .join(other_slices, slice_keys)
+        .select(*keys, "event_ts", *whole)
     )
 
 

@@ -58,7 +58,8 @@ def test_running_aggregates(spark, rng, block_sizes, include_current):
 
 
 @pytest.mark.parametrize("span", [1, 10, 37])
-def test_trailing_aggregates(spark, rng, span):
+def test_trailing_aggregates(spark, rng, span, monkeypatch):
+    monkeypatch.setattr("fleetgauge.primitives.scans.SLICE_US", 3)
     rows = [(rng.choice(KEYS), rng.randrange(-100, 100), rng.randrange(99)) for _ in range(300)]
     frame = spark.createDataFrame(rows, "k string, t long, x long")
 
