@@ -84,6 +84,7 @@ def append_records(
     records, task = encode(materialize(rows)), F.spark_partition_id()
     sizes = dict(records.select(task.alias("task")).groupBy("task").count().collect())
     if not sizes:
+        log.create()
         return
     first_seq = 0 if last is None else log.read(schemas.LOG, last).agg(F.max("seq") + 1).first()[0]
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes))), initial=first_seq)
