@@ -91,8 +91,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, anchor_words: int = 8)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "end")).alias("matches"))
     )
-    matched = by_id.join(matches, "doc_id", "left").unionByName(
-        docs.where(F.col("doc_id").isNull()), allowMissingColumns=True
+    matched = docs.where(F.col("doc_id").isNull()).unionByName(
+        by_id.join(matches, "doc_id", "left"), allowMissingColumns=True
     )
     columns = ", ".join(f"{name} {kind}" for name, kind in _RESULT.items())
     return restore(annotate(matched, columns, _cut, whole_text(), F.col("matches")))
