@@ -36,6 +36,7 @@ from fleetgauge.llm.words import (
 from fleetgauge.primitives.joins import join_lookup
 from fleetgauge.sources.workspace import materialize
 
+ANCHOR_WORDS = 8
 CROWDED_SEEDS = 1000
 
 _RESULT = {
@@ -57,7 +58,9 @@ class _Lengths:
         return self.window - self.anchor
 
 
-def remove_repeats(docs: DataFrame, min_words: int = 20, anchor_words: int = 8) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_words: int = 20, anchor_words: int = ANCHOR_WORDS
+) -> DataFrame:
     """Add ``n_words``, ``n_removed``, ``repeats`` and ``kept_text``.
 
     Words lie between ASCII white space and are compared unchanged. A word is removed if it lies
@@ -103,19 +106,17 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
 
     A column ``n_chars`` follows the new text. Rows without a repeat are left as they are.
     """
-    has_length = "n_chars" in docs.columns
-    length_at = docs.columns.index("n_chars") if has_length else None
-    docs, restore = set_aside(docs)
+    aside, restore = set_aside(docs)
     is_cut = F.col("n_removed") > 0
-    changes = {"text": F.col("kept_text")}
-    if has_length:
-        changes[docs.columns[length_at]] = F.length("kept_text")
-    left = remove_repeats(docs, min_words, min(8, min_words)).where(
-        ~is_cut | (F.col("n_removed") < F.col("n_words"))
-    )
-    return restore(
-        left.withColumns({n: F.when(is_cut, new).otherwise(F.col(n)) for n, new in changes.items()})
-    )
+    renewed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
+    changes = {
+        alias: F.when(is_cut, renewed[name]).otherwise(F.col(alias))
+        for name, alias in zip(docs.columns, aside.columns)
+        if name in renewed
+    }
+    cut = remove_repeats(aside, min_words, min(ANCHOR_WORDS, min_words))
+    left = cut.where(~is_cut | (F.col("n_removed") < F.col("n_words")))
+    return restore(left.withColumns(changes))
 
 
 def _seeds_by_document(docs: DataFrame, lengths: _Lengths) -> DataFrame:
@@ -206,7 +207,8 @@ def _flanks(rows: pa.RecordBatch, lengths: _Lengths) -> pa.RecordBatch:
     opens = (np.diff(anchors, prepend=-1) != 0) | is_crowded[anchors]
     closes = np.roll(opens, -1)
     starts, ends, anchors = windows[opens], windows[closes] + lengths.window, anchors[opens]
-    keys = np.where(is_crowded[anchors], gram_hashes(hashes, lengths.window)[starts], grams[anchors])
+    lengthened = gram_hashes(hashes, lengths.window)[starts]
+    keys = np.where(is_crowded[anchors], lengthened, grams[anchors])
     owners = words.owners()[starts]
     return pa.record_batch(
         {
@@ -236,9 +238,8 @@ def _extended(batches: Iterator[pa.RecordBatch], lengths: _Lengths) -> Iterator[
         leftward = _agreement(anchors, before, before.firsts[1:] - 1, -1, reach)
         rightward = _agreement(anchors, after, after.firsts[:-1], 1, reach)
         # Row n: whether an earlier seed agrees for n words on the left and the rest on the right.
-        is_match = np.array(
-            [pd.Index(left << 32 | right).duplicated() for left, right in zip(leftward, rightward[::-1])]
-        )
+        classes = (left << 32 | right for left, right in zip(leftward, reversed(rightward)))
+        is_match = np.array([pd.Index(both_ways).duplicated() for both_ways in classes])
         positions = starts + before.counts()
         furthest, nearest = reach - is_match[::-1].argmax(axis=0), is_match.argmax(axis=0)
         matches = {
@@ -281,7 +282,8 @@ def _cut(texts: pa.Array, matches: pa.Array) -> list:
 
     cut_from = words.starts[starts]
     cut_to = np.minimum(np.append(words.starts, len(words.data))[ends], words.bounds[owners + 1])
-    stretches = np.diff(np.column_stack([cut_from, cut_to]).ravel(), prepend=0, append=len(words.data))
+    edges = np.column_stack([cut_from, cut_to]).ravel()
+    stretches = np.diff(edges, prepend=0, append=len(words.data))
     is_kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
     kept = binary_array(words.data[is_kept], words.bounds - bounds_of(cut_to - cut_from)[offsets])
     return [words.counts(), np.diff(bounds_of(ends - starts)[offsets]), repeats, kept]
