@@ -27,9 +27,10 @@ from fleetgauge.llm.frames import whole_text
 from fleetgauge.llm.words import bounds_of, gram_hashes, numbered_repeats, slices, split_folded
 
 BLOCK_BYTES = 6 * 2**20
+MAX_TASKS = 100_000
 
-_GRAMS = "block bigint, shard bigint, size bigint, grams binary, counts binary"
-_SCORES = "n_words bigint, n_unknown bigint, n_backoffs bigint, log10_score double"
+_GRAMS = "block int, shard int, size bigint, grams binary, counts binary"
+_SCORES = "doc_id bigint, n_words bigint, n_unknown bigint, n_backoffs bigint, log10_score double"
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,10 @@ class _Layout:
         """There are at least as many shards as blocks, so both are of bounded size."""
         return (self.blocks - 1).bit_length()
 
+    @property
+    def shards(self) -> int:
+        return 2**self.shard_bits
+
     @property
     def hash_bits(self) -> int:
         return min(64, 48 + self.shard_bits)
@@ -62,20 +67,20 @@ def backoff_scores(
     """
     if order < 1 or not 0 < discount <= 1:
         raise ValueError("order must be positive, and discount above 0 and at most 1")
-    layout = _Layout(order, max(_blocks_for(table) for table in (docs, corpus) if table is not None))
+    layout = _Layout(order, max(_blocks_for(rows) for rows in (docs, corpus) if rows is not None))
     blocks = _in_blocks(docs, layout)
     exploded = _exploded(blocks, layout)
     if corpus is None:
         # What occurs once can only be found by the row that it came from.
-        table = _count_table(exploded, min_count=2)
+        table = _count_table(exploded, layout, min_count=2)
     else:
-        table = _count_table(_exploded(_in_blocks(corpus, layout), layout), min_count=1)
+        table = _count_table(_exploded(_in_blocks(corpus, layout), layout), layout, min_count=1)
 
     joined = exploded.cogroup(table).applyInArrow(
-        _join_counts, "block bigint, shard bigint, size bigint, counts binary"
+        _join_counts, "block int, shard int, size bigint, counts binary"
     )
     score = partial(_score_block, layout=layout, discount=discount, leave_out=corpus is None)
-    scores = blocks.cogroup(joined.groupBy("block")).applyInArrow(score, f"doc_id bigint, {_SCORES}")
+    scores = blocks.cogroup(_dealt(joined, "block", layout.blocks)).applyInArrow(score, _SCORES)
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 
@@ -87,9 +92,14 @@ def _blocks_for(docs: DataFrame) -> int:
 
 def _in_blocks(docs: DataFrame, layout: _Layout) -> GroupedData:
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(layout.blocks))
-    return docs.select(
-        block.alias("block"), F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text")
-    ).groupBy("block")
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    rows = docs.select(block.cast("int").alias("block"), doc_id, whole_text().alias("text"))
+    return _dealt(rows, "block", layout.blocks)
+
+
+def _dealt(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Deal numbered groups to tasks in turn; hashing would give some tasks several times more."""
+    return rows.repartitionById(min(n_groups, MAX_TASKS), number).groupBy(number)
 
 
 def _exploded(blocks: GroupedData, layout: _Layout) -> GroupedData:
@@ -98,7 +108,7 @@ def _exploded(blocks: GroupedData, layout: _Layout) -> GroupedData:
     def explode(rows: pa.Table) -> pa.Table:
         found = [grams for _, by_order in _grams(rows, layout) for grams in by_order]
         grams, counts = np.unique(np.concatenate(found), return_counts=True)
-        shard_of = (grams >> (layout.hash_bits - layout.shard_bits)).astype(np.int64)
+        shard_of = (grams >> (layout.hash_bits - layout.shard_bits)).astype(np.int32)
         shards, starts, sizes = np.unique(shard_of, return_index=True, return_counts=True)
         parts = [slice(start, start + size) for start, size in zip(starts, sizes)]
         return pa.table(
@@ -111,10 +121,10 @@ def _exploded(blocks: GroupedData, layout: _Layout) -> GroupedData:
             }
         )
 
-    return blocks.applyInArrow(explode, _GRAMS).groupBy("shard")
+    return _dealt(blocks.applyInArrow(explode, _GRAMS), "shard", layout.shards)
 
 
-def _count_table(exploded: GroupedData, min_count: int) -> GroupedData:
+def _count_table(exploded: GroupedData, layout: _Layout, min_count: int) -> GroupedData:
     """The n-grams of the whole corpus with their counts, in one sorted row per shard."""
 
     def add_up(rows: pa.Table) -> pa.Table:
@@ -133,8 +143,8 @@ def _count_table(exploded: GroupedData, min_count: int) -> GroupedData:
             }
         )
 
-    schema = "shard bigint, size bigint, grams binary, counts binary"
-    return exploded.applyInArrow(add_up, schema).groupBy("shard")
+    schema = "shard int, size bigint, grams binary, counts binary"
+    return _dealt(exploded.applyInArrow(add_up, schema), "shard", layout.shards)
 
 
 def _join_counts(exploded: pa.Table, table: pa.Table) -> pa.Table:
@@ -217,25 +227,30 @@ def _grams(rows: pa.Table, layout: _Layout) -> list[tuple[np.ndarray, list[np.nd
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit numbers, with their bytes of equal rank side by side."""
+    """Compress small 64-bit numbers, with their bytes of equal rank side by side."""
     return pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
 
 
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * size, "zstd"), np.uint8)
+    return planes.reshape(8, size).T.ravel().view(np.uint64)
+
+
 def _pack_sorted(grams: np.ndarray) -> bytes:
-    return _pack(np.diff(grams, prepend=np.uint64(0)))
+    """The random lower halves as they are, and then the small steps between the upper halves."""
+    return grams.astype(np.uint32).tobytes() + _pack(np.diff(grams >> 32, prepend=np.uint64(0)))
 
 
-def _unpacked(rows: pa.Table, column: str) -> list[np.ndarray]:
-    planes = (
-        np.frombuffer(pa.decompress(packed, 8 * size, "zstd"), np.uint8).reshape(8, size)
-        for packed, size in zip(rows[column].to_pylist(), rows["size"].to_pylist())
-    )
-    return [np.zeros(0, np.uint64), *(part.T.ravel().view(np.uint64) for part in planes)]
+def _unpack_sorted(packed: bytes, size: int) -> np.ndarray:
+    upper = np.cumsum(_unpack(packed[4 * size :], size))
+    return upper << 32 | np.frombuffer(packed, np.uint32, size)
 
 
 def _grams_of(rows: pa.Table) -> np.ndarray:
-    return np.concatenate([np.cumsum(steps) for steps in _unpacked(rows, "grams")])
+    parts = map(_unpack_sorted, rows["grams"].to_pylist(), rows["size"].to_pylist())
+    return np.concatenate([np.zeros(0, np.uint64), *parts])
 
 
 def _counts_of(rows: pa.Table) -> np.ndarray:
-    return np.concatenate(_unpacked(rows, "counts")).view(np.int64)
+    parts = map(_unpack, rows["counts"].to_pylist(), rows["size"].to_pylist())
+    return np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64)
