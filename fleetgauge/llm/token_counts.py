@@ -7,12 +7,13 @@ the library's version, so a change to either starts afresh and stale counts are
 
 import hashlib
 import json
+import re
 from collections.abc import Callable
-from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark import Broadcast
@@ -31,6 +32,7 @@ REMEMBERED_WORDS = 500_000
 _CACHE = "digest binary, n_tokens bigint"
 # The first bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_BREAKS, _STOPS = b" \n", b".,"
 
 
 def count_tokens(
@@ -106,35 +108,49 @@ def _load_json(definition: bytes) -> Callable:
     def count(text: str) -> int:
         return len(tokenizer.encode(text, add_special_tokens=False))
 
-    if _encodes_words_alone(json.loads(definition)):
-        return partial(_count_by_word, count=count, remembered={})
-    return lambda texts: [count(text) for text in texts.to_pylist()]
+    if not _encodes_words_alone(json.loads(definition)):
+        return lambda texts: [count(text) for text in texts.to_pylist()]
+
+    added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+    remembered: dict[bytes, int] = {}
+
+    def count_all(texts: pa.Array) -> np.ndarray:
+        counts = _count_by_word(texts, count, remembered)
+        # An added token changes how the white space around it splits, so such a text goes whole.
+        for row in np.flatnonzero(added and pc.match_substring_regex(texts, "|".join(added))):
+            counts[row] = count(texts[row].as_py())
+        return counts
+
+    return count_all
 
 
 def _encodes_words_alone(settings: dict) -> bool:
-    """Whether the tokenizer always starts afresh at a space that a visible character follows."""
+    """Whether the tokenizer always starts afresh at the cuts that ``_count_by_word`` makes."""
     splitter = settings.get("pre_tokenizer") or {}
     return (
         not settings.get("normalizer")
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space", True)
-        and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
-            for token in settings.get("added_tokens", [])
-        )
     )
 
 
 def _count_by_word(
     texts: pa.Array, count: Callable[[str], int], remembered: dict[bytes, int]
 ) -> np.ndarray:
-    """The same counts as for whole texts, but each distinct word goes to the library once."""
+    """The same counts as for whole texts, but each distinct word goes to the library once.
+
+    A text is cut before white space that a visible character follows, and before a full stop or
+    comma that follows a small letter.
+    """
     data, bounds = raw_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == 0x20)
+    spaces = np.flatnonzero(np.isin(data[:-1], list(_BREAKS), kind="sort"))
     following = data[spaces + 1]
     is_cut[spaces] = (following > 0x20) & ~np.isin(following, _WIDE_SPACE_LEADS)
+    is_cut[1:-1] |= np.isin(data[1:], list(_STOPS), kind="sort") & (data[:-1] - ord("a") < 26)
+    # What follows a text's last byte belongs to the next text.
+    is_cut[bounds - 1] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = binary_array(data, cuts).dictionary_encode()
