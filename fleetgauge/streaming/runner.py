@@ -144,9 +144,11 @@ def maintain_view(
     """
     table = StoredTable(rows.sparkSession, output, F.col("layer"))
 
-    def merged(layers: list[int]) -> DataFrame:
-        stored = table.read(layers).drop("layer")
-        return merge(stored) if len(layers) > 1 else stored
+    def merged() -> DataFrame:
+        if not (layers := table.partitions()):
+            return summarise(rows.sparkSession.createDataFrame([], rows.schema).limit(0))
+        stored = table.read().drop("layer")
+        return merge(stored) if pace.every or len(layers) > 1 else stored
 
     def update(batch: DataFrame, number: int) -> None:
         if not is_new_batch(table, number):
@@ -159,9 +161,7 @@ def maintain_view(
         numbered = layer.withColumn("layer", F.lit(number))
         table.replace_partitions(numbered, emptied=folded, progress={"batch": number})
 
-    table.create(summarise(rows.sparkSession.createDataFrame([], rows.schema).limit(0)).schema)
-    query = for_each_batch(rows, update, output, state, pace)
-    return Run(query, lambda: merged(table.partitions()))
+    return Run(for_each_batch(rows, update, output, state, pace), merged)
 
 
 def maintain_table(
