@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.components import is_cpu_total
 from fleetgauge.functions.numbers import is_percentage
 from fleetgauge.functions.times import MINUTE_S, bucket_number
 from fleetgauge.operators.incidents import with_end
@@ -17,6 +18,8 @@ from fleetgauge.sources.workspace import materialize
 _MIN_SPREAD = 3.0
 # An alert weighs as much as a departure of this many standard deviations.
 _ALERT_WEIGHT = 2.0
+# Total CPU only follows the cores, so it is more often a symptom than a cause.
+_TOTAL_WEIGHT = 0.5
 
 
 def rank_root_causes(
@@ -116,6 +119,8 @@ def _signals(samples: DataFrame, alerts: DataFrame) -> DataFrame:
     readings = keyed_samples(samples).where(is_percentage("value"))
     raised = alerts.select("host_id", F.col("component_id").alias("key"), "event_ts", "severity")
     departure = F.greatest(standardised("level"), standardised("swing"), F.lit(0.0))
+    evidence = F.col("departure") + _ALERT_WEIGHT * F.signum("n_alerts")
+    weight = F.when(is_cpu_total("key"), _TOTAL_WEIGHT).otherwise(1.0)
     return (
         readings.unionByName(raised, allowMissingColumns=True)
         .groupBy(*SERIES, bucket_number("event_ts", MINUTE_S).alias("minute"))
@@ -126,5 +131,5 @@ def _signals(samples: DataFrame, alerts: DataFrame) -> DataFrame:
         )
         # Rounded, so that the order of summation can't decide between equal suspects.
         .select(*SERIES, "minute", "n_alerts", F.round(departure, 6).alias("departure"))
-        .withColumn("strength", F.col("departure") + _ALERT_WEIGHT * F.signum("n_alerts"))
+        .withColumn("strength", weight * evidence)
     )
