@@ -1,6 +1,7 @@
 """Streaming jobs across batches, restarts and crashes."""
 
 import json
+import time
 from functools import partial
 from operator import itemgetter
 from pathlib import Path
@@ -384,6 +385,19 @@ def test_text_files_are_followed_wherever_the_appends_fall(feed, monkeypatch, ch
     assert found == [*expected, (8, 4, "more")]
 
 
+def test_a_running_follower_picks_up_a_new_text_file(feed):
+    stream = feed("archive_lines")
+    run, deadline = stream.start(run_text_archive, pace=LIVE), time.monotonic() + 120
+    try:
+        Path(stream.source, "host_id=4").mkdir()
+        Path(stream.source, "host_id=4", "old alerts.log").write_text("made up\n")
+        while run.result().isEmpty() and run.query.isActive and time.monotonic() < deadline:
+            time.sleep(0.2)
+    finally:
+        run.stop()
+    assert rows_of(run.result(), "host_id", "line") == [(4, "made up")]
+
+
 def test_the_archiver_keeps_one_line_per_id_with_the_chosen_fields(spark, feed, monkeypatch):
     monkeypatch.setitem(schemas.TABLES, "alert_log", schemas.IDENTIFIED_LOG)
     stream = feed("alert_log")
