@@ -179,13 +179,20 @@ def _flanked_seeds(
     for batch in batches:
         seeds = pa.concat_batches([_flanks(batch[rows], lengths) for rows in slices(batch["text"])])
         seeds = seeds.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-        columns = dict(zip(seeds.column_names, seeds.columns))
-        codes = {n: columns[n].dictionary_encode().indices for n in ("anchor", "before", "after")}
-        settled = pa.table(codes).to_pandas().duplicated().to_numpy()
-        columns["anchor"] = pc.if_else(settled, columns["doc_id"], columns["anchor"])
-        for flank in ("before", "after"):
-            columns[flank] = pc.if_else(settled, None, columns[flank])
-        yield pa.record_batch(columns)
+        codes = {n: seeds[n].dictionary_encode().indices for n in ("anchor", "before", "after")}
+        is_settled = pa.table(codes).to_pandas().duplicated().to_numpy()
+        yield seeds.filter(~is_settled)
+        yield _as_matches(seeds.filter(is_settled))
+
+
+def _as_matches(settled: pa.RecordBatch) -> pa.RecordBatch:
+    """Merge the overlapping seeds of each document, which come in order, and spread them by id."""
+    ids, starts, ends = (settled[name].to_numpy() for name in ("doc_id", "start", "end"))
+    opens = np.ones(len(settled), bool)
+    opens[1:] = (ids[1:] != ids[:-1]) | (starts[1:] > ends[:-1])
+    no_flank = pa.nulls(opens.sum(), pa.binary())
+    columns = [ids[opens], ids[opens], starts[opens], ends[np.roll(opens, -1)], no_flank, no_flank]
+    return pa.record_batch(columns, schema=settled.schema)
 
 
 def _flanks(rows: pa.RecordBatch, lengths: _Lengths) -> pa.RecordBatch:
