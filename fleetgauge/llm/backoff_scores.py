@@ -26,12 +26,15 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.frames import whole_text
 from fleetgauge.llm.words import bounds_of, gram_hashes, numbered_repeats, slices, split_folded
 
-BLOCK_BYTES = 6 * 2**20
+BLOCK_BYTES = 12 * 2**20
 MAX_TASKS = 100_000
 
 _GRAMS = "block int, shard int, size bigint, grams binary, counts binary"
 _SCORES = "doc_id bigint, n_words bigint, n_unknown bigint, n_backoffs bigint, log10_score double"
 
+# A slice of a block: the number of words in each text, and the n-gram hashes of each order.
+_Part = tuple[np.ndarray, list[np.ndarray]]
+
 
 @dataclass(frozen=True)
 class _Layout:
@@ -106,10 +109,10 @@ def _exploded(blocks: GroupedData, layout: _Layout) -> GroupedData:
     """Each block's distinct n-grams of all orders, sorted and counted, grouped by shard."""
 
     def explode(rows: pa.Table) -> pa.Table:
-        found = [grams for _, by_order in _grams(rows, layout) for grams in by_order]
-        grams, counts = np.unique(np.concatenate(found), return_counts=True)
+        grams, counts = _counted(_grams(rows, layout))
         shard_of = (grams >> (layout.hash_bits - layout.shard_bits)).astype(np.int32)
-        shards, starts, sizes = np.unique(shard_of, return_index=True, return_counts=True)
+        starts = _run_starts(shard_of)
+        shards, sizes = shard_of[starts], np.diff(starts, append=len(grams))
         parts = [slice(start, start + size) for start, size in zip(starts, sizes)]
         return pa.table(
             {
@@ -131,7 +134,7 @@ def _count_table(exploded: GroupedData, layout: _Layout, min_count: int) -> Grou
         grams, counts = _grams_of(rows), _counts_of(rows)
         order = np.argsort(grams, kind="stable")
         grams = grams[order]
-        starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+        starts = _run_starts(grams)
         totals = np.add.reduceat(counts[order], starts)
         kept = totals >= min_count
         return pa.table(
@@ -163,9 +166,7 @@ def _score_block(
     rows: pa.Table, joined: pa.Table, *, layout: _Layout, discount: float, leave_out: bool
 ) -> pa.Table:
     parts = _grams(rows, layout)
-    found = np.sort(np.concatenate([grams for _, by_order in parts for grams in by_order]))
-    known = np.append(found[:1], found[1:][found[1:] != found[:-1]])
-    totals = _counts_of(joined.sort_by("shard"))
+    known, totals = _counted(parts)[0], _counts_of(joined.sort_by("shard"))
 
     def counts_of(grams: np.ndarray, owners: np.ndarray) -> np.ndarray:
         distinct, indices = np.unique(grams, return_inverse=True)
@@ -180,7 +181,8 @@ def _score_block(
         owners, positions = numbered_repeats(n_words)
         # Row n: the count of the n words that end at each word. Row 0 counts all words.
         counts = np.zeros((layout.order + 1, len(owners)))
-        for n, grams in enumerate(by_order):
+        counts[0] = totals[0] - leave_out * n_words[owners]
+        for n, grams in enumerate(by_order, start=1):
             fits = positions >= n - 1
             counts[n, fits] = counts_of(grams, owners[fits])
         per_word = _back_off(counts, np.minimum(positions + 1, layout.order), discount)
@@ -209,31 +211,46 @@ def _back_off(counts: np.ndarray, longest: np.ndarray, discount: float) -> list[
     return [order == 0, backoffs, np.log10(frequency) + backoffs * np.log10(discount)]
 
 
-def _grams(rows: pa.Table, layout: _Layout) -> list[tuple[np.ndarray, list[np.ndarray]]]:
-    """For each slice of a block: the words per text, and the n-gram hashes of each order.
-
-    The empty n-gram is listed once for each word, so its count is the size of the corpus.
-    """
+def _grams(rows: pa.Table, layout: _Layout) -> list[_Part]:
     texts, parts = rows["text"].combine_chunks(), []
     for part in slices(texts):
         words = split_folded(texts[part])
         hashes, remaining = words.hashes(), words.remaining()
         by_order = [
             gram_hashes(hashes, n)[remaining >= n] >> (64 - layout.hash_bits)
-            for n in range(layout.order + 1)
+            for n in range(1, layout.order + 1)
         ]
         parts.append((words.counts(), by_order))
     return parts
 
 
+def _counted(parts: list[_Part]) -> tuple[np.ndarray, np.ndarray]:
+    """A block's distinct n-grams in order, with their counts.
+
+    The first is the empty n-gram, with the hash zero. It occurs once for each word.
+    """
+    found = np.concatenate([grams for _, by_order in parts for grams in by_order])
+    found.sort()
+    starts, n_words = _run_starts(found), sum(counts.sum() for counts, _ in parts)
+    counts = np.diff(starts, append=len(found))
+    return np.append(np.uint64(0), found[starts]), np.append(n_words, counts)
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
+
+
 def _pack(numbers: np.ndarray) -> bytes:
-    """Compress small 64-bit numbers, with their bytes of equal rank side by side."""
-    return pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+    """The width that the numbers need, then their bytes compressed, those of one rank together."""
+    narrow = numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T.ravel()
+    return bytes([narrow.itemsize]) + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpack(packed: bytes, size: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 8 * size, "zstd"), np.uint8)
-    return planes.reshape(8, size).T.ravel().view(np.uint64)
+    width = packed[0]
+    planes = np.frombuffer(pa.decompress(packed[1:], width * size, "zstd"), np.uint8)
+    return np.stack(planes.reshape(width, size), axis=1).view(f"<u{width}")[:, 0].astype(np.uint64)
 
 
 def _pack_sorted(grams: np.ndarray) -> bytes:
