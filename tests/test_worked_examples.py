@@ -6,6 +6,7 @@ Neither depends on the plans' SQL. The cases sit on the boundaries where a plan
 import math
 from collections import Counter
 from datetime import date, timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -368,10 +369,38 @@ def test_a_change_of_the_input_that_must_not_matter(
     assert_same_rows(after.drop(*affected).toArrow(), before.drop(*affected).toArrow())
 
 
-def test_every_alert_is_accounted_for(spark, awkward_dir):
-    def run(name, *columns):
-        return rows_of(PLANS[name].run(spark, awkward_dir), *columns)
+@pytest.fixture
+def run(spark, awkward_dir):
+    """Gives some columns of a plan's result on the awkward tables."""
+    return lambda name, *columns: rows_of(PLANS[name].run(spark, awkward_dir), *columns)
 
+
+def test_later_windows_never_change_a_smoothed_load(spark, tables, awkward_rows, awkward_dir):
+    cut = at(93_200)
+    samples = awkward_rows["metric_samples"]
+    tables.fill("metric_samples", [row for row in samples if row["event_ts"] < cut])
+    early, whole = (PLANS["smoothed_load"].run(spark, d) for d in (tables.folder, awkward_dir))
+    assert_same_rows(early.toArrow(), whole.where(F.col("window_start") < cut).toArrow())
+
+
+def test_spells_neither_overlap_nor_touch(run):
+    spells = run("overload_spells", "host_id", "started_at", "ended_at")
+    assert all(one[0] != other[0] or one[2] < other[1] for one, other in pairwise(spells))
+
+
+def test_percentiles_rise_and_no_hour_is_covered_twice(run):
+    assert all(p50 <= p95 <= p99 for p50, p95, p99 in run("daily_percentiles", "p50", "p95", "p99"))
+    assert max(run("time_weighted_usage", "covered_ms")) <= (HOUR * 1000,)
+
+
+def test_the_shares_of_a_heatmap_add_up_to_one(run):
+    totals = Counter()
+    for hour, resource, share in run("usage_heatmap", "hour_start", "resource", "share"):
+        totals[hour, resource] += share
+    assert list(totals.values()) == pytest.approx([1] * len(totals))
+
+
+def test_every_alert_is_accounted_for(spark, awkward_dir, run):
     totals = Counter(
         cooldown=sum(held + 1 for (held,) in run("alert_cooldown", "n_held")),
         episodes=sum(n for (n,) in run("alert_episodes", "n_alerts")),
