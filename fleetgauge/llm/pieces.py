@@ -25,6 +25,8 @@ from fleetgauge.llm.words import binary_array, bounds_of, code_points, raw_bytes
 
 # Longer stretches that no piece boundary is certain to divide get a heap for their agenda.
 MAX_LOCKSTEP_SYMBOLS = 64
+# About so many symbols share one agenda, however long their text is.
+AGENDA_SYMBOLS = 2**18
 
 _SPACE_MARK = "▁"
 _NO_CANDIDATE = np.iinfo(np.int64).max
@@ -63,13 +65,17 @@ class Vocabulary:
         self.merges = {pair(piece[:cut], piece[cut:]): ids[piece] for piece, cut in cuts}
         self.pairs = pd.Index(list(self.merges), dtype=np.int64)
         self.merged = np.array([*self.merges.values(), -1])
-        # The characters that stand side by side in some piece.
-        self.neighbours = pd.Index({pair(piece[cut - 1], piece[cut]) for piece, cut in cuts})
+        self._neighbours = pd.Index({pair(piece[cut - 1], piece[cut]) for piece, cut in cuts})
 
         own = _encode(pa.array([_PROBE]), np.zeros(1, np.uint64), self, 0)[0].as_py()
         if self.unknown in self.byte_ids or own != model.encode(_PROBE):
             raise ValueError(f"{model_file} is not a lossless BPE model with byte fallback")
 
+    def is_joinable(self, characters: np.ndarray) -> np.ndarray:
+        """Whether some piece has each character, given by its id, directly before the next."""
+        pairs = characters[:-1] * np.int64(self.size) + characters[1:]
+        return np.append(self._neighbours.get_indexer(pairs) >= 0, False)
+
 
 def encode_pieces(
     docs: DataFrame, vocabulary: Vocabulary, dropout: float = 0.1, seed: int = 0
@@ -125,14 +131,12 @@ class _Agenda:
         self._results = np.empty(len(self._symbols), np.int64)
         self._candidates = np.full(len(self._symbols), _NO_CANDIDATE)
 
-    def work_off(self) -> np.ndarray:
+    def work_off(self, is_joinable: np.ndarray) -> np.ndarray:
         """The piece at each position after all merges, or ``_ABSORBED``.
 
-        Where no piece has two characters side by side, no merge can cross. The stretches between
-        such places are independent, so each takes its own best candidate in the same step.
+        No merge crosses from a symbol that isn't joinable to the next. The stretches between such
+        places are independent, so each takes its own best candidate in the same step.
         """
-        pairs = self._symbols[:-1] * self._vocabulary.size + self._symbols[1:]
-        is_joinable = self._vocabulary.neighbours.get_indexer(pairs) >= 0
         self._propose(np.flatnonzero(is_joinable))
         bounds = np.append(0, np.flatnonzero(~is_joinable) + 1)
         for stretch in np.flatnonzero(np.diff(bounds) > MAX_LOCKSTEP_SYMBOLS):
@@ -202,7 +206,13 @@ def _encode(texts: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, dropout:
     keys = np.repeat(keys - bounds[:-1].astype(np.uint64), np.diff(bounds))
     keys += np.arange(len(codes), dtype=np.uint64)
 
-    symbols = _Agenda(symbols, keys, vocabulary, dropout).work_off()
+    is_joinable = vocabulary.is_joinable(symbols)
+    start = 0
+    while start < len(symbols):
+        last = min(start + AGENDA_SYMBOLS, len(symbols) - 1)
+        part = slice(start, last + is_joinable[last:].argmin() + 1)
+        agenda = _Agenda(symbols[part], keys[part], vocabulary, dropout)
+        symbols[part], start = agenda.work_off(is_joinable[part]), part.stop
     symbols[closers] = _ABSORBED
     kept = np.flatnonzero(symbols != _ABSORBED)
     symbols, codes = symbols[kept].astype(np.int32), codes[kept]

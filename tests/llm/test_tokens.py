@@ -110,11 +110,12 @@ def test_dropout_follows_the_seed_and_not_the_partitioning(spark, vocabulary):
     assert len(ids(docs, dropout=0)[0]) < len(usual[0]) < len(ids(docs, dropout=0.5)[0])
 
 
-def test_lockstep_and_heap_agendas_skip_the_same_merges(vocabulary, monkeypatch):
+def test_agendas_of_any_kind_and_size_skip_the_same_merges(vocabulary, monkeypatch):
     texts = pa.array([text for _, text in tricky_documents()[:100]])
 
-    def ids(max_lockstep_symbols):
-        monkeypatch.setattr(pieces, "MAX_LOCKSTEP_SYMBOLS", max_lockstep_symbols)
+    def ids(n_symbols):
+        monkeypatch.setattr(pieces, "MAX_LOCKSTEP_SYMBOLS", n_symbols)
+        monkeypatch.setattr(pieces, "AGENDA_SYMBOLS", 50 * n_symbols)
         return pieces._encode(texts, np.arange(100, dtype=np.uint64), vocabulary, 0.3)
 
     assert ids(1) == ids(10_000)
