@@ -8,19 +8,17 @@ The benchmark is measured and indexed in blocks of bounded size. Each block is b
 costs two scans of the corpus, whose texts are never shuffled to find a leak.
 """
 
-import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.frames import set_aside, whole_text
+from fleetgauge.llm.frames import annotate, set_aside, whole_text
 from fleetgauge.llm.words import Words, gram_hashes, numbered_repeats, slices, split_folded
 from fleetgauge.primitives.joins import join_lookup
 from fleetgauge.sources.workspace import materialize
@@ -30,8 +28,8 @@ CELLS_AT_ONCE = 2**18
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 _LEAKS = (
-    "doc_id bigint, text_sha256 string, item_id bigint, score bigint, similarity double, "
-    "start bigint, end bigint"
+    "leaks array<struct<item_id: bigint, score: bigint, similarity: double, "
+    "start: bigint, end: bigint>>"
 )
 
 
@@ -63,38 +61,27 @@ class Sensitivity:
 
 @dataclass(frozen=True)
 class _Index:
-    """A block of items, and a posting (gram, item, offset) per n-gram, sorted by gram."""
+    """A block of items, its distinct n-grams, and the sorted postings (number, item, offset)."""
 
     item_ids: pa.Array
     firsts: np.ndarray
     word_hashes: np.ndarray
+    grams: pd.Index
     postings: pd.DataFrame
 
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()
 ) -> DataFrame:
-    """One row for each row of ``docs`` and each ``(item_id, text)`` of ``benchmark`` that it holds.
+    """One row for each row of ``docs`` and each ``(item_id, text)`` of ``benchmark`` in it.
 
-    It has the ``doc_id``, ``text_sha256`` and ``item_id``, and of the best alignment the ``score``,
-    the ``similarity`` (1 for a whole copy) and the word offsets ``start`` and ``end``. A tie goes
-    to the earlier passage. Null ids are carried along, and repeated items count once. Texts and
+    It has the ``doc_id`` and ``item_id``, and of the best alignment the ``score``, the
+    ``similarity`` (1 for a whole copy) and the word offsets ``start`` and ``end``. A tie goes to
+    the earlier passage. Null ids are carried along, and repeated items count once. Texts and
     items with fewer words than a seed, null ones included, match nothing.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
-    items = benchmark.select(
-        F.col("item_id").cast("bigint").alias("item_id"), whole_text().alias("text")
-    )
-    size = items.agg(F.sum(F.octet_length("text") + F.lit(16).cast("bigint"))).first()[0]
-    n_blocks = (size or 0) // BLOCK_BYTES + 1
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-
-    def search(number: int) -> DataFrame:
-        index = _index(items.where(block == number).distinct().toArrow(), sensitivity.seed_words)
-        seeds = docs.sparkSession.sparkContext.broadcast(_rare_part(index, texts, sensitivity))
-        return texts.mapInArrow(partial(_leaks, seeds=seeds, sensitivity=sensitivity), _LEAKS)
-
-    return reduce(DataFrame.unionByName, map(search, range(n_blocks)))
+    searched = _searched(docs.select("doc_id", "text"), benchmark, sensitivity)
+    return reduce(DataFrame.union, searched).select("doc_id", F.inline("leaks"))
 
 
 def flag_contaminated(
@@ -106,20 +93,18 @@ def flag_contaminated(
     """
     added = ["contaminated", "n_items", "item_id", "similarity"]
     docs, restore = set_aside(docs, added)
-    closest = F.min(F.struct(-F.col("similarity"), "item_id"))
-    leaked = materialize(
-        find_leaks(docs, benchmark, sensitivity)
-        .groupBy("text_sha256")
-        .agg(
-            F.size(F.collect_set(F.struct("item_id"))).alias("n_items"),
-            closest["item_id"].alias("item_id"),
-            F.max("similarity").alias("similarity"),
-        )
-    )
-    keyed = docs.withColumn("text_sha256", F.sha2(whole_text(), 256))
-    flagged = join_lookup(keyed, leaked, ["text_sha256"], "left")
-    flagged = flagged.fillna(0, ["n_items", "similarity"])
-    return restore(flagged.withColumn("contaminated", F.col("n_items") > 0))
+    ranked = F.transform("leaks", lambda leak: _rank(leak["similarity"], leak["item_id"]))
+    summary = {"n_items": F.size("leaks").cast("bigint"), "closest": F.array_min(ranked)}
+    searched = _searched(docs, benchmark, sensitivity)
+    flagged, *others = (rows.withColumns(summary) for rows in searched)
+    if others:
+        flagged = _with_other_blocks(flagged, others)
+    verdict = {
+        "contaminated": F.col("n_items") > 0,
+        "item_id": F.col("closest.item_id"),
+        "similarity": F.coalesce(-F.col("closest.rank"), F.lit(0.0)),
+    }
+    return restore(flagged.withColumns(verdict))
 
 
 def drop_contaminated(
@@ -130,27 +115,64 @@ def drop_contaminated(
     return restore(flag_contaminated(docs, benchmark, sensitivity).where(~F.col("contaminated")))
 
 
+def _searched(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) -> list[DataFrame]:
+    """For each block of the benchmark, the rows with the list of their ``leaks`` from it."""
+    items = benchmark.select(
+        F.col("item_id").cast("bigint").alias("item_id"), whole_text().alias("text")
+    )
+    size = items.agg(F.sum(F.octet_length("text") + F.lit(16).cast("bigint"))).first()[0]
+    n_blocks = (size or 0) // BLOCK_BYTES + 1
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
+
+    def search(number: int) -> DataFrame:
+        index = _index(items.where(block == number).distinct().toArrow(), sensitivity.seed_words)
+        seeds = _rare_part(index, docs.select(whole_text().alias("text")), sensitivity)
+        shared = docs.sparkSession.sparkContext.broadcast(seeds)
+        return annotate(docs, _LEAKS, lambda texts: [_leaks(texts, shared.value, sensitivity)])
+
+    return list(map(search, range(n_blocks)))
+
+
+def _rank(similarity: Column, item_id: Column) -> Column:
+    """A struct that sorts the closest item first."""
+    return F.struct((-similarity).alias("rank"), item_id.alias("item_id"))
+
+
+def _with_other_blocks(flagged: DataFrame, others: list[DataFrame]) -> DataFrame:
+    """Merge in what further blocks found. Rows are matched by their text, since ids may lack."""
+    digest = F.sha2(whole_text(), 256).alias("digest")
+    found = (
+        rows.where("n_items > 0").select(digest, "n_items", "closest").distinct() for rows in others
+    )
+    elsewhere = materialize(
+        reduce(DataFrame.union, found)
+        .groupBy("digest")
+        .agg(F.sum("n_items").alias("n_more"), F.min("closest").alias("closest"))
+        .select("digest", "n_more", "closest.*")
+    )
+    rival = F.when(F.col("n_more") > 0, F.struct("rank", "item_id"))
+    return join_lookup(flagged.select("*", digest), elsewhere, ["digest"], "left").withColumns(
+        {"n_items": F.col("n_items") + F.zeroifnull("n_more"), "closest": F.least("closest", rival)}
+    )
+
+
 def _index(items: pa.Table, seed_words: int) -> _Index:
     words = split_folded(items["text"].combine_chunks())
-    hashes = words.hashes()
+    hashes, starts = words.hashes(), words.remaining() >= seed_words
+    numbers, grams = pd.factorize(gram_hashes(hashes, seed_words)[starts])
     postings = pd.DataFrame(
-        {
-            "gram": gram_hashes(hashes, seed_words),
-            "item": words.owners(),
-            "offset": words.positions(),
-        }
-    )
-    postings = postings[words.remaining() >= seed_words].sort_values("gram", ignore_index=True)
-    return _Index(items["item_id"].combine_chunks(), words.firsts, hashes, postings)
+        {"number": numbers, "item": words.owners()[starts], "offset": words.positions()[starts]}
+    ).sort_values("number", ignore_index=True)
+    item_ids = items["item_id"].combine_chunks()
+    return _Index(item_ids, words.firsts, hashes, pd.Index(grams), postings)
 
 
 def _rare_part(index: _Index, texts: DataFrame, sensitivity: Sensitivity) -> _Index:
     """Count the index's n-grams over the whole corpus, and keep the postings of the rare ones."""
-    grams, numbers = np.unique(index.postings["gram"], return_inverse=True)
-    shared = texts.sparkSession.sparkContext.broadcast(grams)
+    shared = texts.sparkSession.sparkContext.broadcast(index.grams)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pd.Index(shared.value)
+        known = shared.value
         # The extra entry at the end counts all words.
         counts = np.zeros(len(known) + 1, np.int64)
         for batch in batches:
@@ -162,10 +184,10 @@ def _rare_part(index: _Index, texts: DataFrame, sensitivity: Sensitivity) -> _In
 
     partial_counts = texts.select("text").mapInArrow(count, "number bigint, n bigint")
     totals = partial_counts.groupBy("number").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(len(grams) + 1, np.int64)
+    counts = np.zeros(len(index.grams) + 1, np.int64)
     counts[totals["number"].to_numpy()] = totals["n"].to_numpy()
 
-    seen = pd.Series(counts[numbers])
+    seen = pd.Series(counts[index.postings["number"]])
     is_rare = seen <= max(sensitivity.rare_count, counts[-1] / sensitivity.rare_spacing)
     in_item = seen.groupby(index.postings["item"])
     is_rare |= in_item.rank(method="min") - 1 < 0.75 * in_item.transform("size")
@@ -181,37 +203,39 @@ def _occurrences(
     return found, numbers[found]
 
 
-def _leaks(
-    batches: Iterator[pa.RecordBatch], seeds: Broadcast, sensitivity: Sensitivity
-) -> Iterator[pa.RecordBatch]:
-    index: _Index = seeds.value
-    grams, items, offsets = (index.postings[name].to_numpy() for name in ("gram", "item", "offset"))
-    distinct, first_posting, n_postings = np.unique(grams, return_index=True, return_counts=True)
-    known, item_words = pd.Index(distinct), np.diff(index.firsts)
-
-    def passages(words: Words, hashes: np.ndarray) -> pd.DataFrame:
-        """Where seeds place an item, with room for as many inserted words as it has."""
-        found, numbers = _occurrences(words, hashes, known, sensitivity)
-        hit, nth = numbered_repeats(n_postings[numbers])
-        posting, owner = first_posting[numbers[hit]] + nth, words.owners()[found[hit]]
-        length = item_words[items[posting]]
-        # Rounding down lets all seeds of one copy name the same passage, or the next one.
-        place = (found[hit] - words.firsts[owner] - offsets[posting]) // length * length
-        columns = {
-            "owner": owner,
-            "item": items[posting],
-            "length": length,
-            "start": words.firsts[owner] + np.maximum(place - length, 0),
-            "end": np.minimum(words.firsts[owner] + place + 3 * length, words.firsts[owner + 1]),
-        }
-        return pd.DataFrame(columns).drop_duplicates()
-
-    for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
-        words = split_folded(rows["text"])
-        hashes = words.hashes()
-        if aligned := list(_aligned(passages(words, hashes), hashes, index, sensitivity)):
-            ranked = pd.concat(aligned).sort_values(["score", "end"], ascending=[False, True])
-            yield _as_leaks(ranked.drop_duplicates(["owner", "item"]), rows, words, index)
+def _leaks(texts: pa.Array, index: _Index, sensitivity: Sensitivity) -> list[list[tuple]]:
+    words = split_folded(texts)
+    hashes, leaks = words.hashes(), [[] for _ in range(len(texts))]
+    passages = _passages(words, hashes, index, sensitivity)
+    if aligned := list(_aligned(passages, hashes, index, sensitivity)):
+        ranked = pd.concat(aligned).sort_values(["score", "end"], ascending=[False, True])
+        for best in ranked.drop_duplicates(["owner", "item"]).itertuples():
+            item_id, first = index.item_ids[best.item].as_py(), words.firsts[best.owner]
+            scores = (best.score, best.score / (MATCH * best.length))
+            leaks[best.owner].append((item_id, *scores, best.start - first, best.end - first))
+    return leaks
+
+
+def _passages(
+    words: Words, hashes: np.ndarray, index: _Index, sensitivity: Sensitivity
+) -> pd.DataFrame:
+    """Where seeds place an item, with room for as many inserted words as it has."""
+    found, numbers = _occurrences(words, hashes, index.grams, sensitivity)
+    posted, items, offsets = (index.postings[n].to_numpy() for n in ("number", "item", "offset"))
+    first, stop = (np.searchsorted(posted, numbers, side) for side in ("left", "right"))
+    hit, nth = numbered_repeats(stop - first)
+    posting, owner = first[hit] + nth, words.owners()[found[hit]]
+    length = np.diff(index.firsts)[items[posting]]
+    # Rounding down lets all seeds of one copy name the same passage, or the next one.
+    place = (found[hit] - words.firsts[owner] - offsets[posting]) // length * length
+    columns = {
+        "owner": owner,
+        "item": items[posting],
+        "length": length,
+        "start": words.firsts[owner] + np.maximum(place - length, 0),
+        "end": np.minimum(words.firsts[owner] + place + 3 * length, words.firsts[owner + 1]),
+    }
+    return pd.DataFrame(columns).drop_duplicates()
 
 
 def _aligned(
@@ -252,23 +276,3 @@ def smith_waterman(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray,
 def _padded(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, filler: int) -> np.ndarray:
     at = starts[:, None] + np.arange((ends - starts).max())
     return np.where(at < ends[:, None], hashes.take(at, mode="clip"), np.uint64(filler))
-
-
-def _as_leaks(
-    best: pd.DataFrame, rows: pa.RecordBatch, words: Words, index: _Index
-) -> pa.RecordBatch:
-    owner, item, length, start, end, score = (
-        best[name].to_numpy() for name in ("owner", "item", "length", "start", "end", "score")
-    )
-    digests = {n: hashlib.sha256(rows["text"][n].as_buffer()).hexdigest() for n in set(owner)}
-    return pa.record_batch(
-        {
-            "doc_id": rows["doc_id"].take(owner),
-            "text_sha256": [digests[n] for n in owner],
-            "item_id": index.item_ids.take(item),
-            "score": score,
-            "similarity": score / (MATCH * length),
-            "start": start - words.firsts[owner],
-            "end": end - words.firsts[owner],
-        }
-    )

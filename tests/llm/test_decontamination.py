@@ -63,13 +63,15 @@ def test_an_item_cannot_hide_by_being_everywhere(spark):
     assert rows_of(kept) == docs[::3]
 
 
-def test_ties_repeated_rows_missing_ids_and_an_empty_benchmark(spark):
+@pytest.mark.parametrize("block_bytes", [2**20, 50])
+def test_ties_repeated_rows_missing_ids_and_an_empty_benchmark(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
     item = prose(random.Random(16), 5)
     docs = frame(spark, [(1, item), (1, item), (None, f"{item} {item}"), (None, "clean")])
-    flagged = flag_contaminated(docs, frame(spark, [(4, item), (3, item)], ITEMS))
+    flagged = flag_contaminated(docs, frame(spark, [(n, item) for n in (4, 3, 5, 6)], ITEMS))
     assert rows_of(flagged.drop("text")) == [
         (None, False, 0, None, 0.0),
-        (None, True, 2, 3, 1.0),
-        *[(1, True, 2, 3, 1.0)] * 2,
+        (None, True, 4, 3, 1.0),
+        *[(1, True, 4, 3, 1.0)] * 2,
     ]
     assert drop_contaminated(docs, frame(spark, [], ITEMS)).count() == 4
