@@ -49,7 +49,7 @@ def measured(names: Iterable[str], result: Callable[[dict[str, Column]], Column]
     needed = dict.fromkeys(count for name in names for count in RATIOS.get(name, [name]))
 
     def count_parts(parts: Column) -> Column:
-        counts = _counts(parts["text"], parts["words"], parts["lines"])
+        counts = _counts(parts["words"], parts["lines"], parts["unusual"])
         if unknown := needed.keys() - counts.keys():
             raise ValueError(f"unknown statistics: {sorted(unknown)}")
         return F.struct(*(counts[name].cast("bigint").alias(name) for name in needed))
@@ -71,16 +71,18 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _parts(text: Column) -> Column:
+    """The words, the lines, and the few characters that aren't white space or a to z."""
+    spaced = F.regexp_replace(text, r"[\x09-\x0D]", " ")
     return F.struct(
-        text.alias("text"),
-        F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
+        F.array_remove(F.split(spaced, " "), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        F.regexp_replace(text, r"[a-z\x20\x09-\x0D]+", "").alias("unusual"),
     )
 
 
-def _counts(text: Column, words: Column, lines: Column) -> dict[str, Column]:
+def _counts(words: Column, lines: Column, unusual: Column) -> dict[str, Column]:
     def characters(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+        return F.regexp_count(unusual, F.lit(pattern))
 
     def lines_like(pattern: str) -> Column:
         return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
@@ -106,21 +108,36 @@ def _counts(text: Column, words: Column, lines: Column) -> dict[str, Column]:
 def _words_in_repeated_windows(words: Column) -> Column:
     """How many words lie in a three-word window that the text has more than once.
 
-    Sorting brings equal windows together, so a long text costs n log n and not n squared.
+    Sorting brings equal windows together, so a long text costs n log n and not n squared. Hashes
+    are sorted first, with the window's start in their low bits, and then the few phrases whose
+    hashes agree.
     """
 
-    def window(word: Column, start: Column) -> Column:
-        phrase = F.concat_ws(" ", word, words[start + 1], words[start + 2])
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    def window(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
 
-    def with_a_twin(in_order: Column) -> Column:
-        def has_twin(this: Column, index: Column) -> Column:
-            before, after = (F.get(in_order, index + step)["phrase"] for step in (-1, 1))
-            return (this["phrase"] == before) | (this["phrase"] == after)
+    def hashed(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 31).bitwiseOR(start)
 
-        return F.filter(in_order, has_twin)
+    def spelled(key: Column) -> Column:
+        start = key.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
 
-    windows = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), window)
-    starts = _let(F.sort_array(windows), with_a_twin)["start"]
+    keys = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), hashed)
+    suspects = _with_a_twin(keys, lambda key: F.shiftright(key, 31))
+    starts = _with_a_twin(F.transform(suspects, spelled), lambda found: found["phrase"])["start"]
     covered = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
     return F.size(F.array_distinct(covered))
+
+
+def _with_a_twin(values: Column, lead: Callable[[Column], Column]) -> Column:
+    """The values that share with another their ``lead``, the part by which they sort first."""
+
+    def twins(in_order: Column) -> Column:
+        def has_twin(value: Column, index: Column) -> Column:
+            before, after = (lead(F.get(in_order, index + step)) for step in (-1, 1))
+            return (lead(value) == before) | (lead(value) == after)
+
+        return F.filter(in_order, has_twin)
+
+    return _let(F.sort_array(values), twins)
