@@ -10,6 +10,10 @@ most that many blocks, so they share a cell in at least one grid.
 
 Segments are two bits wide. The counts of wider ones crowd around their mean: with eight bits,
 about one in a hundred pairs of unrelated texts would pass the bound.
+
+A flood of near copies crowds some cells. These are cut into strips, which are first joined each
+by itself. That unites most of a flood, and only pairs with a point outside the cell's largest
+component are still compared across strips: no other link could change a component.
 """
 
 from collections.abc import Iterator
@@ -31,7 +35,7 @@ from fleetgauge.sources.workspace import materialize
 
 SHINGLE_SEED = 42
 SEGMENTS = 32
-# A cell with more points is cut into strips of this size, and each pair of strips is one tile.
+# A cell with more points is cut into strips of this size. A tile holds one strip or two.
 STRIP_POINTS = 1024
 
 _LOW_BITS = 0x5555555555555555
@@ -83,17 +87,17 @@ def link_groups(prints: DataFrame, max_distance: int = 4) -> DataFrame:
     points = materialize(
         prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").cast("bigint").alias("node"))
     )
-    links = (
-        _tiles(points, _grids(points.count(), max_distance))
-        .repartition("tile")
-        .sortWithinPartitions("tile")
-        .withColumn("point", _embedding(F.col("fingerprint")))
-        .mapInArrow(partial(_spanning_links, radius=max_distance), "node bigint, other bigint")
-    )
-    components = points.join(component_roots(links), "node", "left").select(
-        "fingerprint", F.coalesce("root", "node").alias("component_id")
-    )
-    grouped = join_salted(prints, components, ["fingerprint"], "left")
+    grids = _grids(points.count(), max_distance)
+    placed = _in_cells(points, grids)
+    strips = placed.groupBy("cell").agg(_strips_for(F.count("*")).alias("strips"))
+    crowded = materialize(strips.where(F.col("strips") > 1))
+    roots = component_roots(_links(_single_strips(placed, crowded), max_distance))
+    if not crowded.isEmpty():
+        placed = _in_cells(_with_components(points, roots), grids)
+        tiles = _paired_strips(materialize(join_lookup(placed, crowded, ["cell"], "semi")))
+        known = roots.withColumnRenamed("root", "other")
+        roots = component_roots(known.unionByName(_links(tiles, max_distance)))
+    grouped = join_salted(prints, _with_components(points, roots), ["fingerprint"], "left")
     return grouped.select("doc_id", "fingerprint", "component_id")
 
 
@@ -138,23 +142,68 @@ def _grids(n_points: int, radius: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _tiles(points: DataFrame, grids: list[int]) -> DataFrame:
-    """Put the points into tiles of bounded size, so that any two of a cell share a tile."""
+def _with_components(points: DataFrame, roots: DataFrame) -> DataFrame:
+    component_id = F.coalesce("root", "node").alias("component_id")
+    return points.join(roots, "node", "left").select("fingerprint", component_id)
+
+
+def _in_cells(points: DataFrame, grids: list[int]) -> DataFrame:
+    """Each point once for every grid, with its ``cell`` there."""
     cell = F.xxhash64("grid", _embedding(F.col("fingerprint")).bitwiseAND(F.col("grid")))
-    placed = points.withColumn("grid", F.explode(F.lit(grids).cast("array<bigint>"))).select(
-        "node", "fingerprint", cell.alias("cell")
-    )
-    strips = placed.groupBy("cell").agg(F.ceil(F.count("*") / STRIP_POINTS).alias("strips"))
-    crowded = materialize(strips.where(F.col("strips") > 1))
+    on_grids = points.withColumn("grid", F.explode(F.lit(grids).cast("array<bigint>")))
+    return on_grids.select(*points.columns, cell.alias("cell"))
+
+
+def _strips_for(n_points: Column) -> Column:
+    return F.ceil(n_points / STRIP_POINTS)
+
+
+def _strip_among(n_strips: Column) -> Column:
+    """Drawn anew in each cell, so that a point meets other neighbours in every grid."""
+    return F.pmod(F.xxhash64("fingerprint", "cell"), n_strips)
 
-    n_strips = F.coalesce("strips", F.lit(1))
-    own, partner = F.pmod(F.xxhash64("fingerprint"), n_strips), F.col("partner")
+
+def _single_strips(placed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """A tile for each ordinary cell, and for each strip of a crowded one."""
+    tile = F.xxhash64("cell", _strip_among(F.coalesce("strips", F.lit(1))))
+    sized = join_lookup(placed, crowded, ["cell"], "left")
+    return sized.select("node", "fingerprint", tile.alias("tile"))
+
+
+def _paired_strips(placed: DataFrame) -> DataFrame:
+    """Tiles in which any two points of a cell meet, unless both are in its largest component.
+
+    The other points fill the ``loose`` strips, which are numbered first. Each tile has one of them.
+    """
+    size, loose, settled = F.col("count"), F.col("loose"), F.col("settled")
+    cells = (
+        placed.groupBy("cell", "component_id")
+        .count()
+        .groupBy("cell")
+        .agg(
+            F.max_by("component_id", F.struct(size, "component_id")).alias("largest"),
+            _strips_for(F.max(size)).alias("settled"),
+            _strips_for(F.sum(size) - F.max(size)).alias("loose"),
+        )
+    )
+    is_loose, partner = F.col("component_id") != F.col("largest"), F.col("partner")
+    own = F.when(is_loose, _strip_among(loose)).otherwise(loose + _strip_among(settled))
+    n_partners = F.when(is_loose, loose + settled).otherwise(loose)
     tile = F.xxhash64("cell", F.least(own, partner), F.greatest(own, partner))
     return (
-        join_lookup(placed, crowded, ["cell"], "left")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_strips - 1)))
-        .where((own != partner) | (n_strips == 1))
-        .select("node", "fingerprint", tile.alias("tile"))
+        join_lookup(placed, materialize(cells.where(loose > 0)), ["cell"])
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+        .where(own != partner)
+        .select(F.col("component_id").alias("node"), "fingerprint", tile.alias("tile"))
+    )
+
+
+def _links(tiles: DataFrame, radius: int) -> DataFrame:
+    return (
+        tiles.repartition("tile")
+        .sortWithinPartitions("tile")
+        .withColumn("point", _embedding(F.col("fingerprint")))
+        .mapInArrow(partial(_spanning_links, radius=radius), "node bigint, other bigint")
     )
 
 

@@ -2,9 +2,11 @@
 
 import random
 import string
+from itertools import combinations
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from fleetgauge.llm import simhash
 from tests.llm.corpus import by_id, frame, odd_documents, prose, words_of
@@ -79,6 +81,21 @@ def test_the_range_join_loses_no_link(spark, monkeypatch, radius, strip_points):
     assert by_id(groups, "component_id") == components(prints, radius)
 
 
+def test_a_crowded_cell_pairs_only_what_its_largest_component_leaves_open(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "STRIP_POINTS", 10)
+    flood, loose = range(1000), range(1000, 1025)
+    points = [(n, 0, 1) for n in flood] + [(n, n, 1) for n in loose] + [(-1, 7, 2), (-2, 7, 2)]
+    placed = frame(spark, points, "fingerprint bigint, component_id bigint, cell bigint")
+    members = F.sort_array(F.collect_list("fingerprint"))
+    tiles = simhash._paired_strips(placed).groupBy("tile").agg(members).collect()
+
+    met = {pair for _, tile in tiles for pair in combinations(tile, 2)}
+    assert met >= {(other, point) for point in loose for other in range(point)}
+    assert (-2, -1) not in met
+    assert len(tiles) <= 3 * 100 + 3
+    assert max(len(tile) for _, tile in tiles) <= 40
+
+
 @pytest.mark.parametrize("n_points", [10, 10**8, 10**11])
 def test_grids_for_any_corpus_leave_out_any_four_axes(n_points):
     rng, grids = random.Random(0), simhash._grids(n_points, 4)
