@@ -25,8 +25,12 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.frames import whole_text
 from fleetgauge.llm.words import bounds_of, gram_hashes, numbered_repeats, slices, split_folded
+from fleetgauge.primitives.joins import join_lookup
+from fleetgauge.sources.workspace import materialize
 
 BLOCK_BYTES = 12 * 2**20
+# Equal rows that together are larger than this are spread over all blocks.
+FLOOD_BYTES = 2**20
 MAX_TASKS = 100_000
 
 _GRAMS = "block int, shard int, size bigint, grams binary, counts binary"
@@ -70,7 +74,10 @@ def backoff_scores(
     """
     if order < 1 or not 0 < discount <= 1:
         raise ValueError("order must be positive, and discount above 0 and at most 1")
-    layout = _Layout(order, max(_blocks_for(rows) for rows in (docs, corpus) if rows is not None))
+    docs, size = _with_lots(docs)
+    corpus, corpus_size = (None, 0) if corpus is None else _with_lots(corpus)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    layout = _Layout(order, max(4 * cores, -(-max(size, corpus_size) // BLOCK_BYTES)))
     blocks = _in_blocks(docs, layout)
     exploded = _exploded(blocks, layout)
     if corpus is None:
@@ -87,17 +94,29 @@ def backoff_scores(
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 
-def _blocks_for(docs: DataFrame) -> int:
-    size = docs.agg(F.sum(F.octet_length(whole_text()) + F.lit(32).cast("bigint"))).first()[0]
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    return max(4 * cores, -(-(size or 0) // BLOCK_BYTES))
-
+def _with_lots(docs: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with the ``lot`` that chooses their block, and their size in bytes.
 
-def _in_blocks(docs: DataFrame, layout: _Layout) -> GroupedData:
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(layout.blocks))
+    A lot is a hash of the row. The rows of a flood are equal, so they draw theirs by position,
+    and are then stored: a task that is run again must deal them into the same blocks.
+    """
     doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    rows = docs.select(block.cast("int").alias("block"), doc_id, whole_text().alias("text"))
-    return _dealt(rows, "block", layout.blocks)
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("lot"), doc_id, "text")
+    size = F.sum(F.zeroifnull(F.octet_length("text")) + F.lit(32).cast("bigint"))
+    is_flood = (size > FLOOD_BYTES) & (F.count("*") > 1)
+    lots = rows.groupBy("lot").agg(size.alias("size"), is_flood.alias("is_flood"))
+    total, n_floods = lots.agg(F.zeroifnull(F.sum("size")), F.count_if("is_flood")).first()
+    if n_floods:
+        floods = materialize(lots.where("is_flood").select("lot"))
+        flooding, others = (join_lookup(rows, floods, ["lot"], how) for how in ("semi", "anti"))
+        spread = flooding.withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
+        rows = others.unionByName(materialize(spread))
+    return rows, total
+
+
+def _in_blocks(rows: DataFrame, layout: _Layout) -> GroupedData:
+    block = F.pmod("lot", F.lit(layout.blocks)).cast("int").alias("block")
+    return _dealt(rows.select(block, "doc_id", whole_text().alias("text")), "block", layout.blocks)
 
 
 def _dealt(rows: DataFrame, number: str, n_groups: int) -> GroupedData:

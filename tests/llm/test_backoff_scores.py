@@ -63,6 +63,21 @@ def test_scores_by_another_corpus(spark, n_counted):
     assert by_id(scores, "log10_score") == pytest.approx(dict(enumerate(expected)))
 
 
+@pytest.mark.parametrize("doc_id", [None, -1])
+def test_a_flood_of_equal_rows_is_spread_and_scored_in_full(spark, monkeypatch, doc_id):
+    monkeypatch.setattr(module, "FLOOD_BYTES", 1000)
+    texts, copied = random_texts(3, 40), "w1 w2 w1 w7"
+    docs = frame(spark, [*[(doc_id, copied)] * 500, *enumerate(texts)])
+    drawn = module._with_lots(docs)[0].collect()
+    assert len({row.lot for row in drawn if row.doc_id == doc_id}) == 500
+
+    in_order = [copied] * 500 + texts
+    everything = count(in_order, 3)
+    expected = {text: score(text, everything - count([text], 3), 3) for text in set(in_order)}
+    found = [value for _, value in rows_of(backoff_scores(docs), "doc_id", "log10_score")]
+    assert found == pytest.approx([expected[text] for text in in_order])
+
+
 def test_a_worked_example_with_a_repeated_row_and_a_missing_id(spark):
     docs = frame(spark, [(1, "a b"), (1, "a b"), (None, "“B” — new"), (2, None)])
     scores = backoff_scores(docs)
