@@ -71,7 +71,7 @@ def drop_near_duplicates(
     docs, restore = set_aside(docs)
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     leaders = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = one_row_per_id(docs).join(leaders, "doc_id", "semi")
+    kept = one_row_per_id(docs).join(leaders.distinct(), "doc_id", "semi")
     return restore(kept.unionByName(docs.where(F.col("doc_id").isNull())))
 
 

@@ -139,7 +139,8 @@ def _seeds_by_document(docs: DataFrame, lengths: _Lengths) -> DataFrame:
     sizes = seeds.groupBy("anchor").agg((F.count("*") > CROWDED_SEEDS).alias("crowded"))
     marked = join_lookup(seeds, materialize(sizes.where("crowded")), ["anchor"], "left")
     seed = F.struct("position", F.col("crowded").isNotNull().alias("crowded"))
-    return marked.groupBy("doc_id").agg(F.collect_list(seed).alias("seeds"))
+    # A set is bounded by the length of a text, however many rows share the id.
+    return marked.groupBy("doc_id").agg(F.collect_set(seed).alias("seeds"))
 
 
 def _winnow(words: Words, grams: np.ndarray, lengths: _Lengths) -> tuple[np.ndarray, np.ndarray]:
@@ -167,6 +168,8 @@ def _anchors(batches: Iterator[pa.RecordBatch], lengths: _Lengths) -> Iterator[p
 
     for batch in batches:
         found = pa.concat_batches([of_slice(batch[rows]) for rows in slices(batch["text"])])
+        if len(batch["doc_id"].unique()) < len(batch):
+            found = found.filter(~found.to_pandas().duplicated().to_numpy())
         anchors = found["anchor"].to_pandas()
         found = found.append_column("has_twin", pa.array(anchors.duplicated(keep=False)))
         yield found.append_column("is_later", pa.array(anchors.duplicated()))

@@ -76,3 +76,16 @@ def test_the_texts_are_shuffled_once(spark, tmp_path, capsys):
         result.collect()
         result.explain()
     assert "ReusedExchange [doc_id" in capsys.readouterr().out
+
+
+def test_a_flood_of_rows_with_one_id_gathers_no_more_seeds_than_one_row(spark):
+    text = prose(random.Random(9), 60)
+
+    def seeds(copies):
+        docs = frame(spark, [(1, text), *[(2, text)] * copies])
+        found = substring_dedup._seeds_by_document(docs, substring_dedup._Lengths(20, 8))
+        return sorted(by_id(found, "seeds")[2])
+
+    assert seeds(2000) == seeds(1)
+    flooded = frame(spark, [(1, text), *[(2, text)] * 2000, *[(3, None)] * 500])
+    assert by_id(substring_dedup.remove_repeats(flooded), "n_removed") == {1: 0, 2: 60, 3: 0}
