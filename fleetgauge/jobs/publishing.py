@@ -37,8 +37,9 @@ def publish_alerts(alerts: DataFrame, log: str, tag: str | None = None) -> None:
 
     A folder takes each ``tag`` once. By default that is a digest of the alerts.
     """
+    # Sorting samples its input first, which would run the rules over all readings twice.
+    alerts = materialize(alerts)
     if tag is None:
-        alerts = materialize(alerts)
         tag = alerts.agg(_digest("rule", "part_id", *_ALERT_ORDER)).first()[0]
     if (batch := batch_for(alerts.sparkSession, log, tag)) is not None:
         encode = partial(encode_alerts, emitted_at=F.col("event_ts"))
