@@ -1,15 +1,18 @@
 """Finding test items in training documents, even where they were edited or reworded.
 
-The word n-grams of the items are counted over the whole corpus, and the rare ones become seeds.
-A seed joins its item to the passage around each of its occurrences, and a Smith-Waterman
-alignment of their words scores the pair. Case and punctuation are ignored.
+Every word n-gram of an item is a seed, however often the corpus has it, so a leak can't hide by
+being copied. A seed joins its item to the passage around each of its occurrences, and a
+Smith-Waterman alignment of their words scores the pair. Case and punctuation are ignored.
+
+Common phrases seed many passages. The alignment is spared where an upper bound on its score
+rules out a leak, and equal passages that are examined together are aligned once.
 
 The benchmark is measured and indexed in blocks of bounded size. Each block is broadcast and
-costs two scans of the corpus, whose texts are never shuffled to find a leak.
+costs one scan of the corpus, whose texts are never shuffled to find a leak.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -24,6 +27,7 @@ from fleetgauge.primitives.joins import join_lookup
 from fleetgauge.sources.workspace import materialize
 
 BLOCK_BYTES = 8 * 2**20
+SEEDS_AT_ONCE = 2**18
 CELLS_AT_ONCE = 2**18
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -37,9 +41,7 @@ _LEAKS = (
 class Sensitivity:
     """What counts as a seed, and what as a leak.
 
-    An n-gram of ``seed_words`` is rare if the corpus has it at most ``rare_count`` times, or at
-    most once in ``rare_spacing`` words. The rarest three quarters of each item's n-grams are
-    seeds in any case, so an item can't hide by being copied very often.
+    A passage is compared with an item if they share ``seed_words`` words in a row.
 
     An alignment is a leak if it scores ``min_similarity`` of a perfect copy of the item, or as
     much as ``excerpt_words`` copied words. Chance explains scores below that of ``chance_words``
@@ -47,8 +49,6 @@ class Sensitivity:
     """
 
     seed_words: int = 3
-    rare_count: int = 20
-    rare_spacing: int = 1_000_000
     min_similarity: float = 0.5
     excerpt_words: int = 13
     chance_words: int = 6
@@ -126,8 +126,7 @@ def _searched(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) -
 
     def search(number: int) -> DataFrame:
         index = _index(items.where(block == number).distinct().toArrow(), sensitivity.seed_words)
-        seeds = _rare_part(index, docs.select(whole_text().alias("text")), sensitivity)
-        shared = docs.sparkSession.sparkContext.broadcast(seeds)
+        shared = docs.sparkSession.sparkContext.broadcast(index)
         return annotate(docs, _LEAKS, lambda texts: [_leaks(texts, shared.value, sensitivity)])
 
     return list(map(search, range(n_blocks)))
@@ -167,33 +166,6 @@ def _index(items: pa.Table, seed_words: int) -> _Index:
     return _Index(item_ids, words.firsts, hashes, pd.Index(grams), postings)
 
 
-def _rare_part(index: _Index, texts: DataFrame, sensitivity: Sensitivity) -> _Index:
-    """Count the index's n-grams over the whole corpus, and keep the postings of the rare ones."""
-    shared = texts.sparkSession.sparkContext.broadcast(index.grams)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        # The extra entry at the end counts all words.
-        counts = np.zeros(len(known) + 1, np.int64)
-        for batch in batches:
-            for rows in slices(batch["text"]):
-                words = split_folded(batch["text"][rows])
-                np.add.at(counts, _occurrences(words, words.hashes(), known, sensitivity)[1], 1)
-                counts[-1] += len(words)
-        yield pa.record_batch({"number": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-    partial_counts = texts.select("text").mapInArrow(count, "number bigint, n bigint")
-    totals = partial_counts.groupBy("number").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(len(index.grams) + 1, np.int64)
-    counts[totals["number"].to_numpy()] = totals["n"].to_numpy()
-
-    seen = pd.Series(counts[index.postings["number"]])
-    is_rare = seen <= max(sensitivity.rare_count, counts[-1] / sensitivity.rare_spacing)
-    in_item = seen.groupby(index.postings["item"])
-    is_rare |= in_item.rank(method="min") - 1 < 0.75 * in_item.transform("size")
-    return replace(index, postings=index.postings[is_rare])
-
-
 def _occurrences(
     words: Words, hashes: np.ndarray, known: pd.Index, sensitivity: Sensitivity
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -206,8 +178,12 @@ def _occurrences(
 def _leaks(texts: pa.Array, index: _Index, sensitivity: Sensitivity) -> list[list[tuple]]:
     words = split_folded(texts)
     hashes, leaks = words.hashes(), [[] for _ in range(len(texts))]
-    passages = _passages(words, hashes, index, sensitivity)
-    if aligned := list(_aligned(passages, hashes, index, sensitivity)):
+    aligned = [
+        found
+        for passages in _passages(words, hashes, index, sensitivity)
+        for found in _aligned(passages, hashes, index, sensitivity)
+    ]
+    if aligned:
         ranked = pd.concat(aligned).sort_values(["score", "end"], ascending=[False, True])
         for best in ranked.drop_duplicates(["owner", "item"]).itertuples():
             item_id, first = index.item_ids[best.item].as_py(), words.firsts[best.owner]
@@ -218,45 +194,90 @@ def _leaks(texts: pa.Array, index: _Index, sensitivity: Sensitivity) -> list[lis
 
 def _passages(
     words: Words, hashes: np.ndarray, index: _Index, sensitivity: Sensitivity
-) -> pd.DataFrame:
-    """Where seeds place an item, with room for as many inserted words as it has."""
+) -> Iterator[pd.DataFrame]:
+    """Where seeds place an item, with room for as many inserted words as it has.
+
+    They come in portions, since a phrase that many items share is a seed for each of them.
+    """
     found, numbers = _occurrences(words, hashes, index.grams, sensitivity)
     posted, items, offsets = (index.postings[n].to_numpy() for n in ("number", "item", "offset"))
     first, stop = (np.searchsorted(posted, numbers, side) for side in ("left", "right"))
-    hit, nth = numbered_repeats(stop - first)
-    posting, owner = first[hit] + nth, words.owners()[found[hit]]
-    length = np.diff(index.firsts)[items[posting]]
-    # Rounding down lets all seeds of one copy name the same passage, or the next one.
-    place = (found[hit] - words.firsts[owner] - offsets[posting]) // length * length
-    columns = {
-        "owner": owner,
-        "item": items[posting],
-        "length": length,
-        "start": words.firsts[owner] + np.maximum(place - length, 0),
-        "end": np.minimum(words.firsts[owner] + place + 3 * length, words.firsts[owner + 1]),
-    }
-    return pd.DataFrame(columns).drop_duplicates()
+    owners, lengths, n_seeds = words.owners(), np.diff(index.firsts), stop - first
+    cuts = np.flatnonzero(np.diff(np.cumsum(n_seeds) // SEEDS_AT_ONCE)) + 1
+    for portion in np.split(np.arange(len(found)), cuts):
+        repeated, nth = numbered_repeats(n_seeds[portion])
+        at, posting = found[portion[repeated]], first[portion[repeated]] + nth
+        owner, length = owners[at], lengths[items[posting]]
+        # Rounding down lets all seeds of one copy name the same passage, or the next one.
+        place = (at - words.firsts[owner] - offsets[posting]) // length * length
+        columns = {
+            "owner": owner,
+            "item": items[posting],
+            "length": length,
+            "start": words.firsts[owner] + np.maximum(place - length, 0),
+            "end": np.minimum(words.firsts[owner] + place + 3 * length, words.firsts[owner + 1]),
+        }
+        yield pd.DataFrame(columns).drop_duplicates()
 
 
 def _aligned(
     passages: pd.DataFrame, hashes: np.ndarray, index: _Index, sensitivity: Sensitivity
 ) -> Iterator[pd.DataFrame]:
-    """Align passages with their items, many of like length at once, and yield the leaks."""
+    """Align the passages that may be leaks with their items, and yield those that are."""
+    promising = [
+        part[score_bound(wanted, seen) >= sensitivity.needed_score(part["length"].to_numpy())]
+        for part, wanted, seen in _paired(passages, hashes, index)
+    ]
+    if not promising:
+        return
+    for part, wanted, seen in _paired(pd.concat(promising), hashes, index):
+        scores, last = _align_distinct(wanted, seen)
+        leaks = scores >= sensitivity.needed_score(part["length"].to_numpy())
+        if leaks.any():
+            starts = part["start"].to_numpy()[leaks]
+            ends = starts + last[leaks] + 1
+            # Aligned from the end backwards, the alignment stops at its start.
+            mirrored = _padded(hashes, starts, ends, 1)[:, ::-1]
+            from_right = _align_distinct(wanted[leaks, ::-1], mirrored)[1]
+            starts = starts + mirrored.shape[1] - 1 - from_right
+            yield part[leaks].assign(score=scores[leaks], start=starts, end=ends)
+
+
+def _paired(
+    passages: pd.DataFrame, hashes: np.ndarray, index: _Index
+) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
+    """Many passages of like length at once, with the words of their items and their own."""
     for size_class, alike in passages.groupby(np.ceil(np.log2(passages["length"]))):
         at_once = max(1, int(CELLS_AT_ONCE / (4 * 2**size_class)))
         for first in range(0, len(alike), at_once):
             part = alike.iloc[first : first + at_once]
             item, starts, ends = (part[name].to_numpy() for name in ("item", "start", "end"))
             wanted = _padded(index.word_hashes, index.firsts[item], index.firsts[item + 1], 0)
-            scores, last = smith_waterman(wanted, _padded(hashes, starts, ends, 1))
-            leaks = scores >= sensitivity.needed_score(part["length"].to_numpy())
-            if leaks.any():
-                starts, ends = starts[leaks], (starts + last + 1)[leaks]
-                # Aligned from the end backwards, the alignment stops at its start.
-                mirrored = _padded(hashes, starts, ends, 1)[:, ::-1]
-                from_right = smith_waterman(wanted[leaks, ::-1], mirrored)[1]
-                starts = starts + mirrored.shape[1] - 1 - from_right
-                yield part[leaks].assign(score=scores[leaks], start=starts, end=ends)
+            yield part, wanted, _padded(hashes, starts, ends, 1)
+
+
+def score_bound(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """For each pair of rows, a score that no alignment exceeds, found in linear time.
+
+    A passage word gains a match at best, and only if the item has it. Any other word costs.
+    """
+    # Words that share a slot are taken for each other, which can only raise the bound.
+    n_slots = 32 << items.shape[1].bit_length()
+    rows = n_slots * np.arange(len(items))[:, None]
+    in_item = np.zeros(len(items) * n_slots, bool)
+    in_item[rows + (items.view(np.int64) & (n_slots - 1))] = True
+    may_match = in_item[rows + (passages.view(np.int64) & (n_slots - 1))]
+    totals = np.where(may_match, MATCH, max(MISMATCH, GAP)).cumsum(axis=1)
+    return (totals - np.minimum.accumulate(np.minimum(totals, 0), axis=1)).max(axis=1)
+
+
+def _align_distinct(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``smith_waterman``, with equal pairs of rows aligned once."""
+    pairs = np.array([row.tobytes() for row in np.hstack([items, passages])], object)
+    numbers = pd.factorize(pairs)[0]
+    distinct = np.unique(numbers, return_index=True)[1]
+    scores, last = smith_waterman(items[distinct], passages[distinct])
+    return scores[numbers], last[numbers]
 
 
 def smith_waterman(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetgauge.llm import decontamination
@@ -63,6 +64,44 @@ def test_an_item_cannot_hide_by_being_everywhere(spark):
     assert rows_of(kept) == docs[::3]
 
 
+@pytest.mark.parametrize("kind", ["excerpt", "edited", "one seed"])
+def test_a_partial_leak_is_found_in_hundreds_of_documents(spark, kind):
+    rng = random.Random(19)
+    item = prose(rng, 60).split()
+    leak = {
+        "excerpt": item[20:33],
+        "edited": [word if at % 3 or at in (9, 30) else "changed" for at, word in enumerate(item)],
+        "one seed": [word if at % 3 or at == 0 else "changed" for at, word in enumerate(item)],
+    }[kind]
+    planted = [" ".join(leak)] * 300 + [" ".join(leak[:12])] * 50
+    docs = [(n, f"{prose(rng, n % 7)} {text} end") for n, text in enumerate(planted)]
+    leaks = find_leaks(frame(spark, docs), frame(spark, [(1, " ".join(item))], ITEMS))
+    score = best_score(item, leak)
+    assert by_id(leaks, "score", "end") == {n: (score, n % 7 + len(leak)) for n in range(300)}
+
+
+def test_no_alignment_exceeds_the_bound():
+    generator = np.random.default_rng(1)
+    vocabulary = generator.integers(2**64, size=30, dtype=np.uint64)
+    items, passages = (generator.choice(vocabulary, (2_000, width)) for width in (9, 25))
+    passages[:100, :9] = items[:100]
+    scores, _ = decontamination.smith_waterman(items, passages)
+    assert (decontamination.score_bound(items, passages) - scores).min() == 0
+
+
+@pytest.mark.parametrize("seeds_at_once", [2**18, 7])
+def test_a_phrase_that_many_items_share_is_a_seed_for_each(monkeypatch, seeds_at_once):
+    monkeypatch.setattr(decontamination, "SEEDS_AT_ONCE", seeds_at_once)
+    rng = random.Random(20)
+    phrase = prose(rng, 13)
+    items = {"item_id": range(20), "text": [f"{phrase} {prose(rng, 40)}" for _ in range(20)]}
+    index = decontamination._index(pa.table(items), 3)
+    texts = pa.array([phrase, "clean", f"so {phrase}"])
+    leaks = decontamination._leaks(texts, index, decontamination.Sensitivity())
+    first, last = ([(n, 26, 13 / 53, at, at + 13) for n in range(20)] for at in (0, 1))
+    assert list(map(sorted, leaks)) == [first, [], last]
+
+
 @pytest.mark.parametrize("block_bytes", [2**20, 50])
 def test_ties_repeated_rows_missing_ids_and_an_empty_benchmark(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
