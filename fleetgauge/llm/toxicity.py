@@ -24,6 +24,7 @@ from fleetgauge.llm.fuzzy_lexicon import NO_TERM, FuzzyLexicon
 from fleetgauge.llm.words import Words, slices, split_folded
 from fleetgauge.sources.workspace import materialize
 
+TERMS_AT_ONCE = 1_000
 MIN_PRECISION = 0.8
 MIN_STRENGTH, MAX_STRENGTH = 0.25, 0.95
 # What a spelling at 0, 1 and 2 edits is taken to mean before the labels say otherwise.
@@ -74,9 +75,8 @@ def fit_lexicon(
     labels: DataFrame,
     label: str = "toxic",
     max_documents: int = 20_000,
-    max_terms: int = 1_000,
 ) -> Lexicon:
-    """Learn at most ``max_terms`` terms from at most ``max_documents`` labelled documents.
+    """Learn the terms of at most ``max_documents`` labelled documents.
 
     A word becomes a term if, alone or with its close spellings, it keeps to the toxic documents
     (label 1) more than chance explains. Occurrences between the same neighbours count once, so
@@ -96,12 +96,16 @@ def fit_lexicon(
     chance = n_toxic / (n_toxic + n_clean)
     is_candidate = F.col("support") >= min(max(2, most_toxic / 400), 10)
     candidates = vocabulary.where(is_candidate & (toxic >= MIN_PRECISION * (toxic + clean)))
-    terms = [row.word for row in candidates.orderBy(F.desc("support"), "word").take(max_terms)]
-    spellings = (
-        _close_spellings(vocabulary, terms)
+    terms = sorted(candidates.select("word").toArrow()["word"].to_pylist())
+    if not terms:
+        return Lexicon({})
+    # Each term is tested on its own, so blocks bound the automaton without changing the result.
+    spellings = pd.concat(
+        _close_spellings(vocabulary, terms[first : first + TERMS_AT_ONCE])
         .groupby("term")
         .filter(lambda family: _significance(family, chance) >= math.log(n_recurring))
-    )
+        for first in range(0, len(terms), TERMS_AT_ONCE)
+    ).reset_index(drop=True)
     strengths = {
         term: _unseen_strengths(family, _radius(term)) for term, family in spellings.groupby("term")
     }

@@ -2,6 +2,7 @@
 
 import random
 from functools import cache
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -87,6 +88,21 @@ def test_a_learned_lexicon_catches_new_misspellings_and_ignores_copied_words(spa
     assert {score for n, score in scores.items() if n > 2} == {0}
 
 
+def test_every_significant_term_is_learned_however_many_there_are(spark):
+    rng = random.Random(21)
+    insults = ["".join(letters) for letters in product("qrstuvwxyzü", repeat=3)][:1_100]
+    common, rarest = insults[:-1], insults[-1]
+    toxic = [rng.sample(words, len(words)) for words in [insults] * 10 + [common] * 10]
+    harmless = prose(rng, 1_000)
+    labelled = [(" ".join(words), 1) for words in toxic] + [(harmless, 0)] * 200
+    docs = frame(spark, [(n, body) for n, (body, _) in enumerate(labelled)])
+    labels = frame(spark, [(n, label) for n, (_, label) in enumerate(labelled)], LABELS)
+    lexicon = fit_lexicon(docs, labels)
+    assert len(lexicon.strengths) == len(insults)
+    assert lexicon.strengths.keys() == set(insults)
+    assert by_id(score_toxicity(frame(spark, [(0, rarest)]), lexicon), "score")[0] > 0
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 0), (2, None)], [(1, 1), (2, 0)]])
 def test_too_few_labels_give_an_empty_lexicon(spark, labels):
     docs = frame(spark, [(1, "vrotz"), (2, "fine")])
