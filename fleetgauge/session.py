@@ -13,11 +13,16 @@ START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Partitioned writes apply these to any session. They stay, since other jobs may be writing too.
+WRITE_SETTINGS = {
+    # A task that writes to just a few partitions needn't sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
+
 FILE_SETTINGS = {
+    **WRITE_SETTINGS,
     # Logs compress about tenfold, so even a megabyte of one is worth a task of its own.
     "spark.sql.files.openCostInBytes": "1m",
-    # A task that writes to just a few partitions needn't sort its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 SQL_SETTINGS = {

@@ -10,6 +10,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fleetgauge.session import WRITE_SETTINGS, set_defaults
 from fleetgauge.sources.folders import Folder
 
 logger = logging.getLogger(__name__)
@@ -51,6 +52,7 @@ class Segments:
         if self.holds(number):
             return
         draft = self._folder.fresh_name("_draft-")
+        set_defaults(rows.sparkSession, WRITE_SETTINGS)
         rows.write.format(self._format).partitionBy(*partition_by).save(self._folder.path(draft))
         if partition_by and not self._folder.names(partition_by[0], inside=draft):
             self._folder.discard(draft)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge.primitives import joins
+from fleetgauge.session import WRITE_SETTINGS, set_defaults
 from fleetgauge.sources.folders import Folder
 from fleetgauge.sources.workspace import materialize
 
@@ -158,6 +159,7 @@ class StoredTable:
         rows = rows.withColumn(_PART, self._partition)
         if self._compact:
             rows = rows.hint("rebalance", _PART)
+        set_defaults(rows.sparkSession, WRITE_SETTINGS)
         rows.write.partitionBy(_PART).parquet(self._folder.path(data))
         folders = self._partition_folders(data)
         self._written.update([data, *folders.values()])

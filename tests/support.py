@@ -151,6 +151,28 @@ def session_settings(spark, settings):
             spark.conf.unset(name)
 
 
+@contextmanager
+def logged_events(spark, folder):
+    """Gives a list that afterwards holds Spark's event log of what ran inside."""
+    context, jvm, events = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm, []
+    folder.mkdir()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        yield events
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    events.extend(map(json.loads, (folder / "events").read_text().splitlines()))
+
+
 def rows_of(frame, *columns):
     """The rows as sorted tuples, with times in UTC."""
     table = (frame.select(*columns) if columns else frame).toArrow()

@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from fleetgauge.operators import series, snapshots
 from fleetgauge.plans.catalog import all_plans
 from fleetgauge.primitives import crowding, joins
-from tests.support import assert_same_rows, query, sample, session_settings
+from tests.support import (
+    assert_same_rows,
+    logged_events,
+    metric,
+    query,
+    rows_of,
+    sample,
+    session_settings,
+    snapshot,
+)
 
 PLANS = all_plans()
 
@@ -72,6 +81,25 @@ def test_recent_rows_are_limited_before_the_shuffle(physical_plan):
     assert operators.index("WindowGroupLimit") < operators.index("Exchange")
 
 
+@pytest.fixture
+def plain_session(spark):
+    """A session as an application brings it, without this package's settings."""
+    return spark.newSession()
+
+
+@pytest.mark.parametrize(("name", "n_writes"), [("monitor_end_to_end", 5), ("parse_metrics", 1)])
+def test_records_are_written_without_sorting_them(plain_session, tables, tmp_path, name, n_writes):
+    tables.fill("host_snapshots", [snapshot(0, disk=99.0), snapshot(1)])
+    tables.fill("metric_log", [metric("DISK", 99.0)])
+    with logged_events(plain_session, tmp_path / "events") as events:
+        result = PLANS[name].run(plain_session, tables.folder)
+    assert rows_of(result, "host_id", "component_id") == [(1, "DISK")]
+
+    plans = [e["physicalPlanDescription"] for e in events if e["Event"].endswith("ExecutionStart")]
+    writes = [operators_of(plan) for plan in plans if "WriteFiles" in plan]
+    assert [operators.count("Sort") for operators in writes] == [0] * n_writes
+
+
 def test_a_flood_at_one_instant_is_split_when_its_span_is_joined_back(spark, tables, capsys):
     rows = [sample("CPU_TOTAL", n / 7, n if n % 10 == 0 else 0) for n in range(20_000)]
     samples = tables.fill("metric_samples", rows).repartition(8, F.col("seq"))
