@@ -1,11 +1,13 @@
 """Writing snapshots and alerts to their logs, oldest first, since readers go by offset."""
 
+import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge import schemas
+from fleetgauge.functions.components import HOST_WIDE
 from fleetgauge.operators.records import encode_alerts, encode_metrics, with_event_time
 from fleetgauge.operators.snapshots import unpivot_snapshots
 from fleetgauge.sources.logs import append_records, batch_for, last_batch_time
@@ -14,7 +16,8 @@ from fleetgauge.sources.workspace import materialize
 
 # A snapshot becomes a dozen JSON records or more, so tasks are sized by rows and not by bytes.
 MIN_TASK_SNAPSHOTS = 5_000
-MAX_TASK_SNAPSHOTS = 500_000
+# What a task sorts and encodes grows with the cores of its hosts, so its limit counts readings.
+MAX_TASK_READINGS = 2_000_000
 
 _ALERT_ORDER = ("event_ts", *schemas.SERIES, "seq")
 
@@ -61,12 +64,13 @@ def _append_snapshots(ticks: DataFrame, summary: Row, log: str, batch: int) -> N
     """A snapshot without a plausible time takes the newest one known, which moves no clock."""
     spark = ticks.sparkSession
     fallback = F.timestamp_micros(F.lit(summary.newest_us or last_batch_time(spark, log) or 0))
-    tasks = max(spark.sparkContext.defaultParallelism, summary.n // MAX_TASK_SNAPSHOTS)
+    busy_cores = min(spark.sparkContext.defaultParallelism, summary.n // MIN_TASK_SNAPSHOTS + 1)
+    tasks = max(busy_cores, math.ceil((summary.n_readings or 0) / MAX_TASK_READINGS))
     # A row's place in the scan lets even a flood of copies be spread over several tasks.
     in_order = (
         with_event_time(ticks, "timestamp", fallback)
         .withColumn("place", F.monotonically_increasing_id())
-        .repartitionByRange(min(tasks, summary.n // MIN_TASK_SNAPSHOTS + 1), "event_ts", "place")
+        .repartitionByRange(tasks, "event_ts", "place")
         .sortWithinPartitions("event_ts", "place")
         .select(*ticks.columns)
     )
@@ -81,7 +85,9 @@ def _summary(ticks: DataFrame) -> Row:
     newest_us = F.unix_micros(F.max("event_ts")).alias("newest_us")
     dated = with_event_time(ticks, "timestamp", fallback=F.lit(None))
     tag = _digest(*ticks.columns).alias("tag")
-    return dated.agg(F.count("*").alias("n"), newest_us, tag).first()
+    n_cores = F.coalesce(F.array_size("cpu_cores"), F.lit(0))
+    n_readings = F.sum(n_cores + len(HOST_WIDE)).alias("n_readings")
+    return dated.agg(F.count("*").alias("n"), n_readings, newest_us, tag).first()
 
 
 def _digest(*columns: str) -> Column:

@@ -173,6 +173,11 @@ def logged_events(spark, folder):
     events.extend(map(json.loads, (folder / "events").read_text().splitlines()))
 
 
+def task_metrics(events, group, name):
+    """One figure of each task in ``logged_events``."""
+    return [event["Task Metrics"][group][name] for event in events if "Task Metrics" in event]
+
+
 def rows_of(frame, *columns):
     """The rows as sorted tuples, with times in UTC."""
     table = (frame.select(*columns) if columns else frame).toArrow()

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetgauge import schemas
-from fleetgauge.jobs import backfill, history, loading, readers
+from fleetgauge.jobs import backfill, history, loading, publishing, readers
 from fleetgauge.jobs.monitor import run_monitor
 from fleetgauge.jobs.publishing import publish_alerts, publish_snapshots
 from fleetgauge.jobs.retention import apply_retention
@@ -18,7 +18,7 @@ from fleetgauge.sources.folders import Folder
 from fleetgauge.sources.logs import WRITER_ID, read_log
 from fleetgauge.sources.segments import read_files
 from fleetgauge.sources.stored import StoredTable
-from tests.support import at, metric, record, rows_of, sample, snapshot
+from tests.support import at, logged_events, metric, record, rows_of, sample, snapshot, task_metrics
 
 HOUR = 3600
 DAY = 24 * HOUR
@@ -180,6 +180,21 @@ def test_snapshots_are_published_in_order_and_each_input_once(
     assert [value for _, key, value in published if key == "RAM"] == list(range(100))
 
 
+def test_hosts_with_many_cores_are_published_in_more_tasks(
+    spark, tables, out, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(publishing, "MAX_TASK_READINGS", 1_000)
+    ticks = [snapshot(t, cores=[50.0] * 97, ram=float(t)) for t in reversed(range(100))]
+    tables.fill("host_snapshots", [*ticks, snapshot(100, cores=None, ram=100.0)])
+    with logged_events(spark, tmp_path / "events") as events:
+        publish_snapshots(spark, tables.path("host_snapshots"), out)
+    assert max(task_metrics(events, "Output Metrics", "Records Written")) <= 1_000
+
+    published = rows_of(parse_metrics(read_log(spark, out)), "seq", "key", "value")
+    assert [seq for seq, _, _ in published] == list(range(10_003))
+    assert [value for _, key, value in published if key == "RAM"] == list(range(101))
+
+
 def test_alerts_are_published_once_and_never_into_the_log_of_a_stream(spark, tables, out):
     first, second = sample("DISK", 98), sample("DISK", 99)
     for row in (first, second, first):
