@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.columns import ordered_by
 from fleetgauge.functions.components import CPU_TOTAL, HOST_WIDE
 from fleetgauge.functions.numbers import TOLERANCE, exceeds, floor_to, is_percentage
 from fleetgauge.functions.times import HOUR_S, MICROS, SHORT_WINDOW, bucket_number
@@ -20,6 +19,8 @@ from fleetgauge.schemas import ARRIVAL_ORDER, SERIES, TIME_ORDER
 from fleetgauge.sources.workspace import materialize
 
 _HOUR_MS = HOUR_S * 1000
+# How many grid times of a series are resampled together.
+_BLOCK_STEPS = 360
 # The largest factor that smoothing may scale a value by, with room to spare in a double.
 _LARGEST_WEIGHT = 1e200
 
@@ -44,23 +45,25 @@ def resample(
 ) -> DataFrame:
     """The newest reading at each grid time, as long as it is less than ``hold_s`` old.
 
-    Only the newest sample between two grid times can ever be shown, so the others are dropped
-    before it is offered to the grid times that it reaches. No series is sorted.
+    A reading holds until the next one, so it yields just the grid times that show it. It is copied
+    into every block of the grid that it can reach, which makes the blocks independent.
     """
     step, hold = step_s * MICROS, hold_s * MICROS
-    next_grid_time = floor_to(F.unix_micros("event_ts") + step - 1, step)
-    reached = F.sequence("first_grid", F.col("first_grid") + hold - 1, F.lit(step))
-    return (
+    block_us = step * _BLOCK_STEPS
+    at, block = F.col("at_us"), F.col("block")
+    reached = F.sequence(floor_to(at, block_us), at + hold - 1, F.lit(block_us))
+    in_blocks = (
         keyed_samples(samples, *keys)
-        .groupBy(next_grid_time.alias("first_grid"), *SERIES)
-        .agg(F.max(ordered_by(TIME_ORDER, "value")).alias("newest"))
-        .withColumn("grid", F.explode(reached))
-        .where(F.col("grid") - F.unix_micros("newest.event_ts") < hold)
-        .groupBy(F.timestamp_micros("grid").alias("grid_ts"), *SERIES)
-        .agg(
-            F.max_by("newest.value", "newest.event_ts").alias("value"),
-            F.max("newest.event_ts").alias("sample_ts"),
-        )
+        .select(*SERIES, *ARRIVAL_ORDER, "value", F.unix_micros("event_ts").alias("at_us"))
+        .withColumn("block", F.explode(reached))
+    )
+    first = floor_to(F.greatest(at, block) + step - 1, step)
+    last = F.least("next", at + hold, block + block_us) - 1
+    return (
+        with_next(in_blocks, ["block", *SERIES], ["at_us", *ARRIVAL_ORDER, "value"], "at_us")
+        .where(first <= last)
+        .withColumn("grid", F.explode(F.sequence(first, last, F.lit(step))))
+        .withColumns({"grid_ts": F.timestamp_micros("grid"), "sample_ts": F.timestamp_micros(at)})
         .select(*SERIES, "grid_ts", "value", "sample_ts")
     )
 

@@ -17,6 +17,7 @@ from tests.support import (
     sample,
     session_settings,
     snapshot,
+    task_metrics,
 )
 
 PLANS = all_plans()
@@ -100,6 +101,17 @@ def test_records_are_written_without_sorting_them(plain_session, tables, tmp_pat
     assert [operators.count("Sort") for operators in writes] == [0] * n_writes
 
 
+def test_resampling_shuffles_readings_and_not_their_grid_times(spark, tables, tmp_path):
+    times = [n * 47.5 for n in range(1_000)] + [-60, -0.001, 3540, 3599.999, 3600, 3600]
+    tables.fill("metric_samples", [sample("RAM", n / 11, t) for n, t in enumerate(times)])
+    plan = PLANS["resample_gauges"]
+    with logged_events(spark, tmp_path / "events") as events:
+        found = plan.run(spark, tables.folder).toArrow()
+    assert_same_rows(found, query(plan.sql, tables.folder))
+    shuffled = task_metrics(events, "Shuffle Write Metrics", "Shuffle Records Written")
+    assert len(times) <= sum(shuffled) < 1.1 * len(times)
+
+
 def test_a_flood_at_one_instant_is_split_when_its_span_is_joined_back(spark, tables, capsys):
     rows = [sample("CPU_TOTAL", n / 7, n if n % 10 == 0 else 0) for n in range(20_000)]
     samples = tables.fill("metric_samples", rows).repartition(8, F.col("seq"))
@@ -127,6 +139,7 @@ def test_a_flood_at_one_instant_is_split_when_its_span_is_joined_back(spark, tab
         "merge_metric_history",
         "pivot_snapshots",
         "replay_alerts",
+        "resample_gauges",
         "snapshot_anomalies",
         "stream_alert_lifecycle",
         "time_weighted_usage",
