@@ -13,7 +13,9 @@ from fleetgauge.functions.times import (
     is_epoch_seconds,
     utc_day,
 )
+from fleetgauge.primitives.crowding import reduce_groups
 from fleetgauge.primitives.quantiles import percentile_rank, values_at_ranks
+from fleetgauge.schemas import ARRIVAL_ORDER, HOST_COMPONENT
 from fleetgauge.sources.workspace import materialize
 
 _DAY_MINUTES = DAY_S // MINUTE_S
@@ -29,14 +31,18 @@ def sample_quality(samples: DataFrame) -> DataFrame:
         "n_out_of_range": ~is_percentage(finite),
         "n_odd_unit": ~F.col("unit").eqNullSafe(PERCENT),
     }
-    is_reading = F.col("component_id").isNotNull()
-    return (
-        samples.groupBy("host_id", "component_id", "event_ts")
-        .agg(
+    reading = [*HOST_COMPONENT, "event_ts"]
+
+    def per_reading(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*reading).agg(
             F.count("*").alias("n_rows"),
             *[F.count_if(defect).alias(name) for name, defect in defects.items()],
             (F.min(finite) < F.max(finite)).alias("conflicting"),
         )
+
+    is_reading = F.col("component_id").isNotNull()
+    return (
+        reduce_groups(samples, reading, ARRIVAL_ORDER, per_reading)
         .groupBy("host_id")
         .agg(
             *[F.sum(name).alias(name) for name in ("n_rows", *defects)],

@@ -6,7 +6,7 @@ rows lie in time, and only a summary of each piece is passed on to the next.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -19,6 +19,8 @@ PIECE = "_piece"
 # A piece is half of a core's fair share of all rows, but stays between these sizes.
 MIN_PIECE_ROWS = 50_000
 MAX_PIECE_ROWS = 1_000_000
+# Groups that are too many to count one by one are counted in this many hash slots.
+_SLOTS = 2**14
 
 
 class Split(NamedTuple):
@@ -60,6 +62,37 @@ def split_crowded(
     return Split(join_lookup(rows, crowded.select(*keys), keys, "anti"), pieces)
 
 
+def reduce_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """``reduce(rows)``, an aggregation or a limit per group, with about a piece of rows in a task.
+
+    Spark reduces before it shuffles, which can hold all rows of a scan task in a sort or a hash
+    table. If those are too many, they are first dealt out by group to as many tasks as they need.
+    A crowded group is dealt out by ``order`` as well, so it is still reduced in parallel.
+    """
+    shares = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    n_rows, largest = shares.agg(F.sum("count"), F.max("count")).first()
+    if not n_rows or largest <= MAX_PIECE_ROWS:
+        return reduce(rows)
+
+    def in_pieces(part: DataFrame, size: int, columns: Sequence[str]) -> DataFrame:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return reduce(part.repartition(max(cores, math.ceil(size / MAX_PIECE_ROWS)), *columns))
+
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
+    crowded = dict(rows.groupBy(slot).count().where(F.col("count") > MAX_PIECE_ROWS).collect())
+    if not crowded:
+        return in_pieces(rows, n_rows, keys)
+
+    is_crowded, n_crowded = slot.isin(*crowded), sum(crowded.values())
+    ordinary = in_pieces(rows.where(~is_crowded), n_rows - n_crowded, keys)
+    return ordinary.unionByName(in_pieces(rows.where(is_crowded), n_crowded, [*keys, *order]))
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str
 ) -> DataFrame:

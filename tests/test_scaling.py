@@ -112,6 +112,31 @@ def test_resampling_shuffles_readings_and_not_their_grid_times(spark, tables, tm
     assert len(times) <= sum(shuffled) < 1.1 * len(times)
 
 
+def most_rows_held(events):
+    """The most rows that any task took in while it sorted or hashed."""
+    tasks = [e for e in events if e.get("Task Metrics", {}).get("Peak Execution Memory")]
+    scanned = task_metrics(tasks, "Input Metrics", "Records Read")
+    fetched = task_metrics(tasks, "Shuffle Read Metrics", "Total Records Read")
+    return max(scanned + fetched)
+
+
+@pytest.mark.parametrize("n_resent", [0, 3_000])
+@pytest.mark.parametrize("name", ["sample_quality"])
+def test_no_task_holds_the_whole_of_a_large_file(
+    spark, tables, tmp_path, monkeypatch, name, n_resent
+):
+    monkeypatch.setattr(crowding, "MAX_PIECE_ROWS", 500)
+    keys = ["RAM", "DISK", None]
+    rows = [sample(keys[n % 3], n / 7, n, host=n % 50) for n in range(6_000)]
+    tables.fill("metric_samples", rows + [sample("RAM", n % 2) for n in range(n_resent)])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = PLANS[name].run(spark, tables.folder)
+        with logged_events(spark, tmp_path / "events") as events:
+            found = result.toArrow()
+    assert_same_rows(found, query(PLANS[name].sql, tables.folder))
+    assert most_rows_held(events) <= 1_000
+
+
 def test_a_flood_at_one_instant_is_split_when_its_span_is_joined_back(spark, tables, capsys):
     rows = [sample("CPU_TOTAL", n / 7, n if n % 10 == 0 else 0) for n in range(20_000)]
     samples = tables.fill("metric_samples", rows).repartition(8, F.col("seq"))
@@ -140,6 +165,7 @@ def test_a_flood_at_one_instant_is_split_when_its_span_is_joined_back(spark, tab
         "pivot_snapshots",
         "replay_alerts",
         "resample_gauges",
+        "sample_quality",
         "snapshot_anomalies",
         "stream_alert_lifecycle",
         "time_weighted_usage",
