@@ -1,11 +1,13 @@
 """The first or last few rows of each group."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import ColumnOrName
+from fleetgauge.primitives.crowding import reduce_groups
 
 
 def top_rows(
@@ -21,5 +23,9 @@ def top_rows(
 
 
 def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int) -> DataFrame:
-    """The last ``n`` rows of each group; ``pos`` is 1 for the very last."""
-    return top_rows(rows, keys, [F.desc(name) for name in order], n)
+    """The last ``n`` rows of each group; ``pos`` is 1 for the very last.
+
+    The rows are counted first, so that no task has to sort a large share of a log.
+    """
+    newest = partial(top_rows, keys=keys, order=[F.desc(name) for name in order], n=n)
+    return reduce_groups(rows, keys, order, newest)

@@ -121,7 +121,7 @@ def most_rows_held(events):
 
 
 @pytest.mark.parametrize("n_resent", [0, 3_000])
-@pytest.mark.parametrize("name", ["sample_quality"])
+@pytest.mark.parametrize("name", ["sample_quality", "recent_samples"])
 def test_no_task_holds_the_whole_of_a_large_file(
     spark, tables, tmp_path, monkeypatch, name, n_resent
 ):
@@ -137,6 +137,17 @@ def test_no_task_holds_the_whole_of_a_large_file(
     assert most_rows_held(events) <= 1_000
 
 
+def test_no_task_sorts_the_whole_backlog_of_the_charts(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(crowding, "MAX_PIECE_ROWS", 500)
+    rows = [sample("RAM", n / 7, n, host=n % 100 if n % 3 else 0) for n in range(9_000)]
+    tables.fill("metric_samples", rows)
+    plan = PLANS["stream_recent_samples"]
+    with logged_events(spark, tmp_path / "events") as events:
+        charts = plan.run(spark, tables.folder)
+    assert_same_rows(charts.toArrow(), query(plan.sql, tables.folder))
+    assert most_rows_held([e for e in events if "sort time" in str(e.get("Task Info"))]) <= 1_000
+
+
 def test_a_flood_at_one_instant_is_split_when_its_span_is_joined_back(spark, tables, capsys):
     rows = [sample("CPU_TOTAL", n / 7, n if n % 10 == 0 else 0) for n in range(20_000)]
     samples = tables.fill("metric_samples", rows).repartition(8, F.col("seq"))
@@ -161,13 +172,17 @@ def test_a_flood_at_one_instant_is_split_when_its_span_is_joined_back(spark, tab
         "configured_alerts",
         "consumer_lag",
         "core_oscillations",
+        "live_alert_feed",
+        "live_dashboard",
         "merge_metric_history",
         "pivot_snapshots",
+        "recent_alerts",
         "replay_alerts",
         "resample_gauges",
         "sample_quality",
         "snapshot_anomalies",
         "stream_alert_lifecycle",
+        "stream_recent_samples",
         "time_weighted_usage",
     ],
 )
