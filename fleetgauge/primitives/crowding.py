@@ -79,17 +79,18 @@ def reduce_groups(
     if not n_rows or largest <= MAX_PIECE_ROWS:
         return reduce(rows)
 
-    def in_pieces(part: DataFrame, size: int, columns: Sequence[str]) -> DataFrame:
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        return reduce(part.repartition(max(cores, math.ceil(size / MAX_PIECE_ROWS)), *columns))
+    def in_pieces(part: DataFrame, size: int, columns: Sequence[str], least: int = 1) -> DataFrame:
+        return reduce(part.repartition(max(least, math.ceil(size / MAX_PIECE_ROWS)), *columns))
 
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
     crowded = dict(rows.groupBy(slot).count().where(F.col("count") > MAX_PIECE_ROWS).collect())
     if not crowded:
-        return in_pieces(rows, n_rows, keys)
+        return in_pieces(rows, n_rows, keys, least=cores)
 
     is_crowded, n_crowded = slot.isin(*crowded), sum(crowded.values())
-    ordinary = in_pieces(rows.where(~is_crowded), n_rows - n_crowded, keys)
+    ordinary = in_pieces(rows.where(~is_crowded), n_rows - n_crowded, keys, least=cores)
+    # What the pieces of a crowded group keep meets in one task, so they are as few as possible.
     return ordinary.unionByName(in_pieces(rows.where(is_crowded), n_crowded, [*keys, *order]))
 
 

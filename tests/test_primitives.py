@@ -24,6 +24,7 @@ from fleetgauge.primitives.deadband import deadband, outcome_steps
 from fleetgauge.primitives.graphs import component_roots
 from fleetgauge.primitives.joins import join_lookup, near_spans, size_in_bytes
 from fleetgauge.primitives.quantiles import medians, percentile_rank, values_at_ranks
+from fleetgauge.primitives.ranking import last_rows
 from fleetgauge.primitives.scans import largest, running, smallest, total, trailing
 from tests.support import alert, assert_same_rows, at, incident, query, rows_of, sample
 
@@ -72,6 +73,20 @@ def test_trailing_aggregates(spark, rng, span, monkeypatch):
     assert rows_of(found, "k", F.unix_micros("event_ts"), "sum", "max") == sorted(expected)
 
 
+@pytest.mark.parametrize("crowded", [[], ["hot"], ["hot", None]])
+def test_last_rows_keep_null_keys_and_copies_in_pieces(spark, rng, small_pieces, crowded):
+    keys = [None, *"abcdefghij"] * 8 + crowded * 100 + ["short"]
+    rows = [(key, rng.randrange(30)) for key in keys] * 2
+    frame = spark.createDataFrame(rows, "k string, p long").coalesce(1)
+
+    expected = set()
+    for key in set(keys):
+        newest = sorted((p for k, p in rows if k == key), reverse=True)[:5]
+        expected.update((key, p, pos) for pos, p in enumerate(newest, 1))
+    found = rows_of(last_rows(frame, ["k"], ["p"], 5))
+    assert (len(found), set(found)) == (len(expected), expected)
+
+
 def test_neighbours_and_ranks_are_the_same_in_pieces(spark, rng, small_pieces):
     sizes = {"hot": 300, "warm": 21, "calm": 20, "single": 1}
     groups = {key: [rng.randrange(9) for _ in range(size)] for key, size in sizes.items()}
