op4_quality_classifier: skip text work that cannot change a score

Symptom: Scoring documents for quality took 472 CPU seconds per GB, nearly all of it in text statistics.
Evidence: On 0.51 GB the scoring stage used 213 s of JVM CPU. Timing each statistic put the search for repeated phrases first, then rewriting and splitting the text, also into lines that no rule read.
Fix: Search for repeated phrases only where a cheap upper bound on their share exceeds the model's lowest limit, split words in one pass without copying them, and split lines only on demand.
Effect: at 0.6 GB of input CPU 399 -> 280 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2510 -> 1712 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 52 -> 36 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 232 -> 178 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -57,6 +57,11 @@ class RuleEnsemble:
         """The statistics that the rules read."""
         return sorted({condition.statistic for rule in self.weights for condition in rule})
 
+    def lowest_limit(self, statistic: str) -> float:
+        """Up to where the rules treat all values of a statistic alike; zero if none reads it."""
+        conditions = (condition for rule in self.weights for condition in rule)
+        return min((c.limit for c in conditions if c.statistic == statistic), default=0.0)
+
     def probability(self, statistics: dict[str, Column]) -> Column:
         """The whole model as one column expression."""
         terms = (
@@ -108,7 +113,8 @@ def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     def as_row(statistics: dict[str, Column]) -> Column:
         return F.struct(model.probability(statistics).alias("score"))
 
-    return docs.drop("score").select("*", measured(model.statistics(), as_row))
+    negligible_repeats = model.lowest_limit("repeat_word_share")
+    return docs.drop("score").select("*", measured(model.statistics(), as_row, negligible_repeats))
 
 
 def drop_low_quality(docs: DataFrame, model: RuleEnsemble, min_score: float = 0.3) -> DataFrame:

@@ -5,6 +5,7 @@ Every statistic of an empty or null text is zero.
 """
 
 from collections.abc import Callable, Iterable
+from string import ascii_lowercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from fleetgauge.llm.frames import whole_text
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
+# Java looks up listed characters in a table, where it would try ranges one after another.
+_USUAL = rf"[{ascii_lowercase} \t\n\x0B\f\r]+"
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = (
@@ -39,20 +42,38 @@ RATIOS = {
 }
 
 
-def measured(names: Iterable[str], result: Callable[[dict[str, Column]], Column]) -> Column:
+def measured(
+    names: Iterable[str],
+    result: Callable[[dict[str, Column]], Column],
+    negligible_repeats: float = 0.0,
+) -> Column:
     """The fields of the struct that ``result`` builds from the named statistics, as columns.
 
     The text is split once and each count is taken once, wherever the optimizer moves the
     expressions that use them. Counts that no name needs aren't taken.
+
+    Repeated windows cost the most to find. A caller that treats every ``repeat_word_share`` up to
+    ``negligible_repeats`` alike gets zero, without a search, for texts that can't have more.
     """
     names = list(names)
     needed = dict.fromkeys(count for name in names for count in RATIOS.get(name, [name]))
 
+    def as_row(counts: dict[str, Column]) -> Column:
+        return F.struct(*(counts[name].cast("bigint").alias(name) for name in needed))
+
     def count_parts(parts: Column) -> Column:
         counts = _counts(parts["words"], parts["lines"], parts["unusual"])
         if unknown := needed.keys() - counts.keys():
             raise ValueError(f"unknown statistics: {sorted(unknown)}")
-        return F.struct(*(counts[name].cast("bigint").alias(name) for name in needed))
+        if not negligible_repeats:
+            return as_row(counts)
+
+        def skip_few_repeats(n_distinct: Column) -> Column:
+            are_few = _repeats_at_most(parts["words"], n_distinct, negligible_repeats)
+            n_repeats = F.when(are_few, 0).otherwise(counts["n_repeat_words"])
+            return as_row(counts | {"n_distinct_words": n_distinct, "n_repeat_words": n_repeats})
+
+        return _let(counts["n_distinct_words"], skip_few_repeats)
 
     def statistic(counts: Column, name: str) -> Column:
         if name not in RATIOS:
@@ -60,7 +81,9 @@ def measured(names: Iterable[str], result: Callable[[dict[str, Column]], Column]
         above, below = RATIOS[name]
         return F.coalesce(F.try_divide(counts[above], counts[below]), F.lit(0.0))
 
-    counts = _let(_let(whole_text(), _parts), count_parts)
+    with_lines = any(name.endswith("_lines") for name in needed)
+    # What a body returns is copied, so the parts are counted inside it.
+    counts = _let(whole_text(), lambda text: _let(_parts(text, with_lines), count_parts))
     row = _let(counts, lambda found: result({name: statistic(found, name) for name in names}))
     return F.inline(F.array(row))
 
@@ -70,14 +93,15 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _parts(text: Column) -> Column:
-    """The words, the lines, and the few characters that aren't white space or a to z."""
-    spaced = F.regexp_replace(text, r"[\x09-\x0D]", " ")
-    return F.struct(
-        F.array_remove(F.split(spaced, " "), "").alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-        F.regexp_replace(text, r"[a-z\x20\x09-\x0D]+", "").alias("unusual"),
-    )
+def _parts(text: Column, with_lines: bool) -> Column:
+    """The words, the few characters that aren't white space or a to z, and perhaps the lines."""
+    parts = [
+        F.array_remove(F.split(text, r"\s"), "").alias("words"),
+        F.regexp_replace(text, _USUAL, "").alias("unusual"),
+    ]
+    if with_lines:
+        parts.append(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"))
+    return F.struct(*parts)
 
 
 def _counts(words: Column, lines: Column, unusual: Column) -> dict[str, Column]:
@@ -97,7 +121,7 @@ def _counts(words: Column, lines: Column, unusual: Column) -> dict[str, Column]:
         "n_non_letters": characters(r"[^\p{L}\x20\x09-\x0D\p{M}]"),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
         "n_distinct_words": F.size(F.array_distinct(words)),
-        "n_repeat_words": _words_in_repeated_windows(words),
+        "n_repeat_words": _let(words, _words_in_repeated_windows),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_bullet_lines": lines_like(rf"\A{SPACE}*+[-*•‣▪]{SPACE}"),
@@ -105,6 +129,19 @@ def _counts(words: Column, lines: Column, unusual: Column) -> dict[str, Column]:
     }
 
 
+def _repeats_at_most(words: Column, n_distinct: Column, share: float) -> Column:
+    """True only where at most that share of the words can lie in repeated windows.
+
+    Of n values with d distinct ones, at most 2 (n - d) have a twin. Every word in a repeated window
+    has one. So has every pair of neighbours there, and three such words take at least two pairs.
+    """
+    n_words = F.size(words)
+    pairs = F.zip_with(words, F.slice(words, 2, n_words), lambda one, two: F.xxhash64(one, two))
+    by_words = 2 * (n_words - n_distinct).cast("bigint")
+    by_pairs = 3 * (n_words - F.size(F.array_distinct(pairs))).cast("bigint")
+    return (F.try_divide(by_words, n_words) <= share) | (F.try_divide(by_pairs, n_words) <= share)
+
+
 def _words_in_repeated_windows(words: Column) -> Column:
     """How many words lie in a three-word window that the text has more than once.
 

@@ -5,9 +5,16 @@ from collections import Counter
 
 import numpy as np
 import pytest
-
-from fleetgauge.llm import quality_classifier, quality_rules
-from fleetgauge.llm.quality_classifier import drop_low_quality, fit_quality_rules, score_quality
+from pyspark.sql import functions as F
+
+from fleetgauge.llm import quality_classifier, quality_rules, text_stats
+from fleetgauge.llm.quality_classifier import (
+    Condition,
+    RuleEnsemble,
+    drop_low_quality,
+    fit_quality_rules,
+    score_quality,
+)
 from fleetgauge.llm.quality_rules import Threshold, apply_thresholds
 from tests.llm.corpus import by_id, frame, odd_documents, prose, sentences, words_of
 
@@ -95,6 +102,42 @@ def test_labels_that_teach_no_rule_give_one_score(spark, labels, score):
     assert by_id(score_quality(docs, model), "score") == pytest.approx({0: score, 1: score})
 
 
+def repeat_rules(*limits):
+    return RuleEnsemble(0.0, {(Condition("repeat_word_share", True, at),): -1.0 for at in limits})
+
+
+@pytest.mark.parametrize("limits", [(0.1,), (0.5, 0.75), (0.75, 0.9)])
+def test_scores_follow_the_exact_share_of_repeats(spark, limits):
+    rng = random.Random(10)
+    # Made-up texts: random words, and a phrase said twice, whose share lies on or near the limits.
+    texts = [" ".join(map(str, rng.choices(range(2 + n % 30), k=n % 70))) for n in range(400)]
+    texts += [f"a b c {' '.join(map(str, range(n)))}\va\fb\r\nc" for n in range(60)]
+    docs = [*enumerate(texts), *odd_documents(), (None, "a a a a"), (7, None), (7, "a")] * 2
+
+    def expected(text):
+        n_words, *_, n_repeats = counts(text)
+        return 1 / (1 + np.exp(sum(n_repeats / max(n_words, 1) > limit for limit in limits)))
+
+    found = score_quality(frame(spark, docs), repeat_rules(*limits)).collect()
+    assert Counter((row.doc_id, row.text) for row in found) == Counter(docs)
+    assert [row.score for row in found] == pytest.approx([expected(row.text) for row in found])
+
+
+def test_scoring_skips_the_work_that_no_rule_depends_on(spark, monkeypatch, capsys):
+    def refuse(words):
+        return F.raise_error("made-up failure of the search")
+
+    monkeypatch.setattr(text_stats, "_words_in_repeated_windows", refuse)
+    # Made-up texts: no word comes twice in the first, and no pair of words in the second.
+    varied = [" ".join(map(str, range(99))), " ".join(f"the {n} of {n}" for n in range(99))]
+    scored = score_quality(frame(spark, enumerate(varied)), repeat_rules(0.3))
+    assert by_id(scored, "score") == {0: 0.5, 1: 0.5}
+    scored.explain()
+    assert "RLIKE" not in capsys.readouterr().out
+    with pytest.raises(Exception, match="made-up failure"):
+        score_quality(frame(spark, [(0, "a b c " * 9)]), repeat_rules(0.3)).collect()
+
+
 def test_the_lasso_meets_its_optimality_conditions():
     generator = np.random.default_rng(0)
     holding = generator.random((2000, 12)) < 0.3
