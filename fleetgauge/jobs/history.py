@@ -21,7 +21,7 @@ from fleetgauge.operators.records import (
 )
 from fleetgauge.operators.series import compress_series
 from fleetgauge.operators.windows import coarser_tier, finest_tier
-from fleetgauge.sources.logs import unseen_records
+from fleetgauge.sources.logs import is_after, unseen_records
 from fleetgauge.sources.stored import StoredTable
 from fleetgauge.sources.workspace import materialize
 
@@ -40,8 +40,9 @@ def merge_log(log: DataFrame, location: str, quarantine: str) -> DataFrame:
     spark = log.sparkSession
     table = _by_day(spark, location, "event_ts")
     generation = table.progress().get("generation", 0) + 1
-    new, offsets = unseen_records(log, table.progress().get("offsets", {}))
-    checked, valid = materialize(check_metrics(new)), F.col("reason").isNull()
+    seen, valid = table.progress().get("offsets", {}), F.col("reason").isNull()
+    # The offsets come from the checked records, so the log itself is fetched only once.
+    checked, offsets = unseen_records(materialize(check_metrics(log.where(is_after(seen)))), seen)
     rejects = StoredTable(spark, quarantine, F.lit(generation), compact=True)
     rejects.replace_partitions(checked.where(~valid).select(*REJECT_COLUMNS))
     table.upsert(

@@ -8,7 +8,9 @@ import json
 import logging
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
 from itertools import accumulate
+from operator import and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +30,8 @@ Progress = Mapping[str, Any]
 _VERSION = "_version-"
 _DATA = "data-"
 _PART = "_part"
+# Until an upsert has merged them, new and stored rows wait under these names beside the partitions.
+_INCOMING, _OUTDATED = "incoming", "outdated"
 
 
 class StoredTable:
@@ -87,13 +91,20 @@ class StoredTable:
         self._commit(rows.schema, self._write(rows), progress or {})
 
     def replace_partitions(
-        self, rows: DataFrame, emptied: Iterable[int] = (), progress: Progress | None = None
+        self,
+        rows: DataFrame,
+        emptied: Iterable[int] = (),
+        progress: Progress | None = None,
+        draft: str | None = None,
     ) -> list[int]:
-        """Replace the partitions that the rows fall in, which are returned, and ``emptied``."""
+        """Replace the partitions that the rows fall in, which are returned, and ``emptied``.
+
+        ``draft`` is the uncommitted folder, if any, to which an upsert has written further rows.
+        """
         version = self._version()
         emptied = set(emptied)
         kept = {part: name for part, name in version["folders"].items() if part not in emptied}
-        written = self._write(rows)
+        written = self._write(rows, draft)
         self._commit(rows.schema, kept | written, progress or version["progress"])
         return sorted(written)
 
@@ -110,9 +121,11 @@ class StoredTable:
         ``keys`` that are never null, naming them spares a shuffle of the partitions that get only
         a few changes, such as old days with late corrections.
         """
-        if self.partitions():
-            changes = self._merged(materialize(changes), merge, keys)
-        return self.replace_partitions(changes, progress=progress)
+        if not self.partitions():
+            return self.replace_partitions(changes, progress=progress)
+        draft = self._folder.fresh_name(_DATA)
+        merged = self._merged(changes, merge, keys, draft)
+        return self.replace_partitions(merged, progress=progress, draft=draft)
 
     def vacuum(self) -> list[str]:
         """Remove the superseded files that this object wrote.
@@ -128,23 +141,45 @@ class StoredTable:
             retired += [self._folder.path(name) for name in names if name not in in_use]
         return retired
 
-    def _merged(self, changes: DataFrame, merge: Merge, keys: Sequence[str]) -> DataFrame:
-        """All rows of the partitions that the changes fall in, once they have been applied."""
-        key_bytes = F.sum(joins.row_bytes(changes.select(*keys).schema))
-        sizes = dict(changes.groupBy(self._partition.alias(_PART)).agg(key_bytes).collect())
-        revised = sorted(sizes.keys() & set(self.partitions()), key=sizes.get)
+    def _merged(
+        self, changes: DataFrame, merge: Merge, keys: Sequence[str], draft: str
+    ) -> DataFrame:
+        """The new rows of the touched partitions, except those that this writes to the draft.
+
+        With ``keys``, a pass that looks for the rows to merge writes all others on its way. So the
+        changes and the stored partitions are each read once.
+        """
+        is_revision = self._partition.isin(self.partitions())
+        if keys:
+            placed = changes.where(self._partition.isNotNull())
+            incoming = self._write_except(placed, is_revision, draft, _INCOMING)
+        else:
+            changes = materialize(changes)
+            incoming = changes.where(is_revision)
+        key_bytes = F.sum(joins.row_bytes(incoming.select(*keys).schema))
+        sizes = dict(incoming.groupBy(self._partition.alias(_PART)).agg(key_bytes).collect())
+        revised = sorted(sizes, key=sizes.get)
         n_light = bisect_right(list(accumulate(map(sizes.get, revised))), joins.BROADCAST_BYTES)
         light = revised[:n_light] if keys else []
 
-        is_revision = self._partition.isin(revised)
-        to_merge = changes.where(is_revision).unionByName(self.read(revised[len(light) :]))
-        as_they_are = changes.where(~is_revision)
+        to_merge = incoming.unionByName(self.read(revised[len(light) :]))
         if light:
-            changed = F.broadcast(changes.where(self._partition.isin(light)).select(*keys))
-            stored = self.read(light)
-            to_merge = to_merge.unionByName(stored.join(changed, list(keys), "semi"))
-            as_they_are = as_they_are.unionByName(stored.join(changed, list(keys), "anti"))
-        return merge(to_merge).unionByName(as_they_are)
+            new = incoming.where(self._partition.isin(light)).select(*keys).alias("new")
+            same_keys = (F.col(f"new.{key}") == F.col(f"stored.{key}").outer() for key in keys)
+            is_outdated = F.broadcast(new.where(reduce(and_, same_keys))).exists()
+            stored = self.read(light).alias("stored")
+            outdated = self._write_except(stored, is_outdated, draft, _OUTDATED)
+            to_merge = to_merge.unionByName(outdated)
+        merged = merge(to_merge)
+        return merged if keys else merged.unionByName(changes.where(~is_revision))
+
+    def _write_except(self, rows: DataFrame, waits: Column, draft: str, name: str) -> DataFrame:
+        """Write the rows to their partitions, except those that wait, which are read back."""
+        self._append(rows, F.when(waits, name).otherwise(self._partition.cast("string")), draft)
+        waiting, schema = f"{draft}/{_PART}={name}", rows.schema.toNullable()
+        if not self._folder.exists(waiting):
+            return self._spark.createDataFrame([], schema).limit(0)
+        return self._spark.read.schema(schema).parquet(self._folder.path(waiting))
 
     def _version(self) -> dict[str, Any]:
         name = self._folder.last_name(_VERSION)
@@ -154,17 +189,23 @@ class StoredTable:
         version["folders"] = {int(part): name for part, name in version["folders"].items()}
         return version
 
-    def _write(self, rows: DataFrame) -> dict[int, str]:
-        data = self._folder.fresh_name(_DATA)
-        rows = rows.withColumn(_PART, self._partition)
-        if self._compact:
-            rows = rows.hint("rebalance", _PART)
-        set_defaults(rows.sparkSession, WRITE_SETTINGS)
-        rows.write.partitionBy(_PART).parquet(self._folder.path(data))
+    def _write(self, rows: DataFrame, draft: str | None = None) -> dict[int, str]:
+        data = draft or self._folder.fresh_name(_DATA)
+        self._append(rows, self._partition, data)
+        if draft:
+            for name in (_INCOMING, _OUTDATED):
+                self._folder.discard(f"{draft}/{_PART}={name}")
         folders = self._partition_folders(data)
         self._written.update([data, *folders.values()])
         return folders
 
+    def _append(self, rows: DataFrame, partition: Column, data: str) -> None:
+        rows = rows.withColumn(_PART, partition)
+        if self._compact:
+            rows = rows.hint("rebalance", _PART)
+        set_defaults(rows.sparkSession, WRITE_SETTINGS)
+        rows.write.mode("append").partitionBy(_PART).parquet(self._folder.path(data))
+
     def _partition_folders(self, data: str) -> dict[int, str]:
         names = self._folder.names(f"{_PART}=", inside=data)
         return {int(name.partition("=")[2]): f"{data}/{name}" for name in names}

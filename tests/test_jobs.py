@@ -127,6 +127,34 @@ def test_a_merge_can_be_interrupted_repeated_and_continued(spark, tables, out):
     assert rows_of(StoredTable(spark, f"{out}-rejects").read(), "payload") == [("made-up junk",)]
 
 
+def test_a_merge_reads_the_log_and_each_revised_day_once(spark, tables, out, tmp_path):
+    stored = [sample("RAM", 1, day * DAY + n) for day in range(3) for n in range(500)]
+    arrived = [metric("RAM", 2, t) for t in (0, DAY, *range(3 * DAY, 3 * DAY + 500))]
+    history.start_readings(tables.fill("metric_samples", stored), out)
+    with logged_events(spark, tmp_path / "events") as events:
+        merged = history.merge_log(tables.fill("metric_log", arrived), out, f"{out}-rejects")
+
+    origins = dict(merged.groupBy("origin").count().collect())
+    assert origins == {"kept": 1_498, "updated": 2, "inserted": 500}
+    assert sum(task_metrics(events, "Input Metrics", "Records Read")) < 1.05 * (1_000 + 502)
+
+
+def test_a_merge_takes_copies_nulls_and_an_empty_log(tables, out):
+    stored = [sample("RAM", 1), sample("RAM", 2, 1, unit=None), sample("RAM", 3, host=None)]
+    stored += [sample(None, 9), sample("DISK", None)]
+    arrived = [metric("RAM", 4), metric("DISK", 5, host=None), metric("RAM", 6, DAY)]
+    arrived += [metric("RAM", 9, event_ts=None), metric("RAM", 9, 2, seq=None), record(None)]
+    history.start_readings(tables.fill("metric_samples", stored * 2), out)
+
+    def merge(rows):
+        merged = history.merge_log(tables.fill("metric_log", rows), out, f"{out}-rejects")
+        return rows_of(merged, "value", "origin")
+
+    kept = [(2.0, "kept"), (3.0, "kept")]
+    assert merge([]) == [(1.0, "kept"), *kept]
+    assert merge(arrived * 2) == [*kept, (4.0, "updated"), (5.0, "inserted"), (6.0, "inserted")]
+
+
 def test_a_refresh_counts_no_record_twice(tables, out):
     history.start_hourly(tables.fill("metric_samples", [sample("RAM", 10)]), out)
     tables.fill("metric_samples", [])

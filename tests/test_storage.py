@@ -65,6 +65,19 @@ def test_only_the_changed_rows_of_a_lightly_revised_partition_are_merged(
     assert merged == {3, 4, 10, 12, 14, *range(16, 20)}
 
 
+def test_an_upsert_shows_nothing_early_and_leaves_no_waiting_rows(spark, open_table):
+    table, changes = open_table(), spark.range(8, 12).union(spark.range(8, 9))
+    table.replace(spark.range(0, 10, 2))
+    with pytest.raises(Exception, match="made-up failure"):
+        table.upsert(changes, lambda rows: failing(spark), keys=["id"])
+    assert ids(table.read()) == [0, 2, 4, 6, 8]
+
+    assert table.upsert(changes, lambda rows: rows, keys=["id"]) == [0, 1]
+    assert ids(table.read()) == [0, 2, 4, 6, 8, 8, 8, 9, 10, 11]
+    data = Path(table.location, Path(table.read().inputFiles()[0]).parts[-3])
+    assert sorted(folder.name for folder in data.glob("_part=*")) == ["_part=0", "_part=1"]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, open_table):
     table = open_table()
     table.replace(spark.range(3), progress={"batch": 0})
