alert_context: shuffle the readings around alerts once

Symptom: Attaching readings to alerts shuffled 208 MB for 0.07 GB of input.
Evidence: The trailing scan moved the time line through five shuffles to work in two-second slices, which hardly reduced it: one stage took in 1,202,208 rows and gave out 1,039,572.
Fix: Deal the time line out once, by host and hour, to as many tasks as its rows need, and scan it there. Only hours that a host floods are still sliced, and rows that only serve the backward scan are dropped after it.
Effect: at 1 GB of input CPU 454 -> 341 s, shuffle 2.12 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 478 -> 168 MB; at 6 GB of input CPU 1685 -> 1631 s, shuffle 15.43 -> 6.87 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 5.05 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 642 -> 521 MB; with hot keys, at 1 GB of input CPU 464 -> 379 s, shuffle 2.03 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 478 -> 168 MB.

@@ -124,7 +124,8 @@ def alert_context(
     }
     # The further microsecond takes in a reading that is exactly max_age_s old.
     span_us = max_age_s * MICROS + 1
-    readings = trailing(timeline, ["host_id"], span_us, newest, wanted=F.col("key").isNull())
+    is_alert = F.col("key").isNull()
+    readings = trailing(timeline, ["host_id"], span_us, newest, wanted=is_alert, in_stretches=True)
     values = [F.col(name)["value"].alias(name) for name in HOST_WIDE]
     named = join_lookup(alerts, inventory.select("host_id", "hostname"), ["host_id"], "left")
     in_force = readings.select("host_id", "event_ts", *values)

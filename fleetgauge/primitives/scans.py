@@ -1,5 +1,6 @@
 """Running and trailing aggregates that never sort a whole key in one task."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -8,10 +9,15 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import ColumnOrName
 from fleetgauge.functions.numbers import floor_div
+from fleetgauge.primitives.joins import join_lookup
 from fleetgauge.sources.workspace import materialize
 
-# No task orders more of one key's instants than lie in this much time.
+# A scan in slices orders no more of one key's instants in a task than lie in this much time.
 SLICE_US = 2_000_000
+# A stretch is this many spans long. The rows of its last span are copied into the next stretch.
+STRETCH_SPANS = 12
+# The most rows of a stretch that is scanned whole, and about the share of a task that does so.
+STRETCH_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -83,6 +89,7 @@ def trailing(
     span_us: int,
     measures: Mapping[str, Measure],
     wanted: Column | None = None,
+    in_stretches: bool = False,
 ) -> DataFrame:
     """The measures over ``(event_ts - span_us, event_ts]``, once per key and wanted instant.
 
@@ -90,47 +97,127 @@ def trailing(
     of the next. Both are running aggregates. That is linear in the rows, where Spark's sliding
     frame would add up the whole span again for every row. Blocks are scanned in slices, and the
     totals of a block's other slices are added in the same way.
+
+    Slices take five shuffles, and reduce nothing where a key has a row only now and then.
+    ``in_stretches`` is for such rows: they are stored and counted per key and stretch of time, and
+    shuffled once. Only crowded stretches are then sliced.
     """
-    flag = largest(F.lit(True) if wanted is None else wanted)
-    instants = materialize(_aggregate(rows, [*keys, "event_ts"], {**measures, "_wanted": flag}))
-    micros = F.unix_micros("event_ts")
-    is_tail = F.col("_is_tail")
-    paired = instants.withColumn("_is_tail", F.explode(F.lit([False, True]))).withColumns(
-        {
-            "_block": floor_div(micros, span_us) + is_tail.cast("int"),
-            "_offset": F.pmod(micros, F.lit(span_us)),
-        }
-    )
+    wanted = F.lit(True) if wanted is None else wanted
+    if not in_stretches:
+        return _scan_sliced(rows, keys, span_us, measures, wanted)
+
+    micros, stretch_keys = F.unix_micros("event_ts"), [*keys, "_stretch"]
+    own, last = (floor_div(micros + ahead, STRETCH_SPANS * span_us) for ahead in (0, span_us))
+    wanted &= F.col("_stretch") == own
+    for key in keys:
+        rows = rows.where(F.col(key).isNotNull())
+    rows = materialize(rows.withColumn("_stretch", F.explode(F.sequence(own, last))))
+    sizes = rows.groupBy(*stretch_keys).count()
+    n_rows, most = (n or 0 for n in sizes.agg(F.sum("count"), F.max("count")).first())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+
+    def scan_whole(stretches: DataFrame) -> DataFrame:
+        dealt = stretches.repartition(max(cores, math.ceil(n_rows / STRETCH_ROWS)), *stretch_keys)
+        return _scan_blocks(dealt, stretch_keys, span_us, measures, wanted).drop("_stretch")
+
+    if most <= STRETCH_ROWS:
+        return scan_whole(rows)
+    crowded = materialize(sizes.where(F.col("count") > STRETCH_ROWS).select(*stretch_keys))
+    sparse, dense = (join_lookup(rows, crowded, stretch_keys, how) for how in ("anti", "semi"))
+    sliced = _scan_sliced(dense, stretch_keys, span_us, measures, wanted)
+    return scan_whole(sparse).unionByName(sliced.drop("_stretch"))
+
+
+def _scan_blocks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    span_us: int,
+    measures: Mapping[str, Measure],
+    wanted: Column,
+) -> DataFrame:
+    """``trailing`` with whole blocks, which needs no shuffle if the rows are dealt out by key."""
+    block_keys = [*keys, "_block"]
+    blocked = rows.withColumn("_block", floor_div(F.unix_micros("event_ts"), span_us))
+    instants = _instants(blocked, block_keys, measures, wanted)
+    heads = {f"_head_{name}": replace(m, source=name) for name, m in measures.items()}
+    paired = _paired(running(instants, block_keys, F.col("event_ts"), heads, ()), span_us)
+    spans = _with_tails(paired.where("_is_tail OR _wanted"), block_keys, "_offset", measures)
+    whole = {n: m.combine(F.col(f"_head_{n}"), F.col(f"_tail_{n}")) for n, m in measures.items()}
+    return spans.withColumns(whole).select(*keys, "event_ts", *measures)
+
+
+def _scan_sliced(
+    rows: DataFrame,
+    keys: Sequence[str],
+    span_us: int,
+    measures: Mapping[str, Measure],
+    wanted: Column,
+) -> DataFrame:
+    """``trailing`` with each block cut into slices, so that it may hold any number of rows."""
+    paired = _paired(materialize(_instants(rows, keys, measures, wanted)), span_us)
     paired = paired.withColumn("_slice", floor_div(F.col("_offset"), SLICE_US))
     block_keys, slice_keys = [*keys, "_block"], [*keys, "_block", "_slice"]
 
-    def spans(within: Sequence[str], position: str, last: int) -> dict[str, Column]:
-        part = Window.partitionBy(*within)
-        head = part.orderBy(position).rangeBetween(Window.unboundedPreceding, last)
-        tail = part.orderBy(F.desc(position)).rangeBetween(Window.unboundedPreceding, -1)
-        return {
-            name: m.combine(
-                m.aggregate(F.when(~is_tail, F.col(name))).over(head),
-                m.aggregate(F.when(is_tail, F.col(name))).over(tail),
-            )
-            for name, m in measures.items()
-        }
-
     merged = {name: replace(m, source=name) for name, m in measures.items()}
-    other_slices = (
-        _aggregate(paired, [*slice_keys, "_is_tail"], merged)
-        .withColumns(spans(block_keys, "_slice", last=-1))
-        .where(~is_tail)
-        .select(*slice_keys, F.struct(*measures).alias("_rest"))
+    totals = _aggregate(paired, [*slice_keys, "_is_tail"], merged)
+    other_slices = _spans(totals, block_keys, "_slice", -1, measures).select(
+        *slice_keys, F.struct(*measures).alias("_rest")
     )
     whole = [m.combine(F.col(n), F.col("_rest")[n]).alias(n) for n, m in measures.items()]
     return (
-        paired.withColumns(spans(slice_keys, "_offset", Window.currentRow))
-        .where(F.col("_wanted") & ~is_tail)
+        _spans(paired, slice_keys, "_offset", Window.currentRow, measures)
+        .where("_wanted")
         .join(other_slices, slice_keys)
         .select(*keys, "event_ts", *whole)
     )
 
 
+def _instants(
+    rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], wanted: Column
+) -> DataFrame:
+    return _aggregate(rows, [*keys, "event_ts"], {**measures, "_wanted": largest(wanted)})
+
+
+def _paired(instants: DataFrame, span_us: int) -> DataFrame:
+    """Each instant twice: for the heads of its own block, and for the tails that the next needs."""
+    micros = F.unix_micros("event_ts")
+    return instants.withColumn("_is_tail", F.explode(F.lit([False, True]))).withColumns(
+        {
+            "_block": floor_div(micros, span_us) + F.col("_is_tail").cast("int"),
+            "_offset": F.pmod(micros, F.lit(span_us)),
+        }
+    )
+
+
+def _spans(
+    paired: DataFrame,
+    within: Sequence[str],
+    position: str,
+    last: int,
+    measures: Mapping[str, Measure],
+) -> DataFrame:
+    """The head rows, with the measures over the head up to ``last`` and the tail beyond them."""
+    in_order = Window.partitionBy(*within).orderBy(position)
+    head = in_order.rangeBetween(Window.unboundedPreceding, last)
+    whole = {
+        name: m.combine(m.aggregate(name).over(head), F.col(f"_tail_{name}"))
+        for name, m in measures.items()
+    }
+    return _with_tails(paired, within, position, measures).withColumns(whole)
+
+
+def _with_tails(
+    paired: DataFrame, within: Sequence[str], position: str, measures: Mapping[str, Measure]
+) -> DataFrame:
+    """The head rows, with ``_tail_<name>``: each measure over the tail rows beyond them."""
+    is_tail, backwards = F.col("_is_tail"), Window.partitionBy(*within).orderBy(F.desc(position))
+    tail = backwards.rangeBetween(Window.unboundedPreceding, -1)
+    tails = {
+        f"_tail_{name}": m.aggregate(F.when(is_tail, F.col(name))).over(tail)
+        for name, m in measures.items()
+    }
+    return paired.withColumns(tails).where(~is_tail)
+
+
 def _aggregate(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
     return rows.groupBy(*keys).agg(*[m.aggregate(m.source).alias(n) for n, m in measures.items()])

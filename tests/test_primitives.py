@@ -73,6 +73,32 @@ def test_trailing_aggregates(spark, rng, span, monkeypatch):
     assert rows_of(found, "k", F.unix_micros("event_ts"), "sum", "max") == sorted(expected)
 
 
+@pytest.mark.parametrize(("span", "stretch_rows"), [(1, 1_000), (3, 1_000), (3, 60), (37, 60)])
+def test_trailing_aggregates_in_stretches(spark, rng, span, stretch_rows, monkeypatch):
+    monkeypatch.setattr("fleetgauge.primitives.scans.SLICE_US", 2)
+    monkeypatch.setattr("fleetgauge.primitives.scans.STRETCH_ROWS", stretch_rows)
+    times, values = [None, *range(-100, 100)], [None] * 50 + [*range(99)]
+    rows = [(rng.choice([*KEYS, None]), rng.choice(times), rng.choice(values)) for _ in range(400)]
+    rows += rows[:50] + [("hot", 0, 1)] * 70
+    timed = spark.createDataFrame(rows, "k string, t long, x long")
+    timed = timed.withColumn("event_ts", F.timestamp_micros("t"))
+
+    expected = set()
+    for key, now, value in rows:
+        if key is not None and now is not None and value is None:
+            span_times = range(now - span + 1, now + 1)
+            seen = [x for k, t, x in rows if k == key and t in span_times and x is not None]
+            expected.add((key, now, *(f(seen) if seen else None for f in (sum, max))))
+
+    def scan(frame, in_stretches):
+        measures = {"sum": total("x"), "max": largest("x")}
+        found = trailing(frame, ["k"], span, measures, F.col("x").isNull(), in_stretches)
+        return rows_of(found, "k", F.unix_micros("event_ts"), "sum", "max")
+
+    assert scan(timed, in_stretches=True) == scan(timed, in_stretches=False) == sorted(expected)
+    assert scan(timed.limit(0), in_stretches=True) == []
+
+
 @pytest.mark.parametrize("crowded", [[], ["hot"], ["hot", None]])
 def test_last_rows_keep_null_keys_and_copies_in_pieces(spark, rng, small_pieces, crowded):
     keys = [None, *"abcdefghij"] * 8 + crowded * 100 + ["short"]

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from fleetgauge.operators import series, snapshots
 from fleetgauge.plans.catalog import all_plans
-from fleetgauge.primitives import crowding, joins
+from fleetgauge.primitives import crowding, joins, scans
 from tests.support import (
+    alert,
     assert_same_rows,
     logged_events,
     metric,
@@ -148,6 +149,32 @@ def test_no_task_sorts_the_whole_backlog_of_the_charts(spark, tables, tmp_path,
     assert most_rows_held([e for e in events if "sort time" in str(e.get("Task Info"))]) <= 1_000
 
 
+def test_the_readings_around_alerts_are_shuffled_once(spark, tables, tmp_path):
+    tables.fill("metric_samples", [sample("RAM", n / 31, n * 5) for n in range(3_000)])
+    tables.fill("alert_log", [alert("RAM", "WARNING", n * 300) for n in range(50)])
+    plan = PLANS["alert_context"]
+    with logged_events(spark, tmp_path / "events") as events:
+        found = plan.run(spark, tables.folder).toArrow()
+    assert_same_rows(found, query(plan.sql, tables.folder))
+    assert sum(task_metrics(events, "Shuffle Write Metrics", "Shuffle Records Written")) < 4_000
+
+
+def test_no_task_sorts_a_whole_flood_of_readings_before_an_alert(
+    spark, tables, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(scans, "STRETCH_ROWS", 500)
+    tables.fill("metric_samples", [sample("RAM", n / 61, n / 20) for n in range(6_000)])
+    tables.fill("alert_log", [alert("RAM", "WARNING", t, n) for t in (9, 299) for n in (1, 2)])
+    plan = PLANS["alert_context"]
+    with (
+        session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}),
+        logged_events(spark, tmp_path / "events") as events,
+    ):
+        found = plan.run(spark, tables.folder).toArrow()
+    assert_same_rows(found, query(plan.sql, tables.folder))
+    assert max(task_metrics(events, "Shuffle Read Metrics", "Total Records Read")) < 3_000
+
+
 def test_a_flood_at_one_instant_is_split_when_its_span_is_joined_back(spark, tables, capsys):
     rows = [sample("CPU_TOTAL", n / 7, n if n % 10 == 0 else 0) for n in range(20_000)]
     samples = tables.fill("metric_samples", rows).repartition(8, F.col("seq"))
